@@ -1,0 +1,229 @@
+"""Multi-step jobs: landing, run log, per-date replay, gold views, layer tables and the daily refresh.
+
+Steps that must survive a stop record their completion in an append-only log at a fixed path under the
+lakehouse root; a rerun with the same root skips what is recorded and resumes with the next step or date.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from medlake.operators import reports
+from medlake.operators.runlog import ingest_run_log as run_log_rows
+from medlake.plans.layers import MERGE_STATS_SCHEMA, load_bronze, merge_into_history
+from medlake.plans.session import use_utc, work_root
+from medlake.sources import raw_zone
+from medlake.sources.pages import in_folder, json_files
+from medlake.sources.tables import Lakehouse, new_run_id, read_input
+from medlake.specs import ENTITIES, PATIENT, RUN_LOG_SCHEMA, EntitySpec
+
+EFFECTIVE_DATE = dt.date(2026, 4, 20)
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
+)
+GOLD_VIEWS = {
+    "gold_patient_demographics": lambda h: reports.patient_demographics(h["Patient"]),
+    "gold_encounter_summary": lambda h: reports.encounter_summary(h["Encounter"]),
+    "gold_patient_encounter_facts": lambda h: reports.patient_encounter_facts(h["Patient"], h["Encounter"]),
+    "gold_observation_summary": lambda h: reports.observation_summary(h["Observation"]),
+    "gold_condition_analysis": lambda h: reports.condition_analysis(h["Condition"]),
+}
+
+
+def _lake(spark: SparkSession, job: str, root: str | None) -> Lakehouse:
+    use_utc(spark)
+    if root is None:
+        run_id = new_run_id()
+        root = f"{work_root(spark)}/medlake/{job}/{run_id}"
+        return Lakehouse(spark, root, f"medlake_{job}_{run_id}")
+    return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-80:])
+
+
+def _done(lake: Lakehouse, log: str) -> dict[str, str]:
+    """Completed steps of a progress log, with the location each one recorded (a handful of rows)."""
+    return {r.step: r.location for r in lake.read_log(log, PROGRESS_SCHEMA).collect()}
+
+
+def _record(lake: Lakehouse, log: str, step: str, location: str = "") -> None:
+    row = lake.spark.createDataFrame([(step, location)], "step string, location string")
+    lake.append(log, row.withColumn("finished_at", F.current_timestamp()), PROGRESS_SCHEMA)
+
+
+def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, location: str | None = None) -> None:
+    """Point the lake's history table at ``location`` or, by default, the stored history (read in place)."""
+    if not lake.exists(spec.history_table):
+        lake.point(spec.history_table, location or f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet", spec.history_schema)
+
+
+def land_raw_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land every fetched page of ``fhir_pages`` in the raw zone and report what the zone now holds."""
+    lake = _lake(spark, "land_raw_pages", root)
+    zone = lake.path("raw")
+    raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone)
+    return raw_zone.landing_report(raw_zone.read_pages(spark, zone))
+
+
+def ingest_run_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Append this run's log rows to the run log table and return them."""
+    lake = _lake(spark, "ingest_run_log", root)
+    run_time = dt.datetime.now(dt.timezone.utc)
+    rows = run_log_rows(read_input(spark, tables_dir, "fhir_pages"), run_time)
+    lake.append("run_log", rows, RUN_LOG_SCHEMA)
+    suffix = run_time.strftime("%H%M%S")
+    return lake.read_log("run_log", RUN_LOG_SCHEMA).where(F.col("log_id").endswith(suffix))
+
+
+def replay_daily_merges(
+    spark: SparkSession, tables_dir: str, root: str | None = None, spec: EntitySpec = PATIENT
+) -> DataFrame:
+    """Merge each ingestion date's pages, in date order, as its own batch with that date as effective date.
+
+    Each date's history is written whole before the next date starts, and the date is then recorded with the
+    history's location; a restart with the same ``root`` repoints the history at the last recorded location and
+    resumes with the next date. Only the list of dates reaches the driver.
+    """
+    lake = _lake(spark, f"replay_{spec.resource_type.lower()}", root)
+    pages = in_folder(json_files(read_input(spark, tables_dir, "fhir_pages")), spec.resource_type)
+    done = _done(lake, "replay_progress")
+    bronze_rows = (
+        lake.read_partitioned(spec.bronze_table, spec.bronze_schema) if "bronze" in done else load_bronze(lake, pages, spec)
+    )
+    if "bronze" not in done:
+        _record(lake, "replay_progress", "bronze")
+    dates = sorted(r.ingestion_date for r in pages.select("ingestion_date").distinct().collect())
+    finished = sorted(d for d in done if d != "bronze")
+    seed_history(lake, tables_dir, spec, done[finished[-1]] if finished else None)
+    for day in dates:
+        if day in done:
+            continue
+        batch = bronze_rows.where(F.col("ingestion_date") == day)
+        result = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), version=f"{day}_{new_run_id()}")
+        lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
+        _record(lake, "replay_progress", day, _location(lake, spec.history_table))
+    return lake.table(spec.history_table)
+
+
+def _location(lake: Lakehouse, table: str) -> str:
+    rows = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {lake.qualified(table)}").where(F.col("col_name") == "Location")
+    return rows.first().data_type
+
+
+def publish_views(spark: SparkSession, histories: dict[str, DataFrame]) -> list[str]:
+    """Register the five gold reports as temporary views for ad hoc SQL."""
+    for name, build in GOLD_VIEWS.items():
+        build(histories).createOrReplaceTempView(name)
+    return list(GOLD_VIEWS)
+
+
+def publish_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the gold views over the stored histories and report each view's row count by querying it."""
+    use_utc(spark)
+    names = publish_views(spark, {s.resource_type: read_input(spark, tables_dir, s.history_table) for s in ENTITIES})
+    counts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}") for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def create_layer_tables(
+    spark: SparkSession, tables_dir: str, root: str | None = None, drop_history: bool = False
+) -> DataFrame:
+    """Create the bronze, silver and run log tables with their explicit schemas.
+
+    Existing histories are kept (the stored ones are registered in place) unless ``drop_history`` is set, in
+    which case empty histories are created. Returns each table with its layer and row count.
+    """
+    lake = _lake(spark, "create_layer_tables", root)
+    for spec in ENTITIES:
+        lake.create_if_missing(spec.bronze_table, spec.bronze_schema)
+        if drop_history:
+            lake.drop(spec.history_table)
+            lake.create_if_missing(spec.history_table, spec.history_schema, lake.path("tables", spec.history_table, "v0"))
+        else:
+            seed_history(lake, tables_dir, spec)
+    lake.create_if_missing("run_log", RUN_LOG_SCHEMA)
+    names = [(s.bronze_table, "bronze") for s in ENTITIES] + [(s.history_table, "silver") for s in ENTITIES]
+    names.append(("run_log", "log"))
+    counts = [
+        lake.table(n).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(n).alias("table_name"), F.lit(layer).alias("layer"), "rows"
+        )
+        for n, layer in names
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, effective_date: dt.date = EFFECTIVE_DATE) -> DataFrame:
+    """The whole day: land pages, log the run, flatten to bronze, merge the four histories, publish gold views.
+
+    Steps are recorded as they finish; rerunning with the same ``root`` after a stop resumes at the first
+    unfinished step. Returns the merge statistics of the four entities.
+    """
+    lake = _lake(spark, "daily_refresh", root)
+    log = "refresh_progress"
+    done = _done(lake, log)
+    zone = lake.path("raw")
+    if "land" not in done:
+        raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone)
+        _record(lake, log, "land", zone)
+    landed = raw_zone.read_pages(spark, zone)
+    if "run_log" not in done:
+        lake.append("run_log", run_log_rows(landed, dt.datetime.now(dt.timezone.utc)), RUN_LOG_SCHEMA)
+        _record(lake, log, "run_log")
+    for spec in ENTITIES:
+        step = f"silver_{spec.resource_type}"
+        if step in done:
+            lake.point(spec.history_table, done[step], spec.history_schema)
+            continue
+        bronze_rows = load_bronze(lake, landed, spec)
+        seed_history(lake, tables_dir, spec)
+        result = merge_into_history(lake, spec, bronze_rows, effective_date, version=f"{effective_date}_{new_run_id()}")
+        lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
+        _record(lake, log, step, _location(lake, spec.history_table))
+    publish_views(spark, {s.resource_type: lake.table(s.history_table) for s in ENTITIES})
+    _record(lake, log, "publish")
+    return lake.read_log("merge_stats", MERGE_STATS_SCHEMA)
+
+
+def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakehouse, str]:
+    lake = _lake(spark, job, None)
+    zone = lake.path("raw")
+    raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone)
+    return lake, zone
+
+
+def stream_bronze_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the pages, then flatten Observation page files as a stream (several micro-batches)."""
+    from medlake.streaming import pages as streams
+
+    lake, zone = _landed_zone(spark, tables_dir, "stream_bronze_observation")
+    return streams.stream_bronze(spark, zone, lake.path("streams", "bronze_observation"), max_files_per_trigger=4)
+
+
+def streaming_observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from medlake.streaming import pages as streams
+
+    lake, zone = _landed_zone(spark, tables_dir, "streaming_observation_summary")
+    return streams.streaming_observation_summary(spark, zone, lake.path("streams", "observation_summary"), max_files_per_trigger=4)
+
+
+def stream_entry_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from medlake.streaming import pages as streams
+
+    lake, zone = _landed_zone(spark, tables_dir, "stream_entry_counts_hourly")
+    return streams.stream_entry_counts_hourly(spark, zone, lake.path("streams", "entry_counts_hourly"), max_files_per_trigger=8)
+
+
+def stream_silver_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from medlake.streaming import pages as streams
+
+    lake, zone = _landed_zone(spark, tables_dir, "stream_silver_patient")
+    seed_history(lake, tables_dir, PATIENT)
+    return streams.stream_silver(spark, zone, lake, PATIENT, EFFECTIVE_DATE, max_files_per_trigger=4)

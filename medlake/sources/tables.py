@@ -97,7 +97,16 @@ class Lakehouse:
         return self.spark.read.schema(schema).parquet(location)
 
     def append(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
-        """Append rows to ``name``, creating it on first use; earlier rows are kept."""
-        self.create_if_missing(name, schema)
-        rows.select(*schema.fieldNames()).write.mode("append").parquet(self.path("tables", name, "v0"))
-        self.spark.catalog.refreshTable(self.qualified(name))
+        """Append rows to the log ``name``; earlier rows are kept. Logs live at a fixed path, so a new process
+        can read them back without the catalog (see ``read_log``)."""
+        rows.select(*schema.fieldNames()).write.mode("append").parquet(self.path("logs", name))
+
+    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
+        """An append-only log; empty when nothing was appended yet."""
+        location = self.path("logs", name)
+        try:
+            return self.spark.read.schema(schema).parquet(location)
+        except Exception as err:  # a log that was never written has no folder yet
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
