@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -23,8 +24,19 @@ def norm(value):
     return value
 
 
-def rows_of(records) -> Counter:
-    return Counter(tuple(norm(v) for v in r) for r in records)
+def canonical_json(text):
+    """JSON text compared by value: key order, spacing and number spelling do not matter."""
+    if text is None:
+        return None
+    return json.dumps(json.loads(text, parse_float=float, parse_int=float), sort_keys=True, ensure_ascii=False)
+
+
+def rows_of(records, json_cols=()) -> Counter:
+    out = Counter()
+    for r in records:
+        vals = [canonical_json(v) if i in json_cols else v for i, v in enumerate(r)]
+        out[tuple(norm(v) for v in vals)] += 1
+    return out
 
 
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:

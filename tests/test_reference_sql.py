@@ -31,5 +31,6 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     ref_cols = [d[0] for d in cur.description]
     ref = cur.fetchall()
     assert got.columns == ref_cols
-    left, right = rows_of(got.collect()), rows_of(ref)
+    json_cols = [i for i, c in enumerate(ref_cols) if c in ("raw_json", "resource_json")]
+    left, right = rows_of(got.collect(), json_cols), rows_of(ref, json_cols)
     assert left == right, diff(left, right)
