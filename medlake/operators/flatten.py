@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlake.sources.pages import in_folder, page_entries
+from medlake.sources.pages import in_folder, page_entries, parsed_once
 from medlake.specs import EntitySpec
 
 
 def flatten_entities(entries: DataFrame, spec: EntitySpec) -> DataFrame:
     """Typed bronze rows from page entries (``resource_json`` plus page lineage) of any folder."""
     r = F.from_json("resource_json", spec.resource_ddl)
-    parsed = entries.where(F.col("resource_json").isNotNull()).withColumn("_r", r)
+    parsed = parsed_once(entries.where(F.col("resource_json").isNotNull()), "_r", r)
     return parsed.where(F.col("_r.resourceType") == spec.resource_type).select(
         F.col("_r.id").alias("id"),
         F.col("_r.resourceType").alias("resource_type"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medlake.functions import parse_clinical_time
-from medlake.sources.pages import entry_headers, page_entries
+from medlake.sources.pages import entry_headers, page_entries, parsed_once
 
 
 def entries_by_type(pages: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def parse_clinical_times(pages: DataFrame) -> DataFrame:
     per_entry = (
         page_entries(pages)
         .where(F.col("resource_json").isNotNull())
-        .withColumn("_r", F.from_json("resource_json", _TIME_FIELDS))
+        .transform(lambda d: parsed_once(d, "_r", F.from_json("resource_json", _TIME_FIELDS)))
         .select(F.explode(F.array_distinct(F.filter(texts, lambda x: x.isNotNull()))).alias("raw_text"))
     )
     return (

@@ -29,9 +29,18 @@ def in_folder(pages: DataFrame, resource_type: str) -> DataFrame:
     return pages.where(F.col("file_path").startswith(f"raw/{resource_type}/"))
 
 
+def parsed_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add an expensive parsed column behind a generator, so it is computed once per row.
+
+    Without the barrier the optimizer pushes filters on the parsed value below the projection and inlines the
+    parse into both the filter and the projection, decoding every document two or three times.
+    """
+    return rows.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def _decoded(pages: DataFrame) -> DataFrame:
     doc = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _DOC_DDL)
-    return pages.withColumn("_doc", doc)
+    return parsed_once(pages, "_doc", doc)
 
 
 def _is_valid() -> Column:
@@ -98,8 +107,7 @@ def entry_headers(pages: DataFrame) -> DataFrame:
     """Entries with ``entry_type``, ``resource_id`` and ``last_updated_text`` read from each resource's header."""
     head = F.from_json("resource_json", RESOURCE_HEADER_DDL)
     return (
-        page_entries(pages)
-        .withColumn("_h", head)
+        parsed_once(page_entries(pages), "_h", head)
         .withColumn("entry_type", F.col("_h.resourceType"))
         .withColumn("resource_id", F.col("_h.id"))
         .withColumn("last_updated_text", F.col("_h.meta.lastUpdated"))
