@@ -34,8 +34,16 @@ def logical_path(resource_type="resource_type", ingestion_date="ingestion_date",
 
 
 def land_pages(pages: DataFrame, root: str) -> None:
-    """Store fetched pages (``page_number`` not NULL) under ``root``, one file per page."""
+    """Store fetched pages (``page_number`` not NULL) under ``root``, one file per page.
+
+    Writing a file per page is per-page work; when the input arrives in fewer partitions than the cluster has
+    cores (a few large landed files), pages are spread by their unique path first so file creation runs in
+    parallel. Inputs that are already split widely are written as they are, without a shuffle.
+    """
     fetched = pages.where(F.col("page_number").isNotNull()).select(*RAW_SCHEMA.fieldNames())
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if fetched.rdd.getNumPartitions() < cores:
+        fetched = fetched.repartition(cores, F.col("resource_type"), F.col("ingestion_date"), F.col("page_number"))
     (
         fetched.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
