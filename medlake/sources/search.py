@@ -6,7 +6,8 @@
 inside its task up to ``attempts`` times. Every page comes back with a ``status`` (``ok``, ``empty`` or
 ``failed``); ``keep_until_first_failure`` then keeps, per resource, the pages before the first failed or empty
 one, which is what sequential paging would have kept. Option ``fetch`` names a ``module:function`` taking
-``(url, timeout)`` and returning the body text, for other transports.
+``(url, timeout)`` and returning the body text, for other transports (``fetch_path`` is added to the import path
+on executors when given).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
+import sys
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -35,9 +37,11 @@ def http_get(url: str, timeout: float) -> str:
         return response.read().decode("utf-8")
 
 
-def _load(spec: str | None) -> Callable[[str, float], str]:
+def _load(spec: str | None, search_path: str | None = None) -> Callable[[str, float], str]:
     if not spec:
         return http_get
+    if search_path and search_path not in sys.path:
+        sys.path.insert(0, search_path)
     module, _, name = spec.partition(":")
     return getattr(importlib.import_module(module), name)
 
@@ -60,6 +64,7 @@ class SearchReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
         self.backoff = float(options.get("backoff_seconds", "0.5"))
         self.fetch_spec = options.get("fetch")
+        self.fetch_path = options.get("fetch_path")
 
     def partitions(self) -> list[PageRequest]:
         return [
@@ -69,7 +74,7 @@ class SearchReader(DataSourceReader):
         ]
 
     def read(self, partition: PageRequest) -> Iterator[tuple]:
-        fetch = _load(self.fetch_spec)
+        fetch = _load(self.fetch_spec, self.fetch_path)
         for attempt in range(1, self.attempts + 1):
             try:
                 body = fetch(partition.url, self.timeout)
@@ -137,7 +142,7 @@ def fetch_status(pages: DataFrame, resource_types: list[str]) -> DataFrame:
 
 
 def fetch_search_pages(spark, base_url: str, resource_types: list[str], page_size: int = 50, max_pages: int = 5,
-                       attempts: int = 3, fetch: str | None = None) -> DataFrame:
+                       attempts: int = 3, fetch: str | None = None, fetch_path: str | None = None) -> DataFrame:
     """Fetch and keep the search pages of each resource type (see the module notes)."""
     spark.dataSource.register(FhirSearchSource)
     reader = (
@@ -150,4 +155,6 @@ def fetch_search_pages(spark, base_url: str, resource_types: list[str], page_siz
     )
     if fetch:
         reader = reader.option("fetch", fetch)
+    if fetch_path:
+        reader = reader.option("fetch_path", fetch_path)
     return keep_until_first_failure(reader.load())
