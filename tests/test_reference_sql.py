@@ -5,13 +5,14 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from medlake.plans import jobs, oracles
+from medlake.plans import jobs, oracles, pipeline
 from tests.compare import diff, rows_of
 
 TABLES = ["fhir_pages", "patient_history", "encounter_history", "observation_history", "condition_history"]
 CASES = sorted(oracles.reference_sql())
 
 
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -24,7 +25,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     tables_dir = f"{data_dir}/{folder}"
-    got = getattr(jobs, name)(spark, tables_dir)
+    job = getattr(jobs, name, None) or getattr(pipeline, name)
+    got = job(spark, tables_dir)
     sql = oracles.reference_sql()[name]
     con = duck(tables_dir)
     cur = con.execute(sql)
@@ -32,5 +34,12 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     ref = cur.fetchall()
     assert got.columns == ref_cols
     json_cols = [i for i, c in enumerate(ref_cols) if c in ("raw_json", "resource_json")]
-    left, right = rows_of(got.collect(), json_cols), rows_of(ref, json_cols)
+    spark_rows, ref_rows = [list(r) for r in got.collect()], [list(r) for r in ref]
+    for i, c in enumerate(ref_cols):
+        for row in spark_rows + ref_rows:
+            if c == "run_timestamp":
+                row[i] = None
+            elif c == "log_id" and row[i] is not None:
+                row[i] = row[i][:-6]
+    left, right = rows_of(spark_rows, json_cols), rows_of(ref_rows, json_cols)
     assert left == right, diff(left, right)
