@@ -171,14 +171,16 @@ def valid_on(history: DataFrame, day: dt.date) -> DataFrame:
 
 def snapshot_diff(history: DataFrame, spec: EntitySpec, day_a: dt.date, day_b: dt.date) -> DataFrame:
     """Ids whose set of valid hashes differs between two days: added, removed or changed."""
-    def state(day: dt.date, flag: str) -> DataFrame:
-        return valid_on(history, day).select("id", effective_hash(spec).alias("h")).distinct().withColumn(flag, F.lit(True))
-
-    both = state(day_a, "in_a").join(state(day_b, "in_b"), ["id", "h"], "full_outer")
-    per_id = both.groupBy("id").agg(
-        F.count_if(F.col("in_a")).alias("na"),
-        F.count_if(F.col("in_b")).alias("nb"),
-        F.count_if(F.col("in_a").isNull() | F.col("in_b").isNull()).alias("differ"),
+    def state(day: dt.date, in_a: int) -> DataFrame:
+        return valid_on(history, day).select(
+            "id", effective_hash(spec).alias("h"), F.lit(in_a).alias("a"), F.lit(1 - in_a).alias("b")
+        )
+
+    per_hash = state(day_a, 1).unionByName(state(day_b, 0)).groupBy("id", "h").agg(
+        F.max("a").alias("a"), F.max("b").alias("b")
+    )
+    per_id = per_hash.groupBy("id").agg(
+        F.sum("a").alias("na"), F.sum("b").alias("nb"), F.count_if(F.col("a") != F.col("b")).alias("differ")
     )
     change = (
         F.when((F.col("na") == 0) & (F.col("nb") > 0), "added")
@@ -222,6 +224,15 @@ def version_history(history: DataFrame, spec: EntitySpec, ids: list[str]) -> Dat
 _FAR = dt.date(9999, 12, 31)
 
 
+def row_fingerprint(rows: DataFrame) -> Column:
+    """SHA-256 of the whole row as JSON (timestamps to the microsecond), so equal rows can be found by shuffling
+    a 64-character digest instead of every column."""
+    return F.sha2(
+        F.to_json(F.struct(*rows.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}),
+        256,
+    )
+
+
 def history_integrity(history: DataFrame, entity: str) -> DataFrame:
     """Type-2 rule breaks per id: multiple_open, no_open, zero_length, open_with_end, overlap, repeated_row.
 
@@ -266,7 +277,8 @@ def history_integrity(history: DataFrame, entity: str) -> DataFrame:
     overlap = flagged.groupBy("id").agg(F.sum("n").alias("rows")).select("id", F.lit("overlap").alias("issue"), "rows")
 
     repeated = (
-        history.groupBy(*history.columns)
+        history.select("id", row_fingerprint(history).alias("_fp"))
+        .groupBy("id", "_fp")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .groupBy("id")

@@ -75,7 +75,11 @@ class Lakehouse:
     def replace_versioned(self, name: str, rows: DataFrame, schema: T.StructType, version: str) -> str:
         """Write ``rows`` whole to a new version folder, then point ``name`` at it. Returns the folder."""
         location = self.path("tables", name, f"v={version}")
-        rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(location)
+        ordered = rows.select(*schema.fieldNames())
+        if "is_current" in schema.fieldNames():
+            # Closed and open versions land in separate row groups, so readers of current rows skip the rest.
+            ordered = ordered.sortWithinPartitions("is_current", "id")
+        ordered.write.mode("overwrite").parquet(location)
         self.point(name, location, schema)
         return location
 
