@@ -6,11 +6,13 @@ that is the subject of a large share of all rows costs one pre-combined row in e
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.functions import patient_reference, quantity_value
+from medlake.functions import age_years, patient_reference, quantity_value
 from medlake.operators.history import current
 
 
@@ -157,7 +159,11 @@ def encounter_count_distribution(facts: DataFrame) -> DataFrame:
 
 
 def age_band(age: str = "age"):
-    a = F.col(age)
+    return age_band_of(F.col(age))
+
+
+def age_band_of(a):
+    """'0-9' ... '80-89', '90+', 'negative' below 0 and 'unknown' for NULL."""
     decade = (F.floor(a / 10) * 10).cast(T.IntegerType())
     return (
         F.when(a.isNull(), "unknown")
@@ -228,3 +234,52 @@ def approx_value_quantiles(observations: DataFrame, accuracy: int = 10_000) -> D
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def status_transitions(history: DataFrame, column: str) -> DataFrame:
+    """How a coded column moves between consecutive stored versions (same id, ``s.valid_from = r.valid_to``).
+
+    One row per (from, to) value pair with a count of transitions, NULL being a value. Versions are first
+    reduced to counts per (id, day, value) on each side, so the join pairs distinct values, never raw rows.
+    """
+    ends = (
+        history.where(F.col("valid_to").isNotNull())
+        .groupBy("id", F.col("valid_to").alias("day"), F.col(column).alias("from_value"))
+        .agg(F.count(F.lit(1)).alias("r"))
+    )
+    starts = history.groupBy("id", F.col("valid_from").alias("day"), F.col(column).alias("to_value")).agg(
+        F.count(F.lit(1)).alias("s")
+    )
+    return (
+        ends.join(starts, ["id", "day"])
+        .groupBy("from_value", "to_value")
+        .agg(F.sum(F.col("r") * F.col("s")).cast(T.LongType()).alias("transitions"))
+    )
+
+
+def encounter_age_bands(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Current encounters by the patient's age band in the encounter's start year and by encounter class.
+
+    Age is the start year minus the birth year (valid YYYY[-MM[-DD]] birth dates only); encounters whose patient
+    is unknown, has several current versions with different birth years, or has no usable birth date fall in
+    'unknown'. Encounters are pre-aggregated per (subject, year, class) before meeting patients.
+    """
+    birth_year = (F.lit(2000) - age_years("birth_date", dt.date(2000, 1, 1))).alias("birth_year")
+    people = (
+        current(patients)
+        .select(patient_reference("id").alias("subject_reference"), birth_year)
+        .groupBy("subject_reference")
+        .agg(F.min("birth_year").alias("lo"), F.max("birth_year").alias("hi"))
+        .select("subject_reference", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("birth_year"))
+    )
+    visits = (
+        current(encounters)
+        .where(F.col("period_start").isNotNull())
+        .groupBy("subject_reference", F.year("period_start").alias("year"), "class_code")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = visits.join(people, "subject_reference", "left")
+    age = (F.col("year") - F.col("birth_year")).cast(T.IntegerType())
+    return joined.groupBy(age_band_of(age).alias("age_band"), "class_code").agg(
+        F.sum("n").cast(T.LongType()).alias("encounters")
+    )

@@ -378,3 +378,11 @@ def approx_unique_patients_by_code(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_value_quantiles(_history(spark, tables_dir, OBSERVATION))
+
+
+def condition_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.status_transitions(_history(spark, tables_dir, CONDITION), "clinical_status")
+
+
+def encounter_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.encounter_age_bands(_history(spark, tables_dir, PATIENT), _history(spark, tables_dir, ENCOUNTER))
