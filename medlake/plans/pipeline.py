@@ -182,7 +182,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
         if step in done:
             lake.point(spec.history_table, done[step], spec.history_schema)
             continue
-        bronze_rows = load_bronze(lake, landed, spec)
+        # In the raw zone the folder is the resource_type partition, so this filter prunes whole folders.
+        folder = landed.where(F.col("resource_type") == spec.resource_type)
+        bronze_rows = load_bronze(lake, folder, spec)
         seed_history(lake, tables_dir, spec)
         result = merge_into_history(lake, spec, bronze_rows, effective_date, version=f"{effective_date}_{new_run_id()}")
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
