@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from medlake.operators import analytics, history, landing, quality, reports
 from medlake.operators.flatten import bronze, observation_quantities as quantities
-from medlake.plans.layers import MERGE_STATS_SCHEMA, REJECTS_SCHEMA, load_bronze, merge_into_history
-from medlake.plans.session import use_utc, work_root
+from medlake.plans.layers import (
+    MERGE_STATS_SCHEMA,
+    REJECTS_SCHEMA,
+    load_bronze,
+    merge_into_history,
+    open_lakehouse,
+    seed_history,
+)
+from medlake.plans.session import use_utc
 from medlake.sources import pages as page_source
-from medlake.sources.tables import Lakehouse, new_run_id, read_input
+from medlake.sources.tables import Lakehouse, read_input
 from medlake.specs import BY_TYPE, CLINICAL, CONDITION, ENCOUNTER, ENTITIES, OBSERVATION, PATIENT, EntitySpec
 
 AS_OF = dt.date(2026, 4, 20)
@@ -48,62 +55,67 @@ def _history(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFram
 
 def run_lakehouse(spark: SparkSession, job: str) -> Lakehouse:
     """A fresh run folder (and catalog database) for one job run."""
-    run_id = new_run_id()
-    return Lakehouse(spark, f"{work_root(spark)}/medlake/{job}/{run_id}", f"medlake_{job}_{run_id}")
-
-
-def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec) -> None:
-    """Register the stored history of ``spec`` as the lake's history table (read in place, never written)."""
-    lake.point(spec.history_table, f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet", spec.history_schema)
+    return open_lakehouse(spark, job)
 
 
 # ---- histories: audits and time travel -------------------------------------------------------------------------
 
 
 def version_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per history: distinct ids, rows, current and historical versions."""
     return _union([history.version_audit(_history(spark, tables_dir, s), s.resource_type) for s in ENTITIES])
 
 
 def multi_version_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids stored in more than one row of each history, with row and open-row counts."""
     return _union([history.multi_version_keys(_history(spark, tables_dir, s), s.resource_type) for s in ENTITIES])
 
 
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored versions of the chosen patient ids in time order, marked current or historical."""
     return history.version_history(_history(spark, tables_dir, PATIENT), PATIENT, HISTORY_IDS)
 
 
 def current_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open Patient versions as a snapshot for downstream reports (repeats kept)."""
     cols = ["id", "resource_type", *[f.name for f in PATIENT.entity_fields], "record_hash", "valid_from"]
     return history.current(_history(spark, tables_dir, PATIENT)).select(*cols)
 
 
 def history_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose version history breaks type-2 rules, one row per id and issue."""
     return _union([history.history_integrity(_history(spark, tables_dir, s), s.resource_type) for s in ENTITIES])
 
 
 def point_in_time_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Patient table as it stood on ``POINT_IN_TIME``, rebuilt from validity ranges."""
     rows = history.valid_on(_history(spark, tables_dir, PATIENT), POINT_IN_TIME)
     return rows.select("id", *PATIENT.tracked, "valid_from", "valid_to")
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients added, removed or changed between ``DIFF_FROM`` and ``DIFF_TO``."""
     return history.snapshot_diff(_history(spark, tables_dir, PATIENT), PATIENT, DIFF_FROM, DIFF_TO)
 
 
 def attribute_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each tracked Patient attribute changed between consecutive versions."""
     return history.attribute_change_counts(_history(spark, tables_dir, PATIENT), list(PATIENT.tracked))
 
 
 def stale_current_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open Patient versions whose id no landed page mentions, with days open at ``AS_OF``."""
     page_ids = bronze(_pages(spark, tables_dir), PATIENT).select("id")
     return history.stale_current_keys(_history(spark, tables_dir, PATIENT), page_ids, AS_OF)
 
 
 def history_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions opened and closed per day in each history."""
     return _union([history.history_growth(_history(spark, tables_dir, s), s.resource_type) for s in ENTITIES])
 
 
 def backfill_record_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row with its hash, computed from the tracked columns where missing."""
     return _union([history.backfill_record_hash(_history(spark, tables_dir, s), s) for s in ENTITIES])
 
 
@@ -111,42 +123,52 @@ def backfill_record_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patient_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold: current patients with first name and calendar-year age at ``AS_OF``."""
     return reports.patient_demographics(_history(spark, tables_dir, PATIENT), AS_OF)
 
 
 def encounter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold: current encounters with the referenced patient id and length in calendar days."""
     return reports.encounter_summary(_history(spark, tables_dir, ENCOUNTER))
 
 
 def patient_encounter_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold: per current patient, encounter count and first/last start over all encounter versions."""
     return reports.patient_encounter_facts(_history(spark, tables_dir, PATIENT), _history(spark, tables_dir, ENCOUNTER))
 
 
 def observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold: per code, display and unit, count, patients and value statistics of current observations."""
     return reports.observation_summary(_history(spark, tables_dir, OBSERVATION))
 
 
 def condition_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold: current conditions and distinct patients per code, display and clinical status."""
     return reports.condition_analysis(_history(spark, tables_dir, CONDITION))
 
 
 def patients_over_50(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current patients whose demographics age is above 50."""
     return reports.age_cohort(patient_demographics(spark, tables_dir), 50)
 
 
 def top_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most common current conditions, ranked 1..10."""
     return reports.top_conditions(condition_analysis(spark, tables_dir), 10)
 
 
 def ranked_observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation summary rows with their rank by count, highest first."""
     return reports.ranked(observation_summary(spark, tables_dir), "observation_count", reports.OBSERVATION_COLUMNS)
 
 
 def ranked_condition_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition analysis rows with their rank by count, highest first."""
     return reports.ranked(condition_analysis(spark, tables_dir), "condition_count", reports.CONDITION_COLUMNS)
 
 
 def preview_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten demographics rows in a fixed order."""
     return reports.preview_demographics(patient_demographics(spark, tables_dir), 10)
 
 
@@ -154,10 +176,12 @@ def preview_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULL count of every column of the four histories."""
     return _union([quality.column_null_profile(_history(spark, tables_dir, s), s.history_table) for s in ENTITIES])
 
 
 def invalid_code_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current coded values outside their FHIR R4 code sets, with counts."""
     return _union(
         [
             quality.invalid_code_values(_history(spark, tables_dir, BY_TYPE[e]), e, c, allowed)
@@ -167,10 +191,12 @@ def invalid_code_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reference_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of subject-reference forms in current clinical rows."""
     return _union([quality.reference_forms(_history(spark, tables_dir, s), s.resource_type) for s in CLINICAL])
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current clinical rows referencing a patient id that no current patient has."""
     patients = _history(spark, tables_dir, PATIENT)
     return _union(
         [quality.orphan_references(_history(spark, tables_dir, s), patients, s.resource_type) for s in CLINICAL]
@@ -178,6 +204,7 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resource_last_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range of ``meta.lastUpdated`` in the stored JSON of current versions, per entity."""
     return _union([quality.resource_last_updated(_history(spark, tables_dir, s), s.resource_type) for s in ENTITIES])
 
 
@@ -185,6 +212,7 @@ def resource_last_updated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed ``*.json`` page with resource, date, page number, URL, fetch time and entry count."""
     return page_source.page_manifest(_pages(spark, tables_dir))
 
 
@@ -199,32 +227,39 @@ def rejected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per entry of every parseable page, with the resource kept as JSON text."""
     return page_source.entry_headers(_pages(spark, tables_dir)).select(
         "file_path", "entry_index", "entry_type", "resource_id", "full_url", "resource_json"
     )
 
 
 def entries_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries per folder, date and entry type, with distinct ids, to monitor each load."""
     return landing.entries_by_type(_pages(spark, tables_dir))
 
 
 def duplicate_entries_across_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources carried by more than one entry, with page and date counts."""
     return landing.duplicate_entries_across_pages(_pages(spark, tables_dir))
 
 
 def late_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages fetched on an earlier UTC day than their date folder."""
     return page_source.late_pages(_pages(spark, tables_dir))
 
 
 def changed_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed resources last updated at or after ``CHANGED_SINCE``, for incremental loads."""
     return landing.changed_since(_pages(spark, tables_dir), CHANGED_SINCE)
 
 
 def parse_clinical_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct clinical date-time text in the landed resources and its UTC reading."""
     return landing.parse_clinical_times(_pages(spark, tables_dir))
 
 
 def observation_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each flattened Observation's quantity as text and as a number (zeros kept)."""
     return quantities(bronze(_pages(spark, tables_dir), OBSERVATION))
 
 
@@ -237,18 +272,22 @@ def _bronze_job(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataF
 
 
 def bronze_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Patient table written partitioned by ingestion date (rejects set aside) and read back."""
     return _bronze_job(spark, tables_dir, PATIENT)
 
 
 def bronze_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Encounter table written partitioned by ingestion date (rejects set aside) and read back."""
     return _bronze_job(spark, tables_dir, ENCOUNTER)
 
 
 def bronze_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Observation table written partitioned by ingestion date (rejects set aside) and read back."""
     return _bronze_job(spark, tables_dir, OBSERVATION)
 
 
 def bronze_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Condition table written partitioned by ingestion date (rejects set aside) and read back."""
     return _bronze_job(spark, tables_dir, CONDITION)
 
 
@@ -257,22 +296,27 @@ def _latest(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame
 
 
 def latest_patient_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Patient rows reduced to the latest row per id, with the change hash."""
     return _latest(spark, tables_dir, PATIENT)
 
 
 def latest_encounter_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Encounter rows reduced to the latest row per id, with the change hash."""
     return _latest(spark, tables_dir, ENCOUNTER)
 
 
 def latest_observation_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Observation rows reduced to the latest row per id, with the change hash."""
     return _latest(spark, tables_dir, OBSERVATION)
 
 
 def latest_condition_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze Condition rows reduced to the latest row per id, with the change hash."""
     return _latest(spark, tables_dir, CONDITION)
 
 
 def classify_patient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each latest Patient batch id labelled new, changed or unchanged against the open versions."""
     return history.classify_changes(_latest(spark, tables_dir, PATIENT), _history(spark, tables_dir, PATIENT), PATIENT)
 
 
@@ -286,18 +330,22 @@ def _silver_job(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataF
 
 
 def silver_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Patient history after merging the latest landed batch at ``EFFECTIVE_DATE``."""
     return _silver_job(spark, tables_dir, PATIENT)
 
 
 def silver_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Encounter history after merging the latest landed batch at ``EFFECTIVE_DATE``."""
     return _silver_job(spark, tables_dir, ENCOUNTER)
 
 
 def silver_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Observation history after merging the latest landed batch at ``EFFECTIVE_DATE``."""
     return _silver_job(spark, tables_dir, OBSERVATION)
 
 
 def silver_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Condition history after merging the latest landed batch at ``EFFECTIVE_DATE``."""
     return _silver_job(spark, tables_dir, CONDITION)
 
 
@@ -332,57 +380,71 @@ def landed_top_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current patient: encounters, observations, active conditions and latest observation time."""
     h = {s.resource_type: _history(spark, tables_dir, s) for s in ENTITIES}
     return analytics.patient_profile(h["Patient"], h["Encounter"], h["Observation"], h["Condition"])
 
 
 def encounter_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current encounters and distinct patients per UTC start month and class."""
     return analytics.encounter_volume_by_month(_history(spark, tables_dir, ENCOUNTER))
 
 
 def encounter_duration_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounter length in hours per class, with reversed and open-ended counts."""
     return analytics.encounter_duration_by_class(_history(spark, tables_dir, ENCOUNTER))
 
 
 def observation_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count and value statistics of numeric observations per code and unit."""
     return analytics.observation_daily_stats(_history(spark, tables_dir, OBSERVATION))
 
 
 def condition_prevalence_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients and conditions per patient address state and condition code."""
     return analytics.condition_prevalence_by_state(_history(spark, tables_dir, PATIENT), _history(spark, tables_dir, CONDITION))
 
 
 def comorbidity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients holding both active codes, for every pair of codes."""
     return analytics.comorbidity_pairs(_history(spark, tables_dir, CONDITION))
 
 
 def latest_observation_per_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's most recent observation per code, with its value."""
     return analytics.latest_observation_per_patient(_history(spark, tables_dir, OBSERVATION))
 
 
 def encounter_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current patients have each number of encounters."""
     return analytics.encounter_count_distribution(patient_encounter_facts(spark, tables_dir))
 
 
 def age_gender_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current patients per ten-year age band and gender."""
     return analytics.age_gender_pyramid(patient_demographics(spark, tables_dir))
 
 
 def vital_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current observations more than three standard deviations from their code-and-unit mean."""
     return analytics.vital_outliers(_history(spark, tables_dir, OBSERVATION))
 
 
 def approx_unique_patients_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and an HLL++ estimate of distinct patients per observation code."""
     return analytics.approx_unique_patients_by_code(_history(spark, tables_dir, OBSERVATION))
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of numeric values per code and unit."""
     return analytics.approx_value_quantiles(_history(spark, tables_dir, OBSERVATION))
 
 
 def condition_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of clinical-status moves between consecutive Condition versions."""
     return analytics.status_transitions(_history(spark, tables_dir, CONDITION), "clinical_status")
 
 
 def encounter_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current encounters per patient age band at the encounter's start year and class."""
     return analytics.encounter_age_bands(_history(spark, tables_dir, PATIENT), _history(spark, tables_dir, ENCOUNTER))

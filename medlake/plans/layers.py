@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from medlake.operators.flatten import bronze
 from medlake.operators.history import classify_changes, initial_load, latest_batch, merge_counts, scd2_merge
 from medlake.sources.pages import in_folder, rejected_pages
-from medlake.sources.tables import Lakehouse
+from medlake.plans.session import use_utc, work_root
+from medlake.sources.tables import Lakehouse, new_run_id
 from medlake.specs import EntitySpec
 
 REJECTS_TABLE = "rejected_pages"
@@ -85,3 +86,21 @@ def merge_into_history(
         F.lit(spec.resource_type).alias("entity"), "*", F.current_timestamp().alias("run_timestamp")
     )
     return SilverResult(lake.table(spec.history_table), stats)
+
+
+def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
+    """The lakehouse of one job: ``root`` when given (reruns resume there), else a fresh run folder under the
+    session's shared work folder."""
+    use_utc(spark)
+    if root is None:
+        run_id = new_run_id()
+        return Lakehouse(spark, f"{work_root(spark)}/medlake/{job}/{run_id}", f"medlake_{job}_{run_id}")
+    return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-80:])
+
+
+def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, location: str | None = None) -> None:
+    """Point the lake's history table at ``location`` or, by default, the stored history in ``tables_dir``
+    (read in place, never written), unless the table exists already."""
+    if not lake.exists(spec.history_table):
+        default = f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet"
+        lake.point(spec.history_table, location or default, spec.history_schema)

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from medlake.operators import reports
 from medlake.operators.runlog import ingest_run_log as run_log_rows
-from medlake.plans.layers import MERGE_STATS_SCHEMA, load_bronze, merge_into_history
-from medlake.plans.session import use_utc, work_root
+from medlake.plans.layers import MERGE_STATS_SCHEMA, load_bronze, merge_into_history, open_lakehouse, seed_history
+from medlake.plans.session import use_utc
 from medlake.sources import raw_zone
 from medlake.sources.pages import in_folder, json_files
 from medlake.sources.tables import Lakehouse, new_run_id, read_input
@@ -40,12 +40,7 @@ GOLD_VIEWS = {
 
 
 def _lake(spark: SparkSession, job: str, root: str | None) -> Lakehouse:
-    use_utc(spark)
-    if root is None:
-        run_id = new_run_id()
-        root = f"{work_root(spark)}/medlake/{job}/{run_id}"
-        return Lakehouse(spark, root, f"medlake_{job}_{run_id}")
-    return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-80:])
+    return open_lakehouse(spark, job, root)
 
 
 def _done(lake: Lakehouse, log: str) -> dict[str, str]:
@@ -58,12 +53,6 @@ def _record(lake: Lakehouse, log: str, step: str, location: str = "") -> None:
     lake.append(log, row.withColumn("finished_at", F.current_timestamp()), PROGRESS_SCHEMA)
 
 
-def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, location: str | None = None) -> None:
-    """Point the lake's history table at ``location`` or, by default, the stored history (read in place)."""
-    if not lake.exists(spec.history_table):
-        lake.point(spec.history_table, location or f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet", spec.history_schema)
-
-
 def land_raw_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land every fetched page of ``fhir_pages`` in the raw zone and report what the zone now holds."""
     lake = _lake(spark, "land_raw_pages", root)

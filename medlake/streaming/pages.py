@@ -68,7 +68,8 @@ def stream_bronze(spark: SparkSession, zone: str, out: str, spec: EntitySpec = O
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    """Rows written by every micro-batch under ``path/batch=<id>``; empty when no batch ran."""
+    full = T.StructType([*[f for f in schema.fields if f.name != "batch"], T.StructField("batch", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
     except Exception as err:  # no batch has been written when the zone held no files
@@ -85,7 +86,8 @@ def _stateful(spark: SparkSession, stream: DataFrame, keys: list[str], aggs: lis
         batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     _run(updates, f"{out}/_checkpoint", handle, output_mode="update")
-    written = spark.read.parquet(f"{out}/updates")
+    written_schema = T.StructType([*updates.schema.fields, T.StructField("batch", T.LongType())])
+    written = _read_batches(spark, f"{out}/updates", written_schema)
     latest = F.max(F.struct("batch", *[c for c in written.columns if c not in keys and c != "batch"])).alias("_l")
     value_cols = [c for c in written.columns if c not in keys and c != "batch"]
     return written.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
