@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medlake.operators.flatten import bronze
-from medlake.operators.history import classify_changes, initial_load, latest_batch, merge_counts, scd2_merge
+from medlake.operators.history import classify_changes, initial_load, latest_batch, scd2_merge
 from medlake.sources.pages import in_folder, rejected_pages
 from medlake.plans.session import use_utc, work_root
 from medlake.sources.tables import Lakehouse, new_run_id
@@ -64,26 +64,43 @@ def merge_into_history(
     """Merge the latest batch of ``bronze_rows`` into the history table ``spec.history_table``.
 
     With no stored history the batch becomes the first history (every key new). The classification is written
-    first (one narrow row per batch key), which cuts the lineage and lets the statistics be read without
-    recomputing the join; the new history is written whole before the table is repointed.
+    first (one narrow row per batch key), which cuts the lineage; its new/changed/unchanged counts are observed
+    metrics of that same write. The new history is written whole before the table is repointed.
     """
     batch = latest_batch(bronze_rows, spec)
     tag = version or effective_date.isoformat()
-    if not lake.exists(spec.history_table):
+    classified_path = lake.path("work", spec.history_table, f"classified={tag}")
+    first_load = not lake.exists(spec.history_table)
+    if first_load:
+        classified = batch.select(
+            "id",
+            F.lit("new").alias("change_type"),
+            F.col("record_hash").alias("batch_hash"),
+            F.lit(0).cast("long").alias("open_versions"),
+        )
+    else:
+        classified = classify_changes(batch, lake.table(spec.history_table), spec)
+    # The key counts are collected as observed metrics of the same write, not by another pass.
+    counts = Observation(f"merge_{spec.resource_type}_{tag}")
+    ct = F.col("change_type")
+    classified.observe(
+        counts,
+        F.count_if(ct == "new").alias("new_records"),
+        F.count_if(ct == "changed").alias("changed_records"),
+        F.count_if(ct == "unchanged").alias("unchanged_records"),
+    ).write.mode("overwrite").parquet(classified_path)
+    if first_load:
         history_rows = initial_load(batch, spec, effective_date)
-        classified = batch.select("id", F.lit("new").alias("change_type"), F.col("record_hash").alias("batch_hash"), F.lit(0).cast("long").alias("open_versions"))
-        classified_path = lake.path("work", spec.history_table, f"classified={tag}")
-        classified.write.mode("overwrite").parquet(classified_path)
-        lake.replace_versioned(spec.history_table, history_rows, spec.history_schema, tag)
     else:
         stored = lake.table(spec.history_table)
-        classified_path = lake.path("work", spec.history_table, f"classified={tag}")
-        classify_changes(batch, stored, spec).write.mode("overwrite").parquet(classified_path)
-        classified = lake.spark.read.parquet(classified_path)
-        merged = scd2_merge(stored, batch, spec, effective_date, classified=classified)
-        lake.replace_versioned(spec.history_table, merged.history, spec.history_schema, tag)
-    stats = merge_counts(lake.spark.read.parquet(classified_path)).select(
-        F.lit(spec.resource_type).alias("entity"), "*", F.current_timestamp().alias("run_timestamp")
+        merged = scd2_merge(stored, batch, spec, effective_date, classified=lake.spark.read.parquet(classified_path))
+        history_rows = merged.history
+    lake.replace_versioned(spec.history_table, history_rows, spec.history_schema, tag)
+    got = counts.get
+    stats = lake.spark.createDataFrame(
+        [(spec.resource_type, got["new_records"], got["changed_records"], got["unchanged_records"],
+          dt.datetime.now(dt.timezone.utc))],
+        MERGE_STATS_SCHEMA,
     )
     return SilverResult(lake.table(spec.history_table), stats)
 
