@@ -211,11 +211,18 @@ def multi_version_keys(history: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def lookup_versions(history: DataFrame, ids: DataFrame | list[str]) -> DataFrame:
+    """All stored versions of some ids: a short list becomes an ``IN`` filter, a table of ids a semi join."""
+    if isinstance(ids, list):
+        return history.where(F.col("id").isin(ids))
+    return history.join(ids.select("id").distinct(), "id", "left_semi")
+
+
 def version_history(history: DataFrame, spec: EntitySpec, ids: list[str]) -> DataFrame:
     """All stored versions of the chosen ids, ordered by id and validity, marked current or historical."""
     kind = F.when(F.col("is_current"), "CURRENT VERSION").otherwise("HISTORICAL VERSION")
     return (
-        history.where(F.col("id").isin(ids))
+        lookup_versions(history, ids)
         .select("id", *spec.tracked, "is_current", "valid_from", "valid_to", kind.alias("version_type"))
         .orderBy("id", "valid_from", F.col("valid_to").asc_nulls_last())
     )

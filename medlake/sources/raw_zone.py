@@ -83,3 +83,26 @@ def landing_report(landed: DataFrame) -> DataFrame:
         "extraction_timestamp",
         F.length("body").cast(T.IntegerType()).alias("body_chars"),
     )
+
+
+_FOLDER_PATH = r"raw/([^/]+)/(\d{4}-\d{2}-\d{2})/([^/]+)$"
+
+
+def read_page_files(spark: SparkSession, root: str, api_url: str | None = None) -> DataFrame:
+    """Pages kept as one pretty-printed file each under ``<root>/<Resource>/<YYYY-MM-DD>/page_<n>.json``.
+
+    Each ``*.json`` file is read whole (``wholetext``), so the body is exactly the file's text; the resource and
+    date come from the folder names and the page number from the file name. Such files carry no fetch metadata:
+    ``api_url`` is the given value (or NULL) and ``extraction_timestamp`` is NULL.
+    """
+    files = spark.read.text(root, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    name = F.concat(F.lit("raw/"), F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+/[^/]+)$", 1))
+    return files.select(
+        name.alias("file_path"),
+        F.regexp_extract(name, _FOLDER_PATH, 1).alias("resource_type"),
+        F.regexp_extract(name, _FOLDER_PATH, 2).alias("ingestion_date"),
+        F.regexp_extract(name, r"page_(\d+)\.json$", 1).try_cast(T.LongType()).alias("page_number"),
+        F.lit(api_url).cast(T.StringType()).alias("api_url"),
+        F.lit(None).cast(T.TimestampType()).alias("extraction_timestamp"),
+        F.col("value").alias("body"),
+    )

@@ -6,7 +6,8 @@
 inside its task up to ``attempts`` times. Every page comes back with a ``status`` (``ok``, ``empty`` or
 ``failed``); ``keep_until_first_failure`` then keeps, per resource, the pages before the first failed or empty
 one, which is what sequential paging would have kept. Option ``fetch`` names a ``module:function`` taking
-``(url, timeout)`` and returning the body text, for other transports (``fetch_path`` is added to the import path
+``(url, timeout)`` and returning the body text, for other transports; ``last_updated_since`` adds a
+``_lastUpdated=ge<instant>`` search parameter for incremental loads (``fetch_path`` is added to the import path
 on executors when given).
 """
 
@@ -65,14 +66,18 @@ class SearchReader(DataSourceReader):
         self.backoff = float(options.get("backoff_seconds", "0.5"))
         self.fetch_spec = options.get("fetch")
         self.fetch_path = options.get("fetch_path")
+        self.since = options.get("last_updated_since")
 
     def partitions(self) -> list[PageRequest]:
         return [
-            PageRequest(t, k + 1, f"{self.base}/{t}?_count={self.size}&_offset={k * self.size}&_format=json")
+            PageRequest(t, k + 1, f"{self.base}/{t}?_count={self.size}&_offset={k * self.size}&_format=json{self._since()}")
             for t in self.types
             for k in range(self.pages)
         ]
 
+    def _since(self) -> str:
+        return f"&_lastUpdated=ge{self.since}" if self.since else ""
+
     def read(self, partition: PageRequest) -> Iterator[tuple]:
         fetch = _load(self.fetch_spec, self.fetch_path)
         for attempt in range(1, self.attempts + 1):
@@ -142,7 +147,8 @@ def fetch_status(pages: DataFrame, resource_types: list[str]) -> DataFrame:
 
 
 def fetch_search_pages(spark, base_url: str, resource_types: list[str], page_size: int = 50, max_pages: int = 5,
-                       attempts: int = 3, fetch: str | None = None, fetch_path: str | None = None) -> DataFrame:
+                       attempts: int = 3, fetch: str | None = None, fetch_path: str | None = None,
+                       last_updated_since: str | None = None) -> DataFrame:
     """Fetch and keep the search pages of each resource type (see the module notes)."""
     spark.dataSource.register(FhirSearchSource)
     reader = (
@@ -157,4 +163,6 @@ def fetch_search_pages(spark, base_url: str, resource_types: list[str], page_siz
         reader = reader.option("fetch", fetch)
     if fetch_path:
         reader = reader.option("fetch_path", fetch_path)
+    if last_updated_since:
+        reader = reader.option("last_updated_since", last_updated_since)
     return keep_until_first_failure(reader.load())

@@ -96,3 +96,25 @@ def test_stream_silver_equals_batch_merge(spark, data_dir, scratch_dir):
     json_cols = [PATIENT.history_columns.index("raw_json")]
     assert rows_of(final.collect(), json_cols) == rows_of(want.history.collect(), json_cols)
     assert lake.read_log("merge_stats", MERGE_STATS_SCHEMA).count() >= 1
+
+
+def test_read_page_files_keeps_file_text(spark, scratch_dir):
+    import os
+
+    from tests.fixtures import golden_body
+
+    body = golden_body()
+    for rel in ("raw/Patient/2026-04-18/page_1.json", "raw/Patient/2026-04-18/page_2.json", "raw/Condition/2026-04-19/page_1.json"):
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{rel}"), exist_ok=True)
+        with open(f"{scratch_dir}/{rel}", "w", encoding="utf-8") as handle:
+            handle.write(body)
+    with open(f"{scratch_dir}/raw/Patient/2026-04-18/page_3.json.tmp", "w", encoding="utf-8") as handle:
+        handle.write("{")
+    got = raw_zone.read_page_files(spark, f"{scratch_dir}/raw").collect()
+    assert sorted((r.file_path, r.resource_type, r.ingestion_date, r.page_number) for r in got) == [
+        ("raw/Condition/2026-04-19/page_1.json", "Condition", "2026-04-19", 1),
+        ("raw/Patient/2026-04-18/page_1.json", "Patient", "2026-04-18", 1),
+        ("raw/Patient/2026-04-18/page_2.json", "Patient", "2026-04-18", 2),
+    ]
+    assert all(r.body == body for r in got)
+    assert bronze(raw_zone.read_page_files(spark, f"{scratch_dir}/raw"), PATIENT).count() == 6
