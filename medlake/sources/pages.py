@@ -38,9 +38,26 @@ def parsed_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+# No NaN/Infinity literals: they are not JSON, and the validating scan in is_json_object rejects them too.
+_STRICT = {"allowNonNumericNumbers": "false"}
+
+
+def _wrapped() -> Column:
+    return F.concat(F.lit("["), F.col("body"), F.lit("]"))
+
+
 def _decoded(pages: DataFrame) -> DataFrame:
-    doc = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _DOC_DDL)
-    return parsed_once(pages, "_doc", doc)
+    return parsed_once(pages, "_doc", F.from_json(_wrapped(), _DOC_DDL, _STRICT))
+
+
+def is_json_object(body: str = "body") -> Column:
+    """True when the text is exactly one complete JSON object.
+
+    Uses a validating scan (``json_array_length`` over the text wrapped in brackets) that builds no values, so
+    it is cheaper than decoding the page; it agrees with the decoding check in ``decode_pages``.
+    """
+    one = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))), F.lit(0)) == 1
+    return one & F.col(body).rlike(r"^\s*\{")
 
 
 def _is_valid() -> Column:
@@ -69,9 +86,9 @@ def valid_pages(pages: DataFrame) -> DataFrame:
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """``*.json`` pages whose body is not one complete JSON object, set aside so loads can go on."""
     return (
-        decode_pages(pages)
-        .where(~F.col("is_valid"))
-        .select("file_path", "resource_type", "ingestion_date", F.col("body_chars").cast(T.IntegerType()))
+        json_files(pages)
+        .where(~is_json_object())
+        .select("file_path", "resource_type", "ingestion_date", F.length("body").cast(T.IntegerType()).alias("body_chars"))
     )
 
 

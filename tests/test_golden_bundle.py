@@ -109,3 +109,23 @@ def test_dirty_pages(spark):
     assert bronze(pages, PATIENT).count() == 0
     enc = bronze(pages, ENCOUNTER).collect()
     assert [(r.id, r.period_start, r.period_end) for r in enc] == [("e9", None, None)]
+
+
+EDGE_BODIES = [
+    '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}', ' {"entry": [{"resource":{"id":1}}]} \n', '{"a":',
+    "", "null", "[]", '[{"a":1}]', '{"entry":{"resource":{"id":"z"}}}', '{"entry":[1, {"fullUrl":"x"}, null]}',
+    '{"entry":null}', '{"x": NaN}', '{"a":1,}', '{"a" 1}', "123", '"s"',
+]
+
+
+def test_validity_scan_agrees_with_decoding(spark):
+    from medlake.sources.pages import decode_pages, is_json_object
+
+    pages = pages_df(spark, [page_row("Patient", "2026-04-18", i + 1, b) for i, b in enumerate(EDGE_BODIES)])
+    decoded = {r.file_path: r.is_valid for r in decode_pages(pages).collect()}
+    scanned = {r.file_path: r.ok for r in pages.select("file_path", is_json_object().alias("ok")).collect()}
+    assert decoded == scanned
+    assert [decoded[f"raw/Patient/2026-04-18/page_{i + 1}.json"] for i in range(len(EDGE_BODIES))] == [
+        False, False, False, True, True, False, False, False, False, False, True, True, True, False, False, False,
+        False, False,
+    ]
