@@ -104,8 +104,13 @@ def merge_counts(classified: DataFrame) -> DataFrame:
 
 @dataclass
 class MergeResult:
+    """The new history, the per-key classification, and the two parts a split store writes: the open versions
+    closed by this merge and the open versions after it (kept and inserted)."""
+
     history: DataFrame
     classified: DataFrame
+    newly_closed: DataFrame
+    still_open: DataFrame
 
 
 def scd2_merge(
@@ -120,7 +125,9 @@ def scd2_merge(
     New keys get an open row; changed keys have every open version closed at ``effective_date`` and get an open
     row carrying the batch; unchanged keys, keys absent from the batch and closed rows are returned as they are.
     Merging the same batch again changes nothing. A ``classified`` frame computed (and stored) earlier by
-    ``classify_changes`` on the same inputs may be passed in to avoid recomputing it.
+    ``classify_changes`` on the same inputs may be passed in to avoid recomputing it. Only open rows take part
+    in the join; ``history`` may also be just the open rows, in which case ``history`` of the result is the
+    new open and newly closed rows.
     """
     cols = spec.history_columns
     stored = history.select(*cols)
@@ -130,19 +137,22 @@ def scd2_merge(
     closed_before = stored.where(~F.col("is_current"))
     open_now = stored.where(F.col("is_current")).join(closing, "id", "left")
     close = F.coalesce(F.col("_close"), F.lit(False))
-    open_after = open_now.select(
+    newly_closed = open_now.where(close).select(
         *[
-            F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias(c)
+            F.lit(False).alias(c)
             if c == "is_current"
-            else F.when(close, F.lit(effective_date).cast(T.DateType())).otherwise(F.col("valid_to")).alias(c)
+            else F.lit(effective_date).cast(T.DateType()).alias(c)
             if c == "valid_to"
             else F.col(c)
             for c in cols
         ]
     )
+    kept = open_now.where(~close).select(*cols)
     inserted = batch.join(classified.where(F.col("change_type") != "unchanged").select("id"), "id", "left_semi")
-    new_rows = stamp_versions(inserted, effective_date).select(*cols)
-    return MergeResult(closed_before.unionByName(open_after).unionByName(new_rows), classified)
+    still_open = kept.unionByName(stamp_versions(inserted, effective_date).select(*cols))
+    return MergeResult(
+        closed_before.unionByName(newly_closed).unionByName(still_open), classified, newly_closed, still_open
+    )
 
 
 def backfill_record_hash(history: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -13,7 +13,7 @@ from medlake.operators.flatten import bronze
 from medlake.operators.history import classify_changes, initial_load, latest_batch, scd2_merge
 from medlake.sources.pages import in_folder, rejected_pages
 from medlake.plans.session import use_utc, work_root
-from medlake.sources.tables import Lakehouse, new_run_id
+from medlake.sources.tables import HistoryStore, Lakehouse, new_run_id
 from medlake.specs import EntitySpec
 
 REJECTS_TABLE = "rejected_pages"
@@ -65,12 +65,14 @@ def merge_into_history(
 
     With no stored history the batch becomes the first history (every key new). The classification is written
     first (one narrow row per batch key), which cuts the lineage; its new/changed/unchanged counts are observed
-    metrics of that same write. The new history is written whole before the table is repointed.
+    metrics of that same write. Only open versions are read and rewritten: the versions this merge closes are
+    appended to the closed part, and repointing the open version is the commit.
     """
     batch = latest_batch(bronze_rows, spec)
+    store = HistoryStore(lake, spec.history_table, spec.history_schema)
     tag = version or effective_date.isoformat()
     classified_path = lake.path("work", spec.history_table, f"classified={tag}")
-    first_load = not lake.exists(spec.history_table)
+    first_load = not store.exists()
     if first_load:
         classified = batch.select(
             "id",
@@ -79,7 +81,7 @@ def merge_into_history(
             F.lit(0).cast("long").alias("open_versions"),
         )
     else:
-        classified = classify_changes(batch, lake.table(spec.history_table), spec)
+        classified = classify_changes(batch, store.open_rows(), spec)
     # The key counts are collected as observed metrics of the same write, not by another pass.
     counts = Observation(f"merge_{spec.resource_type}_{tag}")
     ct = F.col("change_type")
@@ -90,19 +92,19 @@ def merge_into_history(
         F.count_if(ct == "unchanged").alias("unchanged_records"),
     ).write.mode("overwrite").parquet(classified_path)
     if first_load:
-        history_rows = initial_load(batch, spec, effective_date)
+        empty = lake.spark.createDataFrame([], spec.history_schema)
+        store.commit(empty, initial_load(batch, spec, effective_date))
     else:
-        stored = lake.table(spec.history_table)
-        merged = scd2_merge(stored, batch, spec, effective_date, classified=lake.spark.read.parquet(classified_path))
-        history_rows = merged.history
-    lake.replace_versioned(spec.history_table, history_rows, spec.history_schema, tag)
+        stored_classes = lake.spark.read.parquet(classified_path)
+        merged = scd2_merge(store.open_rows(), batch, spec, effective_date, classified=stored_classes)
+        store.commit(merged.newly_closed, merged.still_open)
     got = counts.get
     stats = lake.spark.createDataFrame(
         [(spec.resource_type, got["new_records"], got["changed_records"], got["unchanged_records"],
           dt.datetime.now(dt.timezone.utc))],
         MERGE_STATS_SCHEMA,
     )
-    return SilverResult(lake.table(spec.history_table), stats)
+    return SilverResult(store.read(), stats)
 
 
 def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
@@ -115,9 +117,19 @@ def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
     return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-80:])
 
 
-def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, location: str | None = None) -> None:
-    """Point the lake's history table at ``location`` or, by default, the stored history in ``tables_dir``
-    (read in place, never written), unless the table exists already."""
-    if not lake.exists(spec.history_table):
-        default = f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet"
-        lake.point(spec.history_table, location or default, spec.history_schema)
+def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, open_location: str | None = None) -> None:
+    """Register the stored history in ``tables_dir`` (read in place, never written) as the lake's history,
+    optionally starting from an open version written by an earlier run, unless the lake has one already."""
+    store = HistoryStore(lake, spec.history_table, spec.history_schema)
+    if not store.exists():
+        store.seed(f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet", open_location)
+
+
+def history_of(lake: Lakehouse, spec: EntitySpec) -> DataFrame:
+    """The lake's whole history of ``spec``."""
+    return HistoryStore(lake, spec.history_table, spec.history_schema).read()
+
+
+def open_location(lake: Lakehouse, spec: EntitySpec) -> str:
+    """Location of the committed open version, recorded by resumable jobs."""
+    return HistoryStore(lake, spec.history_table, spec.history_schema).open_location()

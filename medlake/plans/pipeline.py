@@ -15,11 +15,19 @@ from pyspark.sql import types as T
 
 from medlake.operators import reports
 from medlake.operators.runlog import ingest_run_log as run_log_rows
-from medlake.plans.layers import MERGE_STATS_SCHEMA, load_bronze, merge_into_history, open_lakehouse, seed_history
+from medlake.plans.layers import (
+    MERGE_STATS_SCHEMA,
+    history_of,
+    load_bronze,
+    merge_into_history,
+    open_lakehouse,
+    open_location,
+    seed_history,
+)
 from medlake.plans.session import use_utc
 from medlake.sources import raw_zone
 from medlake.sources.pages import in_folder, json_files
-from medlake.sources.tables import Lakehouse, new_run_id, read_input
+from medlake.sources.tables import HistoryStore, Lakehouse, new_run_id, read_input
 from medlake.specs import ENTITIES, PATIENT, RUN_LOG_SCHEMA, EntitySpec
 
 EFFECTIVE_DATE = dt.date(2026, 4, 20)
@@ -97,13 +105,8 @@ def replay_daily_merges(
         batch = bronze_rows.where(F.col("ingestion_date") == day)
         result = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), version=f"{day}_{new_run_id()}")
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, "replay_progress", day, _location(lake, spec.history_table))
-    return lake.table(spec.history_table)
-
-
-def _location(lake: Lakehouse, table: str) -> str:
-    rows = lake.spark.sql(f"DESCRIBE TABLE EXTENDED {lake.qualified(table)}").where(F.col("col_name") == "Location")
-    return rows.first().data_type
+        _record(lake, "replay_progress", day, open_location(lake, spec))
+    return history_of(lake, spec)
 
 
 def publish_views(spark: SparkSession, histories: dict[str, DataFrame]) -> list[str]:
@@ -132,19 +135,20 @@ def create_layer_tables(
     lake = _lake(spark, "create_layer_tables", root)
     for spec in ENTITIES:
         lake.create_if_missing(spec.bronze_table, spec.bronze_schema)
+        store = HistoryStore(lake, spec.history_table, spec.history_schema)
         if drop_history:
-            lake.drop(spec.history_table)
-            lake.create_if_missing(spec.history_table, spec.history_schema, lake.path("tables", spec.history_table, "v0"))
+            lake.drop(store.open_table)
+            lake.drop(store.base_table)
+            lake.create_if_missing(store.open_table, spec.history_schema, lake.path("tables", spec.history_table, "open", "v=0000000000"))
         else:
             seed_history(lake, tables_dir, spec)
     lake.create_if_missing("run_log", RUN_LOG_SCHEMA)
-    names = [(s.bronze_table, "bronze") for s in ENTITIES] + [(s.history_table, "silver") for s in ENTITIES]
-    names.append(("run_log", "log"))
+    tables = [(s.bronze_table, "bronze", lake.table(s.bronze_table)) for s in ENTITIES]
+    tables += [(s.history_table, "silver", history_of(lake, s)) for s in ENTITIES]
+    tables.append(("run_log", "log", lake.table("run_log")))
     counts = [
-        lake.table(n).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(n).alias("table_name"), F.lit(layer).alias("layer"), "rows"
-        )
-        for n, layer in names
+        rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), F.lit(layer).alias("layer"), "rows")
+        for n, layer, rows in tables
     ]
     return reduce(DataFrame.unionByName, counts)
 
@@ -169,7 +173,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
     for spec in ENTITIES:
         step = f"silver_{spec.resource_type}"
         if step in done:
-            lake.point(spec.history_table, done[step], spec.history_schema)
+            seed_history(lake, tables_dir, spec, done[step])
             continue
         # In the raw zone the folder is the resource_type partition, so this filter prunes whole folders.
         folder = landed.where(F.col("resource_type") == spec.resource_type)
@@ -177,8 +181,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
         seed_history(lake, tables_dir, spec)
         result = merge_into_history(lake, spec, bronze_rows, effective_date, version=f"{effective_date}_{new_run_id()}")
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, log, step, _location(lake, spec.history_table))
-    publish_views(spark, {s.resource_type: lake.table(s.history_table) for s in ENTITIES})
+        _record(lake, log, step, open_location(lake, spec))
+    publish_views(spark, {s.resource_type: history_of(lake, s) for s in ENTITIES})
     _record(lake, log, "publish")
     return lake.read_log("merge_stats", MERGE_STATS_SCHEMA)
 

@@ -1,5 +1,14 @@
 """Input tables and layer storage.
 
+A type-2 history is kept by ``HistoryStore`` as two parts, so a merge never rewrites closed versions: the open
+versions live in a versioned folder behind the catalog table ``<name>__open`` (replaced whole by each merge),
+and the versions a merge closes are appended under ``<name>/closed``, partitioned by the merge's sequence
+number and by ``valid_to``. Readers take closed partitions up to the sequence number of the committed open
+version only, so repointing the open table is the single commit point: a failed merge leaves nothing visible,
+and its retry, which reuses the same sequence number, overwrites what the failed attempt wrote. Histories
+stored elsewhere (a single Parquet table) are registered as ``<name>__base`` and read in place.
+
+
 ``read_input`` loads a named Parquet table from a folder of ``<name>.parquet`` files. ``Lakehouse`` stores the
 bronze, silver and log layers under one root: bronze is partitioned by ``ingestion_date`` and rewritten with
 dynamic partition overwrite; a history is written whole to a fresh version folder and only then does its
@@ -10,9 +19,12 @@ readable and unchanged. Appends (run log, rejects) use append mode.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -68,21 +80,15 @@ class Lakehouse:
         self.point(name, loc, schema)
         return True
 
+    def location(self, name: str) -> str:
+        """Where a table's files are (catalog metadata, one row)."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where(F.col("col_name") == "Location").first().data_type
+
     def drop(self, name: str) -> None:
         """Forget a table in the catalog; its files stay where they were written."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def replace_versioned(self, name: str, rows: DataFrame, schema: T.StructType, version: str) -> str:
-        """Write ``rows`` whole to a new version folder, then point ``name`` at it. Returns the folder."""
-        location = self.path("tables", name, f"v={version}")
-        ordered = rows.select(*schema.fieldNames())
-        if "is_current" in schema.fieldNames():
-            # Closed and open versions land in separate row groups, so readers of current rows skip the rest.
-            ordered = ordered.sortWithinPartitions("is_current", "id")
-        ordered.write.mode("overwrite").parquet(location)
-        self.point(name, location, schema)
-        return location
-
     def overwrite_partitions(self, name: str, rows: DataFrame, schema: T.StructType, partition: str = "ingestion_date") -> str:
         """Replace only the partitions present in ``rows`` (an empty batch replaces none)."""
         location = self.path("tables", name, "data")
@@ -114,3 +120,70 @@ class Lakehouse:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return self.spark.createDataFrame([], schema)
             raise
+
+
+_OPEN_VERSION = re.compile(r"/open/v=(\d+)/?$")
+
+
+class HistoryStore:
+    """A type-2 history in a lakehouse, stored as open and closed parts (see the module notes)."""
+
+    def __init__(self, lake: Lakehouse, name: str, schema: T.StructType):
+        self.lake, self.name, self.schema = lake, name, schema
+        self.open_table, self.base_table = f"{name}__open", f"{name}__base"
+        self.closed_dir = lake.path("tables", name, "closed")
+
+    def exists(self) -> bool:
+        return self.lake.exists(self.open_table)
+
+    def seed(self, base_location: str | None, open_location: str | None = None) -> None:
+        """Register a stored history (read in place) and the open version to start from."""
+        if base_location and not self.lake.exists(self.base_table):
+            self.lake.point(self.base_table, base_location, self.schema)
+        if open_location or base_location:
+            self.lake.point(self.open_table, open_location or base_location, self.schema)
+
+    def sequence(self) -> int:
+        """Sequence number of the committed open version (0 for a seeded, never merged history)."""
+        if not self.exists():
+            return 0
+        found = _OPEN_VERSION.search(self.lake.location(self.open_table))
+        return int(found.group(1)) if found else 0
+
+    def open_rows(self) -> DataFrame:
+        return self.lake.table(self.open_table).where(F.col("is_current"))
+
+    def open_location(self) -> str:
+        return self.lake.location(self.open_table)
+
+    def read(self) -> DataFrame:
+        """The whole history: stored closed rows, committed closed partitions and the open rows."""
+        cols = self.schema.fieldNames()
+        parts = [self.open_rows().select(*cols)]
+        if self.lake.exists(self.base_table):
+            parts.append(self.lake.table(self.base_table).where(~F.col("is_current")).select(*cols))
+        closed_schema = T.StructType(
+            [f for f in self.schema.fields if f.name != "valid_to"]
+            + [T.StructField("valid_to", T.DateType()), T.StructField("merge_version", T.StringType())]
+        )
+        try:
+            closed = self.lake.spark.read.schema(closed_schema).parquet(self.closed_dir)
+            committed = f"{self.sequence():010d}"
+            parts.append(closed.where(F.col("merge_version") <= committed).select(*cols))
+        except Exception as err:  # no merge has closed a version yet
+            if not ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
+                raise
+        return reduce(DataFrame.unionByName, parts)
+
+    def commit(self, newly_closed: DataFrame, still_open: DataFrame) -> str:
+        """Write a merge's closed and open parts, then repoint the open table (the commit). Returns the sequence."""
+        seq = f"{self.sequence() + 1:010d}"
+        cols = self.schema.fieldNames()
+        # Replacing the whole merge_version folder also clears anything a failed attempt left there.
+        newly_closed.select(*cols).write.mode("overwrite").partitionBy("valid_to").parquet(
+            f"{self.closed_dir}/merge_version={seq}"
+        )
+        location = self.lake.path("tables", self.name, "open", f"v={seq}")
+        still_open.select(*cols).sortWithinPartitions("id").write.mode("overwrite").parquet(location)
+        self.lake.point(self.open_table, location, self.schema)
+        return seq

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from medlake.functions import parse_clinical_time, quantity_value
 from medlake.operators.flatten import bronze
-from medlake.plans.layers import MERGE_STATS_SCHEMA, merge_into_history
+from medlake.plans.layers import MERGE_STATS_SCHEMA, history_of, merge_into_history
 from medlake.sources import raw_zone
 from medlake.sources.pages import entry_headers, rejected_pages
 from medlake.sources.tables import Lakehouse, new_run_id
@@ -152,6 +152,6 @@ def stream_silver(
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
 
     _run(page_stream(spark, zone, max_files_per_trigger, spec.resource_type), lake.path("streams", spec.history_table, "_checkpoint"), handle)
-    return lake.table(spec.history_table)
+    return history_of(lake, spec)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from medlake.operators.flatten import bronze
 from medlake.plans import jobs, pipeline
+from medlake.plans.layers import history_of, open_lakehouse
 from medlake.sources.tables import read_input
 from medlake.specs import ENTITIES, PATIENT
 from tests.compare import rows_of
@@ -93,7 +94,7 @@ def test_daily_refresh_equals_single_silver_jobs(spark, data_dir, scratch_dir):
         assert spark.table(view).count() >= 0
     resumed = pipeline.daily_refresh(spark, tables, root=root)
     assert resumed.count() == 4
-    merged = spark.table(f"`{pipeline._lake(spark, 'daily_refresh', root).database}`.patient_history")
+    merged = history_of(open_lakehouse(spark, "daily_refresh", root), PATIENT)
     direct = jobs.silver_patient(spark, tables)
     json_cols = [COLS.index("raw_json")]
     assert rows_of(merged.collect(), json_cols) == rows_of(direct.collect(), json_cols)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medlake.operators.flatten import bronze
 from medlake.operators.history import latest_batch
-from medlake.plans.layers import MERGE_STATS_SCHEMA
+from medlake.plans.layers import MERGE_STATS_SCHEMA, seed_history
 from medlake.sources import raw_zone
 from medlake.sources.tables import Lakehouse, read_input
 from medlake.specs import OBSERVATION, PATIENT
@@ -87,7 +87,7 @@ def test_stream_silver_equals_batch_merge(spark, data_dir, scratch_dir):
     zone = f"{scratch_dir}/raw"
     raw_zone.land_pages(pages, zone)
     lake = Lakehouse(spark, f"{scratch_dir}/lake", "medlake_stream_silver_test")
-    lake.point(PATIENT.history_table, f"{tables}/patient_history.parquet", PATIENT.history_schema)
+    seed_history(lake, tables, PATIENT)
     day = dt.date(2026, 4, 20)
     final = streams.stream_silver(spark, zone, lake, PATIENT, day, max_files_per_trigger=50)
     from medlake.operators.history import scd2_merge
