@@ -91,14 +91,13 @@ def merge_into_history(
         F.count_if(ct == "changed").alias("changed_records"),
         F.count_if(ct == "unchanged").alias("unchanged_records"),
     ).write.mode("overwrite").parquet(classified_path)
+    got = counts.get
     if first_load:
-        empty = lake.spark.createDataFrame([], spec.history_schema)
-        store.commit(empty, initial_load(batch, spec, effective_date))
+        store.commit(None, initial_load(batch, spec, effective_date))
     else:
         stored_classes = lake.spark.read.parquet(classified_path)
         merged = scd2_merge(store.open_rows(), batch, spec, effective_date, classified=stored_classes)
-        store.commit(merged.newly_closed, merged.still_open)
-    got = counts.get
+        store.commit(merged.newly_closed if got["changed_records"] else None, merged.still_open)
     stats = lake.spark.createDataFrame(
         [(spec.resource_type, got["new_records"], got["changed_records"], got["unchanged_records"],
           dt.datetime.now(dt.timezone.utc))],
