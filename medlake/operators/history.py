@@ -180,14 +180,16 @@ def valid_on(history: DataFrame, day: dt.date) -> DataFrame:
 
 
 def snapshot_diff(history: DataFrame, spec: EntitySpec, day_a: dt.date, day_b: dt.date) -> DataFrame:
-    """Ids whose set of valid hashes differs between two days: added, removed or changed."""
-    def state(day: dt.date, in_a: int) -> DataFrame:
-        return valid_on(history, day).select(
-            "id", effective_hash(spec).alias("h"), F.lit(in_a).alias("a"), F.lit(1 - in_a).alias("b")
-        )
-
-    per_hash = state(day_a, 1).unionByName(state(day_b, 0)).groupBy("id", "h").agg(
-        F.max("a").alias("a"), F.max("b").alias("b")
+    """Ids whose set of valid hashes differs between two days: added, removed or changed (one scan)."""
+    def valid(day: dt.date):
+        d = F.lit(day).cast(T.DateType())
+        return ((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (d < F.col("valid_to")))).cast("int")
+
+    per_hash = (
+        history.select("id", effective_hash(spec).alias("h"), valid(day_a).alias("a"), valid(day_b).alias("b"))
+        .where((F.col("a") == 1) | (F.col("b") == 1))
+        .groupBy("id", "h")
+        .agg(F.max("a").alias("a"), F.max("b").alias("b"))
     )
     per_id = per_hash.groupBy("id").agg(
         F.sum("a").alias("na"), F.sum("b").alias("nb"), F.count_if(F.col("a") != F.col("b")).alias("differ")
@@ -253,28 +255,41 @@ def row_fingerprint(rows: DataFrame) -> Column:
 def history_integrity(history: DataFrame, entity: str) -> DataFrame:
     """Type-2 rule breaks per id: multiple_open, no_open, zero_length, open_with_end, overlap, repeated_row.
 
-    Overlaps are found without pairing rows: identical validity ranges are first collapsed with a count, then
-    each distinct range is compared with the running maximum end of the ranges starting before it and the
-    minimum start of the non-empty ranges after it.
+    One scan and one shuffle of compact rows: the history is first counted per (id, validity, is_current, row
+    fingerprint), which collapses repeated rows map-side; every check is then derived from those counts. Overlaps
+    are found without pairing rows: each distinct validity range is compared with the running maximum end of the
+    ranges starting before it and the minimum start of the non-empty ranges after it.
     """
-    per_id = history.groupBy("id").agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count_if(F.col("is_current")).alias("open_rows"),
-        F.count_if(F.col("valid_to") == F.col("valid_from")).alias("zero_rows"),
-        F.count_if(F.col("is_current") & F.col("valid_to").isNotNull()).alias("open_end_rows"),
+    classes = (
+        history.select("id", "valid_from", "valid_to", "is_current", row_fingerprint(history).alias("_fp"))
+        .groupBy("id", "valid_from", "valid_to", "is_current", "_fp")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    n = F.col("n")
+    per_id = classes.groupBy("id").agg(
+        F.sum(n).alias("all_rows"),
+        F.sum(F.when(F.col("is_current"), n).otherwise(0)).alias("open_rows"),
+        F.sum(F.when(F.col("valid_to") == F.col("valid_from"), n).otherwise(0)).alias("zero_rows"),
+        F.sum(F.when(F.col("is_current") & F.col("valid_to").isNotNull(), n).otherwise(0)).alias("open_end_rows"),
+        F.sum(F.when(n > 1, n - 1).otherwise(0)).alias("repeat_rows"),
+    )
+
+    def issue(name: str, cond, rows):
+        return F.when(cond, F.struct(F.lit(name).alias("issue"), rows.alias("rows")))
+
     simple = per_id.select(
         "id",
         F.array(
-            F.when(F.col("open_rows") > 1, F.struct(F.lit("multiple_open").alias("issue"), F.col("open_rows").alias("rows"))),
-            F.when(F.col("open_rows") == 0, F.struct(F.lit("no_open").alias("issue"), F.col("all_rows").alias("rows"))),
-            F.when(F.col("zero_rows") > 0, F.struct(F.lit("zero_length").alias("issue"), F.col("zero_rows").alias("rows"))),
-            F.when(F.col("open_end_rows") > 0, F.struct(F.lit("open_with_end").alias("issue"), F.col("open_end_rows").alias("rows"))),
+            issue("multiple_open", F.col("open_rows") > 1, F.col("open_rows")),
+            issue("no_open", F.col("open_rows") == 0, F.col("all_rows")),
+            issue("zero_length", F.col("zero_rows") > 0, F.col("zero_rows")),
+            issue("open_with_end", F.col("open_end_rows") > 0, F.col("open_end_rows")),
+            issue("repeated_row", F.col("repeat_rows") > 0, F.col("repeat_rows")),
         ).alias("_i"),
     ).select("id", F.explode(F.filter("_i", lambda x: x.isNotNull())).alias("_x")).select("id", "_x.issue", "_x.rows")
 
     end = F.coalesce(F.col("valid_to"), F.lit(_FAR).cast(T.DateType()))
-    ranges = history.groupBy("id", "valid_from", F.col("valid_to")).agg(F.count(F.lit(1)).alias("n")).withColumn("_end", end)
+    ranges = classes.groupBy("id", "valid_from", "valid_to").agg(F.sum("n").alias("n")).withColumn("_end", end)
     w = Window.partitionBy("id").orderBy("valid_from", "_end")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     after = w.rowsBetween(1, Window.unboundedFollowing)
@@ -292,17 +307,7 @@ def history_integrity(history: DataFrame, entity: str) -> DataFrame:
         )
     )
     overlap = flagged.groupBy("id").agg(F.sum("n").alias("rows")).select("id", F.lit("overlap").alias("issue"), "rows")
-
-    repeated = (
-        history.select("id", row_fingerprint(history).alias("_fp"))
-        .groupBy("id", "_fp")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .groupBy("id")
-        .agg(F.sum(F.col("n") - 1).alias("rows"))
-        .select("id", F.lit("repeated_row").alias("issue"), "rows")
-    )
-    return simple.unionByName(overlap).unionByName(repeated).select(
+    return simple.unionByName(overlap).select(
         F.lit(entity).alias("entity"), "id", "issue", F.col("rows").cast(T.LongType())
     )
 
