@@ -13,8 +13,11 @@ from medlake.sources.pages import in_folder, page_entries, parsed_once
 from medlake.specs import EntitySpec
 
 
-def flatten_entities(entries: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed bronze rows from page entries (``resource_json`` plus page lineage) of any folder."""
+def flatten_entities(entries: DataFrame, spec: EntitySpec, source_file: bool = False) -> DataFrame:
+    """Typed bronze rows from page entries (``resource_json`` plus page lineage) of any folder.
+
+    ``source_file=True`` adds the page's ``file_path`` as a ``source_file`` lineage column.
+    """
     r = F.from_json("resource_json", spec.resource_ddl)
     parsed = parsed_once(entries.where(F.col("resource_json").isNotNull()), "_r", r)
     return parsed.where(F.col("_r.resourceType") == spec.resource_type).select(
@@ -25,13 +28,14 @@ def flatten_entities(entries: DataFrame, spec: EntitySpec) -> DataFrame:
         "extraction_timestamp",
         "api_url",
         "ingestion_date",
+        *([F.col("file_path").alias("source_file")] if source_file else []),
     )
 
 
-def bronze(pages: DataFrame, spec: EntitySpec) -> DataFrame:
+def bronze(pages: DataFrame, spec: EntitySpec, source_file: bool = False) -> DataFrame:
     """Every resource of ``spec``'s type in the ``raw/<Resource>/`` folder's parseable pages; an id in several
     pages gives several rows."""
-    return flatten_entities(page_entries(in_folder(pages, spec.resource_type)), spec)
+    return flatten_entities(page_entries(in_folder(pages, spec.resource_type)), spec, source_file)
 
 
 def observation_quantities(bronze_observation: DataFrame) -> DataFrame:

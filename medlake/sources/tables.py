@@ -23,7 +23,7 @@ import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,17 +89,20 @@ class Lakehouse:
         """Forget a table in the catalog; its files stay where they were written."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, schema: T.StructType, partition: str = "ingestion_date") -> str:
-        """Replace only the partitions present in ``rows`` (an empty batch replaces none)."""
+    def overwrite_partitions(self, name: str, rows: DataFrame, schema: T.StructType, partition: str = "ingestion_date") -> int:
+        """Replace only the partitions present in ``rows`` (an empty batch replaces none); returns rows written,
+        observed during the write."""
         location = self.path("tables", name, "data")
+        written = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         (
             rows.select(*schema.fieldNames())
+            .observe(written, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(location)
         )
-        return location
+        return int(written.get.get("rows", 0))
 
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned layer with its explicit schema (partition columns are not re-inferred)."""

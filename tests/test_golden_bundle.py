@@ -129,3 +129,14 @@ def test_validity_scan_agrees_with_decoding(spark):
         False, False, False, True, True, False, False, False, False, False, True, True, True, False, False, False,
         False, False,
     ]
+
+
+def test_bronze_source_file_and_written_count(spark, scratch_dir):
+    from medlake.sources.tables import Lakehouse
+
+    rows = bronze(golden_pages(spark), PATIENT, source_file=True).collect()
+    assert {r.source_file for r in rows} == {"raw/Patient/2026-04-18/page_1.json"}
+    lake = Lakehouse(spark, scratch_dir, "medlake_count_test")
+    assert lake.overwrite_partitions("bronze_patient", bronze(golden_pages(spark), PATIENT), PATIENT.bronze_schema) == 3
+    assert lake.overwrite_partitions("bronze_patient", bronze(golden_pages(spark), PATIENT).where("false"), PATIENT.bronze_schema) == 0
+    assert lake.read_partitioned("bronze_patient", PATIENT.bronze_schema).count() == 3
