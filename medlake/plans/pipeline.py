@@ -190,7 +190,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
 def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakehouse, str]:
     lake = _lake(spark, job, None)
     zone = lake.path("raw")
-    raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone)
+    raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone, fetched_only=False)
     return lake, zone
 
 

@@ -1,7 +1,8 @@
 """The raw zone: every fetched search page stored verbatim, one file per page, by resource and date.
 
 Layout: ``<root>/resource_type=<Resource>/ingestion_date=<YYYY-MM-DD>/part-*.json``; each file holds one JSON line
-with the page number, URL, fetch time and the body as a string, so the body comes back character for character.
+with the page's original name, page number, URL, fetch time and the body as a string, so the body comes back
+character for character.
 Writes use dynamic partition overwrite: a rerun replaces each resource-date folder it writes, with no stale pages
 left in it, and leaves the other folders alone.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 
 RAW_SCHEMA = T.StructType(
     [
+        T.StructField("file_path", T.StringType()),
         T.StructField("page_number", T.LongType()),
         T.StructField("api_url", T.StringType()),
         T.StructField("extraction_timestamp", T.TimestampType()),
@@ -22,7 +24,6 @@ RAW_SCHEMA = T.StructType(
         T.StructField("ingestion_date", T.StringType()),
     ]
 )
-RAW_FILE_SCHEMA = T.StructType(RAW_SCHEMA.fields[:4])
 
 
 def logical_path(resource_type="resource_type", ingestion_date="ingestion_date", page_number="page_number"):
@@ -33,14 +34,18 @@ def logical_path(resource_type="resource_type", ingestion_date="ingestion_date",
     )
 
 
-def land_pages(pages: DataFrame, root: str) -> None:
-    """Store fetched pages (``page_number`` not NULL) under ``root``, one file per page.
+def land_pages(pages: DataFrame, root: str, fetched_only: bool = True) -> None:
+    """Store pages under ``root``, one file per page, keeping each page's original name.
+
+    By default only fetched pages (``page_number`` not NULL) are landed; ``fetched_only=False`` lands every
+    ``*.json`` file, which streams over the zone need to see everything a batch load would read.
 
     Writing a file per page is per-page work; when the input arrives in fewer partitions than the cluster has
     cores (a few large landed files), pages are spread by their unique path first so file creation runs in
     parallel. Inputs that are already split widely are written as they are, without a shuffle.
     """
-    fetched = pages.where(F.col("page_number").isNotNull()).select(*RAW_SCHEMA.fieldNames())
+    keep = F.col("page_number").isNotNull() if fetched_only else F.col("file_path").endswith(".json")
+    fetched = pages.where(keep).select(*RAW_SCHEMA.fieldNames())
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if fetched.rdd.getNumPartitions() < cores:
         fetched = fetched.repartition(cores, F.col("resource_type"), F.col("ingestion_date"), F.col("page_number"))
@@ -62,7 +67,7 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def with_page_columns(raw: DataFrame) -> DataFrame:
     return raw.select(
-        logical_path().alias("file_path"),
+        F.coalesce(F.col("file_path"), logical_path()).alias("file_path"),
         "resource_type",
         "ingestion_date",
         "page_number",
@@ -73,9 +78,9 @@ def with_page_columns(raw: DataFrame) -> DataFrame:
 
 
 def landing_report(landed: DataFrame) -> DataFrame:
-    """What was stored: one row per page with its body length in characters."""
+    """What was stored: one row per page, named ``raw/<resource>/<date>/page_<n>.json``, with its body length."""
     return landed.select(
-        "file_path",
+        logical_path().alias("file_path"),
         "resource_type",
         "ingestion_date",
         "page_number",

@@ -118,3 +118,19 @@ def test_read_page_files_keeps_file_text(spark, scratch_dir):
     ]
     assert all(r.body == body for r in got)
     assert bronze(raw_zone.read_page_files(spark, f"{scratch_dir}/raw"), PATIENT).count() == 6
+
+
+def test_hourly_stream_sees_every_json_file_on_odd_rows(spark, data_dir):
+    from medlake.functions import parse_clinical_time
+    from medlake.plans import pipeline
+    from medlake.sources.pages import entry_headers
+
+    tables = f"{data_dir}/odd"
+    got = pipeline.stream_entry_counts_hourly(spark, tables)
+    want = (
+        entry_headers(read_input(spark, tables, "fhir_pages"))
+        .where(F.col("resource_json").isNotNull())
+        .groupBy("entry_type", F.date_trunc("hour", parse_clinical_time("last_updated_text")).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )
+    assert rows_of(got.collect()) == rows_of(want.collect())
