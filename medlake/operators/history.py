@@ -48,6 +48,18 @@ def latest_batch(bronze: DataFrame, spec: EntitySpec, null_safe: bool = False) -
     return best.select(*[F.col("id") if c == "id" else F.col(f"_b.{c}").alias(c) for c in out_cols])
 
 
+def not_older_than_open(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows whose (ingestion_date, extraction_timestamp) is not older than their id's open versions.
+
+    Streams deliver files in any order; this keeps a late, older page from replacing a newer open version.
+    Open versions are reduced to one (id, latest lineage) row with a map-side-combined max before the join.
+    """
+    seen = current(history).groupBy("id").agg(F.max(F.struct("ingestion_date", "extraction_timestamp")).alias("_seen"))
+    lineage = F.struct(rows["ingestion_date"], rows["extraction_timestamp"])
+    kept = rows.join(seen, "id", "left").where(F.col("_seen").isNull() | (lineage >= F.col("_seen")))
+    return kept.drop("_seen")
+
+
 def stamp_versions(rows: DataFrame, valid_from: dt.date, is_current: bool = True) -> DataFrame:
     """Add the version columns to hashed rows: open from ``valid_from``."""
     return rows.withColumns(

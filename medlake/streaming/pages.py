@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 
 from medlake.functions import parse_clinical_time, quantity_value
 from medlake.operators.flatten import bronze
+from medlake.operators.history import not_older_than_open
 from medlake.plans.layers import MERGE_STATS_SCHEMA, history_of, merge_into_history
 from medlake.sources import raw_zone
 from medlake.sources.pages import entry_headers, rejected_pages
-from medlake.sources.tables import Lakehouse, new_run_id
+from medlake.sources.tables import HistoryStore, Lakehouse, new_run_id
 from medlake.specs import OBSERVATION, PATIENT, EntitySpec
 
 
@@ -141,12 +142,16 @@ def stream_silver(
 ) -> DataFrame:
     """Merge each micro-batch of arriving page files into the history, one new history version per batch.
 
-    A retried batch merges the same rows again, which changes nothing; every batch writes a fresh version folder
-    and repoints the table only after the write.
+    A retried batch merges the same rows again, which changes nothing; every batch commits a new open version
+    only after its writes. Files may arrive in any order, so batch rows older than an id's open version (by
+    ingestion date, then fetch time) are dropped instead of replacing it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store = HistoryStore(lake, spec.history_table, spec.history_schema)
         rows = bronze(batch, spec)
+        if store.exists():
+            rows = not_older_than_open(rows, store.open_rows())
         day = effective_date or dt.datetime.now(dt.timezone.utc).date()
         result = merge_into_history(lake, spec, rows, day, version=f"b{batch_id}_{new_run_id()}")
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)

@@ -134,3 +134,22 @@ def test_hourly_stream_sees_every_json_file_on_odd_rows(spark, data_dir):
         .agg(F.count(F.lit(1)).alias("entries"))
     )
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_stream_silver_in_small_batches_keeps_latest_open_versions(spark, data_dir, scratch_dir):
+    from medlake.operators.history import scd2_merge
+
+    tables = f"{data_dir}/sf0.001"
+    pages = read_input(spark, tables, "fhir_pages")
+    zone = f"{scratch_dir}/raw"
+    raw_zone.land_pages(pages, zone)
+    lake = Lakehouse(spark, f"{scratch_dir}/lake", "medlake_stream_small_batches")
+    seed_history(lake, tables, PATIENT)
+    day = dt.date(2026, 4, 20)
+    final = streams.stream_silver(spark, zone, lake, PATIENT, day, max_files_per_trigger=2)
+    want = scd2_merge(read_input(spark, tables, "patient_history"), latest_batch(bronze(pages, PATIENT), PATIENT), PATIENT, day)
+    # Intermediate pages may open and close versions in between, so compare what is open at the end.
+    cols = ["id", *PATIENT.tracked, "record_hash"]
+    got_open = final.where("is_current").select(*cols).distinct().collect()
+    want_open = want.history.where("is_current").select(*cols).distinct().collect()
+    assert rows_of(got_open) == rows_of(want_open)
