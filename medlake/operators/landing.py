@@ -22,14 +22,22 @@ def entries_by_type(pages: DataFrame) -> DataFrame:
 
 
 def duplicate_entries_across_pages(pages: DataFrame) -> DataFrame:
-    """Resources carried by more than one entry, with how many page files and date folders carry them."""
-    return (
+    """Resources carried by more than one entry, with how many page files and date folders carry them.
+
+    Entries are first counted per (resource, page file); a file lies in one date folder, so pages are those rows
+    and only the date count needs a distinct aggregate, over far fewer rows than the entries.
+    """
+    per_file = (
         entry_headers(pages)
         .where(F.col("resource_json").isNotNull() & F.col("resource_id").isNotNull())
-        .groupBy("entry_type", "resource_id")
+        .groupBy("entry_type", "resource_id", "file_path", "ingestion_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_file.groupBy("entry_type", "resource_id")
         .agg(
-            F.count(F.lit(1)).alias("entries"),
-            F.count_distinct("file_path").alias("pages"),
+            F.sum("n").alias("entries"),
+            F.count(F.lit(1)).alias("pages"),
             F.count_distinct("ingestion_date").alias("dates"),
         )
         .where(F.col("entries") > 1)
