@@ -153,3 +153,23 @@ def test_stream_silver_in_small_batches_keeps_latest_open_versions(spark, data_d
     got_open = final.where("is_current").select(*cols).distinct().collect()
     want_open = want.history.where("is_current").select(*cols).distinct().collect()
     assert rows_of(got_open) == rows_of(want_open)
+
+
+def test_stream_jobs_match_batch_definitions_on_odd_rows(spark, data_dir):
+    from medlake.plans import pipeline
+
+    tables = f"{data_dir}/odd"
+    pages = read_input(spark, tables, "fhir_pages")
+    rows = bronze(pages, OBSERVATION)
+    json_cols = [OBSERVATION.bronze_columns.index("raw_json")]
+    streamed = pipeline.stream_bronze_observation(spark, tables)
+    assert rows_of(streamed.collect(), json_cols) == rows_of(rows.collect(), json_cols)
+    v = F.col("value_quantity").try_cast("double")
+    want = rows.where(F.col("value_quantity").isNotNull()).groupBy("code_code", "value_unit").agg(
+        F.count(F.lit(1)).alias("observation_count"),
+        F.count_distinct("subject_reference").alias("unique_patients"),
+        F.avg(v).alias("avg_value"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+    )
+    assert rows_of(pipeline.streaming_observation_summary(spark, tables).collect()) == rows_of(want.collect())
