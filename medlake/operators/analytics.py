@@ -283,3 +283,47 @@ def encounter_age_bands(patients: DataFrame, encounters: DataFrame) -> DataFrame
     return joined.groupBy(age_band_of(age).alias("age_band"), "class_code").agg(
         F.sum("n").cast(T.LongType()).alias("encounters")
     )
+
+
+def encounter_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
+    """Per encounter class: finished encounters and how many were followed by a readmission.
+
+    Finished encounters are distinct current encounters with status 'finished', a 'Patient/...' subject, an end,
+    and no end before their start. One is readmitted when the same subject has a current encounter starting
+    after its end and at most ``days`` days later (its own start is never after its end, so it cannot count).
+
+    This is a range join done with day buckets: starts are reduced to one row per (subject, UTC day) holding the
+    earliest and latest start, and each finished encounter probes the ``days + 1`` days its window touches. A
+    day holds a qualifying start exactly when its latest start is after the end and its earliest start is within
+    the limit. No subject's encounters are paired with each other, so a busy subject is no hot spot.
+    """
+    cur = current(encounters).where(
+        F.col("subject_reference").startswith("Patient/") & (F.length("subject_reference") > 8)
+    )
+    starts = (
+        cur.where(F.col("period_start").isNotNull())
+        .groupBy("subject_reference", F.to_date("period_start").alias("day"))
+        .agg(F.min("period_start").alias("first_start"), F.max("period_start").alias("last_start"))
+    )
+    finished = (
+        cur.where(
+            (F.col("status") == "finished")
+            & F.col("period_end").isNotNull()
+            & (F.col("period_start").isNull() | (F.col("period_end") >= F.col("period_start")))
+        )
+        .select("id", "class_code", "subject_reference", "period_end")
+        .distinct()
+        .withColumn("_limit", F.col("period_end") + F.make_interval(days=F.lit(days)))
+    )
+    probes = finished.select("*", F.explode(F.sequence(F.to_date("period_end"), F.to_date("_limit"))).alias("day"))
+    hit = (F.col("last_start") > F.col("period_end")) & (F.col("first_start") <= F.col("_limit"))
+    flagged = (
+        probes.join(starts, ["subject_reference", "day"], "left")
+        .groupBy("id", "class_code", "subject_reference", "period_end")
+        .agg(F.max(F.coalesce(hit, F.lit(False))).alias("_re"))
+    )
+    return flagged.groupBy("class_code").agg(
+        F.count(F.lit(1)).alias("finished"),
+        F.count_if("_re").alias("readmitted"),
+        (F.count_if("_re") / F.count(F.lit(1))).alias("rate"),
+    )

@@ -448,3 +448,8 @@ def condition_status_transitions(spark: SparkSession, tables_dir: str) -> DataFr
 def encounter_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current encounters per patient age band at the encounter's start year and class."""
     return analytics.encounter_age_bands(_history(spark, tables_dir, PATIENT), _history(spark, tables_dir, ENCOUNTER))
+
+
+def encounter_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished current encounters per class and how many were followed by another within 30 days."""
+    return analytics.encounter_readmissions(_history(spark, tables_dir, ENCOUNTER), 30)

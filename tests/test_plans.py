@@ -18,7 +18,7 @@ READ_ONLY_JOBS = [
     "stale_current_keys", "patient_encounter_facts", "observation_summary", "top_conditions",
     "ranked_condition_analysis", "orphan_references", "patient_profile", "condition_prevalence_by_state",
     "comorbidity_pairs", "vital_outliers", "classify_patient_changes", "merge_stats", "entries_by_type",
-    "changed_since", "parse_clinical_times", "latest_observation_per_patient",
+    "changed_since", "parse_clinical_times", "latest_observation_per_patient", "encounter_readmissions",
 ]
 
 
