@@ -2,6 +2,7 @@
 
 from medlake.functions.columns import (
     age_years,
+    birth_year,
     first_element,
     is_patient_reference,
     parse_clinical_time,
@@ -15,6 +16,7 @@ from medlake.functions.columns import (
 
 __all__ = [
     "age_years",
+    "birth_year",
     "first_element",
     "hash_text",
     "is_patient_reference",

@@ -96,14 +96,17 @@ def reference_form(ref: Column | str) -> Column:
     )
 
 
-def age_years(birth_date: Column | str, as_of: dt.date) -> Column:
-    """Calendar-year age at ``as_of``, ignoring the birthday; NULL unless the text is a valid YYYY[-MM[-DD]] date."""
+def birth_year(birth_date: Column | str) -> Column:
+    """Year of a birth date written YYYY, YYYY-MM or YYYY-MM-DD that is a valid date (missing parts taken as 1);
+    NULL otherwise."""
     c = _col(birth_date)
     parsed = c.try_cast(T.DateType())
-    return F.when(
-        c.rlike(r"^\d{4}(-\d{2}(-\d{2})?)?$") & parsed.isNotNull(),
-        (F.lit(as_of.year) - F.year(parsed)).cast(T.IntegerType()),
-    )
+    return F.when(c.rlike(r"^\d{4}(-\d{2}(-\d{2})?)?$") & parsed.isNotNull(), F.year(parsed))
+
+
+def age_years(birth_date: Column | str, as_of: dt.date) -> Column:
+    """Calendar-year age at ``as_of``, ignoring the birthday; NULL unless the birth date is valid (see birth_year)."""
+    return (F.lit(as_of.year) - birth_year(birth_date)).cast(T.IntegerType())
 
 
 def quantity_value(text: Column | str) -> Column:

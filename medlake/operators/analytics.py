@@ -6,13 +6,11 @@ that is the subject of a large share of all rows costs one pre-combined row in e
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.functions import age_years, patient_reference, quantity_value
+from medlake.functions import birth_year, patient_reference, quantity_value
 from medlake.operators.history import current
 
 
@@ -158,11 +156,12 @@ def encounter_count_distribution(facts: DataFrame) -> DataFrame:
     return facts.groupBy("total_encounters").agg(F.count(F.lit(1)).alias("patients"))
 
 
-def age_band(age: str = "age"):
+def age_band(age: str = "age") -> Column:
+    """Ten-year band of an age column (see age_band_of)."""
     return age_band_of(F.col(age))
 
 
-def age_band_of(a):
+def age_band_of(a: Column) -> Column:
     """'0-9' ... '80-89', '90+', 'negative' below 0 and 'unknown' for NULL."""
     decade = (F.floor(a / 10) * 10).cast(T.IntegerType())
     return (
@@ -264,10 +263,9 @@ def encounter_age_bands(patients: DataFrame, encounters: DataFrame) -> DataFrame
     is unknown, has several current versions with different birth years, or has no usable birth date fall in
     'unknown'. Encounters are pre-aggregated per (subject, year, class) before meeting patients.
     """
-    birth_year = (F.lit(2000) - age_years("birth_date", dt.date(2000, 1, 1))).alias("birth_year")
     people = (
         current(patients)
-        .select(patient_reference("id").alias("subject_reference"), birth_year)
+        .select(patient_reference("id").alias("subject_reference"), birth_year("birth_date").alias("birth_year"))
         .groupBy("subject_reference")
         .agg(F.min("birth_year").alias("lo"), F.max("birth_year").alias("hi"))
         .select("subject_reference", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("birth_year"))
