@@ -173,3 +173,20 @@ def test_stream_jobs_match_batch_definitions_on_odd_rows(spark, data_dir):
         F.max(v).alias("max_value"),
     )
     assert rows_of(pipeline.streaming_observation_summary(spark, tables).collect()) == rows_of(want.collect())
+
+
+def test_streaming_summary_restart_counts_each_file_once(spark, data_dir, scratch_dir):
+    pages = read_input(spark, f"{data_dir}/sf0.001", "fhir_pages")
+    zone, out = f"{scratch_dir}/raw", f"{scratch_dir}/summary"
+    raw_zone.land_pages(pages.where(F.col("ingestion_date") <= "2026-04-14"), zone)
+    streams.streaming_observation_summary(spark, zone, out, max_files_per_trigger=2).collect()
+    raw_zone.land_pages(pages.where(F.col("ingestion_date") > "2026-04-14"), zone)
+    got = streams.streaming_observation_summary(spark, zone, out, max_files_per_trigger=2)
+    rows = bronze(pages, OBSERVATION).where(F.col("value_quantity").isNotNull())
+    want = rows.groupBy("code_code", "value_unit").agg(
+        F.count(F.lit(1)).alias("observation_count"),
+        F.count_distinct("subject_reference").alias("unique_patients"),
+    )
+    assert rows_of(got.select("code_code", "value_unit", "observation_count", "unique_patients").collect()) == rows_of(
+        want.collect()
+    )
