@@ -1,7 +1,7 @@
 """Run one job from the command line: ``python -m medlake [job] <tables_dir> [--rows N]``.
 
 The default job is ``landed_top_conditions``: Condition pages to bronze (rejects set aside) to a first history to
-the ten most common current conditions. Any job in ``medlake.plans.jobs`` or ``medlake.plans.pipeline`` taking
+the ten most common current conditions. Any job in ``medlake.plans.jobs`` or ``medlake.plans.workflows`` taking
 ``(spark, tables_dir)`` can be named. The session uses UTC and adaptive execution; ``spark.checkpoint.dir``
 (from spark-defaults or ``--conf``) names the shared folder that layers are written to.
 """
@@ -12,11 +12,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from medlake.plans import jobs, pipeline
+from medlake.plans import jobs, workflows
 
 
 def find_job(name: str):
-    for module in (jobs, pipeline):
+    for module in (jobs, workflows):
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
             return job

@@ -10,7 +10,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from medlake.operators.flatten import bronze
-from medlake.plans import jobs, pipeline
+from medlake.plans import jobs, workflows
 from medlake.plans.layers import history_of, open_lakehouse
 from medlake.sources.tables import read_input
 from medlake.specs import ENTITIES, PATIENT
@@ -67,7 +67,7 @@ def as_rows(dicts):
 
 def test_replay_daily_merges_matches_python(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
-    got = pipeline.replay_daily_merges(spark, tables)
+    got = workflows.replay_daily_merges(spark, tables)
     history = [r.asDict() for r in read_input(spark, tables, "patient_history").collect()]
     rows = [r.asDict() for r in bronze(read_input(spark, tables, "fhir_pages"), PATIENT).collect()]
     for day in sorted({r["ingestion_date"] for r in rows}):
@@ -79,20 +79,20 @@ def test_replay_daily_merges_matches_python(spark, data_dir):
 
 def test_replay_resumes_after_last_written_date(spark, data_dir, scratch_dir):
     tables = f"{data_dir}/sf0.001"
-    first = pipeline.replay_daily_merges(spark, tables, root=f"{scratch_dir}/lake")
+    first = workflows.replay_daily_merges(spark, tables, root=f"{scratch_dir}/lake")
     snapshot = first.collect()
-    again = pipeline.replay_daily_merges(spark, tables, root=f"{scratch_dir}/lake")
+    again = workflows.replay_daily_merges(spark, tables, root=f"{scratch_dir}/lake")
     assert rows_of(again.collect()) == rows_of(snapshot)
 
 
 def test_daily_refresh_equals_single_silver_jobs(spark, data_dir, scratch_dir):
     tables = f"{data_dir}/sf0.001"
     root = f"{scratch_dir}/daily"
-    stats = pipeline.daily_refresh(spark, tables, root=root)
+    stats = workflows.daily_refresh(spark, tables, root=root)
     assert sorted(r.entity for r in stats.collect()) == sorted(s.resource_type for s in ENTITIES)
-    for view in pipeline.GOLD_VIEWS:
+    for view in workflows.GOLD_VIEWS:
         assert spark.table(view).count() >= 0
-    resumed = pipeline.daily_refresh(spark, tables, root=root)
+    resumed = workflows.daily_refresh(spark, tables, root=root)
     assert resumed.count() == 4
     merged = history_of(open_lakehouse(spark, "daily_refresh", root), PATIENT)
     direct = jobs.silver_patient(spark, tables)
@@ -132,7 +132,7 @@ def test_approx_quantiles_rank_bound(spark, data_dir):
 
 def test_land_raw_pages_reports_every_fetched_page(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
-    got = pipeline.land_raw_pages(spark, tables)
+    got = workflows.land_raw_pages(spark, tables)
     pages = read_input(spark, tables, "fhir_pages").where(F.col("page_number").isNotNull())
     want = pages.select(
         F.concat(F.lit("raw/"), "resource_type", F.lit("/"), "ingestion_date", F.lit("/page_"), F.col("page_number").cast("string"), F.lit(".json")),
@@ -143,9 +143,9 @@ def test_land_raw_pages_reports_every_fetched_page(spark, data_dir):
 
 def test_gold_views_and_layer_tables(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
-    counts = {r.view_name: r.rows for r in pipeline.publish_gold_views(spark, tables).collect()}
+    counts = {r.view_name: r.rows for r in workflows.publish_gold_views(spark, tables).collect()}
     assert counts["gold_condition_analysis"] == jobs.condition_analysis(spark, tables).count()
     assert counts["gold_patient_demographics"] == jobs.patient_demographics(spark, tables).count()
-    layers = {r.table_name: r.rows for r in pipeline.create_layer_tables(spark, tables).collect()}
+    layers = {r.table_name: r.rows for r in workflows.create_layer_tables(spark, tables).collect()}
     assert layers["patient_history"] == read_input(spark, tables, "patient_history").count()
     assert layers["bronze_patient"] == 0 and layers["run_log"] == 0

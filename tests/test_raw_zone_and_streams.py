@@ -122,11 +122,11 @@ def test_read_page_files_keeps_file_text(spark, scratch_dir):
 
 def test_hourly_stream_sees_every_json_file_on_odd_rows(spark, data_dir):
     from medlake.functions import parse_clinical_time
-    from medlake.plans import pipeline
+    from medlake.plans import workflows
     from medlake.sources.pages import entry_headers
 
     tables = f"{data_dir}/odd"
-    got = pipeline.stream_entry_counts_hourly(spark, tables)
+    got = workflows.stream_entry_counts_hourly(spark, tables)
     want = (
         entry_headers(read_input(spark, tables, "fhir_pages"))
         .where(F.col("resource_json").isNotNull())
@@ -156,13 +156,13 @@ def test_stream_silver_in_small_batches_keeps_latest_open_versions(spark, data_d
 
 
 def test_stream_jobs_match_batch_definitions_on_odd_rows(spark, data_dir):
-    from medlake.plans import pipeline
+    from medlake.plans import workflows
 
     tables = f"{data_dir}/odd"
     pages = read_input(spark, tables, "fhir_pages")
     rows = bronze(pages, OBSERVATION)
     json_cols = [OBSERVATION.bronze_columns.index("raw_json")]
-    streamed = pipeline.stream_bronze_observation(spark, tables)
+    streamed = workflows.stream_bronze_observation(spark, tables)
     assert rows_of(streamed.collect(), json_cols) == rows_of(rows.collect(), json_cols)
     v = F.col("value_quantity").try_cast("double")
     want = rows.where(F.col("value_quantity").isNotNull()).groupBy("code_code", "value_unit").agg(
@@ -172,7 +172,7 @@ def test_stream_jobs_match_batch_definitions_on_odd_rows(spark, data_dir):
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
     )
-    assert rows_of(pipeline.streaming_observation_summary(spark, tables).collect()) == rows_of(want.collect())
+    assert rows_of(workflows.streaming_observation_summary(spark, tables).collect()) == rows_of(want.collect())
 
 
 def test_streaming_summary_restart_counts_each_file_once(spark, data_dir, scratch_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from medlake.plans import jobs, oracles, pipeline
+from medlake.plans import jobs, oracles, workflows
 from tests.compare import diff, rows_of
 
 TABLES = ["fhir_pages", "patient_history", "encounter_history", "observation_history", "condition_history"]
@@ -25,7 +25,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     tables_dir = f"{data_dir}/{folder}"
-    job = getattr(jobs, name, None) or getattr(pipeline, name)
+    job = getattr(jobs, name, None) or getattr(workflows, name)
     got = job(spark, tables_dir)
     sql = oracles.reference_sql()[name]
     con = duck(tables_dir)
