@@ -16,16 +16,27 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("host,pages,entries,status", CASES)
-def test_paging(spark, host, pages, entries, status):
+def search(spark, host: str, **options):
     spark.dataSource.register(FhirSearchSource)
-    raw = (
+    reader = (
         spark.read.format("fhir_search")
         .option("base_url", f"http://{host}/r4")
         .option("resource_types", "Patient")
         .option("fetch", "tests.search_server:serve")
         .option("backoff_seconds", "0")
-        .load()
     )
-    got = fetch_status(raw, ["Patient"]).first()
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
+@pytest.mark.parametrize("host,pages,entries,status", CASES)
+def test_paging(spark, host, pages, entries, status):
+    got = fetch_status(search(spark, host), ["Patient"]).first()
     assert (got.pages, got.entries, got.status) == (pages, entries, status)
+
+
+def test_single_attempt_does_not_retry(spark):
+    # A host name of its own, so no earlier test in the same worker has already seen the flaky page.
+    got = fetch_status(search(spark, "n300-flaky3-once", attempts="1"), ["Patient"]).first()
+    assert (got.pages, got.entries, got.status) == (2, 100, "PARTIAL")
