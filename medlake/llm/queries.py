@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.llm import byte_bpe, packing, simhash, topk
+from medlake.llm import byte_bpe, packing, page_text, quality, rules, simhash, topk
 from medlake.llm.common import table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -45,3 +45,38 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     whole = vectors.select("vec_id", F.when(usable, steps).alias("steps"))
     return topk.top_k(whole, F.col("vec_id") % 50 == 0, k=5, id_col="vec_id", vector_col="steps")
+
+
+def ruled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base counts of every document, and whether the quality rules keep it."""
+    return rules.judge(table(spark, tables_dir, "documents"))
+
+
+#: Score from which a document counts as good.
+GOOD = 0.7
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, by their ids, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.AdditiveModel:
+    labels = table(spark, tables_dir, "labels").where(~_held_out())
+    return quality.train(docs, labels, "quality")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of good quality."""
+    docs = table(spark, tables_dir, "documents")
+    score = quality_model(spark, docs, tables_dir).score(quality.features(F.col("text")))
+    return docs.select("doc_id", _held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD).cast("int")
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, tables_dir, "pages")
+    texts = page_text.main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
