@@ -16,24 +16,21 @@ def vocabulary_path(name: str) -> str:
     return name if os.path.isabs(name) else os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
-
-    The folder comes from ``spark.checkpoint.dir``; only a local session without one gets a folder of its own.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that ``spark.checkpoint.dir`` names; only a local session without one gets its own."""
+    context = spark.sparkContext
     if context._jsc.sc().getCheckpointDir().isEmpty():
-        context.setCheckpointDir(_checkpoint_dir(df.sparkSession))
-    return df.checkpoint()
+        configured = context.getConf().get("spark.checkpoint.dir")
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder the executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="corpus-"))
+    return context._jsc.sc().getCheckpointDir().get()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str:
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder the executors can reach")
-    return tempfile.mkdtemp(prefix="corpus-")
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there, which survives lost executors."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.llm import byte_bpe, packing, page_text, quality, rules, simhash, topk
+from medlake.llm import byte_bpe, language, packing, page_text, quality, rules, simhash, topk
 from medlake.llm.common import table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -80,3 +80,56 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     texts = page_text.main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Posterior from which a document's language counts as established.
+SURE = 0.5
+
+
+def _with_language(docs: DataFrame) -> DataFrame:
+    """Documents with their ``language`` and ``confidence``; the source they come from stands for a host."""
+    model = language.train(docs, "lang", "doc_id", "text")
+    return language.identify(docs, model, F.col("text"), declared=F.col("lang"), host=F.col("source"))
+
+
+def _established() -> Column:
+    return (F.col("language") != "und") & (F.col("confidence") >= SURE)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, and whether it is sure enough to keep the document."""
+    found = _with_language(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "language", "confidence", _established().alias("kept"))
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page's language from its main text, declared markup language, address suffix and host."""
+    pages = table(spark, tables_dir, "pages")
+    address = F.struct("page_id", "url", F.regexp_extract("html", "(?i)<html[^>]*\\slang=[\"']?([a-z-]+)", 1).alias("lang"))
+    texts = page_text.main_text(pages.select(address.alias("page"), "html"), "page").select("page.*", "text")
+    host = F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/:?#]+)", 1))
+    model = language.train(texts.where("lang <> ''"), "lang", "page_id", "text")
+    found = language.identify(texts, model, F.col("text"), F.col("lang"), host, F.substring_index(host, ".", -1))
+    return found.select("page_id", "url", "language", "confidence")
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality model doesn't reject."""
+    score = quality_model(spark, docs, tables_dir).score(quality.features(F.col("text")))
+    return docs.where(score >= GOOD)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents whose language is established."""
+    return _with_language(docs).where(_established()).select(*docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document of smallest id from each group of near copies."""
+    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+
+
+def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(docs)
