@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.llm import byte_bpe, language, packing, page_text, quality, rules, simhash, topk
+from medlake.llm import byte_bpe, language, ngram_scores, packing, page_text, quality, rules, simhash, topk
 from medlake.llm.common import table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -133,3 +133,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(docs)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's words are, by word pairs counted over all documents."""
+    return ngram_scores.backoff_scores(table(spark, tables_dir, "documents"))
