@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Documents in a block.
-BLOCK_DOCS = 2_000
+BLOCK_DOCS = 4_000
 
 #: Score of an n-gram that the tables don't hold: this times the score of its last words.
 BACKOFF = 0.4
