@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A calendar date with one- or two-digit month and day.
-_DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 # An ISO 8601 date-time: minutes required, optional seconds and fraction, optional Z or +hh:mm / -hh:mm offset.
-_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 _HAS_SECONDS = r"T\d{2}:\d{2}:\d{2}"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+# A decimal number with optional sign, fraction and exponent; a cast alone also takes "5d", "0x1p3" and "NaN".
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -90,8 +92,8 @@ def reference_form(ref: Column | str) -> Column:
         F.when(c.isNull(), "missing")
         .when(c.startswith("http://") | c.startswith("https://"), "absolute_url")
         .when(c.startswith("urn:"), "urn")
-        .when(c.rlike(r"^Patient/[^/]+$"), "patient")
-        .when(c.rlike(r"^[A-Za-z]+/[^/]+$"), "other_type")
+        .when(c.rlike(r"^Patient/[^/]+\z"), "patient")
+        .when(c.rlike(r"^[A-Za-z]+/[^/]+\z"), "other_type")
         .otherwise("other")
     )
 
@@ -101,7 +103,7 @@ def birth_year(birth_date: Column | str) -> Column:
     NULL otherwise."""
     c = _col(birth_date)
     parsed = c.try_cast(T.DateType())
-    return F.when(c.rlike(r"^\d{4}(-\d{2}(-\d{2})?)?$") & parsed.isNotNull(), F.year(parsed))
+    return F.when(c.rlike(r"^\d{4}(-\d{2}(-\d{2})?)?\z") & parsed.isNotNull(), F.year(parsed))
 
 
 def age_years(birth_date: Column | str, as_of: dt.date) -> Column:
@@ -111,4 +113,4 @@ def age_years(birth_date: Column | str, as_of: dt.date) -> Column:
 
 def quantity_value(text: Column | str) -> Column:
     """Quantity text as a double; NULL when it is not a number (such as '<5')."""
-    return _col(text).try_cast(T.DoubleType())
+    return F.when(_col(text).rlike(_NUMBER), _col(text).try_cast(T.DoubleType()))

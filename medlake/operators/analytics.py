@@ -6,12 +6,15 @@ that is the subject of a large share of all rows costs one pre-combined row in e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.functions import birth_year, patient_reference, quantity_value
-from medlake.operators.history import current
+from medlake.functions import birth_year, is_patient_reference, patient_reference, quantity_value
+from medlake.operators.history import current, effective_hash
+from medlake.specs import PATIENT
 
 
 def _belongs_to(patients_ids: DataFrame, per_subject: DataFrame) -> DataFrame:
@@ -239,7 +242,8 @@ def status_transitions(history: DataFrame, column: str) -> DataFrame:
     """How a coded column moves between consecutive stored versions (same id, ``s.valid_from = r.valid_to``).
 
     One row per (from, to) value pair with a count of transitions, NULL being a value. Versions are first
-    reduced to counts per (id, day, value) on each side, so the join pairs distinct values, never raw rows.
+    reduced to counts per (id, day, value) on each side, so the join pairs distinct values, never raw rows. A
+    version of zero length starts on the day it ends; it is no transition from itself, so those pairs are taken off.
     """
     ends = (
         history.where(F.col("valid_to").isNotNull())
@@ -249,10 +253,18 @@ def status_transitions(history: DataFrame, column: str) -> DataFrame:
     starts = history.groupBy("id", F.col("valid_from").alias("day"), F.col(column).alias("to_value")).agg(
         F.count(F.lit(1)).alias("s")
     )
+    itself = (
+        history.where(F.col("valid_to") == F.col("valid_from"))
+        .groupBy(*history.columns)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col(column).alias("from_value"), F.col(column).alias("to_value"), (-F.col("n") * F.col("n")).alias("pairs"))
+    )
+    pairs = ends.join(starts, ["id", "day"]).select("from_value", "to_value", (F.col("r") * F.col("s")).alias("pairs"))
     return (
-        ends.join(starts, ["id", "day"])
+        pairs.unionByName(itself)
         .groupBy("from_value", "to_value")
-        .agg(F.sum(F.col("r") * F.col("s")).cast(T.LongType()).alias("transitions"))
+        .agg(F.sum("pairs").cast(T.LongType()).alias("transitions"))
+        .where(F.col("transitions") > 0)
     )
 
 
@@ -325,3 +337,139 @@ def encounter_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
         F.count_if("_re").alias("readmitted"),
         (F.count_if("_re") / F.count(F.lit(1))).alias("rate"),
     )
+
+
+#: Encounter statuses under which a patient is or was in care.
+IN_CARE = ["arrived", "triaged", "in-progress", "onleave", "finished"]
+
+
+def observation_trends(observations: DataFrame) -> DataFrame:
+    """Change between consecutive numeric readings of one patient, code and unit.
+
+    Rows with the same id and time are one reading, of which the one fetched last counts.
+    """
+    series = ["subject_reference", "code_code", "value_unit"]
+    last = F.max(F.struct("ingestion_date", "extraction_timestamp", "value"))["value"]
+    readings = (
+        current(observations)
+        .withColumn("value", quantity_value("value_quantity"))
+        .dropna(subset=["subject_reference", "code_code", "effective_datetime", "value"])
+        .groupBy(*series, F.col("id").alias("observation_id"), "effective_datetime")
+        .agg(last.alias("value"))
+    )
+    order = Window.partitionBy(*series).orderBy("effective_datetime", "observation_id")
+    return (
+        readings.withColumn("previous_datetime", F.lag("effective_datetime").over(order))
+        .withColumn("previous_value", F.lag("value").over(order))
+        .where(F.col("previous_datetime").isNotNull())
+        .withColumn("change", F.col("value") - F.col("previous_value"))
+    )
+
+
+def condition_onset_cohorts(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Patients by the month in which they first had a condition, with their encounters after that."""
+    onsets = (
+        current(conditions)
+        .where(is_patient_reference("subject_reference") & F.col("code_code").isNotNull())
+        .groupBy("subject_reference", "code_code")
+        .agg(F.min("onset_datetime").alias("onset"))
+        .where(F.col("onset").isNotNull())
+    )
+    starts = (  # an encounter is later than an onset if its last start is
+        current(encounters)
+        .groupBy("subject_reference", "id")
+        .agg(F.max("period_start").alias("start"))
+        .groupBy("subject_reference", "start")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    later = (
+        onsets.join(starts, "subject_reference")
+        .where(F.col("start") > F.col("onset"))
+        .groupBy("subject_reference", "code_code")
+        .agg(F.sum("n").alias("later"))
+    )
+    return (
+        onsets.join(later, ["subject_reference", "code_code"], "left")
+        .groupBy("code_code", F.trunc("onset", "MM").alias("onset_month"))
+        .agg(
+            F.count(F.lit(1)).alias("patients"),
+            F.count("later").alias("patients_with_later"),
+            F.coalesce(F.sum("later"), F.lit(0)).cast(T.LongType()).alias("later_encounters"),
+        )
+    )
+
+
+def encounter_patient_at_visit(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each current encounter with the patient's address as it was stored on the day of the visit.
+
+    Versions are looked up once per patient and day, however many encounters share them.
+    """
+    visits = current(encounters).select(
+        F.col("id").alias("encounter_id"),
+        F.when(F.startswith("subject_reference", F.lit("Patient/")), F.substring("subject_reference", 9, 1 << 30)).alias("patient_id"),
+        F.to_date("period_start").alias("visit_day"),
+    )
+    versions = patients.select(
+        F.col("id").alias("patient_id"), "valid_from", "valid_to", "extraction_timestamp",
+        effective_hash(PATIENT).alias("hash"), "address_city", "address_state",
+    )
+    valid = (F.col("valid_from") <= F.col("visit_day")) & (F.col("valid_to").isNull() | (F.col("visit_day") < F.col("valid_to")))
+    stored = (
+        visits.select("patient_id", "visit_day").distinct().join(versions, "patient_id").where(valid)
+        .groupBy("patient_id", "visit_day")
+        .agg(F.max(F.struct("valid_from", "extraction_timestamp", "hash", "address_city", "address_state")).alias("v"))
+    )
+    return visits.join(stored, ["patient_id", "visit_day"], "left").select(
+        "encounter_id", "patient_id", "visit_day", "v.address_city", "v.address_state", F.col("v.valid_from").alias("version_from")
+    )
+
+
+def daily_census(encounters: DataFrame, as_of: dt.date) -> DataFrame:
+    """Encounters and patients in care on each day; an encounter without an end is in care until ``as_of``."""
+    end = F.coalesce(F.to_date("period_end"), F.when(F.col("status") != "finished", F.lit(as_of)))
+    stays = (
+        current(encounters)
+        .where(F.col("status").isin(IN_CARE) & (F.col("period_end").isNull() | (F.col("period_end") >= F.col("period_start"))))
+        .select("id", "subject_reference", "class_code", F.to_date("period_start").alias("first"), end.alias("last"))
+        .where(F.col("first") <= F.col("last"))
+        .distinct()
+    )
+    return (
+        stays.select("id", "subject_reference", "class_code", F.explode(F.sequence("first", "last")).alias("day"))
+        .groupBy("day", "class_code")
+        .agg(F.count_distinct("id").alias("encounters"), F.count_distinct("subject_reference").alias("patients"))
+    )
+
+
+def patient_timeline(encounters: DataFrame, observations: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Every patient's events in one numbered sequence.
+
+    Events are numbered within a month and then moved up by the months before, so that the patient with the most
+    events is not one task's work.
+    """
+    parts = [
+        current(rows)
+        .where(is_patient_reference("subject_reference"))
+        .select(
+            F.substring("subject_reference", 9, 1 << 30).alias("patient_id"), F.col(time).alias("event_time"),
+            F.lit(entity).alias("entity"), "id", F.col(code).alias("code"),
+        )
+        for rows, entity, time, code in (
+            (encounters, "Encounter", "period_start", "class_code"),
+            (observations, "Observation", "effective_datetime", "code_code"),
+            (conditions, "Condition", "onset_datetime", "code_code"),
+        )
+    ]
+    month = F.coalesce(F.trunc("event_time", "MM"), F.lit(dt.date(9999, 12, 31))).alias("month")
+    events = parts[0].union(parts[1]).union(parts[2]).distinct().select("*", month)
+    earlier = Window.partitionBy("patient_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = events.groupBy("patient_id", "month").agg(F.count(F.lit(1)).alias("n"))
+    before = months.select("patient_id", "month", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    order = Window.partitionBy("patient_id", "month").orderBy(
+        F.asc_nulls_last("event_time"), "entity", F.asc_nulls_last("id"), F.asc_nulls_last("code")
+    )
+    return (
+        events.withColumn("n", F.row_number().over(order))
+        .join(before, ["patient_id", "month"])
+        .select("patient_id", (F.col("n") + F.col("before")).alias("position"), "event_time", "entity", "id", "code")
+    )

@@ -453,3 +453,28 @@ def encounter_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encounter_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished current encounters per class and how many were followed by another within 30 days."""
     return analytics.encounter_readmissions(_history(spark, tables_dir, ENCOUNTER), 30)
+
+
+def observation_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each patient's numeric observations change from one reading to the next."""
+    return analytics.observation_trends(_history(spark, tables_dir, OBSERVATION))
+
+
+def condition_onset_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients by month of first onset of a condition, and their later encounters."""
+    return analytics.condition_onset_cohorts(_history(spark, tables_dir, CONDITION), _history(spark, tables_dir, ENCOUNTER))
+
+
+def encounter_patient_at_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current encounters with the patient's address on the day of the visit."""
+    return analytics.encounter_patient_at_visit(_history(spark, tables_dir, ENCOUNTER), _history(spark, tables_dir, PATIENT))
+
+
+def daily_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters and patients in care per day and encounter class."""
+    return analytics.daily_census(_history(spark, tables_dir, ENCOUNTER), AS_OF)
+
+
+def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's encounters, observations and conditions in time order."""
+    return analytics.patient_timeline(*(_history(spark, tables_dir, spec) for spec in (ENCOUNTER, OBSERVATION, CONDITION)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -97,7 +98,7 @@ def merge_into_history(
     else:
         stored_classes = lake.spark.read.parquet(classified_path)
         merged = scd2_merge(store.open_rows(), batch, spec, effective_date, classified=stored_classes)
-        store.commit(merged.newly_closed if got["changed_records"] else None, merged.still_open)
+        store.commit(merged.newly_closed, merged.still_open)
     stats = lake.spark.createDataFrame(
         [(spec.resource_type, got["new_records"], got["changed_records"], got["unchanged_records"],
           dt.datetime.now(dt.timezone.utc))],
@@ -113,7 +114,8 @@ def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
     if root is None:
         run_id = new_run_id()
         return Lakehouse(spark, f"{work_root(spark)}/medlake/{job}/{run_id}", f"medlake_{job}_{run_id}")
-    return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-80:])
+    digest = hashlib.md5(root.rstrip("/").encode()).hexdigest()  # tells roots with the same ending apart
+    return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-60:] + f"_{digest}")
 
 
 def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, open_location: str | None = None) -> None:

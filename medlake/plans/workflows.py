@@ -156,35 +156,40 @@ def create_layer_tables(
 def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, effective_date: dt.date = EFFECTIVE_DATE) -> DataFrame:
     """The whole day: land pages, log the run, flatten to bronze, merge the four histories, publish gold views.
 
-    Steps are recorded as they finish; rerunning with the same ``root`` after a stop resumes at the first
-    unfinished step. Returns the merge statistics of the four entities.
+    Every ``*.json`` file among the pages is landed and merged. Steps are recorded under the day as they finish, so
+    rerunning a day with the same ``root`` resumes at its first unfinished step, and the next day builds on the
+    histories that the last one left. Only the ingestion dates that ``fhir_pages`` holds are flattened and merged.
+    Returns the day's merge statistics of the four entities.
     """
     lake = _lake(spark, "daily_refresh", root)
     log = "refresh_progress"
     done = _done(lake, log)
-    zone = lake.path("raw")
-    if "land" not in done:
-        raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone)
-        _record(lake, log, "land", zone)
-    landed = raw_zone.read_pages(spark, zone)
-    if "run_log" not in done:
+    zone, day = lake.path("raw"), effective_date.isoformat()
+    pages = read_input(spark, tables_dir, "fhir_pages")
+    if f"{day} land" not in done:
+        raw_zone.land_pages(pages, zone, fetched_only=False)
+        _record(lake, log, f"{day} land", zone)
+    dates = [row.ingestion_date for row in pages.select("ingestion_date").distinct().collect()]
+    landed = raw_zone.read_pages(spark, zone).where(F.col("ingestion_date").isin(dates))
+    if f"{day} run_log" not in done:
         lake.append("run_log", run_log_rows(landed, dt.datetime.now(dt.timezone.utc)), RUN_LOG_SCHEMA)
-        _record(lake, log, "run_log")
+        _record(lake, log, f"{day} run_log")
     for spec in ENTITIES:
         step = f"silver_{spec.resource_type}"
-        if step in done:
-            seed_history(lake, tables_dir, spec, done[step])
+        merged = sorted(name for name in done if name.endswith(f" {step}"))
+        seed_history(lake, tables_dir, spec, done[merged[-1]] if merged else None)
+        if f"{day} {step}" in done:
             continue
         # In the raw zone the folder is the resource_type partition, so this filter prunes whole folders.
         folder = landed.where(F.col("resource_type") == spec.resource_type)
-        bronze_rows = load_bronze(lake, folder, spec)
-        seed_history(lake, tables_dir, spec)
+        bronze_rows = load_bronze(lake, folder, spec).where(F.col("ingestion_date").isin(dates))
         result = merge_into_history(lake, spec, bronze_rows, effective_date, version=f"{effective_date}_{new_run_id()}")
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, log, step, open_location(lake, spec))
+        _record(lake, log, f"{day} {step}", open_location(lake, spec))
     publish_views(spark, {s.resource_type: history_of(lake, s) for s in ENTITIES})
-    _record(lake, log, "publish")
-    return lake.read_log("merge_stats", MERGE_STATS_SCHEMA)
+    _record(lake, log, f"{day} publish")
+    latest = F.max_by(F.struct(*MERGE_STATS_SCHEMA.fieldNames()), "run_timestamp").alias("last")
+    return lake.read_log("merge_stats", MERGE_STATS_SCHEMA).groupBy("entity").agg(latest).select("last.*")
 
 
 def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakehouse, str]:

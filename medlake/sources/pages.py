@@ -138,7 +138,7 @@ def page_manifest(pages: DataFrame) -> DataFrame:
     ``entry_count`` is 0 when ``entry`` is absent, null or empty, and NULL when the body is not valid JSON.
     """
     d = decode_pages(pages)
-    count = F.when(F.col("is_valid"), F.coalesce(F.size("entries"), F.lit(0)))
+    count = F.when(F.col("is_valid"), F.coalesce(F.array_size("entries"), F.lit(0)))
     return d.select(
         "resource_type",
         "file_path",

@@ -25,6 +25,9 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+#: Keeps the microseconds of fetch times, which the default format cuts to milliseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def logical_path(resource_type="resource_type", ingestion_date="ingestion_date", page_number="page_number"):
     """``raw/<resource>/<date>/page_<n>.json``: the page's name in the raw zone, independent of file names."""
@@ -40,20 +43,17 @@ def land_pages(pages: DataFrame, root: str, fetched_only: bool = True) -> None:
     By default only fetched pages (``page_number`` not NULL) are landed; ``fetched_only=False`` lands every
     ``*.json`` file, which streams over the zone need to see everything a batch load would read.
 
-    Writing a file per page is per-page work; when the input arrives in fewer partitions than the cluster has
-    cores (a few large landed files), pages are spread by their unique path first so file creation runs in
-    parallel. Inputs that are already split widely are written as they are, without a shuffle.
+    Writing a file per page is per-page work, so pages are spread by their unique path first.
     """
     keep = F.col("page_number").isNotNull() if fetched_only else F.col("file_path").endswith(".json")
     fetched = pages.where(keep).select(*RAW_SCHEMA.fieldNames())
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if fetched.rdd.getNumPartitions() < cores:
-        fetched = fetched.repartition(cores, F.col("resource_type"), F.col("ingestion_date"), F.col("page_number"))
     (
-        fetched.write.mode("overwrite")
+        fetched.repartition("file_path")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 1)
         .option("ignoreNullFields", False)
+        .option("timestampFormat", TIME_FORMAT)
         .partitionBy("resource_type", "ingestion_date")
         .json(root)
     )
@@ -61,7 +61,7 @@ def land_pages(pages: DataFrame, root: str, fetched_only: bool = True) -> None:
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
     """The landed pages in the page-table layout (``file_path`` is the page's logical name)."""
-    raw = spark.read.schema(RAW_SCHEMA).option("pathGlobFilter", "*.json").json(root)
+    raw = spark.read.schema(RAW_SCHEMA).option("pathGlobFilter", "*.json").option("timestampFormat", TIME_FORMAT).json(root)
     return with_page_columns(raw)
 
 

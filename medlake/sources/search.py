@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from medlake.plans.session import work_root
+
 SEARCH_SCHEMA = (
     "resource_type string, page_number bigint, api_url string, extraction_timestamp timestamp, "
     "status string, attempts int, entry_count int, body string"
@@ -124,24 +126,23 @@ def fetch_status(pages: DataFrame, resource_types: list[str]) -> DataFrame:
     FAILED when the first page failed, PARTIAL when a later page failed, SUCCESS otherwise (an empty page ends
     the search normally).
     """
-    kept = keep_until_first_failure(pages)
-    first_fail = pages.groupBy("resource_type").agg(
+    seen = pages.groupBy("resource_type").agg(  # one pass, as a second read would fetch the pages again
         F.min(F.when(F.col("status") == "failed", F.col("page_number"))).alias("_fail"),
         F.min(F.when(F.col("status") != "ok", F.col("page_number"))).alias("_stop"),
+        F.collect_list(F.struct("page_number", "entry_count")).alias("_pages"),
     )
-    counts = kept.groupBy("resource_type").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("entry_count").alias("entries")
-    )
+    kept = F.filter("_pages", lambda page: F.col("_stop").isNull() | (page["page_number"] < F.col("_stop")))
+    entries = F.aggregate(kept, F.lit(0).cast("long"), lambda total, page: total + page["entry_count"])
     wanted = pages.sparkSession.createDataFrame([(t,) for t in resource_types], "resource_type string")
     status = (
         F.when(F.col("_fail") == 1, "FAILED")
         .when(F.col("_fail").isNotNull() & (F.col("_fail") == F.col("_stop")), "PARTIAL")
         .otherwise("SUCCESS")
     )
-    return wanted.join(first_fail, "resource_type", "left").join(counts, "resource_type", "left").select(
+    return wanted.join(seen, "resource_type", "left").select(
         "resource_type",
-        F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
-        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
+        F.coalesce(F.array_size(kept), F.lit(0)).cast("long").alias("pages"),
+        F.coalesce(entries, F.lit(0)).cast("long").alias("entries"),
         status.alias("status"),
     )
 
@@ -149,7 +150,11 @@ def fetch_status(pages: DataFrame, resource_types: list[str]) -> DataFrame:
 def fetch_search_pages(spark, base_url: str, resource_types: list[str], page_size: int = 50, max_pages: int = 5,
                        attempts: int = 3, fetch: str | None = None, fetch_path: str | None = None,
                        last_updated_since: str | None = None) -> DataFrame:
-    """Fetch and keep the search pages of each resource type (see the module notes)."""
+    """Fetch and keep the search pages of each resource type (see the module notes).
+
+    Fetched pages are stored in the session's checkpoint folder before they are filtered, so each is requested once.
+    """
+    work_root(spark)
     spark.dataSource.register(FhirSearchSource)
     reader = (
         spark.read.format("fhir_search")
@@ -165,4 +170,4 @@ def fetch_search_pages(spark, base_url: str, resource_types: list[str], page_siz
         reader = reader.option("fetch_path", fetch_path)
     if last_updated_since:
         reader = reader.option("last_updated_since", last_updated_since)
-    return keep_until_first_failure(reader.load())
+    return keep_until_first_failure(reader.load().checkpoint())

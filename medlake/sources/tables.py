@@ -181,15 +181,13 @@ class HistoryStore:
     def commit(self, newly_closed: DataFrame | None, still_open: DataFrame) -> str:
         """Write a merge's closed and open parts, then repoint the open table (the commit). Returns the sequence.
 
-        ``newly_closed`` may be None when the merge is known to close nothing, which skips that write.
+        ``newly_closed`` is None for a first load. The folder of closed rows is replaced in any case, as a failed
+        attempt may have left rows there that this commit would make visible.
         """
         seq = f"{self.sequence() + 1:010d}"
         cols = self.schema.fieldNames()
-        if newly_closed is not None:
-            # Replacing the whole merge_version folder also clears anything a failed attempt left there.
-            newly_closed.select(*cols).write.mode("overwrite").partitionBy("valid_to").parquet(
-                f"{self.closed_dir}/merge_version={seq}"
-            )
+        closed = self.lake.spark.createDataFrame([], self.schema) if newly_closed is None else newly_closed.select(*cols)
+        closed.write.mode("overwrite").partitionBy("valid_to").parquet(f"{self.closed_dir}/merge_version={seq}")
         location = self.lake.path("tables", self.name, "open", f"v={seq}")
         still_open.select(*cols).sortWithinPartitions("id").write.mode("overwrite").parquet(location)
         self.lake.point(self.open_table, location, self.schema)

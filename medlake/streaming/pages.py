@@ -36,6 +36,7 @@ def page_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 64,
     raw = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", "*.json")
+        .option("timestampFormat", raw_zone.TIME_FORMAT)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .json(path)
     )

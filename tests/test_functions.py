@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.functions import age_years, parse_clinical_time, record_hash, reference_form, reference_id
+from medlake.functions import (
+    age_years,
+    birth_year,
+    parse_clinical_time,
+    quantity_value,
+    record_hash,
+    reference_form,
+    reference_id,
+)
 
 TIMES = [
     ("2024-03-05", dt.datetime(2024, 3, 5)),
@@ -84,3 +92,13 @@ def test_age_years(spark):
     df = spark.createDataFrame([(b,) for b in births], "b string")
     got = [r.a for r in df.select(age_years("b", dt.date(2026, 4, 18)).alias("a")).collect()]
     assert got == [46, 51, 46, None, None, None, None, None, -4]
+
+
+def test_text_after_a_line_end_is_no_time_age_or_number(spark):
+    values = ["2024-03-01\n", "1980\n", "5d", "0x1p3", "NaN", "Infinity", "1e3", "-.5", "7."]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(
+        parse_clinical_time("v").alias("t"), birth_year("v").alias("y"), quantity_value("v").alias("q")
+    )
+    got = rows.collect()
+    assert all(r.t is None and r.y is None for r in got)
+    assert [r.q for r in got] == [None, None, None, None, None, None, 1000.0, -0.5, 7.0]
