@@ -34,7 +34,7 @@ LETTER, ENDS, R_OR_V, E, L, NUMBER, APOSTROPHE, OTHER, SPACE, WHITE = range(10)
 BEGIN, IN_LETTERS, IN_NUMBERS, IN_OTHERS, QUOTE, CONTRACTION, WAIT_E, WAIT_L, ON_SPACE, ON_WHITE = range(10)
 
 #: Pieces whose ids a Python worker keeps before it starts afresh; bounds its memory.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 
 def _next_state(state: int, symbol: int) -> int:
@@ -156,25 +156,21 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts if part]
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece; ``encode_piece`` gives the ids of a piece that the cache doesn't hold."""
+class PieceEncoder(dict[str, bytes]):
+    """Encodes texts piece by piece and remembers the ids of each piece; ``encode_piece`` gives those of a new one."""
 
     def __init__(self, split: Callable[[str], list[str]], encode_piece: Callable[[str], list[int]]):
         self.split, self.encode_piece = split, encode_piece
-        self.cache: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = array("I", self.encode_piece(piece)).tobytes()
+        return ids
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        pieces, known = self.split(text), self.cache
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = array("I", self.encode_piece(piece)).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
 def pieces(text: str) -> list[str]:
@@ -258,7 +254,7 @@ def decode(ids: Column, ends: Column, ranks_file: str) -> Column:
             if not own.is_valid:
                 out.append(None)
                 continue
-            data = b"".join(map(tokens.__getitem__, own.values.to_pylist()))
+            data = b"".join(map(tokens.__getitem__, own.values.to_numpy().tolist()))
             if len(data) != (last.values[-1].as_py() if len(own) else 0):
                 raise ValueError("the offsets do not belong to these ids")
             out.append(data)

@@ -166,9 +166,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = (
         texts.join(F.broadcast(drawn), "id")  # ``most`` rows of two numbers
-        .select(features(F.col("text")).alias("x"), "label")
-        .orderBy("label", "x")
+        .select(F.concat(F.array("label"), features(F.col("text"))).alias("row"))
         .toPandas()
     )
-    values = np.array(rows["x"].tolist(), float).reshape(len(rows), -1) if len(rows) else np.zeros((0, 8))
-    return fit(values, rows["label"].to_numpy(float))
+    values = np.array(sorted(rows["row"].map(tuple)), float).reshape(len(rows), -1) if len(rows) else np.zeros((0, 9))
+    return fit(values[:, 1:], values[:, 0])
