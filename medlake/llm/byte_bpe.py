@@ -33,8 +33,8 @@ LETTER, ENDS, R_OR_V, E, L, NUMBER, APOSTROPHE, OTHER, SPACE, WHITE = range(10)
 # piece, a finished contraction, a contraction that waits for e or for l, a space, other white space.
 BEGIN, IN_LETTERS, IN_NUMBERS, IN_OTHERS, QUOTE, CONTRACTION, WAIT_E, WAIT_L, ON_SPACE, ON_WHITE = range(10)
 
-#: Pieces whose ids a Python worker keeps before it starts afresh; bounds its memory.
-CACHED_PIECES = 1_000_000
+#: Pieces of a generation. A Python worker remembers at most two, so that only pieces long unseen are forgotten.
+CACHED_PIECES = 250_000
 
 
 def _next_state(state: int, symbol: int) -> int:
@@ -161,14 +161,16 @@ class PieceEncoder(dict[str, bytes]):
 
     def __init__(self, split: Callable[[str], list[str]], encode_piece: Callable[[str], list[int]]):
         self.split, self.encode_piece = split, encode_piece
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = array("I", self.encode_piece(piece)).tobytes()
+        self[piece] = ids = self.older.get(piece) or array("I", self.encode_piece(piece)).tobytes()
         return ids
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
         if len(self) > CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, self.split(text)))
 
