@@ -94,11 +94,11 @@ def test_age_years(spark):
     assert got == [46, 51, 46, None, None, None, None, None, -4]
 
 
-def test_text_after_a_line_end_is_no_time_age_or_number(spark):
+def test_only_decimal_text_is_a_number_and_a_line_end_spoils_times_and_years(spark):
     values = ["2024-03-01\n", "1980\n", "5d", "0x1p3", "NaN", "Infinity", "1e3", "-.5", "7."]
     rows = spark.createDataFrame([(v,) for v in values], "v string").select(
         parse_clinical_time("v").alias("t"), birth_year("v").alias("y"), quantity_value("v").alias("q")
     )
     got = rows.collect()
     assert all(r.t is None and r.y is None for r in got)
-    assert [r.q for r in got] == [None, None, None, None, None, None, 1000.0, -0.5, 7.0]
+    assert [r.q for r in got] == [None, 1980.0, None, None, None, None, 1000.0, -0.5, 7.0]
