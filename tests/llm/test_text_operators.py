@@ -37,7 +37,7 @@ def by_id(frame):
     return {row[0]: row for row in frame.collect()}
 
 
-def test_byte_bpe_equals_the_reference_encoding_and_decodes(docs):
+def test_byte_bpe_equals_tiktoken_and_decodes(docs):
     encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe._ranks(RANKS), special_tokens={})
     encoded = byte_bpe.encode(docs, RANKS)
     got = by_id(encoded.select("doc_id", "ids", byte_bpe.decode(encoded["ids"], encoded["ends"], RANKS).alias("data")))
