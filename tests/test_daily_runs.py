@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from medlake.plans import jobs, workflows
-from medlake.plans.layers import history_of, open_lakehouse
+from medlake.plans.layers import open_lakehouse
 from medlake.sources import raw_zone
 from medlake.sources.tables import HistoryStore, read_input
 from medlake.specs import PATIENT
