@@ -133,7 +133,10 @@ def comorbidity_pairs(conditions: DataFrame) -> DataFrame:
 
 
 def latest_observation_per_patient(observations: DataFrame) -> DataFrame:
-    """Each subject's most recent observation per code (ties: greatest id), as a map-side-combined max."""
+    """Each subject's most recent observation per code, as a map-side-combined max.
+
+    Ties go to the greatest id; open versions of one id tie no more once ingestion date, fetch time and value decide.
+    """
     best = (
         current(observations)
         .where(
@@ -142,7 +145,7 @@ def latest_observation_per_patient(observations: DataFrame) -> DataFrame:
             & F.col("effective_datetime").isNotNull()
         )
         .groupBy("subject_reference", "code_code")
-        .agg(F.max(F.struct("effective_datetime", "id", "value_quantity", "value_unit")).alias("_b"))
+        .agg(F.max(F.struct("effective_datetime", "id", "ingestion_date", "extraction_timestamp", "value_quantity", "value_unit")).alias("_b"))
     )
     return best.select(
         "subject_reference",

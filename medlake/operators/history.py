@@ -9,6 +9,7 @@ they are unioned back untouched, which keeps the shuffle to the open rows and th
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,14 +28,27 @@ def computed_hash(spec: EntitySpec, null_safe: bool = False) -> Column:
 
 
 def effective_hash(spec: EntitySpec) -> Column:
-    """Stored ``record_hash``, or the computed one where it is NULL (or the column is absent upstream)."""
+    """Stored ``record_hash``, or the computed one where it is NULL."""
     return F.coalesce(F.col("record_hash"), computed_hash(spec))
 
 
+def table_hash(rows: DataFrame, tracked: Sequence[str]) -> Column:
+    """The hash of any table's ``tracked`` columns; a stored ``record_hash`` comes first where there is one."""
+    own = record_hash([(F.col(c), rows.schema[c].dataType) for c in tracked])
+    return F.coalesce(F.col("record_hash"), own) if "record_hash" in rows.columns else own
+
+
 def with_record_hash(rows: DataFrame, spec: EntitySpec, null_safe: bool = False) -> DataFrame:
     return rows.withColumn("record_hash", computed_hash(spec, null_safe))
 
 
+def latest_hashes(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
+    """``id`` and ``record_hash`` of the rows that ``latest_batch`` chooses; no other column crosses the shuffle."""
+    hashed = with_record_hash(bronze.where(F.col("id").isNotNull()), spec)
+    best = hashed.groupBy("id").agg(F.max(F.struct(*ORDER_COLUMNS)).alias("_b"))
+    return best.select("id", F.col("_b.record_hash").alias("record_hash"))
+
+
 def latest_batch(bronze: DataFrame, spec: EntitySpec, null_safe: bool = False) -> DataFrame:
     """One row per non-NULL id: latest ``ingestion_date``, then ``extraction_timestamp``, then greatest hash.
 
@@ -77,22 +91,27 @@ def initial_load(batch: DataFrame, spec: EntitySpec, effective_date: dt.date) ->
 
 
 def classify_changes(batch: DataFrame, history: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Label each batch id against the open stored versions.
+    """Label each batch id against the open stored versions (see ``classify_keys``)."""
+    return classify_keys(batch, history, ["id"], spec.tracked)
+
+
+def classify_keys(batch: DataFrame, history: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Label each key of ``batch`` (one row per key, with ``record_hash``) against the open stored versions.
 
     ``new``: no open version (even with closed ones); ``unchanged``: some open version has the batch hash;
-    ``changed``: otherwise. ``open_versions`` counts the id's open rows, repeats included. Open rows are first
-    reduced to (id, hash, count) with a map-side combine, so repeated or skewed keys shrink before the join.
+    ``changed``: otherwise. ``open_versions`` counts the key's open rows, repeats included. Open rows are first
+    reduced to (key, hash, count) with a map-side combine, so repeated or skewed keys shrink before the join.
     """
     open_hashes = (
-        history.where(F.col("is_current"))
-        .select("id", effective_hash(spec).alias("open_hash"))
-        .groupBy("id", "open_hash")
+        current(history)
+        .select(*keys, table_hash(history, tracked).alias("open_hash"))
+        .groupBy(*keys, "open_hash")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     flags = (
-        batch.select("id", F.col("record_hash").alias("batch_hash"))
-        .join(open_hashes, "id", "left")
-        .groupBy("id", "batch_hash")
+        batch.select(*keys, F.col("record_hash").alias("batch_hash"))
+        .join(open_hashes, [*keys], "left")
+        .groupBy(*keys, "batch_hash")
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast(T.LongType()).alias("open_versions"),
             F.max(F.col("open_hash") == F.col("batch_hash")).alias("_match"),
@@ -101,7 +120,7 @@ def classify_changes(batch: DataFrame, history: DataFrame, spec: EntitySpec) ->
     change = (
         F.when(F.col("open_versions") == 0, "new").when(F.col("_match"), "unchanged").otherwise("changed")
     )
-    return flags.select("id", change.alias("change_type"), "batch_hash", "open_versions")
+    return flags.select(*keys, change.alias("change_type"), "batch_hash", "open_versions")
 
 
 def merge_counts(classified: DataFrame) -> DataFrame:
@@ -132,35 +151,45 @@ def scd2_merge(
     effective_date: dt.date,
     classified: DataFrame | None = None,
 ) -> MergeResult:
-    """Merge a latest batch (one row per id, with ``record_hash``) into a history.
+    """Merge a latest batch (one row per id, with ``record_hash``) into an entity's history (see ``merge_versions``)."""
+    stored = history.select(*spec.history_columns)
+    return merge_versions(stored, batch, ["id"], spec.tracked, effective_date, classified)
+
+
+def merge_versions(
+    history: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    effective_date: dt.date,
+    classified: DataFrame | None = None,
+) -> MergeResult:
+    """Merge ``batch`` into a history of any table, on the columns ``keys``.
+
+    ``history`` has the table's columns with ``is_current``, ``valid_from`` and ``valid_to``; where it has no
+    ``record_hash``, one is computed from the ``tracked`` columns. ``batch`` has one row per key and no NULL in a key.
 
     New keys get an open row; changed keys have every open version closed at ``effective_date`` and get an open
     row carrying the batch; unchanged keys, keys absent from the batch and closed rows are returned as they are.
     Merging the same batch again changes nothing. A ``classified`` frame computed (and stored) earlier by
-    ``classify_changes`` on the same inputs may be passed in to avoid recomputing it. Only open rows take part
+    ``classify_keys`` on the same inputs may be passed in to avoid recomputing it. Only open rows take part
     in the join; ``history`` may also be just the open rows, in which case ``history`` of the result is the
     new open and newly closed rows.
     """
-    cols = spec.history_columns
-    stored = history.select(*cols)
+    if "record_hash" not in history.columns:
+        history = history.withColumn("record_hash", table_hash(history, tracked))
+    batch = batch.withColumn("record_hash", table_hash(batch, tracked))
+    cols = history.columns
     if classified is None:
-        classified = classify_changes(batch, stored, spec)
-    closing = classified.where(F.col("change_type") == "changed").select("id", F.lit(True).alias("_close"))
-    closed_before = stored.where(~F.col("is_current"))
-    open_now = stored.where(F.col("is_current")).join(closing, "id", "left")
+        classified = classify_keys(batch, history, keys, tracked)
+    closing = classified.where(F.col("change_type") == "changed").select(*keys, F.lit(True).alias("_close"))
+    closed_before = history.where(~F.col("is_current"))
+    open_now = current(history).join(closing, [*keys], "left")
     close = F.coalesce(F.col("_close"), F.lit(False))
-    newly_closed = open_now.where(close).select(
-        *[
-            F.lit(False).alias(c)
-            if c == "is_current"
-            else F.lit(effective_date).cast(T.DateType()).alias(c)
-            if c == "valid_to"
-            else F.col(c)
-            for c in cols
-        ]
-    )
+    ended = {"is_current": F.lit(False), "valid_to": F.lit(effective_date).cast(T.DateType())}
+    newly_closed = open_now.where(close).withColumns(ended).select(*cols)
     kept = open_now.where(~close).select(*cols)
-    inserted = batch.join(classified.where(F.col("change_type") != "unchanged").select("id"), "id", "left_semi")
+    inserted = batch.join(classified.where(F.col("change_type") != "unchanged").select(*keys), [*keys], "left_semi")
     still_open = kept.unionByName(stamp_versions(inserted, effective_date).select(*cols))
     return MergeResult(
         closed_before.unionByName(newly_closed).unionByName(still_open), classified, newly_closed, still_open

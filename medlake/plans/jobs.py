@@ -20,6 +20,7 @@ from medlake.operators.flatten import bronze, observation_quantities as quantiti
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
     REJECTS_SCHEMA,
+    first_history,
     load_bronze,
     merge_into_history,
     open_lakehouse,
@@ -295,6 +296,10 @@ def _latest(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame
     return history.latest_batch(bronze(_pages(spark, tables_dir), spec), spec)
 
 
+def _latest_hashes(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
+    return history.latest_hashes(bronze(_pages(spark, tables_dir), spec), spec)
+
+
 def latest_patient_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze Patient rows reduced to the latest row per id, with the change hash."""
     return _latest(spark, tables_dir, PATIENT)
@@ -317,7 +322,7 @@ def latest_condition_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_patient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each latest Patient batch id labelled new, changed or unchanged against the open versions."""
-    return history.classify_changes(_latest(spark, tables_dir, PATIENT), _history(spark, tables_dir, PATIENT), PATIENT)
+    return history.classify_changes(_latest_hashes(spark, tables_dir, PATIENT), _history(spark, tables_dir, PATIENT), PATIENT)
 
 
 def _silver_job(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
@@ -351,10 +356,9 @@ def silver_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key counts of the merge of each entity's latest batch into its stored history (nothing is written)."""
-    pages = _pages(spark, tables_dir)
     frames = []
     for spec in ENTITIES:
-        classified = history.classify_changes(history.latest_batch(bronze(pages, spec), spec), _history(spark, tables_dir, spec), spec)
+        classified = history.classify_changes(_latest_hashes(spark, tables_dir, spec), _history(spark, tables_dir, spec), spec)
         frames.append(history.merge_counts(classified).select(F.lit(spec.resource_type).alias("entity"), "*"))
     return _union(frames).withColumn("run_timestamp", F.current_timestamp())
 
@@ -363,7 +367,7 @@ def initial_load_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A first Patient history from the landed pages; an existing history table is never overwritten."""
     lake = run_lakehouse(spark, "initial_load_patient")
     bronze_rows = load_bronze(lake, _pages(spark, tables_dir), PATIENT)
-    result = merge_into_history(lake, PATIENT, bronze_rows, EFFECTIVE_DATE)
+    result = first_history(lake, PATIENT, bronze_rows, EFFECTIVE_DATE)
     lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
     return result.history
 
@@ -372,7 +376,7 @@ def landed_top_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end slice: Condition pages -> bronze (with rejects) -> first history -> top 10 conditions."""
     lake = run_lakehouse(spark, "landed_top_conditions")
     bronze_rows = load_bronze(lake, _pages(spark, tables_dir), CONDITION)
-    result = merge_into_history(lake, CONDITION, bronze_rows, EFFECTIVE_DATE)
+    result = first_history(lake, CONDITION, bronze_rows, EFFECTIVE_DATE)
     return reports.top_conditions(reports.condition_analysis(result.history), 10)
 
 

@@ -6,12 +6,12 @@ import datetime as dt
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medlake.operators.flatten import bronze
-from medlake.operators.history import classify_changes, initial_load, latest_batch, scd2_merge
+from medlake.operators.history import classify_changes, initial_load, latest_batch, latest_hashes, scd2_merge
 from medlake.plans.session import use_utc, work_root
 from medlake.sources.pages import in_folder, rejected_pages
 from medlake.sources.tables import HistoryStore, Lakehouse, new_run_id
@@ -59,52 +59,58 @@ class SilverResult:
     stats: DataFrame
 
 
+def history_store(lake: Lakehouse, spec: EntitySpec) -> HistoryStore:
+    return HistoryStore(lake, spec.history_table, spec.history_schema)
+
+
+def first_history(lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date, tag: str | None = None) -> SilverResult:
+    """Make the latest batch of ``bronze_rows`` the first history; refuses where one exists."""
+    store = history_store(lake, spec)
+    if store.exists():
+        raise ValueError(f"{spec.history_table} exists already")
+    done = store.commit(None, initial_load(latest_batch(bronze_rows, spec), spec, effective_date), tag=tag)
+    return SilverResult(store.read(), _stats(lake, spec, done))
+
+
 def merge_into_history(
-    lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date, version: str | None = None
+    lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date, tag: str | None = None
 ) -> SilverResult:
     """Merge the latest batch of ``bronze_rows`` into the history table ``spec.history_table``.
 
-    With no stored history the batch becomes the first history (every key new). The classification is written
-    first (one narrow row per batch key), which cuts the lineage; its new/changed/unchanged counts are observed
-    metrics of that same write. Only open versions are read and rewritten: the versions this merge closes are
-    appended to the closed part, and repointing the open version is the commit.
+    The classification is written first (one narrow row per batch key), which cuts the lineage; its counts are observed
+    metrics of that same write. Whole rows are gathered for new and changed keys only, and only the buckets that these
+    keys lie in are read again and rewritten. A merge with a ``tag`` that has been committed isn't made again.
     """
-    batch = latest_batch(bronze_rows, spec)
-    store = HistoryStore(lake, spec.history_table, spec.history_schema)
-    tag = version or effective_date.isoformat()
-    classified_path = lake.path("work", spec.history_table, f"classified={tag}")
-    first_load = not store.exists()
-    if first_load:
-        classified = batch.select(
-            "id",
-            F.lit("new").alias("change_type"),
-            F.col("record_hash").alias("batch_hash"),
-            F.lit(0).cast("long").alias("open_versions"),
-        )
-    else:
-        classified = classify_changes(batch, store.open_rows(), spec)
-    # The key counts are collected as observed metrics of the same write, not by another pass.
-    counts = Observation(f"merge_{spec.resource_type}_{tag}")
+    store = history_store(lake, spec)
+    if not store.exists():
+        return first_history(lake, spec, bronze_rows, effective_date, tag)
+    if tag and (done := store.committed(tag)):
+        return SilverResult(store.read(), _stats(lake, spec, done))
+    run = new_run_id()
+    classified_path = lake.path("work", spec.history_table, f"classified={run}")
+    counts = Observation(f"merge_{spec.resource_type}_{run}")
     ct = F.col("change_type")
-    classified.observe(
+    classify_changes(latest_hashes(bronze_rows, spec), store.open_rows(), spec).observe(
         counts,
         F.count_if(ct == "new").alias("new_records"),
         F.count_if(ct == "changed").alias("changed_records"),
         F.count_if(ct == "unchanged").alias("unchanged_records"),
-    ).write.mode("overwrite").parquet(classified_path)
-    got = counts.get
-    if first_load:
-        store.commit(None, initial_load(batch, spec, effective_date))
+    ).write.parquet(classified_path)
+    moved = lake.spark.read.parquet(classified_path).where(ct != "unchanged")
+    buckets = sorted(row.bucket for row in moved.select(store.bucket().alias("bucket")).distinct().collect())
+    if buckets:
+        batch = latest_batch(bronze_rows.join(moved.select("id"), "id", "left_semi"), spec)
+        merged = scd2_merge(store.open_rows(buckets), batch, spec, effective_date, classified=moved)
+        closed = merged.newly_closed if counts.get["changed_records"] else None
+        done = store.commit(closed, merged.still_open, buckets, tag, counts.get)
     else:
-        stored_classes = lake.spark.read.parquet(classified_path)
-        merged = scd2_merge(store.open_rows(), batch, spec, effective_date, classified=stored_classes)
-        store.commit(merged.newly_closed, merged.still_open)
-    stats = lake.spark.createDataFrame(
-        [(spec.resource_type, got["new_records"], got["changed_records"], got["unchanged_records"],
-          dt.datetime.now(dt.timezone.utc))],
-        MERGE_STATS_SCHEMA,
-    )
-    return SilverResult(store.read(), stats)
+        done = store.commit(None, None, tag=tag, counts=counts.get)
+    return SilverResult(store.read(), _stats(lake, spec, done))
+
+
+def _stats(lake: Lakehouse, spec: EntitySpec, done: Row) -> DataFrame:
+    row = (spec.resource_type, done.new_records, done.changed_records, done.unchanged_records, done.committed_at)
+    return lake.spark.createDataFrame([row], MERGE_STATS_SCHEMA)
 
 
 def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
@@ -118,19 +124,13 @@ def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
     return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-60:] + f"_{digest}")
 
 
-def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, open_location: str | None = None) -> None:
-    """Register the stored history in ``tables_dir`` (read in place, never written) as the lake's history,
-    optionally starting from an open version written by an earlier run, unless the lake has one already."""
-    store = HistoryStore(lake, spec.history_table, spec.history_schema)
+def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec) -> None:
+    """Begin the lake's history with the stored one in ``tables_dir`` (read in place, never written), unless it has one."""
+    store = history_store(lake, spec)
     if not store.exists():
-        store.seed(f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet", open_location)
+        store.begin(f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet")
 
 
 def history_of(lake: Lakehouse, spec: EntitySpec) -> DataFrame:
     """The lake's whole history of ``spec``."""
-    return HistoryStore(lake, spec.history_table, spec.history_schema).read()
-
-
-def open_location(lake: Lakehouse, spec: EntitySpec) -> str:
-    """Location of the committed open version, recorded by resumable jobs."""
-    return HistoryStore(lake, spec.history_table, spec.history_schema).open_location()
+    return history_store(lake, spec).read()

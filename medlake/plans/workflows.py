@@ -18,16 +18,16 @@ from medlake.operators.runlog import ingest_run_log as run_log_rows
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
     history_of,
+    history_store,
     load_bronze,
     merge_into_history,
     open_lakehouse,
-    open_location,
     seed_history,
 )
 from medlake.plans.session import use_utc
 from medlake.sources import raw_zone
 from medlake.sources.pages import in_folder, json_files
-from medlake.sources.tables import HistoryStore, Lakehouse, new_run_id, read_input
+from medlake.sources.tables import Lakehouse, read_input
 from medlake.specs import ENTITIES, PATIENT, RUN_LOG_SCHEMA, EntitySpec
 
 EFFECTIVE_DATE = dt.date(2026, 4, 20)
@@ -84,9 +84,8 @@ def replay_daily_merges(
 ) -> DataFrame:
     """Merge each ingestion date's pages, in date order, as its own batch with that date as effective date.
 
-    Each date's history is written whole before the next date starts, and the date is then recorded with the
-    history's location; a restart with the same ``root`` repoints the history at the last recorded location and
-    resumes with the next date. Only the list of dates reaches the driver.
+    Each date's merge is committed under its date before the next one starts; a restart with the same ``root`` resumes
+    with the first date that has no commit. Only the list of dates reaches the driver.
     """
     lake = _lake(spark, f"replay_{spec.resource_type.lower()}", root)
     pages = in_folder(json_files(read_input(spark, tables_dir, "fhir_pages")), spec.resource_type)
@@ -97,15 +96,14 @@ def replay_daily_merges(
     if "bronze" not in done:
         _record(lake, "replay_progress", "bronze")
     dates = sorted(r.ingestion_date for r in pages.select("ingestion_date").distinct().collect())
-    finished = sorted(d for d in done if d != "bronze")
-    seed_history(lake, tables_dir, spec, done[finished[-1]] if finished else None)
+    seed_history(lake, tables_dir, spec)
     for day in dates:
         if day in done:
             continue
         batch = bronze_rows.where(F.col("ingestion_date") == day)
-        result = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), version=f"{day}_{new_run_id()}")
+        result = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), tag=day)
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, "replay_progress", day, open_location(lake, spec))
+        _record(lake, "replay_progress", day)
     return history_of(lake, spec)
 
 
@@ -135,11 +133,8 @@ def create_layer_tables(
     lake = _lake(spark, "create_layer_tables", root)
     for spec in ENTITIES:
         lake.create_if_missing(spec.bronze_table, spec.bronze_schema)
-        store = HistoryStore(lake, spec.history_table, spec.history_schema)
         if drop_history:
-            lake.drop(store.open_table)
-            lake.drop(store.base_table)
-            lake.create_if_missing(store.open_table, spec.history_schema, lake.path("tables", spec.history_table, "open", "v=0000000000"))
+            history_store(lake, spec).begin()
         else:
             seed_history(lake, tables_dir, spec)
     lake.create_if_missing("run_log", RUN_LOG_SCHEMA)
@@ -176,16 +171,15 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
         _record(lake, log, f"{day} run_log")
     for spec in ENTITIES:
         step = f"silver_{spec.resource_type}"
-        merged = sorted(name for name in done if name.endswith(f" {step}"))
-        seed_history(lake, tables_dir, spec, done[merged[-1]] if merged else None)
+        seed_history(lake, tables_dir, spec)
         if f"{day} {step}" in done:
             continue
         # In the raw zone the folder is the resource_type partition, so this filter prunes whole folders.
         folder = landed.where(F.col("resource_type") == spec.resource_type)
         bronze_rows = load_bronze(lake, folder, spec).where(F.col("ingestion_date").isin(dates))
-        result = merge_into_history(lake, spec, bronze_rows, effective_date, version=f"{effective_date}_{new_run_id()}")
+        result = merge_into_history(lake, spec, bronze_rows, effective_date, tag=day)
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, log, f"{day} {step}", open_location(lake, spec))
+        _record(lake, log, f"{day} {step}")
     publish_views(spark, {s.resource_type: history_of(lake, s) for s in ENTITIES})
     _record(lake, log, f"{day} publish")
     latest = F.max_by(F.struct(*MERGE_STATS_SCHEMA.fieldNames()), "run_timestamp").alias("last")

@@ -1,29 +1,22 @@
 """Input tables and layer storage.
 
-A type-2 history is kept by ``HistoryStore`` as two parts, so a merge never rewrites closed versions: the open
-versions live in a versioned folder behind the catalog table ``<name>__open`` (replaced whole by each merge),
-and the versions a merge closes are appended under ``<name>/closed``, partitioned by the merge's sequence
-number and by ``valid_to``. Readers take closed partitions up to the sequence number of the committed open
-version only, so repointing the open table is the single commit point: a failed merge leaves nothing visible,
-and its retry, which reuses the same sequence number, overwrites what the failed attempt wrote. Histories
-stored elsewhere (a single Parquet table) are registered as ``<name>__base`` and read in place.
-
-
 ``read_input`` loads a named Parquet table from a folder of ``<name>.parquet`` files. ``Lakehouse`` stores the
-bronze, silver and log layers under one root: bronze is partitioned by ``ingestion_date`` and rewritten with
-dynamic partition overwrite; a history is written whole to a fresh version folder and only then does its
-catalog table point at it (``ALTER TABLE ... SET LOCATION``), so a failed run leaves the previous version
-readable and unchanged. Appends (run log, rejects) use append mode.
+bronze and log layers under one root: bronze is partitioned by ``ingestion_date`` and rewritten with dynamic
+partition overwrite; logs are appended to.
+
+``HistoryStore`` keeps a type-2 history in folders that are written once, each named by the merge that wrote it: the
+versions it closed, and the open versions of those key buckets that it changed. The merge's row in the commit log is
+what makes them visible, so a failed merge changes nothing, and a merge rewrites neither closed versions nor the
+buckets its batch leaves alone. A history stored elsewhere as a single Parquet table is read in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,78 +110,137 @@ class Lakehouse:
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """An append-only log; empty when nothing was appended yet."""
         location = self.path("logs", name)
-        try:
-            return self.spark.read.schema(schema).parquet(location)
-        except Exception as err:  # a log that was never written has no folder yet
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(location)
+        return self.spark.read.schema(schema).parquet(location)
 
 
-_OPEN_VERSION = re.compile(r"/open/v=(\d+)/?$")
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("commit", T.StringType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("base", T.StringType()),
+        T.StructField("of", T.IntegerType()),
+        T.StructField("buckets", T.ArrayType(T.IntegerType())),
+        T.StructField("closes", T.BooleanType()),
+        T.StructField("new_records", T.LongType()),
+        T.StructField("changed_records", T.LongType()),
+        T.StructField("unchanged_records", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
 
 
 class HistoryStore:
-    """A type-2 history in a lakehouse, stored as open and closed parts (see the module notes)."""
-
-    def __init__(self, lake: Lakehouse, name: str, schema: T.StructType):
-        self.lake, self.name, self.schema = lake, name, schema
-        self.open_table, self.base_table = f"{name}__open", f"{name}__base"
-        self.closed_dir = lake.path("tables", name, "closed")
-
-    def exists(self) -> bool:
-        return self.lake.exists(self.open_table)
+    """A type-2 history in a lakehouse (see the module notes); one writer at a time.
 
-    def seed(self, base_location: str | None, open_location: str | None = None) -> None:
-        """Register a stored history (read in place) and the open version to start from."""
-        if base_location and not self.lake.exists(self.base_table):
-            self.lake.point(self.base_table, base_location, self.schema)
-        if open_location or base_location:
-            self.lake.point(self.open_table, open_location or base_location, self.schema)
+    Open versions lie in ``buckets`` parts by the hash of their ``keys``. The number is fixed by a history's first
+    commit; large tables want more, so that a small batch rewrites little. The commit log has one small row per merge.
+    """
 
-    def sequence(self) -> int:
-        """Sequence number of the committed open version (0 for a seeded, never merged history)."""
-        if not self.exists():
-            return 0
-        found = _OPEN_VERSION.search(self.lake.location(self.open_table))
-        return int(found.group(1)) if found else 0
+    def __init__(self, lake: Lakehouse, name: str, schema: T.StructType, keys: tuple[str, ...] = ("id",), buckets: int = 32):
+        self.lake, self.name, self.schema, self.keys = lake, name, schema, keys
+        self._first_buckets = buckets
+        self.open_dir, self.closed_dir = lake.path("tables", name, "open"), lake.path("tables", name, "closed")
 
-    def open_rows(self) -> DataFrame:
-        return self.lake.table(self.open_table).where(F.col("is_current"))
+    def commits(self) -> list[Row]:
+        """Commits since the history began (with a base, an empty start or a first load), oldest first."""
+        rows = sorted(self.lake.read_log(f"{self.name}_commits", COMMIT_SCHEMA).collect(), key=lambda row: row.commit)
+        begun = [i for i, row in enumerate(rows) if row.base is not None]
+        return rows[begun[-1] :] if begun else rows
 
-    def open_location(self) -> str:
-        return self.lake.location(self.open_table)
+    def exists(self) -> bool:
+        return bool(self.commits())
+
+    def begin(self, base_location: str = "") -> None:
+        """Begin the history anew, with a stored Parquet table that is read in place, or empty."""
+        self._record([], base=base_location)
+
+    def committed(self, tag: str) -> Row | None:
+        """The commit of the merge called ``tag``, if it has been made."""
+        return next((row for row in self.commits() if row.tag == tag), None)
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        commits = self.commits()
+        return self._bucket(commits[0].of if commits else self._first_buckets)
+
+    def _bucket(self, of: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(of)).cast("int")
+
+    def open_rows(self, buckets: list[int] | None = None) -> DataFrame:
+        """Open versions, of some buckets or all."""
+        cols, commits = self.schema.fieldNames(), self.commits()
+        parts = [self.lake.spark.createDataFrame([], self.schema)]
+        if not commits:
+            return parts[0]
+        holder = {bucket: row.commit for row in commits for bucket in row.buckets}
+        wanted = range(commits[0].of) if buckets is None else buckets
+        written = [b for b in wanted if b in holder]
+        in_base = [b for b in wanted if b not in holder]
+        if commits[0].base and in_base:
+            rows = self._base(commits[0].base).where("is_current")
+            parts.append(rows if len(in_base) == commits[0].of else rows.where(self._bucket(commits[0].of).isin(in_base)))
+        if written:
+            folders = [f"{self.open_dir}/commit={commit}" for commit in sorted({holder[b] for b in written})]
+            stored = T.StructType([*self.schema.fields, T.StructField("commit", T.StringType()), T.StructField("bucket", T.IntegerType())])
+            rows = self.lake.spark.read.schema(stored).option("basePath", self.open_dir).parquet(*folders)
+            places = [f"{holder[b]}/{b}" for b in written]  # partition columns: other folders aren't read
+            parts.append(rows.where(F.concat_ws("/", "commit", F.col("bucket").cast("string")).isin(places)).select(*cols))
+        return reduce(DataFrame.unionByName, parts[1:] or parts)
+
+    def _base(self, location: str) -> DataFrame:
+        return self.lake.spark.read.schema(self.schema).parquet(location).select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
-        """The whole history: stored closed rows, committed closed partitions and the open rows."""
-        cols = self.schema.fieldNames()
-        parts = [self.open_rows().select(*cols)]
-        if self.lake.exists(self.base_table):
-            parts.append(self.lake.table(self.base_table).where(~F.col("is_current")).select(*cols))
-        closed_schema = T.StructType(
-            [f for f in self.schema.fields if f.name != "valid_to"]
-            + [T.StructField("valid_to", T.DateType()), T.StructField("merge_version", T.StringType())]
-        )
-        try:
-            closed = self.lake.spark.read.schema(closed_schema).parquet(self.closed_dir)
-            committed = f"{self.sequence():010d}"
-            parts.append(closed.where(F.col("merge_version") <= committed).select(*cols))
-        except Exception as err:  # no merge has closed a version yet
-            if not ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
-                raise
+        """The whole history: open and closed versions."""
+        commits = self.commits()
+        parts = [self.open_rows()]
+        if commits and commits[0].base:
+            parts.append(self._base(commits[0].base).where("NOT is_current"))
+        folders = [f"{self.closed_dir}/commit={row.commit}" for row in commits if row.closes]
+        if folders:
+            parts.append(self.lake.spark.read.schema(self.schema).parquet(*folders))
         return reduce(DataFrame.unionByName, parts)
 
-    def commit(self, newly_closed: DataFrame | None, still_open: DataFrame) -> str:
-        """Write a merge's closed and open parts, then repoint the open table (the commit). Returns the sequence.
+    def commit(
+        self, newly_closed: DataFrame | None, still_open: DataFrame | None, buckets: list[int] | None = None,
+        tag: str | None = None, counts: dict[str, int] | None = None,
+    ) -> Row:
+        """Write a merge's closed and open versions, then record them, which is the commit.
 
-        ``newly_closed`` is None for a first load. The folder of closed rows is replaced in any case, as a failed
-        attempt may have left rows there that this commit would make visible.
+        ``still_open`` replaces the open versions of ``buckets``, or all of them. Without ``counts``, every open row
+        written counts as new.
         """
-        seq = f"{self.sequence() + 1:010d}"
+        commits = self.commits()
+        of = commits[0].of if commits else self._first_buckets
+        name = self._next(commits)
         cols = self.schema.fieldNames()
-        closed = self.lake.spark.createDataFrame([], self.schema) if newly_closed is None else newly_closed.select(*cols)
-        closed.write.mode("overwrite").partitionBy("valid_to").parquet(f"{self.closed_dir}/merge_version={seq}")
-        location = self.lake.path("tables", self.name, "open", f"v={seq}")
-        still_open.select(*cols).sortWithinPartitions("id").write.mode("overwrite").parquet(location)
-        self.lake.point(self.open_table, location, self.schema)
-        return seq
+        if newly_closed is not None:
+            newly_closed.select(*cols).write.parquet(f"{self.closed_dir}/commit={name}")
+        written = Observation(f"open_{uuid.uuid4().hex}")
+        if still_open is not None:
+            (
+                still_open.select(*cols, self._bucket(of).alias("bucket"))
+                .observe(written, F.count(F.lit(1)).alias("new_records"))
+                .hint("rebalance", "bucket")  # few files to a bucket, and large buckets split
+                .write.partitionBy("bucket")
+                .parquet(f"{self.open_dir}/commit={name}")
+            )
+        replaced = [] if still_open is None else list(range(of)) if buckets is None else buckets
+        return self._record(
+            replaced, name=name, tag=tag, closes=newly_closed is not None, counts=counts or (written.get if still_open is not None else {})
+        )
+
+    def _next(self, commits: list[Row]) -> str:
+        return f"{int(commits[-1].commit[:10]) + 1 if commits else 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _record(
+        self, buckets: list[int], name: str | None = None, tag: str | None = None, base: str | None = None,
+        closes: bool = False, counts: dict[str, int] | None = None,
+    ) -> Row:
+        commits, counts = self.commits(), counts or {}
+        of = commits[0].of if commits and base is None else self._first_buckets
+        numbers = [counts.get(c, 0) for c in ("new_records", "changed_records", "unchanged_records")]
+        row = (name or self._next(commits), tag, base, of, buckets, closes, *numbers, dt.datetime.now(dt.timezone.utc))
+        self.lake.append(f"{self.name}_commits", self.lake.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1), COMMIT_SCHEMA)
+        return Row(*COMMIT_SCHEMA.fieldNames())(*row)

@@ -31,7 +31,8 @@ def test_rows_of_a_failed_merge_stay_hidden(spark, data_dir, scratch_dir):
     store.commit(None, stored.where("is_current"))
     rows = store.read().count()
     left_over = stored.where("is_current").withColumn("valid_to", F.lit(dt.date(2026, 4, 20)))
-    left_over.write.partitionBy("valid_to").parquet(f"{store.closed_dir}/merge_version=0000000002")  # and no commit
+    left_over.write.parquet(f"{store.closed_dir}/commit=0000000002-0")  # and no commit
+    left_over.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{store.open_dir}/commit=0000000002-0")
     assert store.read().count() == rows
     store.commit(stored.limit(0), store.open_rows())
     assert store.read().count() == rows
