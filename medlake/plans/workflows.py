@@ -194,25 +194,25 @@ def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakeho
 
 
 def stream_bronze_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the pages, then flatten Observation page files as a stream (several micro-batches)."""
+    """Land the pages, then flatten Observation page files as a stream."""
     from medlake.streaming import pages as streams
 
     lake, zone = _landed_zone(spark, tables_dir, "stream_bronze_observation")
-    return streams.stream_bronze(spark, zone, lake.path("streams", "bronze_observation"), max_files_per_trigger=4)
+    return streams.stream_bronze(spark, zone, lake.path("streams", "bronze_observation"))
 
 
 def streaming_observation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from medlake.streaming import pages as streams
 
     lake, zone = _landed_zone(spark, tables_dir, "streaming_observation_summary")
-    return streams.streaming_observation_summary(spark, zone, lake.path("streams", "observation_summary"), max_files_per_trigger=4)
+    return streams.streaming_observation_summary(spark, zone, lake.path("streams", "observation_summary"))
 
 
 def stream_entry_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     from medlake.streaming import pages as streams
 
     lake, zone = _landed_zone(spark, tables_dir, "stream_entry_counts_hourly")
-    return streams.stream_entry_counts_hourly(spark, zone, lake.path("streams", "entry_counts_hourly"), max_files_per_trigger=8)
+    return streams.stream_entry_counts_hourly(spark, zone, lake.path("streams", "entry_counts_hourly"))
 
 
 def stream_silver_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,4 +220,4 @@ def stream_silver_patient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lake, zone = _landed_zone(spark, tables_dir, "stream_silver_patient")
     seed_history(lake, tables_dir, PATIENT)
-    return streams.stream_silver(spark, zone, lake, PATIENT, EFFECTIVE_DATE, max_files_per_trigger=4)
+    return streams.stream_silver(spark, zone, lake, PATIENT, EFFECTIVE_DATE)

@@ -26,6 +26,12 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_or_empty(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """Parquet files at ``location``, which is made an empty table if nothing has been written there yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(location)
+    return spark.read.schema(schema).parquet(location)
+
+
 def new_run_id(now: dt.datetime | None = None) -> str:
     stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
@@ -109,9 +115,7 @@ class Lakehouse:
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """An append-only log; empty when nothing was appended yet."""
-        location = self.path("logs", name)
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(location)
-        return self.spark.read.schema(schema).parquet(location)
+        return read_or_empty(self.spark, self.path("logs", name), schema)
 
 
 COMMIT_SCHEMA = T.StructType(
@@ -133,6 +137,8 @@ COMMIT_SCHEMA = T.StructType(
 class HistoryStore:
     """A type-2 history in a lakehouse (see the module notes); one writer at a time.
 
+    A store reads the commit log once and then knows of its own commits alone: take a new one for those of others.
+
     Open versions lie in ``buckets`` parts by the hash of their ``keys``. The number is fixed by a history's first
     commit; large tables want more, so that a small batch rewrites little. The commit log has one small row per merge.
     """
@@ -140,13 +146,16 @@ class HistoryStore:
     def __init__(self, lake: Lakehouse, name: str, schema: T.StructType, keys: tuple[str, ...] = ("id",), buckets: int = 32):
         self.lake, self.name, self.schema, self.keys = lake, name, schema, keys
         self._first_buckets = buckets
+        self._commits: list[Row] | None = None
         self.open_dir, self.closed_dir = lake.path("tables", name, "open"), lake.path("tables", name, "closed")
 
     def commits(self) -> list[Row]:
         """Commits since the history began (with a base, an empty start or a first load), oldest first."""
-        rows = sorted(self.lake.read_log(f"{self.name}_commits", COMMIT_SCHEMA).collect(), key=lambda row: row.commit)
-        begun = [i for i, row in enumerate(rows) if row.base is not None]
-        return rows[begun[-1] :] if begun else rows
+        if self._commits is None:
+            rows = sorted(self.lake.read_log(f"{self.name}_commits", COMMIT_SCHEMA).collect(), key=lambda row: row.commit)
+            begun = [i for i, row in enumerate(rows) if row.base is not None]
+            self._commits = rows[begun[-1] :] if begun else rows
+        return self._commits
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -204,12 +213,12 @@ class HistoryStore:
 
     def commit(
         self, newly_closed: DataFrame | None, still_open: DataFrame | None, buckets: list[int] | None = None,
-        tag: str | None = None, counts: dict[str, int] | None = None,
+        tag: str | None = None, counts: dict[str, int] | None = None, anew: bool = False,
     ) -> Row:
         """Write a merge's closed and open versions, then record them, which is the commit.
 
-        ``still_open`` replaces the open versions of ``buckets``, or all of them. Without ``counts``, every open row
-        written counts as new.
+        ``still_open`` replaces the open versions of ``buckets``, or all of them; with ``anew``, both parts replace the
+        whole history. Without ``counts``, every open row written counts as new.
         """
         commits = self.commits()
         of = commits[0].of if commits else self._first_buckets
@@ -228,7 +237,8 @@ class HistoryStore:
             )
         replaced = [] if still_open is None else list(range(of)) if buckets is None else buckets
         return self._record(
-            replaced, name=name, tag=tag, closes=newly_closed is not None, counts=counts or (written.get if still_open is not None else {})
+            replaced, name=name, tag=tag, base="" if anew else None, closes=newly_closed is not None,
+            counts=counts or (written.get if still_open is not None else {}),
         )
 
     def _next(self, commits: list[Row]) -> str:
@@ -239,8 +249,9 @@ class HistoryStore:
         closes: bool = False, counts: dict[str, int] | None = None,
     ) -> Row:
         commits, counts = self.commits(), counts or {}
-        of = commits[0].of if commits and base is None else self._first_buckets
+        of = commits[0].of if commits else self._first_buckets
         numbers = [counts.get(c, 0) for c in ("new_records", "changed_records", "unchanged_records")]
         row = (name or self._next(commits), tag, base, of, buckets, closes, *numbers, dt.datetime.now(dt.timezone.utc))
         self.lake.append(f"{self.name}_commits", self.lake.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1), COMMIT_SCHEMA)
+        self._commits = None
         return Row(*COMMIT_SCHEMA.fieldNames())(*row)

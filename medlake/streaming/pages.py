@@ -4,8 +4,10 @@ micro-batch Patient merge.
 Each stream reads raw-zone files with the file source (``*.json`` only) and keeps its progress in a checkpoint
 inside the job's own folder, so a restart resumes without reading a file twice or skipping one. Results are
 written by ``foreachBatch`` to a folder named after the batch id with overwrite, so a retried batch replaces
-its own output instead of duplicating it. Aggregations keep exact state keyed by their group (and, for distinct
-patients, by subject) and emit updated groups; the final table is the latest update of every group.
+its own output instead of duplicating it.
+
+A page can be landed again, as a new file with the same or new content. Every result row therefore names its page, and
+of each page the rows of its latest batch count. Summaries are kept as one partial per page, which can be replaced.
 """
 
 from __future__ import annotations
@@ -23,11 +25,11 @@ from medlake.operators.history import not_older_than_open
 from medlake.plans.layers import MERGE_STATS_SCHEMA, history_of, history_store, merge_into_history
 from medlake.sources import raw_zone
 from medlake.sources.pages import entry_headers, rejected_pages
-from medlake.sources.tables import Lakehouse
+from medlake.sources.tables import Lakehouse, read_or_empty
 from medlake.specs import OBSERVATION, PATIENT, EntitySpec
 
 
-def page_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 64, resource_type: str | None = None) -> DataFrame:
+def page_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 1000, resource_type: str | None = None) -> DataFrame:
     """Raw-zone page files as a stream in the page-table layout; partition folders fill resource and date."""
     path = zone if resource_type is None else f"{zone}/resource_type={resource_type}"
     schema = raw_zone.RAW_SCHEMA if resource_type is None else T.StructType(
@@ -45,10 +47,9 @@ def page_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 64,
     return raw_zone.with_page_columns(raw)
 
 
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
+def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -56,69 +57,58 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
-def stream_bronze(spark: SparkSession, zone: str, out: str, spec: EntitySpec = OBSERVATION, max_files_per_trigger: int = 64) -> DataFrame:
-    """Flatten arriving page files of one resource folder into bronze rows (rejects set aside); returns the table."""
+def _current_rows(
+    spark: SparkSession, stream: DataFrame, out: str, rows_of: Callable[[DataFrame], DataFrame], schema: str | T.StructType,
+    rejects: bool = False,
+) -> DataFrame:
+    """Run ``rows_of`` (which keeps ``file_path``) on arriving pages; returns the rows of each page's latest batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        bronze(batch, spec).write.mode("overwrite").parquet(f"{out}/bronze/batch={batch_id}")
-        rejected_pages(batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
+        batch.select("file_path").distinct().write.mode("overwrite").parquet(f"{out}/pages/batch={batch_id}")
+        rows_of(batch).write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        if rejects:
+            rejected_pages(batch).write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
         batch.unpersist()
 
-    _run(page_stream(spark, zone, max_files_per_trigger, spec.resource_type), f"{out}/_checkpoint", handle)
-    return _read_batches(spark, f"{out}/bronze", spec.bronze_schema)
-
+    _run(stream, f"{out}/_checkpoint", handle)
+    batch = T.StructField("batch", T.LongType())
+    fields = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fields
+    path = T.StructField("file_path", T.StringType())
+    pages = read_or_empty(spark, f"{out}/pages", T.StructType([path, batch]))
+    rows = read_or_empty(spark, f"{out}/rows", T.StructType([path, *fields, batch]))
+    latest = pages.groupBy("file_path").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["file_path", "batch"], "left_semi").select(*(field.name for field in fields))
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows written by every micro-batch under ``path/batch=<id>``; empty when no batch ran."""
-    full = T.StructType([*[f for f in schema.fields if f.name != "batch"], T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
-    except Exception as err:  # no batch has been written when the zone held no files
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def _stateful(spark: SparkSession, stream: DataFrame, keys: list[str], aggs: list, out: str) -> DataFrame:
-    """Run a keyed streaming aggregation in update mode; return the latest value of every group."""
-    updates = stream.groupBy(*keys).agg(*aggs)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
-    _run(updates, f"{out}/_checkpoint", handle, output_mode="update")
-    written_schema = T.StructType([*updates.schema.fields, T.StructField("batch", T.LongType())])
-    written = _read_batches(spark, f"{out}/updates", written_schema)
-    latest = F.max(F.struct("batch", *[c for c in written.columns if c not in keys and c != "batch"])).alias("_l")
-    value_cols = [c for c in written.columns if c not in keys and c != "batch"]
-    return written.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
+def stream_bronze(spark: SparkSession, zone: str, out: str, spec: EntitySpec = OBSERVATION, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Flatten arriving page files of one resource folder into bronze rows (rejects set aside); returns the table."""
+    rows_of = lambda pages: bronze(pages, spec, source_file=True).withColumnRenamed("source_file", "file_path")
+    stream = page_stream(spark, zone, max_files_per_trigger, spec.resource_type)
+    return _current_rows(spark, stream, out, rows_of, spec.bronze_schema, rejects=True)
 
 
-def streaming_observation_summary(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int = 64) -> DataFrame:
+def streaming_observation_summary(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Running per code and unit summary of every Observation row (all versions and repeats) with a value.
 
-    The streaming state is exact and keyed by (code, unit, subject), which makes distinct patients exact; the
-    final per-code result folds those subject partials.
+    Partials are kept by subject, which makes distinct patients exact.
     """
-    rows = bronze(page_stream(spark, zone, max_files_per_trigger, "Observation"), OBSERVATION).where(
-        F.col("value_quantity").isNotNull()
-    )
     v = quantity_value("value_quantity")
-    partials = _stateful(
-        spark,
-        rows,
-        ["code_code", "value_unit", "subject_reference"],
-        [
-            F.count(F.lit(1)).alias("n"),
-            F.count(v).alias("nv"),
-            F.sum(v).alias("sv"),
-            F.min(v).alias("lo"),
-            F.max(v).alias("hi"),
-        ],
-        out,
+    keys = ["code_code", "value_unit", "subject_reference"]
+
+    def partials_of(pages: DataFrame) -> DataFrame:
+        rows = bronze(pages, OBSERVATION, source_file=True).where(F.col("value_quantity").isNotNull())
+        return rows.groupBy(F.col("source_file").alias("file_path"), *keys).agg(
+            F.count(F.lit(1)).alias("n"), F.count(v).alias("nv"), F.sum(v).alias("sv"), F.min(v).alias("lo"), F.max(v).alias("hi")
+        )
+
+    stream = page_stream(spark, zone, max_files_per_trigger, "Observation")
+    schema = "code_code string, value_unit string, subject_reference string, n long, nv long, sv double, lo double, hi double"
+    partials = _current_rows(spark, stream, out, partials_of, schema)
+    by_subject = partials.groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("n", "nv", "sv")), F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
-    return partials.groupBy("code_code", "value_unit").agg(
+    return by_subject.groupBy("code_code", "value_unit").agg(
         F.sum("n").cast("long").alias("observation_count"),
         F.count("subject_reference").cast("long").alias("unique_patients"),
         (F.sum("sv") / F.sum("nv")).alias("avg_value"),
@@ -127,19 +117,22 @@ def streaming_observation_summary(spark: SparkSession, zone: str, out: str, max_
     )
 
 
-def stream_entry_counts_hourly(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Entries per resource type and UTC hour of ``meta.lastUpdated``, counted as page files arrive.
-
-    No watermark: an entry counts however late its page arrives; the state is one count per type and hour.
-    """
-    entries = entry_headers(page_stream(spark, zone, max_files_per_trigger)).where(F.col("resource_json").isNotNull())
+def stream_entry_counts_hourly(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Entries per resource type and UTC hour of ``meta.lastUpdated``, counted as page files arrive, however late."""
     hour = F.date_trunc("hour", parse_clinical_time("last_updated_text")).alias("hour_start")
-    return _stateful(spark, entries.select("entry_type", hour), ["entry_type", "hour_start"], [F.count(F.lit(1)).alias("entries")], out)
+
+    def counts_of(pages: DataFrame) -> DataFrame:
+        entries = entry_headers(pages).where(F.col("resource_json").isNotNull())
+        return entries.groupBy("file_path", "entry_type", hour).agg(F.count(F.lit(1)).alias("entries"))
+
+    stream = page_stream(spark, zone, max_files_per_trigger)
+    counts = _current_rows(spark, stream, out, counts_of, "entry_type string, hour_start timestamp, entries long")
+    return counts.groupBy("entry_type", "hour_start").agg(F.sum("entries").alias("entries"))
 
 
 def stream_silver(
     spark: SparkSession, zone: str, lake: Lakehouse, spec: EntitySpec = PATIENT, effective_date: dt.date | None = None,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Merge each micro-batch of arriving page files into the history, one new history version per batch.
 
@@ -158,5 +151,3 @@ def stream_silver(
 
     _run(page_stream(spark, zone, max_files_per_trigger, spec.resource_type), lake.path("streams", spec.history_table, "_checkpoint"), handle)
     return history_of(lake, spec)
-
-

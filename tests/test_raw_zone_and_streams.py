@@ -190,3 +190,17 @@ def test_streaming_summary_restart_counts_each_file_once(spark, data_dir, scratc
     assert rows_of(got.select("code_code", "value_unit", "observation_count", "unique_patients").collect()) == rows_of(
         want.collect()
     )
+
+
+def test_pages_landed_again_count_once_with_their_new_content(spark, data_dir, scratch_dir):
+    pages = read_input(spark, f"{data_dir}/sf0.001", "fhir_pages").where("page_number is not null")
+    zone, out = f"{scratch_dir}/raw", f"{scratch_dir}/stream"
+    raw_zone.land_pages(pages, zone)
+    first = streams.stream_bronze(spark, zone, out, OBSERVATION)
+    before = rows_of(first.collect())
+    raw_zone.land_pages(pages, zone)
+    assert rows_of(streams.stream_bronze(spark, zone, out, OBSERVATION).collect()) == before
+    emptied = pages.withColumn("body", F.when(F.col("page_number") == 1, "{}").otherwise(F.col("body")))
+    raw_zone.land_pages(emptied, zone)
+    final = streams.stream_bronze(spark, zone, out, OBSERVATION)
+    assert rows_of(final.collect()) == rows_of(bronze(emptied, OBSERVATION).collect()) != before
