@@ -7,12 +7,13 @@ that is the subject of a large share of all rows costs one pre-combined row in e
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.functions import birth_year, is_patient_reference, patient_reference, quantity_value
+from medlake.functions import age_years, birth_year, is_patient_reference, patient_reference, quantity_value
 from medlake.operators.history import current, effective_hash
 from medlake.specs import PATIENT
 
@@ -476,3 +477,75 @@ def patient_timeline(encounters: DataFrame, observations: DataFrame, conditions:
         .join(before, ["patient_id", "month"])
         .select("patient_id", (F.col("n") + F.col("before")).alias("position"), "event_time", "entity", "id", "code")
     )
+
+
+#: Days that a cell of each level covers; a stay lies in at most two cells of the first level that is longer than it.
+_CELL_DAYS = (1, 32, 1024, 32_768, 4_194_304)
+
+
+def observation_encounter_links(observations: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each current observation with the encounter of its patient during which it was taken.
+
+    Of several such encounters the one that began last counts, then the greatest id. One in progress has no end yet.
+    Stays and moments meet by patient and time cell, so one patient's rows spread over many tasks.
+    """
+    far = F.when(F.col("status") == "in-progress", F.lit("9999-12-31 00:00:00").cast("timestamp"))
+    stays = (
+        current(encounters)
+        .select("subject_reference", "id", F.col("period_start").alias("_from"), F.coalesce("period_end", far).alias("_to"))
+        .where(F.col("subject_reference").isNotNull() & (F.col("_from") <= F.col("_to")))
+        .groupBy("subject_reference", "_from", "_to")
+        .agg(F.max("id").alias("encounter_id"))
+    )
+    day = lambda moment: F.unix_date(F.to_date(moment))
+    size = F.lit(_CELL_DAYS[-1])
+    for days in reversed(_CELL_DAYS[:-1]):
+        size = F.when(day("_to") - day("_from") < days, days).otherwise(size)
+    cells = F.array_distinct(F.array(F.floor(day("_from") / F.col("_size")), F.floor(day("_to") / F.col("_size"))))
+    stays = stays.withColumn("_size", size).withColumn("_cell", F.explode(cells))
+    taken = current(observations).select(F.col("id").alias("observation_id"), "subject_reference", "effective_datetime")
+    moments = taken.select("subject_reference", "effective_datetime").dropna().distinct()
+    probes = moments.withColumn("_size", F.explode(F.array(*map(F.lit, _CELL_DAYS)))).withColumn(
+        "_cell", F.floor(day("effective_datetime") / F.col("_size"))
+    )
+    found = (
+        probes.join(stays, ["subject_reference", "_size", "_cell"])
+        .where(F.col("effective_datetime").between(F.col("_from"), F.col("_to")))
+        .groupBy("subject_reference", "effective_datetime")
+        .agg(F.max(F.struct("_from", "encounter_id")).alias("_last"))
+    )
+    return taken.join(found, ["subject_reference", "effective_datetime"], "left").select(
+        "observation_id", "subject_reference", "effective_datetime", F.col("_last.encounter_id").alias("encounter_id")
+    )
+
+
+def deidentified(histories: dict[str, DataFrame], secret: str, as_of: dt.date) -> DataFrame:
+    """Current records of all entities without names, ids, places below state or dates finer than a year.
+
+    ``patient_key`` is a keyed hash: equal patients have equal keys, which can't be worked out without ``secret``. Ages
+    over 89 are given as 90.
+    """
+    # The inner digest has a fixed length, so the outer one can't be extended to another patient's.
+    key = lambda patient: F.sha2(F.concat(F.lit(secret), F.sha2(F.concat(F.lit(secret), patient), 256)), 256)
+    subject = F.when(F.startswith("subject_reference", F.lit("Patient/")), F.substr("subject_reference", F.lit(9)))
+    none = lambda kind: F.lit(None).cast(kind)
+    age = age_years("birth_date", as_of)
+    own = {
+        "Patient": (
+            key(F.col("id")), F.col("gender"), F.when(age > 89, 90).otherwise(age), F.col("address_state"),
+            none("string"), none("int"), none("double"),
+        )
+    }
+    coded = {
+        "Encounter": ("class_code", "period_start", none("double")),
+        "Observation": ("code_code", "effective_datetime", quantity_value("value_quantity")),
+        "Condition": ("code_code", "onset_datetime", none("double")),
+    }
+    for entity, (code, moment, value) in coded.items():
+        own[entity] = (key(subject), none("string"), none("int"), none("string"), F.col(code), F.year(moment), value)
+    names = ("patient_key", "gender", "age", "address_state", "code", "year", "value")
+    parts = [
+        current(histories[entity]).select(F.lit(entity).alias("entity"), *(c.alias(n) for c, n in zip(columns, names, strict=True)))
+        for entity, columns in own.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

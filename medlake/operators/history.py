@@ -209,6 +209,28 @@ def backfill_record_hash(history: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
+def repair_versions(history: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The history with each repeated row once and at most one open version per id.
+
+    Of an id's open versions the last by ``valid_from``, fetch time and hash stays open; each other one ends where the
+    next begins. Adds ``closed_now`` for those, and ``copies``, the equal rows that were there. Missing hashes are
+    computed first. Closed versions and ids without an open one stay as they are.
+    """
+    hashed = history.withColumn("record_hash", effective_hash(spec)).select(*spec.history_columns)
+    rows = hashed.groupBy(*spec.history_columns).agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy("id").orderBy("valid_from", "extraction_timestamp", "record_hash")
+    following = current(rows).withColumn("_next", F.lead("valid_from").over(order))
+    closed_now = F.col("_next").isNotNull()
+    repaired = following.withColumns(
+        {
+            "is_current": ~closed_now,
+            "valid_to": F.coalesce("_next", "valid_to"),
+            "closed_now": closed_now,
+        }
+    ).drop("_next")
+    return repaired.unionByName(rows.where(~F.col("is_current")).withColumn("closed_now", F.lit(False)))
+
+
 def current(history: DataFrame) -> DataFrame:
     """Open versions (``is_current`` true), repeats included."""
     return history.where(F.col("is_current"))

@@ -10,6 +10,7 @@ read. Dates that make results repeatable (``AS_OF``, ``EFFECTIVE_DATE``) are mod
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
     REJECTS_SCHEMA,
     first_history,
+    history_store,
     load_bronze,
     merge_into_history,
     open_lakehouse,
@@ -33,6 +35,7 @@ from medlake.specs import BY_TYPE, CLINICAL, CONDITION, ENCOUNTER, ENTITIES, OBS
 
 AS_OF = dt.date(2026, 4, 20)
 EFFECTIVE_DATE = dt.date(2026, 4, 20)
+MEASURED_FROM = dt.date(2026, 4, 10)
 POINT_IN_TIME = dt.date(2026, 1, 1)
 DIFF_FROM, DIFF_TO = dt.date(2025, 12, 1), dt.date(2026, 3, 1)
 CHANGED_SINCE = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -482,3 +485,48 @@ def daily_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each patient's encounters, observations and conditions in time order."""
     return analytics.patient_timeline(*(_history(spark, tables_dir, spec) for spec in (ENCOUNTER, OBSERVATION, CONDITION)))
+
+
+def observation_encounter_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current observations with the encounter during which each was taken."""
+    return analytics.observation_encounter_links(_history(spark, tables_dir, OBSERVATION), _history(spark, tables_dir, ENCOUNTER))
+
+
+def deidentified_extract(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a research extract of all current records and return it.
+
+    Without a ``secret`` a new one is drawn and forgotten, so that no later extract can be linked to this one.
+    """
+    histories = {spec.resource_type: _history(spark, tables_dir, spec) for spec in ENTITIES}
+    location = run_lakehouse(spark, "deidentified_extract").path("tables", "deidentified_extract")
+    analytics.deidentified(histories, secret or secrets.token_hex(32), AS_OF).write.parquet(location)
+    return spark.read.parquet(location)
+
+
+def measurement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each patient's latest measurement per code, before and after the landed observations are merged."""
+    before = analytics.latest_observation_per_patient(_history(spark, tables_dir, OBSERVATION)).withColumns(
+        {"is_current": F.lit(True), "valid_from": F.lit(MEASURED_FROM), "valid_to": F.lit(None).cast("date")}
+    )
+    after = analytics.latest_observation_per_patient(silver_observation(spark, tables_dir))
+    keys, tracked = ["subject_reference", "code_code"], ["observation_id", "value_quantity", "value_unit"]
+    merged = history.merge_versions(before, after, keys, tracked, EFFECTIVE_DATE).history
+    return merged.select(*after.columns, "record_hash", "is_current", "valid_from", "valid_to")
+
+
+def repair_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the four stored histories into new ones; rows that were repeated are kept aside with their number."""
+    lake = run_lakehouse(spark, "repair_histories")
+    frames = []
+    for spec in ENTITIES:
+        location = lake.path("work", spec.history_table, "repaired")
+        history.repair_versions(_history(spark, tables_dir, spec), spec).write.parquet(location)
+        rows = spark.read.parquet(location)
+        rows.where("copies > 1").write.parquet(lake.path("tables", f"{spec.history_table}_repeated"))
+        history_store(lake, spec).commit(rows.where("NOT is_current"), rows.where("is_current"), anew=True)
+        frames.append(
+            rows.select(
+                F.lit(spec.resource_type).alias("entity"), "id", "record_hash", "is_current", "valid_from", "valid_to", "closed_now"
+            )
+        )
+    return _union(frames)

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from medlake.plans import jobs, workflows
-from medlake.plans.layers import open_lakehouse
+from medlake.plans.layers import history_store, merge_into_history, open_lakehouse
 from medlake.sources import raw_zone
 from medlake.sources.tables import HistoryStore, read_input
 from medlake.specs import PATIENT
+from tests.compare import rows_of
 
 
 def test_daily_refresh_merges_all_pages_and_the_next_day_builds_on_it(spark, data_dir, scratch_dir):
@@ -73,3 +74,41 @@ def test_condition_history_has_no_transition_of_a_version_to_itself(spark, data_
     history = read_input(spark, f"{data_dir}/odd", "condition_history")
     same_day = history.limit(1).withColumn("valid_to", F.col("valid_from"))
     assert jobs.analytics.status_transitions(same_day, "clinical_status").count() == 0
+
+
+def test_extract_names_no_patient_and_keeps_records_together(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    got = jobs.deidentified_extract(spark, tables)
+    patients = read_input(spark, tables, "patient_history").where("is_current")
+    assert got.where("entity = 'Patient'").select("patient_key").distinct().count() == patients.select("id").distinct().count()
+    conditions = read_input(spark, tables, "condition_history").where("is_current")
+    subjects = conditions.where("subject_reference LIKE 'Patient/%'").select("subject_reference").distinct().count()
+    keyed = got.where("entity = 'Condition' AND patient_key IS NOT NULL").select("patient_key").distinct()
+    assert keyed.count() == subjects
+    ages = jobs.patient_demographics(spark, tables).select(F.when(F.col("age") > 89, 90).otherwise(F.col("age")).alias("age"))
+    assert rows_of(got.where("entity = 'Patient'").select("age").collect()) == rows_of(ages.collect())
+    other = jobs.deidentified_extract(spark, tables)
+    assert got.select("patient_key").dropna().intersect(other.select("patient_key")).count() == 0
+
+
+def test_a_small_batch_rewrites_one_bucket(spark, data_dir, scratch_dir):
+    lake = open_lakehouse(spark, "test", f"{scratch_dir}/lake")
+    stored = read_input(spark, f"{data_dir}/sf0.001", PATIENT.history_table)
+    first = history_store(lake, PATIENT)
+    first.commit(None, stored.where("is_current"))
+    rows = first.read().count()
+    one = stored.where("is_current").limit(1).select(*PATIENT.bronze_columns).withColumn("address_city", F.lit("Elsewhere"))
+    merged = merge_into_history(lake, PATIENT, one, dt.date(2026, 4, 20), tag="one")
+    assert len(history_store(lake, PATIENT).committed("one").buckets) == 1
+    assert merged.history.count() == rows + 1
+    again = merge_into_history(lake, PATIENT, one, dt.date(2026, 4, 20), tag="one")
+    assert again.stats.first() == merged.stats.first()
+    assert again.history.count() == merged.history.count()
+
+
+def test_latest_measurements_have_one_open_version_each(spark, data_dir):
+    rows = jobs.measurement_history(spark, f"{data_dir}/odd")
+    keys = ["subject_reference", "code_code"]
+    assert rows.where("record_hash is null").count() == 0
+    assert rows.groupBy(*keys).agg(F.count_if("is_current").alias("n")).where("n <> 1").count() == 0
+    assert rows.where("NOT is_current").count() > 0

@@ -13,6 +13,7 @@ from medlake.operators.history import (
     initial_load,
     latest_batch,
     merge_counts,
+    merge_versions,
     scd2_merge,
     version_audit,
 )
@@ -145,3 +146,20 @@ def test_merge_properties(spark, batches):
     for r in everything:
         if not r.is_current:
             assert any(s.id == r.id and s.valid_from == r.valid_to for s in everything)
+
+
+def test_any_table_merges_on_two_columns_without_stored_hashes(spark):
+    stored = spark.createDataFrame(
+        [("a", 1, "x", True, DAY1, None), ("a", 2, "x", True, DAY1, None), ("b", 1, "x", True, DAY1, None)],
+        "who string, what int, value string, is_current boolean, valid_from date, valid_to date",
+    )
+    batch = spark.createDataFrame([("a", 1, "y"), ("a", 2, "x"), ("c", 1, "z")], "who string, what int, value string")
+    merged = merge_versions(stored, batch, ["who", "what"], ["value"], DAY2).history
+    assert merged.where("record_hash is null").count() == 0
+    got = sorted((r.who, r.what, r.value, r.is_current, r.valid_from) for r in merged.collect())
+    assert got == [
+        ("a", 1, "x", False, DAY1), ("a", 1, "y", True, DAY2), ("a", 2, "x", True, DAY1), ("b", 1, "x", True, DAY1),
+        ("c", 1, "z", True, DAY2),
+    ]
+    again = merge_versions(merged, batch, ["who", "what"], ["value"], DAY2).history
+    assert sorted(map(str, again.collect())) == sorted(map(str, merged.collect()))
