@@ -27,7 +27,7 @@ from medlake.plans.layers import (
 from medlake.plans.session import use_utc
 from medlake.sources import raw_zone
 from medlake.sources.pages import in_folder, json_files
-from medlake.sources.tables import Lakehouse, read_input
+from medlake.sources.tables import Lakehouse, new_run_id, read_input
 from medlake.specs import ENTITIES, PATIENT, RUN_LOG_SCHEMA, EntitySpec
 
 EFFECTIVE_DATE = dt.date(2026, 4, 20)
@@ -38,6 +38,8 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("finished_at", T.TimestampType()),
     ]
 )
+RUN_LOG = "pipeline_metadata_log"
+STORED_LOG_SCHEMA = T.StructType([*RUN_LOG_SCHEMA.fields, T.StructField("run_id", T.StringType())])
 GOLD_VIEWS = {
     "gold_patient_demographics": lambda h: reports.patient_demographics(h["Patient"]),
     "gold_encounter_summary": lambda h: reports.encounter_summary(h["Encounter"]),
@@ -69,14 +71,19 @@ def land_raw_pages(spark: SparkSession, tables_dir: str, root: str | None = None
     return raw_zone.landing_report(raw_zone.read_pages(spark, zone))
 
 
+def _log_run(lake: Lakehouse, pages: DataFrame) -> str:
+    """Append the rows of one run to the run log; returns the run's own id."""
+    run = new_run_id()
+    rows = run_log_rows(pages, dt.datetime.now(dt.timezone.utc)).withColumn("run_id", F.lit(run))
+    lake.append(RUN_LOG, rows, STORED_LOG_SCHEMA)
+    return run
+
+
 def ingest_run_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Append this run's log rows to the run log table and return them."""
     lake = _lake(spark, "ingest_run_log", root)
-    run_time = dt.datetime.now(dt.timezone.utc)
-    rows = run_log_rows(read_input(spark, tables_dir, "fhir_pages"), run_time)
-    lake.append("run_log", rows, RUN_LOG_SCHEMA)
-    suffix = run_time.strftime("%H%M%S")
-    return lake.read_log("run_log", RUN_LOG_SCHEMA).where(F.col("log_id").endswith(suffix))
+    run = _log_run(lake, read_input(spark, tables_dir, "fhir_pages"))
+    return lake.read_log(RUN_LOG, STORED_LOG_SCHEMA).where(F.col("run_id") == run).drop("run_id")
 
 
 def replay_daily_merges(
@@ -108,9 +115,12 @@ def replay_daily_merges(
 
 
 def publish_views(spark: SparkSession, histories: dict[str, DataFrame]) -> list[str]:
-    """Register the five gold reports as temporary views for ad hoc SQL."""
+    """Register the histories as ``silver_<entity>`` and the five gold reports over them as temporary views."""
+    for entity, rows in histories.items():
+        rows.createOrReplaceTempView(f"silver_{entity.lower()}")
+    silver = {entity: spark.table(f"silver_{entity.lower()}") for entity in histories}
     for name, build in GOLD_VIEWS.items():
-        build(histories).createOrReplaceTempView(name)
+        build(silver).createOrReplaceTempView(name)
     return list(GOLD_VIEWS)
 
 
@@ -131,21 +141,40 @@ def create_layer_tables(
     which case empty histories are created. Returns each table with its layer and row count.
     """
     lake = _lake(spark, "create_layer_tables", root)
+    _create_tables(lake, tables_dir, drop_history)
+    return _rows_by_name(lake)
+
+
+def _create_tables(lake: Lakehouse, tables_dir: str, drop_history: bool = False) -> None:
     for spec in ENTITIES:
-        lake.create_if_missing(spec.bronze_table, spec.bronze_schema)
+        lake.create_partitioned(spec.bronze_table, spec.bronze_schema)
         if drop_history:
             history_store(lake, spec).begin()
         else:
             seed_history(lake, tables_dir, spec)
-    lake.create_if_missing("run_log", RUN_LOG_SCHEMA)
-    tables = [(s.bronze_table, "bronze", lake.table(s.bronze_table)) for s in ENTITIES]
-    tables += [(s.history_table, "silver", history_of(lake, s)) for s in ENTITIES]
-    tables.append(("run_log", "log", lake.table("run_log")))
-    counts = [
-        rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), F.lit(layer).alias("layer"), "rows")
-        for n, layer, rows in tables
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    lake.create_if_missing(RUN_LOG, STORED_LOG_SCHEMA, lake.path("logs", RUN_LOG))
+    publish_views(lake.spark, {spec.resource_type: history_of(lake, spec) for spec in ENTITIES})
+
+
+def _rows_by_name(lake: Lakehouse, gold: tuple[str, ...] = ()) -> DataFrame:
+    """Layer, name and number of rows of each table and view, asked for by name."""
+    named = [("bronze", s.bronze_table, lake.qualified(s.bronze_table)) for s in ENTITIES]
+    named += [("silver", name, name) for name in (f"silver_{s.resource_type.lower()}" for s in ENTITIES)]
+    named += [("log", RUN_LOG, lake.qualified(RUN_LOG)), *(("gold", name, name) for name in gold)]
+    counts = [f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS rows FROM {source}" for layer, name, source in named]
+    return lake.spark.sql(" UNION ALL ".join(counts))
+
+
+def load_named_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Create the layer tables, load all pages into them once and count what each table and gold view holds."""
+    lake = _lake(spark, "load_named_tables", root)
+    _create_tables(lake, tables_dir)
+    pages = read_input(spark, tables_dir, "fhir_pages")
+    _log_run(lake, pages)
+    merged = {}
+    for spec in ENTITIES:
+        merged[spec.resource_type] = merge_into_history(lake, spec, load_bronze(lake, pages, spec), EFFECTIVE_DATE).history
+    return _rows_by_name(lake, tuple(publish_views(spark, merged)))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, effective_date: dt.date = EFFECTIVE_DATE) -> DataFrame:
@@ -167,7 +196,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
     dates = [row.ingestion_date for row in pages.select("ingestion_date").distinct().collect()]
     landed = raw_zone.read_pages(spark, zone).where(F.col("ingestion_date").isin(dates))
     if f"{day} run_log" not in done:
-        lake.append("run_log", run_log_rows(landed, dt.datetime.now(dt.timezone.utc)), RUN_LOG_SCHEMA)
+        _log_run(lake, landed)
         _record(lake, log, f"{day} run_log")
     for spec in ENTITIES:
         step = f"silver_{spec.resource_type}"

@@ -79,14 +79,15 @@ class Lakehouse:
         self.point(name, loc, schema)
         return True
 
-    def location(self, name: str) -> str:
-        """Where a table's files are (catalog metadata, one row)."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
-        return described.where(F.col("col_name") == "Location").first().data_type
-
-    def drop(self, name: str) -> None:
-        """Forget a table in the catalog; its files stay where they were written."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+    def create_partitioned(self, name: str, schema: T.StructType, partition: str = "ingestion_date") -> None:
+        """Name the layer that ``overwrite_partitions`` writes, with what it holds so far."""
+        location = self.path("tables", name, "data")
+        self.spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(location)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_ddl(schema)}) USING parquet "
+            f"PARTITIONED BY ({partition}) LOCATION '{location}'"
+        )
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def overwrite_partitions(self, name: str, rows: DataFrame, schema: T.StructType, partition: str = "ingestion_date") -> int:
         """Replace only the partitions present in ``rows`` (an empty batch replaces none); returns rows written,
@@ -101,6 +102,9 @@ class Lakehouse:
             .partitionBy(partition)
             .parquet(location)
         )
+        if self.exists(name):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(self.qualified(name))
         return int(written.get.get("rows", 0))
 
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
@@ -112,6 +116,8 @@ class Lakehouse:
         """Append rows to the log ``name``; earlier rows are kept. Logs live at a fixed path, so a new process
         can read them back without the catalog (see ``read_log``)."""
         rows.select(*schema.fieldNames()).write.mode("append").parquet(self.path("logs", name))
+        if self.exists(name):
+            self.spark.catalog.refreshTable(self.qualified(name))
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """An append-only log; empty when nothing was appended yet."""

@@ -147,5 +147,15 @@ def test_gold_views_and_layer_tables(spark, data_dir):
     assert counts["gold_condition_analysis"] == jobs.condition_analysis(spark, tables).count()
     assert counts["gold_patient_demographics"] == jobs.patient_demographics(spark, tables).count()
     layers = {r.table_name: r.rows for r in workflows.create_layer_tables(spark, tables).collect()}
-    assert layers["patient_history"] == read_input(spark, tables, "patient_history").count()
-    assert layers["bronze_patient"] == 0 and layers["run_log"] == 0
+    assert layers["silver_patient"] == read_input(spark, tables, "patient_history").count()
+    assert layers["bronze_patient"] == 0 and layers["pipeline_metadata_log"] == 0
+
+
+def test_tables_hold_by_name_what_was_loaded(spark, data_dir):
+    tables = f"{data_dir}/odd"
+    rows = {r.table_name: r.rows for r in workflows.load_named_tables(spark, tables).collect()}
+    pages = read_input(spark, tables, "fhir_pages")
+    assert all(rows[s.bronze_table] == bronze(pages, s).count() for s in ENTITIES)
+    assert rows["silver_patient"] == jobs.silver_patient(spark, tables).count()
+    assert rows["pipeline_metadata_log"] == 4 * pages.select("ingestion_date").distinct().count()
+    assert len(rows) == 14
