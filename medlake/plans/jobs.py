@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.operators import analytics, history, landing, quality, reports
+from medlake.operators import analytics, history, landing, quality, reports, validation
 from medlake.operators.flatten import bronze, observation_quantities as quantities
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
@@ -30,7 +30,7 @@ from medlake.plans.layers import (
 )
 from medlake.plans.session import use_utc
 from medlake.sources import pages as page_source
-from medlake.sources.tables import Lakehouse, read_input
+from medlake.sources.tables import Lakehouse, read_input, read_or_empty
 from medlake.specs import BY_TYPE, CLINICAL, CONDITION, ENCOUNTER, ENTITIES, OBSERVATION, PATIENT, EntitySpec
 
 AS_OF = dt.date(2026, 4, 20)
@@ -230,6 +230,26 @@ def rejected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quarantine_invalid_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check all landed resources against FHIR R4 rules; one row per resource and issue.
+
+    Resources with issues are stored with their JSON in the table ``quarantined_resources``, the others in
+    ``accepted_resources``. Both come from one pass over the pages, which goes on past pages that can't be read.
+    """
+    lake = run_lakehouse(spark, "quarantine_invalid_resources")
+    columns = ["file_path", "entry_index", "ingestion_date", "entry_type", "resource_id", "resource_json", "issues"]
+    checked = validation.with_issues(page_source.entry_headers(_pages(spark, tables_dir))).select(*columns)
+    folder = lake.path("tables", "checked_resources")
+    checked.withColumn("accepted", F.size("issues") == 0).write.partitionBy("accepted").parquet(folder)
+    for name, accepted in (("accepted_resources", "true"), ("quarantined_resources", "false")):
+        location = f"{folder}/accepted={accepted}"
+        read_or_empty(spark, location, checked.schema)
+        lake.point(name, location, checked.schema)
+    return lake.table("quarantined_resources").select(
+        "file_path", "entry_index", "entry_type", "resource_id", F.explode("issues").alias("issue")
+    )
+
+
 def page_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per entry of every parseable page, with the resource kept as JSON text."""
     return page_source.entry_headers(_pages(spark, tables_dir)).select(
