@@ -7,6 +7,7 @@ lakehouse root; a rerun with the same root skips what is recorded and resumes wi
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,16 @@ PROGRESS_SCHEMA = T.StructType(
 )
 RUN_LOG = "pipeline_metadata_log"
 STORED_LOG_SCHEMA = T.StructType([*RUN_LOG_SCHEMA.fields, T.StructField("run_id", T.StringType())])
+DAY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("ingestion_date", T.StringType()),
+        T.StructField("entity", T.StringType()),
+        *(
+            T.StructField(name, T.LongType())
+            for name in ("bronze_rows", "new_records", "changed_records", "unchanged_records", "open_versions", "total_versions")
+        ),
+    ]
+)
 GOLD_VIEWS = {
     "gold_patient_demographics": lambda h: reports.patient_demographics(h["Patient"]),
     "gold_encounter_summary": lambda h: reports.encounter_summary(h["Encounter"]),
@@ -215,6 +226,60 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
     return lake.read_log("merge_stats", MERGE_STATS_SCHEMA).groupBy("entity").agg(latest).select("last.*")
 
 
+def refresh_all_days(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the daily job for every landed date in order, each on the histories that the last one left.
+
+    Pages are landed and flattened once; a date's merges take its own partition of bronze and have the date as effective
+    date. The four entities go through the dates side by side. A row per date and entity reports each committed merge, and
+    a restart with the same ``root`` goes on with the first one that has no row. Only dates and counts reach the driver.
+    """
+    lake = _lake(spark, "refresh_all_days", root)
+    pages, zone = read_input(spark, tables_dir, "fhir_pages"), lake.path("raw")
+    if "land" not in _done(lake, "landing_progress"):
+        raw_zone.land_pages(pages, zone, fetched_only=False)
+        _record(lake, "landing_progress", "land", zone)
+    landed = raw_zone.read_pages(spark, zone)
+    days = sorted(row.ingestion_date for row in pages.select("ingestion_date").distinct().collect())
+
+    def log_runs() -> None:
+        done = _done(lake, "run_log_progress")
+        for day in days:
+            if day not in done:
+                _log_run(lake, landed.where(F.col("ingestion_date") == day))
+                _record(lake, "run_log_progress", day)
+
+    with ThreadPoolExecutor(len(ENTITIES) + 1) as pool:
+        runs = [pool.submit(log_runs)]
+        runs += [pool.submit(_merge_days, lake, tables_dir, landed, spec, days) for spec in ENTITIES]
+    for run in runs:
+        run.result()
+    publish_views(spark, {spec.resource_type: history_of(lake, spec) for spec in ENTITIES})
+    return reduce(DataFrame.unionByName, (lake.read_log(_day_reports(spec), DAY_REPORT_SCHEMA) for spec in ENTITIES))
+
+
+def _day_reports(spec: EntitySpec) -> str:
+    return f"day_reports_{spec.resource_type.lower()}"
+
+
+def _merge_days(lake: Lakehouse, tables_dir: str, landed: DataFrame, spec: EntitySpec, days: list[str]) -> None:
+    """Merge each day's bronze rows into the history of ``spec`` and report it, from the first day without a report on."""
+    reported = {row.ingestion_date for row in lake.read_log(_day_reports(spec), DAY_REPORT_SCHEMA).collect()}
+    if reported.issuperset(days):
+        return
+    seed_history(lake, tables_dir, spec)
+    bronze_rows = load_bronze(lake, landed.where(F.col("resource_type") == spec.resource_type), spec)
+    sizes = {row.ingestion_date: row["count"] for row in bronze_rows.groupBy("ingestion_date").count().collect()}
+    for day in days:
+        if day in reported:
+            continue
+        batch = bronze_rows.where(F.col("ingestion_date") == day)
+        merged = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), tag=day)
+        counts = merged.stats.select("new_records", "changed_records", "unchanged_records").first()
+        versions = merged.history.agg(F.count_if("is_current"), F.count("*")).first()
+        row = (day, spec.resource_type, sizes.get(day, 0), *counts, *versions)
+        lake.append(_day_reports(spec), lake.spark.createDataFrame([row], DAY_REPORT_SCHEMA).coalesce(1), DAY_REPORT_SCHEMA)
+
+
 def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakehouse, str]:
     lake = _lake(spark, job, None)
     zone = lake.path("raw")

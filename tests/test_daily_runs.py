@@ -10,7 +10,7 @@ from medlake.plans import jobs, workflows
 from medlake.plans.layers import history_store, merge_into_history, open_lakehouse
 from medlake.sources import raw_zone
 from medlake.sources.tables import HistoryStore, read_input
-from medlake.specs import PATIENT
+from medlake.specs import ENTITIES, PATIENT
 from tests.compare import rows_of
 
 
@@ -112,3 +112,27 @@ def test_latest_measurements_have_one_open_version_each(spark, data_dir):
     assert rows.where("record_hash is null").count() == 0
     assert rows.groupBy(*keys).agg(F.count_if("is_current").alias("n")).where("n <> 1").count() == 0
     assert rows.where("NOT is_current").count() > 0
+
+
+def test_all_days_build_on_each_other_and_a_restart_adds_nothing(spark, data_dir, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    days = ["2026-04-10", "2026-04-11"]
+    pages = read_input(spark, f"{data_dir}/odd", "fhir_pages").where(F.col("ingestion_date").isin(days))
+    pages.write.parquet(f"{tables}/fhir_pages.parquet")
+    stored = {}
+    for spec in ENTITIES:
+        rows = read_input(spark, f"{data_dir}/odd", spec.history_table)
+        rows.write.parquet(f"{tables}/{spec.history_table}.parquet")
+        stored[spec.resource_type] = rows.count()
+    found = workflows.refresh_all_days(spark, tables, root=f"{scratch_dir}/all").collect()
+    reports = {(row.entity, row.ingestion_date): row for row in found}
+    assert len(reports) == len(found) == 2 * len(ENTITIES)
+    for entity, total in stored.items():
+        for day in days:
+            row = reports[entity, day]
+            total += row.new_records + row.changed_records
+            assert row.total_versions == total
+    replayed = workflows.replay_daily_merges(spark, tables, root=f"{scratch_dir}/replay")
+    patients = history_store(open_lakehouse(spark, "test", f"{scratch_dir}/all"), PATIENT).read()
+    assert rows_of(patients.collect()) == rows_of(replayed.collect())
+    assert sorted(workflows.refresh_all_days(spark, tables, root=f"{scratch_dir}/all").collect()) == sorted(found)
