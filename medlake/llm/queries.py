@@ -136,5 +136,5 @@ def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely every document's words are, by word pairs counted over all documents."""
-    return ngram_scores.backoff_scores(table(spark, tables_dir, "documents"))
+    """How likely every document's words are, each after the two before it, by counts over all documents."""
+    return ngram_scores.backoff_scores(table(spark, tables_dir, "documents"), order=3)

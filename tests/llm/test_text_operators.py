@@ -14,7 +14,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
-from medlake.llm import byte_bpe, language, ngram_scores, packing, quality, rules, simhash
+from medlake.llm import byte_bpe, language, ngram_scores, packing, quality, queries, rules, simhash
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,6 +167,17 @@ def test_backoff_scores_equal_counts_in_a_dictionary(docs, order):
     assert ngram_scores.backoff_scores(docs.limit(0)).count() == 0
 
 
+def test_document_scores_see_two_words_back(spark, scratch_dir):
+    """Both last words follow "b" equally often, but only one of them follows "a b"."""
+    texts = ["a b c", "a b c", "x b d", "x b d", "a b d", "a b c"]
+    rows = [(i, text) for i, text in enumerate([*texts, "x b d"])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = by_id(queries.document_scores(spark, scratch_dir))
+    start = math.log(4 / 21) + math.log(4 / 4)
+    assert got[0].log_score == pytest.approx(start + math.log(3 / 4))
+    assert got[4].log_score == pytest.approx(start + math.log(0.4 * 4 / 7))
+
+
 def test_quality_model_learns_a_pair_that_no_single_feature_shows():
     chance = np.random.default_rng(4)
     values = chance.random((4000, 3))
