@@ -1,26 +1,28 @@
 """Stupid-backoff scores of whole documents from n-gram counts over the whole corpus.
 
-Documents are dealt into blocks by their ids. A block lists each n-gram once, however many of its documents hold it, and
-sends the lists to count tables that are partitioned by n-gram hash; a very frequent n-gram is thus one entry per block.
-The tables add up the counts and answer every block, which joins them to its n-grams and sums the scores per document.
-There are never more entries than n-grams, so what is gathered grows with the corpus and no faster.
+An n-gram that is frequent enough has a score of its own; every other backs off to its last words. What knowing an n-gram
+adds to the score of its last words is the same wherever it occurs. So the counts become one table of such gains, which is
+joined to the n-grams of every document and summed.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents in a block.
-BLOCK_DOCS = 4_000
+from medlake.llm.common import WHITE, checkpointed
 
 #: Score of an n-gram that the tables don't hold: this times the score of its last words.
 BACKOFF = 0.4
 
-_TOTAL = np.uint64(0)  # the key that counts all words
+#: N-grams that leave a Python worker at once, unless one text has more.
+BATCH_GRAMS = 200_000
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -30,92 +32,81 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def _grams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per order the hash of the n-gram that ends at each word, 0 where the text has too few before it; words per text."""
-    split = [(text or "").encode().split() for text in texts]
-    hashed = xxhash.xxh64_digest
-    words = np.frombuffer(b"".join([hashed(word) for own in split for word in own]), "<u8")
-    sizes = np.array([len(own) for own in split], np.int64)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = [words]
-    for n in range(1, order):
-        longer = np.zeros(len(words), np.uint64)
-        longer[n:] = _mix(grams[-1][n - 1 : -1], words[n:])
-        longer[place < n] = 0
-        grams.append(longer)
-    return grams, sizes
-
-
-def _entries(grams: list[np.ndarray], tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct keys with their counts, by table and key, and where each table's part begins."""
-    keys, counts = np.unique(np.concatenate([g[g != 0] for g in grams]), return_counts=True)
-    keys, counts = np.append(keys, _TOTAL), np.append(counts, len(grams[0]))
-    table = keys % np.uint64(tables)
-    order = np.lexsort((keys, table))
-    starts = np.searchsorted(table[order], np.arange(tables + 1, dtype=np.uint64))
-    return keys[order], counts[order], starts
+def ngrams(text: str, order: int) -> np.ndarray:
+    """A text's distinct n-grams of 1 to ``order`` words, one to a column.
+
+    The rows are the hashes of the n-gram, of all its words but the last and of all but the first (0 for single words), and
+    how often it occurs.
+    """
+    words = np.frombuffer(b"".join([xxhash.xxh64_digest(word) for word in text.encode().split()]), "<u8")
+    grams, left, right, found = words, np.zeros_like(words), np.zeros_like(words), []
+    for n in range(1, order + 1):
+        if n > 1:
+            left, right = grams[:-1], grams[1:]
+            grams = _mix(left, words[n - 1 :])
+        keys, first, counts = np.unique(grams, return_index=True, return_counts=True)
+        found.append(np.stack((keys, left[first], right[first], counts.astype(np.uint64))))
+    return np.concatenate(found, axis=1).view(np.int64)
 
 
 def backoff_scores(
-    docs: DataFrame, order: int = 2, least_count: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, order: int = 3, least_count: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id_col``, ``n_words`` and ``log_score`` (the sum of natural logs over all words) of every document.
 
     Words are runs without ASCII white space, compared by 64-bit hash. Tables of two words and more hold what occurs
     ``least_count`` times or more in the corpus; other n-grams back off to one word less. A null, empty or blank text has
-    no words and scores 0. Ids must be integers; repeated rows stay, and other columns are left out.
+    no words and scores 0. Repeated rows stay, and other columns are left out.
     """
-    blocks = docs.count() // BLOCK_DOCS + 1
-    texts = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(text_col).cast("string").alias("text"),
-        F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"),
-    )
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found, size = [], [], 0
+            for row, text in enumerate(batch.column(2)):
+                own = ngrams(text.as_py() or "", order)
+                rows.append(np.full(own.shape[1], row))
+                found.append(own)
+                size += own.shape[1]
+                if size >= BATCH_GRAMS or row == batch.num_rows - 1:
+                    of = pa.array(np.concatenate(rows))
+                    columns = [pa.array(x) for x in np.concatenate(found, axis=1)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(of), batch.column(1).take(of), *columns],
+                        names=["id", "digest", "gram", "left", "right", "n"],
+                    )
+                    rows, found, size = [], [], 0
 
-    def ask(rows: pa.Table) -> pa.Table:
-        keys, counts, starts = _entries(_grams(rows["text"].to_pylist(), order)[0], blocks)
-        table = np.flatnonzero(np.diff(starts))
-        ends = pa.array(np.append(starts[table], len(keys)), pa.int32())
-        return pa.table(
-            {
-                "block": pa.array(np.full(len(table), rows["block"][0].as_py()), pa.int32()),
-                "table": pa.array(table, pa.int32()),
-                "keys": pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))),
-                "counts": pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32())),
-            }
-        )
-
-    def answer(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        keys, counts = (rows[name].combine_chunks() for name in ("keys", "counts"))
-        _, place = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-        sums = np.bincount(place, weights=counts.flatten().to_numpy())[place].astype(np.int64)
-        sizes = keys.value_lengths().to_numpy()
-        ends = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
-        return pa.table(
-            {"block": rows["block"], "table": rows["table"], "counts": pa.ListArray.from_arrays(ends, pa.array(sums))}
-        )
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, sizes = _grams(rows["text"].to_pylist(), order)
-        keys, _, _ = _entries(grams, blocks)
-        counts = np.concatenate([x.values.to_numpy() for x in answers.sort_by("table")["counts"]])
-        by_key = np.argsort(keys)
-        keys, counts = keys[by_key], counts[by_key]
-        total = counts[0]
-        found = [np.where(g != 0, counts[np.searchsorted(keys, g)], 0) for g in grams]
-        logs = np.log(found[0] / total)
-        for n in range(1, order):
-            before = np.append(1, found[n - 1][:-1])
-            known = found[n] >= least_count
-            shorter = np.where(grams[n] != 0, np.log(BACKOFF) + logs, logs)  # a text's first words have no longer one
-            logs = np.where(known, np.log(np.maximum(found[n], 1) / np.maximum(before, 1)), shorter)
-        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=logs, minlength=len(sizes))
-        return pa.table({id_col: rows["id"], "n_words": sizes, "log_score": sums})
-
-    lists = texts.groupBy("block").applyInArrow(ask, "block int, table int, keys array<long>, counts array<int>")
-    answers = lists.groupBy("table").applyInArrow(answer, "block int, table int, counts array<long>")
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, f"`{id_col}` {kind}, n_words long, log_score double"
+    grams = texts.mapInArrow(split, f"id {kind}, digest long, gram long, left long, right long, n long")
+    counts = checkpointed(
+        grams.groupBy("gram")
+        .agg(F.any_value("left").alias("left"), F.any_value("right").alias("right"), F.sum("n").alias("n"))
+        .where((F.col("left") == 0) | (F.col("n") >= least_count))
+    )
+    single = counts.where("left = 0")
+    total = single.agg(F.sum("n")).first()[0] or 1
+    words = single.select("gram", F.log(F.col("n") / total).alias("score"))
+    before = counts.select(F.col("gram").alias("left"), F.col("n").alias("before"))
+    longer = counts.where("left <> 0").join(before, "left").select("gram", "right", F.log(F.col("n") / F.col("before")).alias("score"))
+    # The last words of an n-gram occur at least as often as the n-gram, so they have a score too.
+    shorter = words.union(longer.select("gram", "score")).toDF("right", "shorter")
+    gains = longer.join(shorter, "right").select("gram", F.col("score") - F.col("shorter") - math.log(BACKOFF))
+
+    n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE}]+")), F.lit(0)).cast("long")
+    steps = sum((F.greatest(F.col("n_words") - n, F.lit(0)) for n in range(1, order)), F.lit(0))
+    unknown = texts.select("id", "digest", n_words.alias("n_words"), F.lit(1).alias("copies")).withColumn(
+        "score", steps * math.log(BACKOFF)
+    )
+    known = grams.join(words.union(gains), "gram").select(
+        "id", "digest", F.lit(0).alias("n_words"), F.lit(0).alias("copies"), F.col("n") * F.col("score")
     )
+    # Rows of the same id and text are summed together and parted again.
+    sums = unknown.union(known).groupBy("id", "digest").agg(*(F.sum(c).alias(c) for c in ("n_words", "copies", "score")))
+    return sums.select(
+        F.col("id").alias(id_col),
+        (F.col("n_words") / F.col("copies")).cast("long").alias("n_words"),
+        (F.col("score") / F.col("copies")).alias("log_score"),
+        F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy"),
+    ).drop("copy")

@@ -178,6 +178,14 @@ def test_document_scores_see_two_words_back(spark, scratch_dir):
     assert got[4].log_score == pytest.approx(start + math.log(0.4 * 4 / 7))
 
 
+def test_repeated_documents_keep_their_rows_and_scores(spark):
+    rows = [(1, "a b a b"), (1, "a b a b"), (1, "b a"), (None, "a b"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_scores.backoff_scores(frame).collect()
+    assert sorted((r.doc_id or 0, r.n_words) for r in got) == [(0, 0), (0, 2), (1, 2), (1, 4), (1, 4)]
+    assert len({r.log_score for r in got if r.n_words == 4}) == 1
+
+
 def test_quality_model_learns_a_pair_that_no_single_feature_shows():
     chance = np.random.default_rng(4)
     values = chance.random((4000, 3))
