@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from medlake.llm.common import checkpointed
 
-#: Texts that the trigram tables are fitted on, at most.
-TRAINING_ROWS = 5_000
+#: Texts of each language that its trigram table is fitted on, about; a language with fewer has all of its own in it.
+TRAINING_ROWS = 2_000
+#: Texts that must declare a language for it to take part, however large the collection is; fewer may be misspelt codes.
+LEAST_TEXTS = 5
 
 TABLE_SIZE = 1 << 14
 #: Chance that a declaration, or an address suffix, names the language the text is in.
@@ -66,34 +68,32 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def train(docs: DataFrame, declared_col: str, id_col: str, text_col: str, most: int = TRAINING_ROWS) -> TrigramModel:
-    """Fit to at most ``most`` texts with a declared language, drawn by a hash of their ids.
+    """Fit each declared language to about ``most`` of its texts, drawn by a hash of id and text.
 
-    A language needs a hundredth of the texts drawn to take part.
+    Regional codes count for their language. One that ``LEAST_TEXTS`` texts or more declare takes part, rare or not.
     """
-    chosen = docs.select(F.col(id_col).alias("id"), F.lower(declared_col).alias("lang")).where("lang is not null")
-    drawn = chosen.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(most)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    named = docs.select(
+        F.substring_index(F.lower(declared_col), "-", 1).alias("lang"),
+        F.col(id_col).alias("id"),
+        F.col(text_col).cast("string").alias("text"),
+    ).where("lang not in ('', 'und')")
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST_TEXTS)
+    place = F.shiftrightunsigned(F.xxhash64("id", "text"), 11) / float(1 << 53)  # even over 0 to 1
+    drawn = named.join(F.broadcast(sizes), "lang").where(place * F.col("size") < most).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        rows: dict[str, int] = {}
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 counts = sums.setdefault(lang, np.zeros(TABLE_SIZE, np.int64))
                 counts += np.bincount(trigrams(text or ""), minlength=TABLE_SIZE)
-                rows[lang] = rows.get(lang, 0) + 1
         if sums:
-            yield pa.RecordBatch.from_pydict(
-                {"lang": list(sums), "n": list(rows.values()), "counts": [x.tolist() for x in sums.values()]}
-            )
+            yield pa.RecordBatch.from_pydict({"lang": list(sums), "counts": [x.tolist() for x in sums.values()]})
 
-    found = texts.join(F.broadcast(drawn), "id").select("lang", "text")  # ``most`` rows of an id and a language
     tables: dict[str, np.ndarray] = {}
-    totals: dict[str, int] = {}
-    for row in found.mapInArrow(count, "lang string, n long, counts array<long>").toLocalIterator():
-        tables[row.lang] = tables.get(row.lang, 0) + np.array(row.counts, float)
-        totals[row.lang] = totals.get(row.lang, 0) + row.n
-    languages = sorted(lang for lang, n in totals.items() if n * 100 >= sum(totals.values()))
+    for row in drawn.repartition("lang").mapInArrow(count, "lang string, counts array<long>").toLocalIterator():
+        tables[row.lang] = np.array(row.counts, float)
+    languages = sorted(tables)
     shares = [(tables[lang] + 0.1) / (tables[lang].sum() + 0.1 * TABLE_SIZE) for lang in languages]
     weights = np.log(np.stack([*shares, np.full(TABLE_SIZE, 1 / TABLE_SIZE)], axis=1))
     return TrigramModel([*languages, "und"], weights.astype(np.float32))

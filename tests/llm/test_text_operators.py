@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from medlake.llm import byte_bpe, language, ngram_scores, packing, quality, queries, rules, simhash
@@ -226,3 +227,14 @@ def test_language_weighs_text_declaration_and_host(spark):
     assert [got[i].language for i in (900, 901, 902)] == ["de", "de", "en"]
     assert got[903].confidence < 0.7
     assert language.identify(frame.limit(0), model, frame["text"], frame["lang"], frame["host"]).count() == 0
+
+
+def test_a_rare_language_is_told_from_a_common_one(spark):
+    samples = {"en-GB": "the quick brown fox jumps over that lazy dog with them", "it": "quella volpe veloce salta sopra il cane pigro della vicina"}
+    langs = ["it" if i % 300 == 0 else "en-GB" for i in range(3000)]
+    rows = [(i, " ".join(random.Random(i).sample(samples[lang].split(), 9)), lang) for i, lang in enumerate(langs)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(frame, "lang", "doc_id", "text")
+    assert model.languages == ["en", "it", "und"]
+    got = by_id(language.identify(frame, model, frame["text"], frame["lang"], F.lit("example.org")).select("doc_id", "language"))
+    assert all(got[i].language == lang[:2] for i, lang in enumerate(langs))
