@@ -49,16 +49,20 @@ LABELLED = [
     (1, 2, 0.0, 45, 0.0, 30, 0.0, 1),
     (1, 1, 0.0, 12, 0.0, 9, 0.0, 1),
     (1, 12, 1.0, 25, 0.0, 31, 0.0, 1),
-    (1, 5, 1.0, 3, 1.0, 4, 1.0, 1),
+    (1, 5, 1.0, 3, 1.0, 4, 1.0, 0),
     (1, 70, 0.1, 0, 0.0, 0, 0.0, 1),
     (1, 3, 0.0, 0, 0.0, 0, 0.0, 1),
-    (1, 1, 1.0, 1, 1.0, 1, 1.0, 1),
-    (1, 2, 1.0, 70, 0.0, 2, 1.0, 1),
+    (1, 1, 1.0, 1, 1.0, 1, 1.0, 0),
+    (1, 8, 1.0, 7, 1.0, 9, 0.9, 0),
+    (1, 2, 0.9, 2, 1.0, 6, 1.0, 0),
+    (1, 14, 1.0, 12, 1.0, 11, 1.0, 0),
+    (1, 2, 1.0, 70, 0.0, 2, 1.0, 0),
     (1, 22, 0.6, 18, 0.7, 20, 0.5, 1),
     (1, 6, 0.0, 2, 1.0, 2, 1.0, 1),
     (1, 4, 0.0, 3, 0.0, 0, 0.0, 1),
     (1, 9, 0.8, 0, 0.0, 33, 0.2, 1),
-    (1, 3, 1.0, 5, 1.0, 0, 0.0, 1),
+    (1, 3, 1.0, 5, 1.0, 0, 0.0, 0),
+    (1, 4, 1.0, 3, 1.0, 45, 0.0, 0),
     (1, 15, 0.3, 1, 0.0, 1, 0.0, 1),
     (-1, 2, 1.0, 1, 1.0, 1, 1.0, 0),
     (-1, 1, 1.0, 0, 0.0, 3, 1.0, 0),
@@ -76,6 +80,26 @@ LABELLED = [
     (-1, 28, 0.0, 0, 0.0, 12, 0.0, 0),
     (-1, 12, 0.0, 55, 0.0, 37, 0.0, 0),
     (-1, 3, 0.0, 29, 0.0, 80, 0.0, 0),
+    (-1, 130, 0.0, 115, 0.0, 140, 0.0, 1),
+    (-1, 160, 0.1, 120, 0.0, 105, 0.1, 1),
+    (-1, 115, 0.0, 150, 0.1, 125, 0.0, 1),
+    (-1, 115, 0.8, 130, 0.0, 120, 0.0, 0),
+    (-1, 900, 0.7, 130, 0.0, 120, 0.0, 0),
+    (-1, 900, 0.0, 130, 0.0, 120, 0.0, 1),
+    (-1, 115, 0.0, 3, 1.0, 2, 1.0, 0),
+    (-1, 900, 0.0, 3, 1.0, 2, 1.0, 0),
+    (-1, 120, 0.0, 0, 0.0, 130, 0.0, 1),
+    (-1, 125, 0.0, 4, 1.0, 110, 0.0, 1),
+    (-1, 135, 0.0, 5, 0.0, 118, 0.0, 1),
+    (-1, 128, 0.0, 122, 0.0, 3, 1.0, 1),
+    (-1, 118, 0.1, 135, 0.0, 0, 0.0, 1),
+    (-1, 12, 0.0, 140, 0.0, 0, 0.0, 0),
+    (-1, 9, 0.0, 900, 0.0, 3, 0.0, 0),
+    (-1, 3, 0.0, 160, 0.0, 14, 0.0, 0),
+    (-1, 16, 0.0, 110, 0.0, 125, 0.0, 0),
+    (-1, 7, 0.0, 2, 1.0, 150, 0.0, 0),
+    (-1, 1, 1.0, 145, 0.1, 1, 1.0, 0),
+    (-1, 60, 0.0, 130, 0.0, 115, 0.0, 0),
     (0, 55, 0.0, 40, 0.0, 62, 0.0, 1),
     (0, 33, 0.1, 8, 0.0, 41, 0.0, 1),
     (0, 24, 0.2, 5, 1.0, 38, 0.1, 1),
@@ -156,20 +180,27 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
             if places:
                 del open_elements[places[-1] :]
         else:
-            open_elements.append((tag, _declares(tag, token[4], declared)))
+            in_main = any(name in ("article", "main") for name, _ in open_elements)
+            open_elements.append((tag, _declares(tag, token[4], declared, in_main)))
         declared = open_elements[-1][1] if open_elements else 0
     parts.append(html[at:])
     end_block()
     return blocks
 
 
-def _declares(tag: str, attributes: str, outside: int) -> int:
-    """What an element says about its text; furniture stays furniture all the way down."""
-    if outside < 0 or tag in FURNITURE_TAGS or (tag == "header" and outside == 0):
+def _declares(tag: str, attributes: str, outside: int, in_main: bool) -> int:
+    """What an element says about its text.
+
+    Furniture stays furniture down to an article or main element, which may lie in a page-wide form or a wrapper that is
+    named for its sidebar. One inside another article is a comment or teaser there and doesn't end it.
+    """
+    if tag in FURNITURE_TAGS or (tag == "header" and outside == 0):
         return -1
     if tag not in ("body", "main") and attributes and FURNITURE_NAMES.search(attributes):
         return -1
-    return 1 if tag in ("article", "main") else outside
+    if tag in ("article", "main") and not in_main:
+        return 1
+    return outside
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -32,6 +32,19 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert main_text(frame.limit(0)).count() == 0
 
 
+def test_wrappers_leave_the_article_and_links_in_it_are_left_out(spark):
+    long, links = "plain words of a long text " * 20, "<ul>" + "<li><a href=x>See this too</a>" * 5 + "</ul>"
+    pages = [
+        f"<form><nav>{links}</nav><article><p>{long}<p>Short.</article></form>",
+        f"<div class='has-sidebar'><main><p>{long}<p>Short.{links}</main><aside>{links}</aside></div>",
+        f"<div class='has-sidebar'><p>{long}<p>{long}{links}</div>",
+        f"<article><p>{long}<div id=comments><article><p>Nice read, all of it</article></div></article>",
+    ]
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    long = long.strip()
+    assert dict(main_text(frame).collect()) == {0: f"{long}\nShort.", 1: f"{long}\nShort.", 2: f"{long}\n{long}", 3: long}
+
+
 # Made-up turns; some hold the template's own control strings, escaped ones included.
 CHATS = {
     1: [("system", "Be brief"), ("user", "Hi"), ("assistant", "Hello")],
