@@ -125,9 +125,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near copies."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document from each group of near copies: that of smallest id, and of rows that share it the first.
+
+    Ids may be null or repeated, so rows are told apart by their place. ``docs`` must keep its order when read again, as
+    stored tables do.
+    """
+    placed = docs.withColumn("__row", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(placed, id_col="__row").select("__row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = groups.join(placed.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
+    return placed.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -238,3 +238,11 @@ def test_a_rare_language_is_told_from_a_common_one(spark):
     assert model.languages == ["en", "it", "und"]
     got = by_id(language.identify(frame, model, frame["text"], frame["lang"], F.lit("example.org")).select("doc_id", "language"))
     assert all(got[i].language == lang[:2] for i, lang in enumerate(langs))
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = [" ".join(random.Random(seed).choices("abcdefghijklmnop", k=80)) for seed in range(4)]
+    rows = [(7, texts[0]), (7, texts[0]), (9, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (7, texts[3])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = queries.keep_one_of_each_group(spark, frame, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3])], key=str)
