@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.llm import byte_bpe, language, ngram_scores, packing, page_text, quality, rules, simhash, topk
+from medlake.llm import (
+    byte_bpe,
+    filter_audit,
+    language,
+    line_dedup,
+    ngram_scores,
+    packing,
+    page_text,
+    quality,
+    rules,
+    simhash,
+    topk,
+    whitening,
+)
 from medlake.llm.common import table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -38,12 +51,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, tables_dir, "documents"))
 
 
+def _steps(vector: Column, in_one: int) -> Column:
+    """A vector in whole steps, ``in_one`` to a unit; null if an entry is null or not finite."""
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * in_one)))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours, by inner product in steps of 1/256, of every fiftieth embedding."""
     vectors = table(spark, tables_dir, "embeddings")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    whole = vectors.select("vec_id", F.when(usable, steps).alias("steps"))
+    whole = vectors.select("vec_id", _steps(F.col("embedding"), 256).alias("steps"))
     return topk.top_k(whole, F.col("vec_id") % 50 == 0, k=5, id_col="vec_id", vector_col="steps")
 
 
@@ -145,3 +162,31 @@ def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document's words are, each after the two before it, by counts over all documents."""
     return ngram_scores.backoff_scores(table(spark, tables_dir, "documents"), order=3)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document before and after those go that a document of smaller id has too, with a digest of the rest."""
+    found = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Added to the steps of every vector entry that is whitened.
+OFFSET = 1_000_000
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding, in steps of 1/64, along the 16 directions of greatest variance.
+
+    ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    vectors = table(spark, tables_dir, "embeddings")
+    steps = F.transform(_steps(F.col("embedding"), 64), lambda x: x + OFFSET)
+    found = whitening.whitened(vectors.select("vec_id", steps.alias("vector")), most=16)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each language in each of their orders."""
+    labels = table(spark, tables_dir, "labels")
+    known = labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(filter_audit.document_failures(table(spark, tables_dir, "documents")), known)
