@@ -64,15 +64,9 @@ def csr_shards(docs: DataFrame, row_col: str, text_col: str = "text") -> DataFra
     shards = stored(chosen.mapInArrow(run, schema))
     lists = _numbered(shards.select("shard", "list"))
 
-    @F.arrow_udf("array<bigint>")
-    def renamed(columns: pa.Array, numbers: pa.Array) -> pa.Array:
-        own = [n.values.take(c.values) if n.is_valid else pa.array([], pa.int64()) for c, n in zip(columns, numbers, strict=True)]
-        return pa.array(own, pa.list_(pa.int64())) if not own else pa.ListArray.from_arrays(
-            pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.concat_arrays(own)
-        )
-
     joined = shards.drop("list").join(lists, "shard", "left")
-    return joined.select("shard", "rows", "starts", renamed("columns", "numbers").alias("words"), "counts")
+    words = F.transform("columns", lambda column: F.get("numbers", column))
+    return joined.select("shard", "rows", "starts", words.alias("words"), "counts")
 
 
 def _numbered(lists: DataFrame) -> DataFrame:
@@ -92,20 +86,15 @@ def _numbered(lists: DataFrame) -> DataFrame:
 def row_totals(shards: DataFrame) -> DataFrame:
     """For each row of the matrix, what identifies it (``row``), its sum (``total``) and its number of entries (``distinct``)."""
 
-    @F.arrow_udf("array<bigint>")
-    def sums(starts: pa.Array, counts: pa.Array) -> pa.Array:
-        out = []
-        for own, values in zip(starts, counts, strict=True):
-            running = np.concatenate(([0], np.cumsum(values.values.to_numpy(), dtype=np.int64)))
-            out.append(np.diff(running[own.values.to_numpy()]))
-        return pa.array(out, pa.list_(pa.int64()))
-
-    @F.arrow_udf("array<bigint>")
-    def sizes(starts: pa.Array, words: pa.Array) -> pa.Array:
-        own = [np.diff(np.minimum(s.values.to_numpy(), len(w))).astype(np.int64) for s, w in zip(starts, words, strict=True)]
-        return pa.array(own, pa.list_(pa.int64()))
-
-    totals = shards.select("rows", sums("starts", "counts").alias("total"), sizes("starts", "words").alias("distinct"))
-    return totals.select(F.explode(F.arrays_zip("rows", "total", "distinct")).alias("of")).select(
-        F.col("of.rows").alias("row"), "of.total", "of.distinct"
-    )
+    @F.arrow_udf("array<struct<total: bigint, distinct: bigint>>")
+    def totals(starts: pa.Array, words: pa.Array, counts: pa.Array) -> pa.Array:
+        sums, sizes = [], []
+        for own, entries, values in zip(starts, words, counts, strict=True):
+            places = own.values.to_numpy()
+            sums.append(np.diff(np.concatenate(([0], np.cumsum(values.values.to_numpy(), dtype=np.int64)))[places]))
+            sizes.append(np.diff(np.cumsum(np.concatenate(([0], entries.values.is_valid().to_numpy(zero_copy_only=False))))[places]))
+        both = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (sums, sizes)], names=["total", "distinct"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sums)]), pa.int32()), both)
+
+    zipped = F.arrays_zip("rows", totals("starts", "words", "counts").alias("size"))
+    return shards.select(F.explode(zipped).alias("of")).select(F.col("of.rows").alias("row"), "of.size.total", "of.size.distinct")

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from medlake.llm.common import checkpointed
 
+#: Tasks that add up what all others have summed.
+SUMMING_TASKS = 8
+
 EXACT = 2**53  # up to here, doubles hold every whole number
 
 
@@ -110,22 +113,33 @@ class Whitening:
 
 
 def _summed(vectors: DataFrame, length: int, of: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum over all blocks of vectors of the numbers that ``of`` gives for a block."""
+    """The sum over all blocks of vectors of the numbers that ``of`` gives for a block.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            own = of(_matrix(batch.column(0), length)).ravel()
-            total = own if total is None else total + own
-        if total is not None:
-            values = [Decimal(x) for x in total.tolist()] if kind != "double" else total
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total))), pa.array(values, pa.float64() if kind == "double" else pa.decimal128(38))], names=["place", "value"]
-            )
-
-    parts = vectors.select("vector").mapInArrow(run, f"place long, value {kind}")
-    sums = parts.groupBy("place").agg(F.sum("value").cast(kind).alias("value")).orderBy("place").collect()
-    return np.array([row.value if kind == "double" else int(row.value) for row in sums], float if kind == "double" else object)
+    Each task sums its own blocks to one row, and a few tasks sum these rows, so that little reaches the driver.
+    """
+    exact = kind != "double"
+
+    def summing(numbers: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    own = numbers(batch.column(0))
+                    total = own if total is None else total + own
+            if total is not None:
+                values = [Decimal(int(x)) for x in total] if exact else total.tolist()
+                row = pa.array([values], pa.list_(pa.decimal128(38) if exact else pa.float64()))
+                yield pa.RecordBatch.from_arrays([row], names=["sums"])
+
+        return run
+
+    def of_rows(rows: pa.Array) -> np.ndarray:
+        values = rows.flatten().to_pylist()
+        return np.array([int(x) for x in values] if exact else values, object if exact else float).reshape(len(rows), -1).sum(0)
+
+    own = vectors.select("vector").mapInArrow(summing(lambda column: of(_matrix(column, length)).ravel()), f"sums array<{kind}>")
+    few = own.repartition(SUMMING_TASKS).mapInArrow(summing(of_rows), f"sums array<{kind}>").toArrow()
+    return of_rows(few["sums"].combine_chunks())
 
 
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
