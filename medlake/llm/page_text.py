@@ -8,6 +8,7 @@ that is trained on the small labelled table below decides which blocks stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|title|iframe|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+# A quoted value may hold "<", but only a short one, and a tag has a limited number of values: what a malformed page can
+# make the pattern look at again stays small.
+_VALUE = "|".join(rf"{quote}(?:[^{quote}<]*+|[^{quote}]{{0,500}}+){quote}" for quote in "\"'")
+TOKENS = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/><]*+)((?:[^'\"<>]++|{_VALUE}){{0,200}}+)>|<[!?/][^<>]*>", re.S | re.I)
+#: Elements without readable text, up to the end of the page where they aren't closed.
+RAW = frozenset("iframe noscript script style template textarea title".split())
+#: Controls and drawings; one that isn't closed hides nothing.
+CONTROLS = frozenset("button select svg".split())
+_CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^<>]*>?", re.I) for tag in RAW | CONTROLS}
 #: Elements that don't end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong"
@@ -33,37 +36,52 @@ CONTAINERS = frozenset(
     "article aside blockquote body details dialog div dl fieldset figure footer form header main menu nav ol section table"
     " td tr ul".split()
 )
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer"
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer"
     r"|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|repl(?:y|ies)|share|sidebar|social"
     r"|sponsored|subscribe)(?![a-z])",
     re.I,
 )
 
-#: Labelled blocks: what the enclosing element declares (1 main text, -1 furniture, 0 nothing), words and link density of
-#: the block, of the one before and of the one after, and whether it is main text.
+#: Labelled blocks: what the enclosing element declares (1 main text, 0 nothing, -1 a form, -2 page furniture), words and
+#: link density of the block, of the one before and of the one after, and whether it is main text. A form may wrap a page.
 LABELLED = [
     (1, 40, 0.0, 35, 0.0, 50, 0.0, 1),
     (1, 8, 0.0, 6, 1.0, 60, 0.0, 1),
     (1, 2, 0.0, 45, 0.0, 30, 0.0, 1),
     (1, 1, 0.0, 12, 0.0, 9, 0.0, 1),
     (1, 12, 1.0, 25, 0.0, 31, 0.0, 1),
-    (1, 5, 1.0, 3, 1.0, 4, 1.0, 0),
-    (1, 70, 0.1, 0, 0.0, 0, 0.0, 1),
+    (1, 5, 1.0, 3, 1.0, 4, 1.0, 1),
+    (1, 2, 1.0, 2, 1.0, 2, 1.0, 1),
+    (1, 8, 1.0, 7, 1.0, 9, 0.9, 1),
+    (1, 2, 1.0, 70, 0.0, 2, 1.0, 1),
+    (1, 1, 1.0, 40, 0.0, 55, 0.0, 1),
+    (1, 14, 1.0, 12, 1.0, 11, 1.0, 1),
+    (1, 3, 1.0, 5, 1.0, 0, 0.0, 1),
+    (1, 4, 1.0, 0, 0.0, 45, 0.0, 1),
     (1, 3, 0.0, 0, 0.0, 0, 0.0, 1),
-    (1, 1, 1.0, 1, 1.0, 1, 1.0, 0),
-    (1, 8, 1.0, 7, 1.0, 9, 0.9, 0),
-    (1, 2, 0.9, 2, 1.0, 6, 1.0, 0),
-    (1, 14, 1.0, 12, 1.0, 11, 1.0, 0),
-    (1, 2, 1.0, 70, 0.0, 2, 1.0, 0),
+    (1, 70, 0.1, 0, 0.0, 0, 0.0, 1),
     (1, 22, 0.6, 18, 0.7, 20, 0.5, 1),
-    (1, 6, 0.0, 2, 1.0, 2, 1.0, 1),
-    (1, 4, 0.0, 3, 0.0, 0, 0.0, 1),
-    (1, 9, 0.8, 0, 0.0, 33, 0.2, 1),
-    (1, 3, 1.0, 5, 1.0, 0, 0.0, 0),
-    (1, 4, 1.0, 3, 1.0, 45, 0.0, 0),
-    (1, 15, 0.3, 1, 0.0, 1, 0.0, 1),
+    (1, 1, 0.0, 1, 1.0, 1, 1.0, 1),
+    (1, 1, 1.0, 1, 1.0, 1, 1.0, 0),
+    (1, 1, 1.0, 1, 1.0, 1, 1.0, 0),
+    (0, 55, 0.0, 40, 0.0, 62, 0.0, 1),
+    (0, 33, 0.1, 8, 0.0, 41, 0.0, 1),
+    (0, 24, 0.2, 5, 1.0, 38, 0.1, 1),
+    (0, 7, 0.0, 2, 1.0, 48, 0.0, 1),
+    (0, 4, 0.0, 52, 0.0, 47, 0.0, 1),
+    (0, 11, 0.0, 36, 0.1, 3, 1.0, 1),
+    (0, 90, 0.0, 0, 0.0, 0, 0.0, 1),
+    (0, 20, 0.0, 0, 0.0, 2, 1.0, 1),
+    (0, 2, 1.0, 2, 1.0, 3, 1.0, 0),
+    (0, 1, 1.0, 0, 0.0, 1, 1.0, 0),
+    (0, 3, 1.0, 57, 0.0, 2, 1.0, 0),
+    (0, 18, 0.9, 4, 1.0, 16, 0.8, 0),
+    (0, 30, 0.7, 25, 0.0, 22, 0.6, 0),
+    (0, 4, 0.0, 2, 1.0, 2, 1.0, 0),
+    (0, 5, 0.0, 1, 1.0, 0, 0.0, 0),
+    (0, 6, 0.0, 3, 0.0, 2, 0.0, 0),
     (-1, 2, 1.0, 1, 1.0, 1, 1.0, 0),
     (-1, 1, 1.0, 0, 0.0, 3, 1.0, 0),
     (-1, 14, 0.0, 1, 1.0, 9, 0.0, 0),
@@ -100,22 +118,26 @@ LABELLED = [
     (-1, 7, 0.0, 2, 1.0, 150, 0.0, 0),
     (-1, 1, 1.0, 145, 0.1, 1, 1.0, 0),
     (-1, 60, 0.0, 130, 0.0, 115, 0.0, 0),
-    (0, 55, 0.0, 40, 0.0, 62, 0.0, 1),
-    (0, 33, 0.1, 8, 0.0, 41, 0.0, 1),
-    (0, 24, 0.2, 5, 1.0, 38, 0.1, 1),
-    (0, 7, 0.0, 2, 1.0, 48, 0.0, 1),
-    (0, 4, 0.0, 52, 0.0, 47, 0.0, 1),
-    (0, 11, 0.0, 36, 0.1, 3, 1.0, 1),
-    (0, 90, 0.0, 0, 0.0, 0, 0.0, 1),
-    (0, 20, 0.0, 0, 0.0, 2, 1.0, 1),
-    (0, 2, 1.0, 2, 1.0, 3, 1.0, 0),
-    (0, 1, 1.0, 0, 0.0, 1, 1.0, 0),
-    (0, 3, 1.0, 57, 0.0, 2, 1.0, 0),
-    (0, 18, 0.9, 4, 1.0, 16, 0.8, 0),
-    (0, 30, 0.7, 25, 0.0, 22, 0.6, 0),
-    (0, 4, 0.0, 2, 1.0, 2, 1.0, 0),
-    (0, 5, 0.0, 1, 1.0, 0, 0.0, 0),
-    (0, 6, 0.0, 3, 0.0, 2, 0.0, 0),
+    (-2, 2, 1.0, 1, 1.0, 1, 1.0, 0),
+    (-2, 14, 0.0, 1, 1.0, 9, 0.0, 0),
+    (-2, 45, 0.0, 30, 0.0, 52, 0.0, 0),
+    (-2, 80, 0.0, 75, 0.0, 4, 0.0, 0),
+    (-2, 130, 0.0, 115, 0.0, 140, 0.0, 0),
+    (-2, 160, 0.1, 120, 0.0, 105, 0.1, 0),
+    (-2, 115, 0.0, 150, 0.1, 125, 0.0, 0),
+    (-2, 900, 0.0, 130, 0.0, 120, 0.0, 0),
+    (-2, 900, 0.0, 800, 0.0, 700, 0.0, 0),
+    (-2, 300, 0.0, 0, 0.0, 0, 0.0, 0),
+    (-2, 120, 0.0, 3, 1.0, 130, 0.0, 0),
+    (-2, 40, 0.0, 0, 0.0, 0, 0.0, 0),
+    (-2, 25, 0.1, 45, 0.0, 60, 0.0, 0),
+    (-2, 7, 0.0, 2, 1.0, 48, 0.0, 0),
+    (-2, 20, 0.0, 0, 0.0, 2, 1.0, 0),
+    (-2, 4, 0.0, 52, 0.0, 47, 0.0, 0),
+    (-2, 60, 0.0, 35, 0.0, 3, 1.0, 0),
+    (-2, 1, 0.0, 12, 0.0, 9, 0.0, 0),
+    (-2, 12, 1.0, 25, 0.0, 31, 0.0, 0),
+    (-2, 200, 0.2, 5, 0.0, 6, 0.0, 0),
 ]
 
 
@@ -146,28 +168,38 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
     """Text, words, link density and declared part (as in ``LABELLED``) of each block with text, in page order."""
     blocks: list[tuple[str, int, float, int]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, int]] = []
-    links = linked = at = declared = 0
+    open_elements: list[tuple[str, int, bool]] = [("", 0, False)]  # name, declared part, whether in an article
+    open_names: Counter[str] = Counter()
+    never_closed: set[str] = set()
+    links = linked = at = 0
 
     def end_block() -> None:
         nonlocal linked
         if parts:
             words = unescape("".join(parts)).split()
             if words:
-                blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), declared))
+                blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), open_elements[-1][1]))
             parts.clear()
         linked = 0
 
-    for token in TOKENS.finditer(html):
+    while token := TOKENS.search(html, at):
         if token.start() > at:
             parts.append(html[at : token.start()])
             if links:
                 linked += len(parts[-1].split())
         at = token.end()
-        tag = token[3]
+        closing, tag, attributes = token.groups()
         if not tag:
             continue
-        tag, closing = tag.lower(), token[2]
+        tag = tag.lower()
+        if tag in _CLOSING and not closing and tag not in never_closed and not (tag == "svg" and attributes.endswith("/")):
+            end = _CLOSING[tag].search(html, at)
+            if end:
+                at = end.end()
+            elif tag in RAW:
+                at = len(html)
+            else:
+                never_closed.add(tag)
         if tag == "a":
             links = 0 if closing else 1
         if tag in INLINE:
@@ -175,14 +207,15 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
         end_block()
         if tag not in CONTAINERS:
             continue
-        if closing:
-            places = [i for i, (name, _) in enumerate(open_elements) if name == tag]
-            if places:
-                del open_elements[places[-1] :]
-        else:
-            in_main = any(name in ("article", "main") for name, _ in open_elements)
-            open_elements.append((tag, _declares(tag, token[4], declared, in_main)))
-        declared = open_elements[-1][1] if open_elements else 0
+        if not closing:
+            _, declared, in_main = open_elements[-1]
+            open_elements.append((tag, _declares(tag, attributes, declared, in_main), in_main or tag in ("article", "main")))
+            open_names[tag] += 1
+        elif open_names[tag]:
+            name = ""
+            while name != tag:
+                name = open_elements.pop()[0]
+                open_names[name] -= 1
     parts.append(html[at:])
     end_block()
     return blocks
@@ -191,13 +224,15 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
 def _declares(tag: str, attributes: str, outside: int, in_main: bool) -> int:
     """What an element says about its text.
 
-    Furniture stays furniture down to an article or main element, which may lie in a page-wide form or a wrapper that is
-    named for its sidebar. One inside another article is a comment or teaser there and doesn't end it.
+    Furniture stays furniture down to an article or main element, which may lie in a wrapper that is named for what is in
+    it besides. One inside another article is a comment or teaser there and doesn't end it.
     """
     if tag in FURNITURE_TAGS or (tag == "header" and outside == 0):
-        return -1
+        return -2
     if tag not in ("body", "main") and attributes and FURNITURE_NAMES.search(attributes):
-        return -1
+        return -2
+    if tag == "form":
+        return min(outside, -1)
     if tag in ("article", "main") and not in_main:
         return 1
     return outside

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from medlake.llm.chat import Template, format_chats, read_turns
-from medlake.llm.page_text import main_text
+from medlake.llm.page_text import main_text, text_blocks
 from medlake.llm.topk import top_k
 
 # Made-up pages.
@@ -32,17 +34,38 @@ def test_main_text_leaves_page_furniture_out(spark):
     assert main_text(frame.limit(0)).count() == 0
 
 
-def test_wrappers_leave_the_article_and_links_in_it_are_left_out(spark):
-    long, links = "plain words of a long text " * 20, "<ul>" + "<li><a href=x>See this too</a>" * 5 + "</ul>"
-    pages = [
-        f"<form><nav>{links}</nav><article><p>{long}<p>Short.</article></form>",
-        f"<div class='has-sidebar'><main><p>{long}<p>Short.{links}</main><aside>{links}</aside></div>",
-        f"<div class='has-sidebar'><p>{long}<p>{long}{links}</div>",
-        f"<article><p>{long}<div id=comments><article><p>Nice read, all of it</article></div></article>",
-    ]
-    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
-    long = long.strip()
-    assert dict(main_text(frame).collect()) == {0: f"{long}\nShort.", 1: f"{long}\nShort.", 2: f"{long}\n{long}", 3: long}
+LONG = "plain words of a long text " * 26
+LINKS = "<ul>" + "<li><a href=x>See this too</a>" * 5 + "</ul>"
+LINK_LINES = "\nSee this too" * 5
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<form><nav>{LINKS}</nav><article><p>{LONG}<p>Short.</article></form>", f"{LONG}\nShort."),
+        (f"<form><p>{LONG}<p>{LONG}<p><label>Your name</label></form>", f"{LONG}\n{LONG}"),
+        (f"<div class='has-sidebar'><main><p>{LONG}<p>Short.</main><aside>{LINKS}</aside></div>", f"{LONG}\nShort."),
+        (f"<div class='has-sidebar'><p>{LONG}<p>{LONG}{LINKS}</div>", f"{LONG}\n{LONG}"),
+        (f"<article><p>{LONG}<div id=comments><article><p>Nice read, all of it</article></div></article>", LONG),
+        (f"<article><p>Short.</article><section class=comments>{f'<p>{LONG}' * 3}</section>", "Short."),
+        (f"<article><p>Short.</article><div class=sidebar>{f'<p>{LONG}' * 4}</div>", "Short."),
+        (f"<article><h2><a href=x>A linked heading</a></h2><p>Short.{LINKS}<p>End.</article>", f"A linked heading\nShort.{LINK_LINES}\nEnd."),
+        ("<article><svg/><p>One.<svg><text>no</text></svg><p>Two.<button>Press<p>Three.</article>", "One.\nTwo.\nPress\nThree."),
+        ("<article><title-bar>Own element</title-bar><button-group><p>In another</button-group></article>", "Own element\nIn another"),
+        ("<article><p title='a<b \"c'>One.<p data-x='" + "y" * 90_000 + "'>Two.<style>no", "One.\nTwo."),
+        (f"<div><p>{LONG}</div></div></nav><p>{LONG}", f"{LONG}\n{LONG}"),
+    ],
+)
+def test_main_text_of_made_up_pages(spark, page, text):
+    expected = "\n".join(line.strip() for line in text.split("\n"))
+    assert main_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text == expected
+
+
+@pytest.mark.parametrize("broken", ["<p", '<a "', "<a \"'", "</ ", "<button>", "<div>", "<div><", "<a x='<b y='", "<!x", "&amp"])
+def test_malformed_pages_take_time_in_proportion(broken):
+    start = time.process_time()
+    text_blocks(broken * 20_000)
+    assert time.process_time() - start < 1
 
 
 # Made-up turns; some hold the template's own control strings, escaped ones included.
