@@ -20,8 +20,8 @@ from medlake.llm.common import checkpointed
 
 #: Texts of each language that its trigram table is fitted on, about; a language with fewer has all of its own in it.
 TRAINING_ROWS = 2_000
-#: Texts that must declare a language for it to take part, however large the collection is; fewer may be misspelt codes.
-LEAST_TEXTS = 5
+#: Codes of two or three letters, which also bounds how many languages there can be.
+CODE = "^[a-z]{2,3}$"
 
 TABLE_SIZE = 1 << 14
 #: Chance that a declaration, or an address suffix, names the language the text is in.
@@ -70,14 +70,14 @@ def trigrams(text: str) -> np.ndarray:
 def train(docs: DataFrame, declared_col: str, id_col: str, text_col: str, most: int = TRAINING_ROWS) -> TrigramModel:
     """Fit each declared language to about ``most`` of its texts, drawn by a hash of id and text.
 
-    Regional codes count for their language. One that ``LEAST_TEXTS`` texts or more declare takes part, rare or not.
+    Regional codes count for their language. Every well-formed code takes part, however rare.
     """
     named = docs.select(
-        F.substring_index(F.lower(declared_col), "-", 1).alias("lang"),
+        F.trim(F.substring_index(F.lower(declared_col), "-", 1)).alias("lang"),
         F.col(id_col).alias("id"),
         F.col(text_col).cast("string").alias("text"),
-    ).where("lang not in ('', 'und')")
-    sizes = named.groupBy("lang").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST_TEXTS)
+    ).where(F.col("lang").rlike(CODE) & (F.col("lang") != "und"))
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))  # a row for each code
     place = F.shiftrightunsigned(F.xxhash64("id", "text"), 11) / float(1 << 53)  # even over 0 to 1
     drawn = named.join(F.broadcast(sizes), "lang").where(place * F.col("size") < most).select("lang", "text")
 
