@@ -33,8 +33,10 @@ LETTER, ENDS, R_OR_V, E, L, NUMBER, APOSTROPHE, OTHER, SPACE, WHITE = range(10)
 # piece, a finished contraction, a contraction that waits for e or for l, a space, other white space.
 BEGIN, IN_LETTERS, IN_NUMBERS, IN_OTHERS, QUOTE, CONTRACTION, WAIT_E, WAIT_L, ON_SPACE, ON_WHITE = range(10)
 
-#: Pieces of a generation. A Python worker remembers at most two, so that only pieces long unseen are forgotten.
-CACHED_PIECES = 250_000
+#: Bytes that a generation of pieces may take, with about ``PIECE_BYTES`` for each beside its text and ids. A Python worker
+#: remembers at most two generations, so that only pieces long unseen are forgotten.
+CACHE_BYTES = 48_000_000
+PIECE_BYTES = 180
 
 
 def _next_state(state: int, symbol: int) -> int:
@@ -162,16 +164,21 @@ class PieceEncoder(dict[str, bytes]):
     def __init__(self, split: Callable[[str], list[str]], encode_piece: Callable[[str], list[int]]):
         self.split, self.encode_piece = split, encode_piece
         self.older: dict[str, bytes] = {}
+        self.room = CACHE_BYTES
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = self.older.get(piece) or array("I", self.encode_piece(piece)).tobytes()
+        ids = self.older.get(piece) or array("I", self.encode_piece(piece)).tobytes()
+        self.room -= PIECE_BYTES + len(piece) + len(ids)
+        if self.room < 0:
+            self.older = dict(self)
+            self.clear()
+            self.room = CACHE_BYTES
+        if len(piece) < CACHE_BYTES // 100:
+            self[piece] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        if len(self) > CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
@@ -201,35 +208,43 @@ def _tokens(file: str) -> list[bytes]:
     return tokens
 
 
-def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``id_col``, ``ids`` and ``ends`` (the byte offset where each token ends) of every whole text.
 
-    ``ranks_file`` lists base64 tokens with their ranks. A null or empty text has no tokens; repeated rows stay; other
+    With ``decoded``, also the bytes that the ids stand for, from the same Python worker, which needs one vocabulary for
+    both. ``ranks_file`` lists base64 tokens with their ranks. A null or empty text has no tokens; repeated rows stay; other
     columns are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_file)
-        sizes = np.array([len(token) for token in _tokens(ranks_file)], np.int32)
+        encoder, tokens = _encoder(ranks_file), _tokens(ranks_file)
+        sizes = np.array([len(token) for token in tokens], np.int32)
         for batch in batches:
             texts = batch.column(1)
             for rows in slices_by_size(texts):
-                ids = [np.frombuffer(encoder.ids(x or ""), "<u4") for x in texts[rows].to_pylist()]
+                ids = [np.frombuffer(encoder.ids(x.as_py() or ""), "<u4") for x in texts[rows]]
+                ends = [np.cumsum(sizes[x], dtype=np.int32) for x in ids]
                 at = pa.array([0, *accumulate(map(len, ids))], pa.int32())
-                flat = np.concatenate(ids).astype(np.int32)
-                ends = np.concatenate([np.cumsum(sizes[x], dtype=np.int32) for x in ids])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0)[rows],
-                        pa.ListArray.from_arrays(at, pa.array(flat)),
-                        pa.ListArray.from_arrays(at, pa.array(ends)),
-                    ],
-                    names=[id_col, "ids", "ends"],
-                )
+                columns = [
+                    batch.column(0)[rows],
+                    pa.ListArray.from_arrays(at, pa.array(np.concatenate(ids).astype(np.int32))),
+                    pa.ListArray.from_arrays(at, pa.array(np.concatenate(ends))),
+                ]
+                if decoded:
+                    columns.append(pa.array([_joined(tokens, own, last) for own, last in zip(ids, ends, strict=True)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     kind = chosen.schema[0].dataType.simpleString()
-    return chosen.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, ends array<int>")
+    names = [id_col, "ids", "ends", *(["decoded"] if decoded else [])]
+    return chosen.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>, ends array<int>" + (", decoded binary" if decoded else ""))
+
+
+def _joined(tokens: list[bytes], ids: np.ndarray, ends: np.ndarray) -> bytes:
+    data = b"".join(map(tokens.__getitem__, ids.tolist()))
+    if len(data) != (ends[-1] if len(ends) else 0):
+        raise ValueError("the offsets do not belong to these ids")
+    return data
 
 
 def slices_by_size(texts: pa.Array, most: int = 4_000_000) -> Iterator[slice]:
@@ -250,16 +265,8 @@ def decode(ids: Column, ends: Column, ranks_file: str) -> Column:
 
     @F.arrow_udf("binary")
     def join(ids: pa.Array, ends: pa.Array) -> pa.Array:
-        tokens = _tokens(ranks_file)
-        out = []
-        for own, last in zip(ids, ends, strict=True):
-            if not own.is_valid:
-                out.append(None)
-                continue
-            data = b"".join(map(tokens.__getitem__, own.values.to_numpy().tolist()))
-            if len(data) != (last.values[-1].as_py() if len(own) else 0):
-                raise ValueError("the offsets do not belong to these ids")
-            out.append(data)
+        tokens, rows = _tokens(ranks_file), zip(ids, ends, strict=True)
+        out = [_joined(tokens, own.values.to_numpy(), last.values.to_numpy()) if own.is_valid else None for own, last in rows]
         return pa.array(out, pa.binary())
 
     return join(ids, ends)
