@@ -19,7 +19,7 @@ from medlake.llm import (
     topk,
     whitening,
 )
-from medlake.llm.common import table
+from medlake.llm.common import stored, table
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -37,12 +37,12 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes they decode to."""
-    encoded = byte_bpe.encode(table(spark, tables_dir, "documents"), RANKS)
+    encoded = byte_bpe.encode(table(spark, tables_dir, "documents"), RANKS, decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), F.col("ends"), RANKS), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -142,16 +142,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document from each group of near copies: that of smallest id, and of rows that share it the first.
+    """One document from each group of near copies: that of smallest id, and of rows that share it one.
 
-    Ids may be null or repeated, so rows are told apart by their place. ``docs`` must keep its order when read again, as
-    stored tables do.
+    Ids may be null or repeated, so rows are numbered. The numbered rows are stored once: numbers depend on how a table is
+    split, which can change between two reads of it.
     """
-    placed = docs.withColumn("__row", F.monotonically_increasing_id())
-    groups = simhash.near_duplicates(placed, id_col="__row").select("__row", "component_id")
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(numbered, id_col="__row").select("__row", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
-    first = groups.join(placed.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
-    return placed.join(first, "__row", "left_semi").select(*docs.columns)
+    ids = numbered.select("__row", "doc_id")
+    first = groups.join(ids, "__row").groupBy("component_id").agg(F.min(order)["__row"].alias("__row"))
+    return numbered.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from medlake.llm.byte_bpe import slices_by_size
 from medlake.llm.common import stored
 
 #: Bytes of text in a shard, unless one text has more.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 16_000_000
 
 
 def count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -27,12 +27,12 @@ def count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa
 
     Words are runs without ASCII white space. Texts must not be null.
     """
-    split = pc.ascii_split_whitespace(texts)
-    found = split.flatten()
-    of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
-    word = pc.not_equal(found, "")  # white space at the ends of a text leaves empty pieces
-    coded = found.filter(word).dictionary_encode()
-    places = of[word.to_numpy(zero_copy_only=False)] * len(coded.dictionary) + coded.indices.to_numpy()
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    coded = split.flatten().dictionary_encode()
+    places = np.repeat(np.arange(len(texts)), lengths) * len(coded.dictionary) + coded.indices.to_numpy()
+    if (blank := coded.dictionary.index("").as_py()) >= 0:  # the one piece of a text without words
+        places = places[coded.indices.to_numpy() != blank]
     entries, counts = np.unique(places, return_counts=True)
     rows, columns = np.divmod(entries, max(1, len(coded.dictionary)))
     return np.searchsorted(rows, np.arange(len(texts) + 1)), columns, counts, coded.dictionary

@@ -240,6 +240,17 @@ def test_a_rare_language_is_told_from_a_common_one(spark):
     assert all(got[i].language == lang[:2] for i, lang in enumerate(langs))
 
 
+def test_a_language_of_three_texts_is_recognised(spark):
+    samples = {"en": "the quick brown fox jumps over that lazy dog with them", "it": "quella volpe veloce salta sopra il cane pigro della vicina"}
+    langs = ["it"] * 3 + ["en"] * 300 + ["not a code", "e n", "x-y", ""]
+    rows = [(i, " ".join(random.Random(i).sample(samples.get(lang, samples["en"]).split(), 9)), lang) for i, lang in enumerate(langs)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(frame, "lang", "doc_id", "text")
+    assert model.languages == ["en", "it", "und"]
+    got = by_id(language.identify(frame, model, frame["text"], frame["lang"], F.lit("example.org")).select("doc_id", "language"))
+    assert [got[i].language for i in range(len(langs))] == ["it"] * 3 + ["en"] * 304
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     texts = [" ".join(random.Random(seed).choices("abcdefghijklmnop", k=80)) for seed in range(4)]
     rows = [(7, texts[0]), (7, texts[0]), (9, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (7, texts[3])]
