@@ -17,7 +17,7 @@ _DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 _INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 _HAS_SECONDS = r"T\d{2}:\d{2}:\d{2}"
 # A decimal number with optional sign, fraction and exponent; a cast alone also takes "5d", "0x1p3" and "NaN".
-_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
@@ -113,4 +113,4 @@ def age_years(birth_date: Column | str, as_of: dt.date) -> Column:
 
 def quantity_value(text: Column | str) -> Column:
     """Quantity text as a double; NULL when it is not a number (such as '<5')."""
-    return F.when(_col(text).rlike(_NUMBER), _col(text).try_cast(T.DoubleType()))
+    return F.when(_col(text).rlike(NUMBER), _col(text).try_cast(T.DoubleType()))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlake.functions import quantity_value
 from medlake.sources.pages import in_folder, page_entries, parsed_once
 from medlake.specs import EntitySpec
 
@@ -40,7 +41,7 @@ def bronze(pages: DataFrame, spec: EntitySpec, source_file: bool = False) -> Dat
 
 def observation_quantities(bronze_observation: DataFrame) -> DataFrame:
     """Each flattened Observation's quantity as text and as a number; zero is a value, '<5' is not a number."""
-    number = F.col("value_quantity").try_cast("double")
+    number = quantity_value("value_quantity")
     return bronze_observation.select(
         "id",
         "ingestion_date",

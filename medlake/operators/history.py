@@ -99,14 +99,15 @@ def classify_keys(batch: DataFrame, history: DataFrame, keys: Sequence[str], tra
     """Label each key of ``batch`` (one row per key, with ``record_hash``) against the open stored versions.
 
     ``new``: no open version (even with closed ones); ``unchanged``: some open version has the batch hash;
-    ``changed``: otherwise. ``open_versions`` counts the key's open rows, repeats included. Open rows are first
-    reduced to (key, hash, count) with a map-side combine, so repeated or skewed keys shrink before the join.
+    ``changed``: otherwise. ``open_versions`` counts the key's open rows, repeats included, and ``open_since`` is the day on
+    which the last of them began. Open rows are first reduced to (key, hash, count) with a map-side combine, so repeated or
+    skewed keys shrink before the join.
     """
     open_hashes = (
         current(history)
-        .select(*keys, table_hash(history, tracked).alias("open_hash"))
+        .select(*keys, table_hash(history, tracked).alias("open_hash"), "valid_from")
         .groupBy(*keys, "open_hash")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("valid_from").alias("since"))
     )
     flags = (
         batch.select(*keys, F.col("record_hash").alias("batch_hash"))
@@ -115,12 +116,13 @@ def classify_keys(batch: DataFrame, history: DataFrame, keys: Sequence[str], tra
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast(T.LongType()).alias("open_versions"),
             F.max(F.col("open_hash") == F.col("batch_hash")).alias("_match"),
+            F.max("since").alias("open_since"),
         )
     )
     change = (
         F.when(F.col("open_versions") == 0, "new").when(F.col("_match"), "unchanged").otherwise("changed")
     )
-    return flags.select(*keys, change.alias("change_type"), "batch_hash", "open_versions")
+    return flags.select(*keys, change.alias("change_type"), "batch_hash", "open_versions", "open_since")
 
 
 def merge_counts(classified: DataFrame) -> DataFrame:

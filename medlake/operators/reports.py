@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 from medlake.functions import age_years, first_element, patient_reference, quantity_value, reference_id
 from medlake.operators.history import current
 
-AS_OF = dt.date(2026, 4, 20)
-
 DEMOGRAPHICS_COLUMNS = [
     "patient_id",
     "name_family",
@@ -32,8 +30,9 @@ DEMOGRAPHICS_COLUMNS = [
 ]
 
 
-def patient_demographics(patients: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Current patients with first given name and calendar-year age."""
+def patient_demographics(patients: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Current patients with first given name and calendar-year age, today or on another day."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     return current(patients).select(
         F.col("id").alias("patient_id"),
         "name_family",

@@ -22,11 +22,11 @@ from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
     REJECTS_SCHEMA,
     first_history,
-    history_store,
     load_bronze,
     merge_into_history,
     open_lakehouse,
     seed_history,
+    silver_table,
 )
 from medlake.plans.session import use_utc
 from medlake.sources import pages as page_source
@@ -345,7 +345,8 @@ def latest_condition_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_patient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each latest Patient batch id labelled new, changed or unchanged against the open versions."""
-    return history.classify_changes(_latest_hashes(spark, tables_dir, PATIENT), _history(spark, tables_dir, PATIENT), PATIENT)
+    batch = _latest_hashes(spark, tables_dir, PATIENT)
+    return history.classify_changes(batch, _history(spark, tables_dir, PATIENT), PATIENT).drop("open_since")
 
 
 def _silver_job(spark: SparkSession, tables_dir: str, spec: EntitySpec) -> DataFrame:
@@ -539,11 +540,11 @@ def repair_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = run_lakehouse(spark, "repair_histories")
     frames = []
     for spec in ENTITIES:
-        location = lake.path("work", spec.history_table, "repaired")
+        location = lake.path("tables", silver_table(spec), "repaired")
         history.repair_versions(_history(spark, tables_dir, spec), spec).write.parquet(location)
         rows = spark.read.parquet(location)
         rows.where("copies > 1").write.parquet(lake.path("tables", f"{spec.history_table}_repeated"))
-        history_store(lake, spec).commit(rows.where("NOT is_current"), rows.where("is_current"), anew=True)
+        lake.point(silver_table(spec), location, spec.history_schema)
         frames.append(
             rows.select(
                 F.lit(spec.resource_type).alias("entity"), "id", "record_hash", "is_current", "valid_from", "valid_to", "closed_now"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +15,7 @@ from medlake.operators.flatten import bronze
 from medlake.operators.history import classify_changes, initial_load, latest_batch, latest_hashes, scd2_merge
 from medlake.plans.session import use_utc, work_root
 from medlake.sources.pages import in_folder, rejected_pages
-from medlake.sources.tables import HistoryStore, Lakehouse, new_run_id
+from medlake.sources.tables import Lakehouse, new_run_id
 from medlake.specs import EntitySpec
 
 REJECTS_TABLE = "rejected_pages"
@@ -40,77 +41,82 @@ MERGE_STATS_SCHEMA = T.StructType(
 def load_bronze(lake: Lakehouse, pages: DataFrame, spec: EntitySpec) -> DataFrame:
     """Flatten one resource folder into its bronze table and set rejected pages aside next to it.
 
-    The bronze table is partitioned by ``ingestion_date``; a rerun replaces only the dates it read and an empty
-    batch replaces none. Rejects of the folder are written with the same partition rule. Returns the stored
-    bronze rows, read back with the explicit schema.
+    The bronze table is partitioned by ``ingestion_date``; a rerun replaces the dates that ``pages`` has, those without any
+    bronze row or reject included. Returns the stored bronze rows, read back with the explicit schema.
     """
-    lake.overwrite_partitions(spec.bronze_table, bronze(pages, spec), spec.bronze_schema)
-    lake.overwrite_partitions(
-        f"{REJECTS_TABLE}_{spec.resource_type.lower()}",
-        rejected_pages(in_folder(pages, spec.resource_type)),
-        REJECTS_SCHEMA,
-    )
+    folder = in_folder(pages, spec.resource_type)
+    days = [row.ingestion_date for row in folder.select("ingestion_date").distinct().collect()]
+    lake.overwrite_partitions(spec.bronze_table, bronze(pages, spec), spec.bronze_schema, days)
+    lake.overwrite_partitions(f"{REJECTS_TABLE}_{spec.resource_type.lower()}", rejected_pages(folder), REJECTS_SCHEMA, days)
     return lake.read_partitioned(spec.bronze_table, spec.bronze_schema)
 
 
+def drop_day(lake: Lakehouse, spec: EntitySpec, day: str) -> None:
+    """Remove a date's bronze rows and rejects."""
+    for name, schema in ((spec.bronze_table, spec.bronze_schema), (f"{REJECTS_TABLE}_{spec.resource_type.lower()}", REJECTS_SCHEMA)):
+        lake.overwrite_partitions(name, lake.spark.createDataFrame([], schema), schema, [day])
+
+
 @dataclass
 class SilverResult:
+    """A merged history, where it is stored, and the merge's counts as one row."""
+
     history: DataFrame
+    location: str
     stats: DataFrame
 
 
-def history_store(lake: Lakehouse, spec: EntitySpec) -> HistoryStore:
-    return HistoryStore(lake, spec.history_table, spec.history_schema)
+def silver_table(spec: EntitySpec) -> str:
+    return f"silver_{spec.resource_type.lower()}"
 
 
-def first_history(lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date, tag: str | None = None) -> SilverResult:
+def first_history(lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date) -> SilverResult:
     """Make the latest batch of ``bronze_rows`` the first history; refuses where one exists."""
-    store = history_store(lake, spec)
-    if store.exists():
-        raise ValueError(f"{spec.history_table} exists already")
-    done = store.commit(None, initial_load(latest_batch(bronze_rows, spec), spec, effective_date), tag=tag)
-    return SilverResult(store.read(), _stats(lake, spec, done))
+    name, counts = silver_table(spec), Observation(f"first_{uuid.uuid4().hex}")
+    if lake.exists(name):
+        raise ValueError(f"{name} exists already")
+    rows = initial_load(latest_batch(bronze_rows, spec), spec, effective_date)
+    location = lake.replace(name, rows.observe(counts, F.count(F.lit(1)).alias("new_records")), spec.history_schema)
+    return SilverResult(lake.table(name), location, _stats(lake, spec, counts.get))
 
 
-def merge_into_history(
-    lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date, tag: str | None = None
-) -> SilverResult:
-    """Merge the latest batch of ``bronze_rows`` into the history table ``spec.history_table``.
+def merge_into_history(lake: Lakehouse, spec: EntitySpec, bronze_rows: DataFrame, effective_date: dt.date) -> SilverResult:
+    """Merge the latest batch of ``bronze_rows`` into the entity's silver table, or make it the first history.
 
     The classification is written first (one narrow row per batch key), which cuts the lineage; its counts are observed
-    metrics of that same write. Whole rows are gathered for new and changed keys only, and only the buckets that these
-    keys lie in are read again and rewritten. A merge with a ``tag`` that has been committed isn't made again.
+    metrics of that same write. Whole rows are gathered for new and changed keys only, and closed versions are copied
+    without a shuffle. The table points to the new history once that is written as a whole; without new or changed keys it
+    stays where it is. A batch from before the version that it would close is refused: see ``timelines.placed_by_day``.
     """
-    store = history_store(lake, spec)
-    if not store.exists():
-        return first_history(lake, spec, bronze_rows, effective_date, tag)
-    if tag and (done := store.committed(tag)):
-        return SilverResult(store.read(), _stats(lake, spec, done))
-    run = new_run_id()
-    classified_path = lake.path("work", spec.history_table, f"classified={run}")
-    counts = Observation(f"merge_{spec.resource_type}_{run}")
-    ct = F.col("change_type")
-    classify_changes(latest_hashes(bronze_rows, spec), store.open_rows(), spec).observe(
+    name = silver_table(spec)
+    if not lake.exists(name):
+        return first_history(lake, spec, bronze_rows, effective_date)
+    history = lake.table(name)
+    classified_path = lake.path("work", name, f"classified-{new_run_id()}")
+    counts, ct = Observation(f"merge_{uuid.uuid4().hex}"), F.col("change_type")
+    late = (ct == "changed") & (F.col("open_since") > F.lit(effective_date))
+    classify_changes(latest_hashes(bronze_rows, spec), history, spec).observe(
         counts,
         F.count_if(ct == "new").alias("new_records"),
         F.count_if(ct == "changed").alias("changed_records"),
         F.count_if(ct == "unchanged").alias("unchanged_records"),
+        F.count_if(late).alias("late"),
     ).write.parquet(classified_path)
-    moved = lake.spark.read.parquet(classified_path).where(ct != "unchanged")
-    buckets = sorted(row.bucket for row in moved.select(store.bucket().alias("bucket")).distinct().collect())
-    if buckets:
+    found = counts.get
+    if found["late"]:
+        raise ValueError(f"{found['late']} ids of {name} have versions from after {effective_date}")
+    location = ""
+    if found["new_records"] or found["changed_records"]:
+        moved = lake.spark.read.parquet(classified_path).where(ct != "unchanged")
         batch = latest_batch(bronze_rows.join(moved.select("id"), "id", "left_semi"), spec)
-        merged = scd2_merge(store.open_rows(buckets), batch, spec, effective_date, classified=moved)
-        closed = merged.newly_closed if counts.get["changed_records"] else None
-        done = store.commit(closed, merged.still_open, buckets, tag, counts.get)
-    else:
-        done = store.commit(None, None, tag=tag, counts=counts.get)
-    return SilverResult(store.read(), _stats(lake, spec, done))
+        merged = scd2_merge(history, batch, spec, effective_date, classified=moved)
+        location = lake.replace(name, merged.history, spec.history_schema)
+    return SilverResult(lake.table(name), location, _stats(lake, spec, found))
 
 
-def _stats(lake: Lakehouse, spec: EntitySpec, done: Row) -> DataFrame:
-    row = (spec.resource_type, done.new_records, done.changed_records, done.unchanged_records, done.committed_at)
-    return lake.spark.createDataFrame([row], MERGE_STATS_SCHEMA)
+def _stats(lake: Lakehouse, spec: EntitySpec, counts: dict[str, int]) -> DataFrame:
+    numbers = [counts.get(name, 0) for name in ("new_records", "changed_records", "unchanged_records")]
+    return lake.spark.createDataFrame([(spec.resource_type, *numbers, dt.datetime.now(dt.timezone.utc))], MERGE_STATS_SCHEMA)
 
 
 def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
@@ -124,13 +130,16 @@ def open_lakehouse(spark, job: str, root: str | None = None) -> Lakehouse:
     return Lakehouse(spark, root, "medlake_" + "".join(ch if ch.isalnum() else "_" for ch in root)[-60:] + f"_{digest}")
 
 
-def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec) -> None:
-    """Begin the lake's history with the stored one in ``tables_dir`` (read in place, never written), unless it has one."""
-    store = history_store(lake, spec)
-    if not store.exists():
-        store.begin(f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet")
+def seed_history(lake: Lakehouse, tables_dir: str, spec: EntitySpec, location: str = "") -> None:
+    """Let the silver table begin with the history stored in ``tables_dir``, read in place, unless it exists.
+
+    ``location`` is that of a newer history, for a catalog that has forgotten the table.
+    """
+    if not lake.exists(silver_table(spec)):
+        stored = f"{tables_dir.rstrip('/')}/{spec.history_table}.parquet"
+        lake.point(silver_table(spec), location or stored, spec.history_schema)
 
 
 def history_of(lake: Lakehouse, spec: EntitySpec) -> DataFrame:
     """The lake's whole history of ``spec``."""
-    return history_store(lake, spec).read()
+    return lake.table(silver_table(spec))

@@ -14,24 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from medlake.operators import reports
+from medlake.operators import timelines
 from medlake.operators.runlog import ingest_run_log as run_log_rows
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
+    drop_day,
     history_of,
-    history_store,
     load_bronze,
     merge_into_history,
     open_lakehouse,
     seed_history,
+    silver_table,
 )
-from medlake.plans.session import use_utc
+from medlake.plans.views import GOLD_VIEWS, publish_views
 from medlake.sources import raw_zone
 from medlake.sources.pages import in_folder, json_files
 from medlake.sources.tables import Lakehouse, new_run_id, read_input
 from medlake.specs import ENTITIES, PATIENT, RUN_LOG_SCHEMA, EntitySpec
 
 EFFECTIVE_DATE = dt.date(2026, 4, 20)
+WITHDRAWN_DAY = "2026-04-14"
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType()),
@@ -51,13 +53,6 @@ DAY_REPORT_SCHEMA = T.StructType(
         ),
     ]
 )
-GOLD_VIEWS = {
-    "gold_patient_demographics": lambda h: reports.patient_demographics(h["Patient"]),
-    "gold_encounter_summary": lambda h: reports.encounter_summary(h["Encounter"]),
-    "gold_patient_encounter_facts": lambda h: reports.patient_encounter_facts(h["Patient"], h["Encounter"]),
-    "gold_observation_summary": lambda h: reports.observation_summary(h["Observation"]),
-    "gold_condition_analysis": lambda h: reports.condition_analysis(h["Condition"]),
-}
 
 
 def _lake(spark: SparkSession, job: str, root: str | None) -> Lakehouse:
@@ -69,6 +64,12 @@ def _done(lake: Lakehouse, log: str) -> dict[str, str]:
     return {r.step: r.location for r in lake.read_log(log, PROGRESS_SCHEMA).collect()}
 
 
+def _merged_at(done: dict[str, str], spec: EntitySpec) -> str:
+    """Where the last recorded merge of ``spec`` left the history, if it moved it."""
+    own = sorted(step for step, location in done.items() if location and step.endswith(f" {silver_table(spec)}"))
+    return done[own[-1]] if own else ""
+
+
 def _record(lake: Lakehouse, log: str, step: str, location: str = "") -> None:
     row = lake.spark.createDataFrame([(step, location)], "step string, location string")
     lake.append(log, row.withColumn("finished_at", F.current_timestamp()), PROGRESS_SCHEMA)
@@ -102,8 +103,8 @@ def replay_daily_merges(
 ) -> DataFrame:
     """Merge each ingestion date's pages, in date order, as its own batch with that date as effective date.
 
-    Each date's merge is committed under its date before the next one starts; a restart with the same ``root`` resumes
-    with the first date that has no commit. Only the list of dates reaches the driver.
+    Each date's history is written before the next one starts; a restart with the same ``root`` resumes with the first date
+    that isn't recorded. Only the list of dates reaches the driver.
     """
     lake = _lake(spark, f"replay_{spec.resource_type.lower()}", root)
     pages = in_folder(json_files(read_input(spark, tables_dir, "fhir_pages")), spec.resource_type)
@@ -114,33 +115,26 @@ def replay_daily_merges(
     if "bronze" not in done:
         _record(lake, "replay_progress", "bronze")
     dates = sorted(r.ingestion_date for r in pages.select("ingestion_date").distinct().collect())
-    seed_history(lake, tables_dir, spec)
+    seed_history(lake, tables_dir, spec, _merged_at(done, spec))
     for day in dates:
-        if day in done:
+        step = f"{day} {silver_table(spec)}"
+        if step in done:
             continue
         batch = bronze_rows.where(F.col("ingestion_date") == day)
-        result = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), tag=day)
+        result = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day))
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, "replay_progress", day)
+        _record(lake, "replay_progress", step, result.location)
     return history_of(lake, spec)
 
 
-def publish_views(spark: SparkSession, histories: dict[str, DataFrame]) -> list[str]:
-    """Register the histories as ``silver_<entity>`` and the five gold reports over them as temporary views."""
-    for entity, rows in histories.items():
-        rows.createOrReplaceTempView(f"silver_{entity.lower()}")
-    silver = {entity: spark.table(f"silver_{entity.lower()}") for entity in histories}
-    for name, build in GOLD_VIEWS.items():
-        build(silver).createOrReplaceTempView(name)
-    return list(GOLD_VIEWS)
-
-
-def publish_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the gold views over the stored histories and report each view's row count by querying it."""
-    use_utc(spark)
-    names = publish_views(spark, {s.resource_type: read_input(spark, tables_dir, s.history_table) for s in ENTITIES})
-    counts = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS rows FROM {n}") for n in names]
-    return reduce(DataFrame.unionByName, counts)
+def publish_gold_views(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the gold views over the stored histories in the catalog and report each view's row count by its name."""
+    lake = _lake(spark, "publish_gold_views", root)
+    for spec in ENTITIES:
+        seed_history(lake, tables_dir, spec)
+    publish_views(lake)
+    counts = [f"SELECT '{name}' AS view_name, count(*) AS rows FROM {lake.qualified(name)}" for name in GOLD_VIEWS]
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 def create_layer_tables(
@@ -160,19 +154,17 @@ def _create_tables(lake: Lakehouse, tables_dir: str, drop_history: bool = False)
     for spec in ENTITIES:
         lake.create_partitioned(spec.bronze_table, spec.bronze_schema)
         if drop_history:
-            history_store(lake, spec).begin()
+            lake.replace(silver_table(spec), lake.spark.createDataFrame([], spec.history_schema), spec.history_schema)
         else:
             seed_history(lake, tables_dir, spec)
     lake.create_if_missing(RUN_LOG, STORED_LOG_SCHEMA, lake.path("logs", RUN_LOG))
-    publish_views(lake.spark, {spec.resource_type: history_of(lake, spec) for spec in ENTITIES})
 
 
 def _rows_by_name(lake: Lakehouse, gold: tuple[str, ...] = ()) -> DataFrame:
     """Layer, name and number of rows of each table and view, asked for by name."""
-    named = [("bronze", s.bronze_table, lake.qualified(s.bronze_table)) for s in ENTITIES]
-    named += [("silver", name, name) for name in (f"silver_{s.resource_type.lower()}" for s in ENTITIES)]
-    named += [("log", RUN_LOG, lake.qualified(RUN_LOG)), *(("gold", name, name) for name in gold)]
-    counts = [f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS rows FROM {source}" for layer, name, source in named]
+    named = [(layer, name) for spec in ENTITIES for layer, name in (("bronze", spec.bronze_table), ("silver", silver_table(spec)))]
+    named += [("log", RUN_LOG), *(("gold", name) for name in gold)]
+    counts = [f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS rows FROM {lake.qualified(name)}" for layer, name in named]
     return lake.spark.sql(" UNION ALL ".join(counts))
 
 
@@ -182,10 +174,10 @@ def load_named_tables(spark: SparkSession, tables_dir: str, root: str | None = N
     _create_tables(lake, tables_dir)
     pages = read_input(spark, tables_dir, "fhir_pages")
     _log_run(lake, pages)
-    merged = {}
     for spec in ENTITIES:
-        merged[spec.resource_type] = merge_into_history(lake, spec, load_bronze(lake, pages, spec), EFFECTIVE_DATE).history
-    return _rows_by_name(lake, tuple(publish_views(spark, merged)))
+        merge_into_history(lake, spec, load_bronze(lake, pages, spec), EFFECTIVE_DATE)
+    publish_views(lake)
+    return _rows_by_name(lake, tuple(GOLD_VIEWS))
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, effective_date: dt.date = EFFECTIVE_DATE) -> DataFrame:
@@ -210,17 +202,17 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
         _log_run(lake, landed)
         _record(lake, log, f"{day} run_log")
     for spec in ENTITIES:
-        step = f"silver_{spec.resource_type}"
-        seed_history(lake, tables_dir, spec)
+        step = silver_table(spec)
+        seed_history(lake, tables_dir, spec, _merged_at(done, spec))
         if f"{day} {step}" in done:
             continue
         # In the raw zone the folder is the resource_type partition, so this filter prunes whole folders.
         folder = landed.where(F.col("resource_type") == spec.resource_type)
         bronze_rows = load_bronze(lake, folder, spec).where(F.col("ingestion_date").isin(dates))
-        result = merge_into_history(lake, spec, bronze_rows, effective_date, tag=day)
+        result = merge_into_history(lake, spec, bronze_rows, effective_date)
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, log, f"{day} {step}")
-    publish_views(spark, {s.resource_type: history_of(lake, s) for s in ENTITIES})
+        _record(lake, log, f"{day} {step}", result.location)
+    publish_views(lake)
     _record(lake, log, f"{day} publish")
     latest = F.max_by(F.struct(*MERGE_STATS_SCHEMA.fieldNames()), "run_timestamp").alias("last")
     return lake.read_log("merge_stats", MERGE_STATS_SCHEMA).groupBy("entity").agg(latest).select("last.*")
@@ -253,7 +245,7 @@ def refresh_all_days(spark: SparkSession, tables_dir: str, root: str | None = No
         runs += [pool.submit(_merge_days, lake, tables_dir, landed, spec, days) for spec in ENTITIES]
     for run in runs:
         run.result()
-    publish_views(spark, {spec.resource_type: history_of(lake, spec) for spec in ENTITIES})
+    publish_views(lake)
     return reduce(DataFrame.unionByName, (lake.read_log(_day_reports(spec), DAY_REPORT_SCHEMA) for spec in ENTITIES))
 
 
@@ -266,20 +258,80 @@ def _merge_days(lake: Lakehouse, tables_dir: str, landed: DataFrame, spec: Entit
     reported = {row.ingestion_date for row in lake.read_log(_day_reports(spec), DAY_REPORT_SCHEMA).collect()}
     if reported.issuperset(days):
         return
-    seed_history(lake, tables_dir, spec)
+    progress = f"{silver_table(spec)}_progress"
+    seed_history(lake, tables_dir, spec, _merged_at(_done(lake, progress), spec))
     bronze_rows = load_bronze(lake, landed.where(F.col("resource_type") == spec.resource_type), spec)
     sizes = {row.ingestion_date: row["count"] for row in bronze_rows.groupBy("ingestion_date").count().collect()}
     for day in days:
         if day in reported:
             continue
         batch = bronze_rows.where(F.col("ingestion_date") == day)
-        merged = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day), tag=day)
+        merged = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day))
         counts = merged.stats.select("new_records", "changed_records", "unchanged_records").first()
         versions = merged.history.agg(F.count_if("is_current"), F.count("*")).first()
         row = (day, spec.resource_type, sizes.get(day, 0), *counts, *versions)
+        _record(lake, progress, f"{day} {silver_table(spec)}", merged.location)
         lake.append(_day_reports(spec), lake.spark.createDataFrame([row], DAY_REPORT_SCHEMA).coalesce(1), DAY_REPORT_SCHEMA)
 
 
+VERSION_COLUMNS = ["id", "record_hash", "is_current", "valid_from", "valid_to"]
+
+
+def _versions(lake: Lakehouse) -> DataFrame:
+    """The versions of all four histories, without what they hold."""
+    frames = [history_of(lake, spec).select(F.lit(spec.resource_type).alias("entity"), *VERSION_COLUMNS) for spec in ENTITIES]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def rebuild_histories(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build the four histories from the landed pages alone, with a version for each change from one date to another.
+
+    Equals merging the dates one by one into empty histories, in one plan for each. Pages that can't be read are set aside.
+    """
+    lake = _lake(spark, "rebuild_histories", root)
+    pages = read_input(spark, tables_dir, "fhir_pages")
+    for spec in ENTITIES:
+        nothing = spark.createDataFrame([], spec.history_schema)
+        rebuilt = timelines.merged_by_day(nothing, load_bronze(lake, pages, spec), spec)
+        lake.replace(silver_table(spec), rebuilt, spec.history_schema)
+    return _versions(lake)
+
+
+def merge_late_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the landed pages into the four histories by the day of their fetch, those that were landed late included.
+
+    The histories are written anew, so that a late row can split a stored version or go before it.
+    """
+    lake = _lake(spark, "merge_late_pages", root)
+    pages = read_input(spark, tables_dir, "fhir_pages")
+    for spec in ENTITIES:
+        seed_history(lake, tables_dir, spec)
+        placed = timelines.placed_by_day(history_of(lake, spec), load_bronze(lake, pages, spec), spec)
+        lake.replace(silver_table(spec), placed, spec.history_schema)
+    return _versions(lake)
+
+
+def withdraw_load(spark: SparkSession, tables_dir: str, root: str | None = None, day: str = WITHDRAWN_DAY) -> DataFrame:
+    """Take back what the pages of one ingestion date brought, as if they had never been landed.
+
+    A lake that holds nothing yet is loaded first. The date's bronze rows and rejects go, and the histories are built again
+    from the stored ones in ``tables_dir`` and the bronze rows of all other dates. The gold views follow them.
+    """
+    lake = _lake(spark, "withdraw_load", root)
+    pages = read_input(spark, tables_dir, "fhir_pages")
+    for spec in ENTITIES:
+        stored = read_input(spark, tables_dir, spec.history_table)
+        if not lake.exists(silver_table(spec)):
+            loaded = timelines.merged_by_day(stored, load_bronze(lake, pages, spec), spec)
+            lake.replace(silver_table(spec), loaded, spec.history_schema)
+        rows = lake.read_partitioned(spec.bronze_table, spec.bronze_schema)
+        others = timelines.merged_by_day(stored, rows.where(F.col("ingestion_date") != day), spec)
+        lake.replace(silver_table(spec), others, spec.history_schema)
+        drop_day(lake, spec, day)
+    publish_views(lake)
+    return _versions(lake)
+
+
 def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakehouse, str]:
     lake = _lake(spark, job, None)
     zone = lake.path("raw")

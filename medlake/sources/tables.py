@@ -1,22 +1,19 @@
 """Input tables and layer storage.
 
 ``read_input`` loads a named Parquet table from a folder of ``<name>.parquet`` files. ``Lakehouse`` stores the
-bronze and log layers under one root: bronze is partitioned by ``ingestion_date`` and rewritten with dynamic
-partition overwrite; logs are appended to.
+layers under one root: bronze is partitioned by ``ingestion_date`` and rewritten with dynamic partition overwrite; logs are
+appended to.
 
-``HistoryStore`` keeps a type-2 history in folders that are written once, each named by the merge that wrote it: the
-versions it closed, and the open versions of those key buckets that it changed. The merge's row in the commit log is
-what makes them visible, so a failed merge changes nothing, and a merge rewrites neither closed versions nor the
-buckets its batch leaves alone. A history stored elsewhere as a single Parquet table is read in place.
+A table that changes as a whole, such as a history, is written to a new folder before its name points there. A failed write
+leaves the old table as it was, and readers that have begun keep what they read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +67,13 @@ class Lakehouse:
         else:
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
+    def replace(self, name: str, rows: DataFrame, schema: T.StructType) -> str:
+        """Write ``rows``, which may come from the table itself, as the table's new content; returns their folder."""
+        location = self.path("tables", name, new_run_id())
+        rows.select(*schema.fieldNames()).write.parquet(location)
+        self.point(name, location, schema)
+        return location
+
     def create_if_missing(self, name: str, schema: T.StructType, location: str | None = None) -> bool:
         """Create an empty table (or register existing files) unless ``name`` exists; True when created."""
         if self.exists(name):
@@ -89,23 +93,40 @@ class Lakehouse:
         )
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
-    def overwrite_partitions(self, name: str, rows: DataFrame, schema: T.StructType, partition: str = "ingestion_date") -> int:
-        """Replace only the partitions present in ``rows`` (an empty batch replaces none); returns rows written,
-        observed during the write."""
+    def overwrite_partitions(self, name: str, rows: DataFrame, schema: T.StructType, days: list[str] | None = None) -> int:
+        """Replace the ``ingestion_date`` partitions that ``rows`` has; returns the rows written, observed meanwhile.
+
+        Partitions of ``days`` without any rows are emptied. Without ``days``, an empty batch replaces none.
+        """
         location = self.path("tables", name, "data")
         written = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        first = min(days) if days else "1970-01-01"
+        place = F.pmod(F.datediff(F.to_date("ingestion_date"), F.lit(first).cast("date")), F.lit(32768)).cast("long")
         (
             rows.select(*schema.fieldNames())
-            .observe(written, F.count(F.lit(1)).alias("rows"))
+            .observe(written, F.count(F.lit(1)).alias("rows"), F.bitmap_construct_agg(place).alias("days"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy("ingestion_date")
             .parquet(location)
         )
+        metrics = written.get  # empty if Spark could tell that there were no rows
+        found = metrics.get("days") or bytes(4096)
+        distance = {day: (dt.date.fromisoformat(day) - dt.date.fromisoformat(first)).days for day in days or []}
+        self._empty(location, schema, [day for day, n in distance.items() if not found[n // 8] >> n % 8 & 1])
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(self.qualified(name))
-        return int(written.get.get("rows", 0))
+        return int(metrics.get("rows", 0))
+
+    def _empty(self, location: str, schema: T.StructType, days: list[str]) -> None:
+        """Leave no rows in the partitions of ``days``."""
+        if not days:
+            return
+        stored = self.spark.read.schema(schema).parquet(location).where(F.col("ingestion_date").isin(days))
+        nothing = self.spark.createDataFrame([], schema).drop("ingestion_date")
+        for row in stored.select("ingestion_date").distinct().collect():
+            nothing.write.mode("overwrite").parquet(f"{location}/ingestion_date={row.ingestion_date}")
 
     def read_partitioned(self, name: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned layer with its explicit schema (partition columns are not re-inferred)."""
@@ -122,142 +143,3 @@ class Lakehouse:
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """An append-only log; empty when nothing was appended yet."""
         return read_or_empty(self.spark, self.path("logs", name), schema)
-
-
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("commit", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("base", T.StringType()),
-        T.StructField("of", T.IntegerType()),
-        T.StructField("buckets", T.ArrayType(T.IntegerType())),
-        T.StructField("closes", T.BooleanType()),
-        T.StructField("new_records", T.LongType()),
-        T.StructField("changed_records", T.LongType()),
-        T.StructField("unchanged_records", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-
-class HistoryStore:
-    """A type-2 history in a lakehouse (see the module notes); one writer at a time.
-
-    A store reads the commit log once and then knows of its own commits alone: take a new one for those of others.
-
-    Open versions lie in ``buckets`` parts by the hash of their ``keys``. The number is fixed by a history's first
-    commit; large tables want more, so that a small batch rewrites little. The commit log has one small row per merge.
-    """
-
-    def __init__(self, lake: Lakehouse, name: str, schema: T.StructType, keys: tuple[str, ...] = ("id",), buckets: int = 32):
-        self.lake, self.name, self.schema, self.keys = lake, name, schema, keys
-        self._first_buckets = buckets
-        self._commits: list[Row] | None = None
-        self.open_dir, self.closed_dir = lake.path("tables", name, "open"), lake.path("tables", name, "closed")
-
-    def commits(self) -> list[Row]:
-        """Commits since the history began (with a base, an empty start or a first load), oldest first."""
-        if self._commits is None:
-            rows = sorted(self.lake.read_log(f"{self.name}_commits", COMMIT_SCHEMA).collect(), key=lambda row: row.commit)
-            begun = [i for i, row in enumerate(rows) if row.base is not None]
-            self._commits = rows[begun[-1] :] if begun else rows
-        return self._commits
-
-    def exists(self) -> bool:
-        return bool(self.commits())
-
-    def begin(self, base_location: str = "") -> None:
-        """Begin the history anew, with a stored Parquet table that is read in place, or empty."""
-        self._record([], base=base_location)
-
-    def committed(self, tag: str) -> Row | None:
-        """The commit of the merge called ``tag``, if it has been made."""
-        return next((row for row in self.commits() if row.tag == tag), None)
-
-    def bucket(self) -> Column:
-        """The bucket of a row."""
-        commits = self.commits()
-        return self._bucket(commits[0].of if commits else self._first_buckets)
-
-    def _bucket(self, of: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(of)).cast("int")
-
-    def open_rows(self, buckets: list[int] | None = None) -> DataFrame:
-        """Open versions, of some buckets or all."""
-        cols, commits = self.schema.fieldNames(), self.commits()
-        parts = [self.lake.spark.createDataFrame([], self.schema)]
-        if not commits:
-            return parts[0]
-        holder = {bucket: row.commit for row in commits for bucket in row.buckets}
-        wanted = range(commits[0].of) if buckets is None else buckets
-        written = [b for b in wanted if b in holder]
-        in_base = [b for b in wanted if b not in holder]
-        if commits[0].base and in_base:
-            rows = self._base(commits[0].base).where("is_current")
-            parts.append(rows if len(in_base) == commits[0].of else rows.where(self._bucket(commits[0].of).isin(in_base)))
-        if written:
-            folders = [f"{self.open_dir}/commit={commit}" for commit in sorted({holder[b] for b in written})]
-            stored = T.StructType([*self.schema.fields, T.StructField("commit", T.StringType()), T.StructField("bucket", T.IntegerType())])
-            rows = self.lake.spark.read.schema(stored).option("basePath", self.open_dir).parquet(*folders)
-            places = [f"{holder[b]}/{b}" for b in written]  # partition columns: other folders aren't read
-            parts.append(rows.where(F.concat_ws("/", "commit", F.col("bucket").cast("string")).isin(places)).select(*cols))
-        return reduce(DataFrame.unionByName, parts[1:] or parts)
-
-    def _base(self, location: str) -> DataFrame:
-        return self.lake.spark.read.schema(self.schema).parquet(location).select(*self.schema.fieldNames())
-
-    def read(self) -> DataFrame:
-        """The whole history: open and closed versions."""
-        commits = self.commits()
-        parts = [self.open_rows()]
-        if commits and commits[0].base:
-            parts.append(self._base(commits[0].base).where("NOT is_current"))
-        folders = [f"{self.closed_dir}/commit={row.commit}" for row in commits if row.closes]
-        if folders:
-            parts.append(self.lake.spark.read.schema(self.schema).parquet(*folders))
-        return reduce(DataFrame.unionByName, parts)
-
-    def commit(
-        self, newly_closed: DataFrame | None, still_open: DataFrame | None, buckets: list[int] | None = None,
-        tag: str | None = None, counts: dict[str, int] | None = None, anew: bool = False,
-    ) -> Row:
-        """Write a merge's closed and open versions, then record them, which is the commit.
-
-        ``still_open`` replaces the open versions of ``buckets``, or all of them; with ``anew``, both parts replace the
-        whole history. Without ``counts``, every open row written counts as new.
-        """
-        commits = self.commits()
-        of = commits[0].of if commits else self._first_buckets
-        name = self._next(commits)
-        cols = self.schema.fieldNames()
-        if newly_closed is not None:
-            newly_closed.select(*cols).write.parquet(f"{self.closed_dir}/commit={name}")
-        written = Observation(f"open_{uuid.uuid4().hex}")
-        if still_open is not None:
-            (
-                still_open.select(*cols, self._bucket(of).alias("bucket"))
-                .observe(written, F.count(F.lit(1)).alias("new_records"))
-                .hint("rebalance", "bucket")  # few files to a bucket, and large buckets split
-                .write.partitionBy("bucket")
-                .parquet(f"{self.open_dir}/commit={name}")
-            )
-        replaced = [] if still_open is None else list(range(of)) if buckets is None else buckets
-        return self._record(
-            replaced, name=name, tag=tag, base="" if anew else None, closes=newly_closed is not None,
-            counts=counts or (written.get if still_open is not None else {}),
-        )
-
-    def _next(self, commits: list[Row]) -> str:
-        return f"{int(commits[-1].commit[:10]) + 1 if commits else 1:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _record(
-        self, buckets: list[int], name: str | None = None, tag: str | None = None, base: str | None = None,
-        closes: bool = False, counts: dict[str, int] | None = None,
-    ) -> Row:
-        commits, counts = self.commits(), counts or {}
-        of = commits[0].of if commits else self._first_buckets
-        numbers = [counts.get(c, 0) for c in ("new_records", "changed_records", "unchanged_records")]
-        row = (name or self._next(commits), tag, base, of, buckets, closes, *numbers, dt.datetime.now(dt.timezone.utc))
-        self.lake.append(f"{self.name}_commits", self.lake.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1), COMMIT_SCHEMA)
-        self._commits = None
-        return Row(*COMMIT_SCHEMA.fieldNames())(*row)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from medlake.functions import parse_clinical_time, quantity_value
 from medlake.operators.flatten import bronze
 from medlake.operators.history import not_older_than_open
-from medlake.plans.layers import MERGE_STATS_SCHEMA, history_of, history_store, merge_into_history
+from medlake.plans.layers import MERGE_STATS_SCHEMA, history_of, merge_into_history, silver_table
 from medlake.sources import raw_zone
 from medlake.sources.pages import entry_headers, rejected_pages
 from medlake.sources.tables import Lakehouse, read_or_empty
@@ -136,17 +136,16 @@ def stream_silver(
 ) -> DataFrame:
     """Merge each micro-batch of arriving page files into the history, one new history version per batch.
 
-    A retried batch that has been committed isn't merged again. Files may arrive in any order, so batch rows older than an id's open version (by
-    ingestion date, then fetch time) are dropped instead of replacing it.
+    Merging a retried batch again changes nothing. Files may arrive in any order, so batch rows older than an id's open
+    version (by ingestion date, then fetch time) are dropped instead of replacing it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = history_store(lake, spec)
         rows = bronze(batch, spec)
-        if store.exists():
-            rows = not_older_than_open(rows, store.open_rows())
+        if lake.exists(silver_table(spec)):
+            rows = not_older_than_open(rows, history_of(lake, spec))
         day = effective_date or dt.datetime.now(dt.timezone.utc).date()
-        result = merge_into_history(lake, spec, rows, day, tag=f"stream batch {batch_id}")
+        result = merge_into_history(lake, spec, rows, day)
         lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
 
     _run(page_stream(spark, zone, max_files_per_trigger, spec.resource_type), lake.path("streams", spec.history_table, "_checkpoint"), handle)

@@ -91,7 +91,7 @@ def test_daily_refresh_equals_single_silver_jobs(spark, data_dir, scratch_dir):
     stats = workflows.daily_refresh(spark, tables, root=root)
     assert sorted(r.entity for r in stats.collect()) == sorted(s.resource_type for s in ENTITIES)
     for view in workflows.GOLD_VIEWS:
-        assert spark.table(view).count() >= 0
+        assert open_lakehouse(spark, "daily_refresh", root).table(view).count() >= 0
     resumed = workflows.daily_refresh(spark, tables, root=root)
     assert resumed.count() == 4
     merged = history_of(open_lakehouse(spark, "daily_refresh", root), PATIENT)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from medlake.operators import reports
 from medlake.plans import jobs, workflows
-from medlake.plans.layers import history_store, merge_into_history, open_lakehouse
+from medlake.plans.layers import REJECTS_SCHEMA, history_of, load_bronze, merge_into_history, open_lakehouse, seed_history, silver_table
 from medlake.sources import raw_zone
-from medlake.sources.tables import HistoryStore, read_input
+from medlake.sources.tables import Lakehouse, read_input
 from medlake.specs import ENTITIES, PATIENT
 from tests.compare import rows_of
 
@@ -25,18 +27,83 @@ def test_daily_refresh_merges_all_pages_and_the_next_day_builds_on_it(spark, dat
     assert all(row.new_records == 0 and row.changed_records == 0 for row in second)  # the first day's merge has lasted
 
 
-def test_rows_of_a_failed_merge_stay_hidden(spark, data_dir, scratch_dir):
+def moved(history, n=1):
+    """Made-up bronze rows: the first patients have moved."""
+    return history.where("is_current").orderBy("id").limit(n).select(*PATIENT.bronze_columns).withColumn("address_city", F.lit("Elsewhere"))
+
+
+@pytest.mark.parametrize("step", ["write", "point"])
+def test_a_merge_that_stops_leaves_the_old_history(spark, data_dir, scratch_dir, monkeypatch, step):
+    lake = open_lakehouse(spark, "test", f"{scratch_dir}/a")
+    seed_history(lake, f"{data_dir}/sf0.001", PATIENT)
+    before = rows_of(history_of(lake, PATIENT).collect())
+
+    def stop(self, name, rows, schema):
+        if step == "point":
+            rows.select(*schema.fieldNames()).write.parquet(self.path("tables", name, "stopped"))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Lakehouse, "replace", stop)
+        merge_into_history(lake, PATIENT, moved(history_of(lake, PATIENT)), dt.date(2026, 4, 20))
+    assert rows_of(history_of(lake, PATIENT).collect()) == before
+    merged = merge_into_history(lake, PATIENT, moved(history_of(lake, PATIENT)), dt.date(2026, 4, 20))
+    assert merged.history.count() == sum(before.values()) + 1
+    assert rows_of(read_input(spark, f"{data_dir}/sf0.001", PATIENT.history_table).select(*PATIENT.history_columns).collect()) == before
+
+
+def test_a_batch_from_before_the_open_version_is_refused(spark, data_dir, scratch_dir):
+    lake = open_lakehouse(spark, "test", f"{scratch_dir}/a")
+    seed_history(lake, f"{data_dir}/sf0.001", PATIENT)
+    before = rows_of(history_of(lake, PATIENT).collect())
+    with pytest.raises(ValueError, match="versions from after 2020-01-01"):
+        merge_into_history(lake, PATIENT, moved(history_of(lake, PATIENT)), dt.date(2020, 1, 1))
+    assert rows_of(history_of(lake, PATIENT).collect()) == before
+
+
+def test_a_date_whose_pages_are_mended_or_emptied_keeps_no_old_rows(spark, data_dir, scratch_dir):
     lake = open_lakehouse(spark, "test", f"{scratch_dir}/a")
-    store = HistoryStore(lake, PATIENT.history_table, PATIENT.history_schema)
-    stored = read_input(spark, f"{data_dir}/sf0.001", PATIENT.history_table).select(*PATIENT.history_columns)
-    store.commit(None, stored.where("is_current"))
-    rows = store.read().count()
-    left_over = stored.where("is_current").withColumn("valid_to", F.lit(dt.date(2026, 4, 20)))
-    left_over.write.parquet(f"{store.closed_dir}/commit=0000000002-0")  # and no commit
-    left_over.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{store.open_dir}/commit=0000000002-0")
-    assert store.read().count() == rows
-    store.commit(stored.limit(0), store.open_rows())
-    assert store.read().count() == rows
+    pages = read_input(spark, f"{data_dir}/sf0.01", "fhir_pages").where("resource_type = 'Patient'")
+    broken = pages.where("page_number = 1").first().ingestion_date
+    day = F.col("ingestion_date") == broken
+    cut_off = F.when(day & (F.col("page_number") == 1), "{").otherwise(F.col("body"))  # made up for the test
+    first = load_bronze(lake, pages.withColumn("body", cut_off), PATIENT)
+    counts = {row.ingestion_date: row["count"] for row in first.groupBy("ingestion_date").count().collect()}
+    rejects = lake.path("tables", "rejected_pages_patient", "data")
+    assert spark.read.parquet(rejects).where(day).count() > 0
+    load_bronze(lake, pages.where(day).withColumn("body", F.lit("{}")), PATIENT)
+    after = lake.read_partitioned(PATIENT.bronze_table, PATIENT.bronze_schema)
+    assert {row.ingestion_date: row["count"] for row in after.groupBy("ingestion_date").count().collect()} == {
+        date: n for date, n in counts.items() if date != broken
+    }
+    assert spark.read.schema(REJECTS_SCHEMA).parquet(rejects).where(day).count() == 0
+
+
+def test_another_session_queries_the_reports_by_name(spark, data_dir, scratch_dir):
+    tables, root = f"{data_dir}/odd", f"{scratch_dir}/named"
+    workflows.publish_gold_views(spark, tables, root=root)
+    database = open_lakehouse(spark, "test", root).database
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "UTC")
+    histories = {spec.resource_type: read_input(spark, tables, spec.history_table) for spec in ENTITIES}
+    expected = {
+        "gold_patient_demographics": reports.patient_demographics(histories["Patient"]),
+        "gold_encounter_summary": reports.encounter_summary(histories["Encounter"]),
+        "gold_patient_encounter_facts": reports.patient_encounter_facts(histories["Patient"], histories["Encounter"]),
+        "gold_observation_summary": reports.observation_summary(histories["Observation"]),
+        "gold_condition_analysis": reports.condition_analysis(histories["Condition"]),
+    }
+    for name, report in expected.items():
+        found = other.table(f"{database}.{name}")
+        assert found.columns == report.columns and rows_of(found.collect()) == rows_of(report.collect())
+
+
+def test_dropped_histories_begin_empty(spark, data_dir, scratch_dir):
+    tables, root = f"{data_dir}/odd", f"{scratch_dir}/dropped"
+    kept = {row.table_name: row.rows for row in workflows.create_layer_tables(spark, tables, root=root).collect()}
+    assert kept["silver_patient"] == read_input(spark, tables, "patient_history").count()
+    again = {row.table_name: row.rows for row in workflows.create_layer_tables(spark, tables, root=root, drop_history=True).collect()}
+    assert {again[silver_table(spec)] for spec in ENTITIES} == {0}
 
 
 def test_roots_with_the_same_ending_have_their_own_histories(spark, scratch_dir):
@@ -91,21 +158,6 @@ def test_extract_names_no_patient_and_keeps_records_together(spark, data_dir):
     assert got.select("patient_key").dropna().intersect(other.select("patient_key")).count() == 0
 
 
-def test_a_small_batch_rewrites_one_bucket(spark, data_dir, scratch_dir):
-    lake = open_lakehouse(spark, "test", f"{scratch_dir}/lake")
-    stored = read_input(spark, f"{data_dir}/sf0.001", PATIENT.history_table)
-    first = history_store(lake, PATIENT)
-    first.commit(None, stored.where("is_current"))
-    rows = first.read().count()
-    one = stored.where("is_current").limit(1).select(*PATIENT.bronze_columns).withColumn("address_city", F.lit("Elsewhere"))
-    merged = merge_into_history(lake, PATIENT, one, dt.date(2026, 4, 20), tag="one")
-    assert len(history_store(lake, PATIENT).committed("one").buckets) == 1
-    assert merged.history.count() == rows + 1
-    again = merge_into_history(lake, PATIENT, one, dt.date(2026, 4, 20), tag="one")
-    assert again.stats.first() == merged.stats.first()
-    assert again.history.count() == merged.history.count()
-
-
 def test_latest_measurements_have_one_open_version_each(spark, data_dir):
     rows = jobs.measurement_history(spark, f"{data_dir}/odd")
     keys = ["subject_reference", "code_code"]
@@ -133,6 +185,6 @@ def test_all_days_build_on_each_other_and_a_restart_adds_nothing(spark, data_dir
             total += row.new_records + row.changed_records
             assert row.total_versions == total
     replayed = workflows.replay_daily_merges(spark, tables, root=f"{scratch_dir}/replay")
-    patients = history_store(open_lakehouse(spark, "test", f"{scratch_dir}/all"), PATIENT).read()
+    patients = history_of(open_lakehouse(spark, "test", f"{scratch_dir}/all"), PATIENT)
     assert rows_of(patients.collect()) == rows_of(replayed.collect())
     assert sorted(workflows.refresh_all_days(spark, tables, root=f"{scratch_dir}/all").collect()) == sorted(found)
