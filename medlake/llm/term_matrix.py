@@ -42,8 +42,9 @@ def csr_shards(docs: DataFrame, row_col: str, text_col: str = "text") -> DataFra
     """Shards of the matrix that counts each word (column) in each document (row).
 
     ``rows`` holds what ``row_col`` has for each document of the shard; entries ``starts[i]`` to ``starts[i + 1]`` of
-    ``words`` and ``counts`` are the word numbers and counts of document i. Words are told apart exactly, letter case
-    included, and have the same number in every shard. A null, empty or blank text is a row without entries.
+    ``columns`` and ``counts`` (little-endian 32-bit numbers) are those of document i. ``words`` has the number of each
+    column's word, which is the same in every shard. Words are told apart exactly, letter case included. A null, empty or
+    blank text is a row without entries.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,25 +53,22 @@ def csr_shards(docs: DataFrame, row_col: str, text_col: str = "text") -> DataFra
             texts = pc.fill_null(batch.column(1), "")
             for part in slices_by_size(texts, SHARD_BYTES):
                 starts, columns, counts, words = count_words(texts[part])
-                rows = batch.column(0)[part]
-                lists = [rows, pa.array(starts, pa.int32()), pa.array(columns, pa.int32()), pa.array(counts, pa.int32()), words]
-                whole = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
-                yield pa.RecordBatch.from_arrays([pa.array([number]), *whole], names=["shard", "rows", "starts", "columns", "counts", "list"])
+                lists = [batch.column(0)[part], pa.array(starts, pa.int32()), words]
+                rows, starts, words = (pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)
+                entries = [pa.array([x.astype("<i4").tobytes()]) for x in (columns, counts)]
+                names = ["shard", "rows", "starts", "columns", "counts", "list"]
+                yield pa.RecordBatch.from_arrays([pa.array([number]), rows, starts, *entries, words], names=names)
                 number += 1
 
     chosen = docs.select(F.col(row_col).alias("row"), F.col(text_col).cast("string").alias("text"))
     kind = chosen.schema["row"].dataType.simpleString()
-    schema = f"shard long, rows array<{kind}>, starts array<int>, columns array<int>, counts array<int>, list array<string>"
+    schema = f"shard long, rows array<{kind}>, starts array<int>, columns binary, counts binary, list array<string>"
     shards = stored(chosen.mapInArrow(run, schema))
-    lists = _numbered(shards.select("shard", "list"))
-
-    joined = shards.drop("list").join(lists, "shard", "left")
-    words = F.transform("columns", lambda column: F.get("numbers", column))
-    return joined.select("shard", "rows", "starts", words.alias("words"), "counts")
+    return shards.drop("list").join(_numbered(shards.select("shard", "list")), "shard", "left")
 
 
 def _numbered(lists: DataFrame) -> DataFrame:
-    """``numbers`` of the words in each shard's list.
+    """The numbers of the ``words`` in each shard's list.
 
     Words are dealt out to as many groups as there are shards, so that a group stays as large as a shard's list, and each
     group numbers its words in order. A word has one row per shard, however often it occurs.
@@ -80,21 +78,22 @@ def _numbered(lists: DataFrame) -> DataFrame:
     words = words.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
     in_group = F.dense_rank().over(Window.partitionBy("group").orderBy("word")) - 1
     numbered = words.select("shard", F.struct("place", (in_group * groups + F.col("group")).cast("long").alias("number")).alias("entry"))
-    return numbered.groupBy("shard").agg(F.sort_array(F.collect_list("entry"))["number"].alias("numbers"))
+    return numbered.groupBy("shard").agg(F.sort_array(F.collect_list("entry"))["number"].alias("words"))
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
     """For each row of the matrix, what identifies it (``row``), its sum (``total``) and its number of entries (``distinct``)."""
 
     @F.arrow_udf("array<struct<total: bigint, distinct: bigint>>")
-    def totals(starts: pa.Array, words: pa.Array, counts: pa.Array) -> pa.Array:
+    def totals(starts: pa.Array, columns: pa.Array, counts: pa.Array, words: pa.Array) -> pa.Array:
         sums, sizes = [], []
-        for own, entries, values in zip(starts, words, counts, strict=True):
-            places = own.values.to_numpy()
-            sums.append(np.diff(np.concatenate(([0], np.cumsum(values.values.to_numpy(), dtype=np.int64)))[places]))
-            sizes.append(np.diff(np.cumsum(np.concatenate(([0], entries.values.is_valid().to_numpy(zero_copy_only=False))))[places]))
-        both = pa.StructArray.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (sums, sizes)], names=["total", "distinct"])
+        for own, places, values, numbers in zip(starts, columns, counts, words, strict=True):
+            places, values = (np.frombuffer(x.as_buffer(), "<i4") for x in (places, values))
+            known = numbers.values.to_numpy()[places] >= 0 if len(places) else places
+            for out, entries in ((sums, values), (sizes, known)):
+                out.append(np.diff(np.concatenate(([0], np.cumsum(entries, dtype=np.int64)))[own.values.to_numpy()]))
+        both = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (sums, sizes)], names=["total", "distinct"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sums)]), pa.int32()), both)
 
-    zipped = F.arrays_zip("rows", totals("starts", "words", "counts").alias("size"))
+    zipped = F.arrays_zip("rows", totals("starts", "columns", "counts", "words").alias("size"))
     return shards.select(F.explode(zipped).alias("of")).select(F.col("of.rows").alias("row"), "of.size.total", "of.size.distinct")

@@ -107,11 +107,13 @@ def test_words_have_one_number_in_all_shards(spark, docs):
     assert len(shards) > 1
     counted = []
     for shard in shards:
+        columns, counts = (np.frombuffer(x, "<i4") for x in (shard["columns"], shard.counts))
+        numbers = np.array(shard.words or [], int)[columns]
         for i, doc in enumerate(shard.rows):
             span = slice(shard.starts[i], shard.starts[i + 1])
             words = collections.Counter(re.findall(r"[^\x20\x09-\x0D]+", doc.text or ""))
-            assert sorted(shard.counts[span]) == sorted(words.values())
-            counted.append((set(words), set(shard.words[span])))
+            assert sorted(counts[span]) == sorted(words.values())
+            counted.append((set(words), set(numbers[span])))
     assert len(counted) == docs.count()
     for (words, numbers), (others, other_numbers) in itertools.combinations(counted, 2):
         assert len(words & others) == len(numbers & other_numbers)
