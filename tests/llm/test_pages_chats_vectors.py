@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from medlake.llm import queries
 from medlake.llm.chat import Template, format_chats, read_turns
 from medlake.llm.page_text import main_text, text_blocks
-from medlake.llm.topk import top_k
+from medlake.llm.topk import best_in_block, top_k
 
 # Made-up pages.
 PAGE = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
@@ -114,3 +115,18 @@ def test_top_k_equals_sorting_all_products(spark, spread):
         expected |= {(query, rank + 1): (i, scores[i]) for rank, i in enumerate(order)}
     assert got == expected
     assert top_k(frame.limit(0), F.col("id") % 10 == 0, 4, "id", "vector").count() == 0
+
+
+def test_a_repeated_query_id_loses_no_neighbour(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [3, 0]), (2, [2, 0]), (3, [1, 0])]
+    found = top_k(spark.createDataFrame(rows, "id long, vector array<long>"), F.col("id") == 0, 3, "id", "vector")
+    assert sorted(tuple(row) for row in found.collect()) == sorted([(0, 1, 1, 3), (0, 2, 2, 2), (0, 3, 3, 1)] * 2)
+
+
+def test_search_stops_before_the_lists_end(spark, data_dir):
+    steps = queries._steps(F.col("embedding"), 256)
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").select("vec_id", steps.alias("v")).where("v IS NOT NULL").toPandas()
+    ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.v)
+    asked = ids % 50 == 0
+    *_, read = best_in_block(ids[asked], vectors[asked], ids, vectors, 5)
+    assert read.max() < len(ids) and read.mean() < 0.9 * len(ids)
