@@ -329,13 +329,14 @@ def encounter_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:
         .distinct()
         .withColumn("_limit", F.col("period_end") + F.make_interval(days=F.lit(days)))
     )
-    probes = finished.select("*", F.explode(F.sequence(F.to_date("period_end"), F.to_date("_limit"))).alias("day"))
-    hit = (F.col("last_start") > F.col("period_end")) & (F.col("first_start") <= F.col("_limit"))
-    flagged = (
-        probes.join(starts, ["subject_reference", "day"], "left")
-        .groupBy("id", "class_code", "subject_reference", "period_end")
-        .agg(F.max(F.coalesce(hit, F.lit(False))).alias("_re"))
-    )
+    # A patient has at most one row per day, however many encounters, so that the window over them stays small.
+    finished = finished.withColumn("day", F.to_date("period_end"))
+    ends = finished.select("subject_reference", "day").distinct()
+    later = Window.partitionBy("subject_reference").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    every_day = ends.join(starts, ["subject_reference", "day"], "full").withColumn("next_start", F.min("first_start").over(later))
+    same_day = (F.col("last_start") > F.col("period_end")) & (F.col("first_start") <= F.col("_limit"))
+    hit = F.coalesce(same_day, F.lit(False)) | (F.col("next_start") <= F.col("_limit"))
+    flagged = finished.join(every_day, ["subject_reference", "day"]).withColumn("_re", F.coalesce(hit, F.lit(False)))
     return flagged.groupBy("class_code").agg(
         F.count(F.lit(1)).alias("finished"),
         F.count_if("_re").alias("readmitted"),
