@@ -6,9 +6,12 @@
 inside its task up to ``attempts`` times. Every page comes back with a ``status`` (``ok``, ``empty`` or
 ``failed``); ``keep_until_first_failure`` then keeps, per resource, the pages before the first failed or empty
 one, which is what sequential paging would have kept. Option ``fetch`` names a ``module:function`` taking
-``(url, timeout)`` and returning the body text, for other transports; ``last_updated_since`` adds a
-``_lastUpdated=ge<instant>`` search parameter for incremental loads (``fetch_path`` is added to the import path
+``(url, timeout)`` and returning the body text, for other transports (``fetch_path`` is added to the import path
 on executors when given).
+
+For incremental loads, ``last_updated_since`` and ``last_updated_before`` add ``_lastUpdated`` bounds (the first is one
+instant for all types, or one for each, comma separated and empty for none), ``sort`` an order, and ``first_page`` is the
+number of the first page to request. ``fetch_updates`` uses them to fetch what has changed since its last run.
 """
 
 from __future__ import annotations
@@ -68,17 +71,22 @@ class SearchReader(DataSourceReader):
         self.backoff = float(options.get("backoff_seconds", "0.5"))
         self.fetch_spec = options.get("fetch")
         self.fetch_path = options.get("fetch_path")
-        self.since = options.get("last_updated_since")
+        self.first = int(options.get("first_page", "1"))
+        since = options.get("last_updated_since", "").split(",")
+        self.since = dict(zip(self.types, since if len(since) > 1 else since * len(self.types), strict=True))
+        self.before = options.get("last_updated_before")
+        self.sort = options.get("sort")
 
     def partitions(self) -> list[PageRequest]:
         return [
-            PageRequest(t, k + 1, f"{self.base}/{t}?_count={self.size}&_offset={k * self.size}&_format=json{self._since()}")
+            PageRequest(t, k + 1, f"{self.base}/{t}?_count={self.size}&_offset={k * self.size}&_format=json{self._bounds(t)}")
             for t in self.types
-            for k in range(self.pages)
+            for k in range(self.first - 1, self.first - 1 + self.pages)
         ]
 
-    def _since(self) -> str:
-        return f"&_lastUpdated=ge{self.since}" if self.since else ""
+    def _bounds(self, resource_type: str) -> str:
+        asked = [("_lastUpdated=ge", self.since[resource_type]), ("_lastUpdated=lt", self.before), ("_sort=", self.sort)]
+        return "".join(f"&{name}{value}" for name, value in asked if value)
 
     def read(self, partition: PageRequest) -> Iterator[tuple]:
         fetch = _load(self.fetch_spec, self.fetch_path)
