@@ -371,6 +371,48 @@ def observation_trends(observations: DataFrame) -> DataFrame:
     )
 
 
+def measurement_gaps(observations: DataFrame, times: int = 3) -> DataFrame:
+    """Readings that came more than ``times`` a patient's usual interval for that code after the one before.
+
+    Readings are chained within months, and months by their last readings, so that a long series isn't one task's work. The
+    usual interval is the exact median, found among the distinct intervals of a series. Those are few: they add up to less
+    than its whole span.
+    """
+    series = ["subject_reference", "code_code"]
+    readings = (
+        current(observations)
+        .dropna(subset=[*series, "effective_datetime", "value_quantity"])
+        .select(*series, F.trunc("effective_datetime", "MM").alias("month"), F.unix_micros("effective_datetime").alias("time"))
+        .distinct()
+    )
+    months = readings.groupBy(*series, "month").agg(F.max("time").alias("last"))
+    before = months.select(*series, "month", F.lag("last").over(Window.partitionBy(*series).orderBy("month")).alias("earlier"))
+    within = F.lag("time").over(Window.partitionBy(*series, "month").orderBy("time"))
+    gaps = (
+        readings.withColumn("previous", within)
+        .join(before, [*series, "month"])
+        .withColumn("previous", F.coalesce("previous", "earlier"))
+        .where("previous IS NOT NULL")
+        .select(*series, "time", "previous", (F.col("time") - F.col("previous")).alias("gap"))
+    )
+    whole = Window.partitionBy(*series)
+    upto = whole.orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = gaps.groupBy(*series, "gap").agg(F.count(F.lit(1)).alias("n")).select(
+        *series, "gap", F.sum("n").over(upto).alias("rank"), F.sum("n").over(whole).alias("all")
+    )
+    middle = lambda twice: F.min(F.when(2 * F.col("rank") >= F.col("all") + twice, F.col("gap")))
+    usual = ranked.groupBy(*series).agg((middle(0) + middle(1)).alias("two_usual"))
+    day = 86_400_000_000
+    return (
+        gaps.join(usual, series)
+        .where(2 * F.col("gap") > times * F.col("two_usual"))
+        .select(
+            *series, F.timestamp_micros("time").alias("effective_datetime"), F.timestamp_micros("previous").alias("previous_datetime"),
+            (F.col("gap") / day).alias("gap_days"), (F.col("two_usual") / (2 * day)).alias("usual_days"),
+        )
+    )
+
+
 def condition_onset_cohorts(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
     """Patients by the month in which they first had a condition, with their encounters after that."""
     onsets = (

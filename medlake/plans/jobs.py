@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medlake.operators import analytics, history, landing, quality, reports, validation
+from medlake.operators import accounting, analytics, cleansing, history, landing, matching, quality, reports, validation
 from medlake.operators.flatten import bronze, observation_quantities as quantities
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
@@ -551,3 +551,35 @@ def repair_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return _union(frames)
+
+
+def measurement_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that came much later than the patient's usual interval for that code."""
+    return analytics.measurement_gaps(_history(spark, tables_dir, OBSERVATION))
+
+
+def possible_duplicate_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of current patients that may be the same person, for review."""
+    return matching.possible_duplicates(_history(spark, tables_dir, PATIENT))
+
+
+def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed page and entry, so that the layers' row counts can be explained."""
+    return accounting.load_fates(_pages(spark, tables_dir), {spec: _history(spark, tables_dir, spec) for spec in ENTITIES})
+
+
+def resource_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every JSON field that the landed resources carry, to see what bronze leaves out and what has changed."""
+    return accounting.resource_fields(_pages(spark, tables_dir))
+
+
+def cleanse_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write cleansed tables of all current records and list each value that was replaced."""
+    lake, changes = run_lakehouse(spark, "cleanse_records"), []
+    for spec in ENTITIES:
+        name = f"cleansed_{spec.resource_type.lower()}"
+        schema = spec.history_schema.add("changes", cleansing.CHANGES)
+        lake.replace(name, cleansing.cleansed(_history(spark, tables_dir, spec), spec), schema)
+        found = lake.table(name).select(F.lit(spec.resource_type).alias("entity"), "id", F.explode("changes").alias("change"))
+        changes.append(found.select("entity", "id", "change.*").distinct())
+    return _union(changes)
