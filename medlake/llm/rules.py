@@ -1,12 +1,13 @@
 """Quality rules in a short-circuit cascade, with Spark SQL functions only.
 
 Base counts are taken from every whole text. The rules that follow them decide as a conjunction, so their order changes
-only the work: each rule's time and share of rejected rows are measured on a few stored rows, and the rules run by
-rejections per second until one rejects the document.
+only the work: each rule's time and share of rejected rows are measured on a random sample of what the base keeps, and the
+rules run by rejections per time until one rejects the document.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 
 from medlake.llm.common import WHITE, checkpointed
 
-#: Rows on which cost and selectivity are measured.
-SAMPLE_ROWS = 500
+#: About as many random rows are counted for a sample; rules are measured on those that the base keeps.
+SAMPLE_ROWS = 1000
 
-#: A document is rejected when a rule holds. Rules read the text and the base counts.
+#: Characters over which a rule is timed.
+TIMED_CHARS = 4_000_000
+
+#: A document is rejected when a rule holds. Rules read the text and the base counts. They count by what a replacement leaves:
+#: ``regexp_count`` copies the whole text for each match, which takes quadratic time on long texts.
 RULES: dict[str, str] = {
     "symbols": "n_symbols > 0.25 * n_words",
     "repeated_lines": "n_dup_lines > 0.6 * size(split(text, '\\n'))",
     "word_length": "word_chars > 20 * n_words OR word_chars < 2 * n_words",
-    "capitals": "2 * regexp_count(text, '\\\\p{Lu}') > word_chars",
-    "exclamations": "2 * regexp_count(text, '[!?]+') > n_words",
-    "few_letters": "2 * regexp_count(text, '\\\\p{L}') < word_chars",
+    "capitals": "2 * length(regexp_replace(text, '\\\\P{Lu}+', '')) > word_chars",
+    "exclamations": "2 * (length(regexp_replace(text, '[!?]+', '!')) - length(regexp_replace(text, '[!?]+', ''))) > n_words",
+    "few_letters": "2 * length(regexp_replace(text, '\\\\P{L}+', '')) < word_chars",
 }
 
 
@@ -76,21 +81,31 @@ def base_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def order_rules(counted: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules`` by rejected rows per second, highest first, as measured on ``sample_rows`` rows."""
-    sample = checkpointed(counted.limit(sample_rows))
+def order_rules(sample: DataFrame, rules: dict[str, str]) -> list[str]:
+    """Names of ``rules`` by rejected rows per time, highest first, as measured on ``sample``.
+
+    Every rule is timed in one task over the same rows, repeated until they make up ``TIMED_CHARS`` characters. Times count
+    in steps of four, so that chance differences between runs don't change the order; rules with the same rate keep theirs.
+    """
+    rows = checkpointed(sample.coalesce(1))
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    times = max(1, min(TIMED_CHARS // max(chars, 1), 1000))
+    repeated = rows.withColumn("time", F.explode(F.sequence(F.lit(1), F.lit(times))))
 
-    def seconds(rule: str) -> tuple[float, int]:
+    def measure(rule: str) -> tuple[float, int]:
         runs = []
-        for _ in range(2):  # the first run also compiles
+        for _ in range(3):  # the first run also compiles
             began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
+            rejected = repeated.agg(F.count_if(F.expr(rule))).first()[0]
             runs.append(time.perf_counter() - began)
-        return min(runs), rejected
+        return min(runs), rejected // times
 
-    idle, _ = seconds("n_words < 0")
-    measured = {name: seconds(rule) for name, rule in rules.items()}
-    return sorted(rules, key=lambda name: -measured[name][1] / max(measured[name][0] - idle, 1e-3))
+    idle, _ = measure("n_words < 0")
+    measured = {name: measure(rule) for name, rule in rules.items()}
+    seconds = {name: max(took - idle, 0.0) for name, (took, _) in measured.items()}
+    least = max(max(seconds.values(), default=0.0) / 64, 0.01)
+    steps = {name: round(math.log(max(took, least) / least, 4)) for name, took in seconds.items()}
+    return sorted(rules, key=lambda name: -measured[name][1] / 4 ** steps[name])
 
 
 def first_rejection(order: list[str], rules: dict[str, str]) -> Column:
@@ -109,9 +124,11 @@ def judge(
     The base fails texts of under 50 words and those with over half of their words in repeated windows. Columns other
     than the id and the text take no part, repeated rows stay, and an empty table gives an empty result.
     """
-    counted = base_counts(docs, id_col, text_col)
-    order = order_rules(counted, rules)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    some = docs.sample(min(1.0, SAMPLE_ROWS / max(docs.count(), 1)), seed=1)
+    sample = checkpointed(base_counts(some, id_col, text_col))  # else the filter would count everything again
+    order = order_rules(sample.where(~failed), rules)
+    counted = base_counts(docs, id_col, text_col)
     return (
         counted.withColumn("base_failed", failed)
         .withColumn("rejected_by", F.when(~F.col("base_failed"), first_rejection(order, rules)))

@@ -257,3 +257,17 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     kept = queries.keep_one_of_each_group(spark, frame, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(7, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3])], key=str)
+
+
+def test_rules_run_by_rejections_per_time(spark):
+    """Rules of known cost and selectivity on made-up texts; the slow one reads each text twenty times over."""
+    texts = spark.range(400).select(F.repeat(F.lit("some words "), 50).alias("text"), "id", F.lit(100).alias("n_words"))
+    given = {
+        "never": "id < 0",
+        "slow": "id < 300 AND regexp_count(repeat(text, 20), '[a-m]+') > 0",
+        "quick_but_few": "id < 40",
+        "quick": "id < 200",
+    }
+    for _ in range(3):
+        assert rules.order_rules(texts, given) == ["quick", "quick_but_few", "slow", "never"]
+    assert rules.order_rules(texts.limit(0), given) == list(given)
