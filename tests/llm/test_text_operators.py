@@ -187,6 +187,21 @@ def test_repeated_documents_keep_their_rows_and_scores(spark):
     assert len({r.log_score for r in got if r.n_words == 4}) == 1
 
 
+def test_counts_of_ngrams_travel_in_little_room(spark):
+    """A shard asks for each of its n-grams once, in a block for each range of hashes."""
+    chance = random.Random(8)
+    rows = [(i, " ".join(f"w{chance.randrange(3000)}" for _ in range(300))) for i in range(200)]
+    shards = ngram_scores._shards(spark.createDataFrame(rows, "id long, text string").coalesce(1))
+    answers = ngram_scores._corpus_counts(shards, 3, groups=9).collect()
+    words = [text.split() for _, text in rows]
+    distinct = {tuple(own[i : i + n]) for own in words for n in (1, 2, 3) for i in range(len(own) - n + 1)}
+    assert len(answers) == 9 and sum(r["size"] for r in answers) == len(distinct)
+    keys = np.sort(np.random.default_rng(3).integers(0, 1 << 63, 100_000).astype(np.uint64))
+    packed = ngram_scores.pack(np.diff(keys, prepend=np.uint64(0)))
+    assert len(packed) < 7 * len(keys)
+    assert (np.cumsum(ngram_scores.unpack(packed, len(keys), "<u8"), dtype="<u8") == keys).all()
+
+
 def test_quality_model_learns_a_pair_that_no_single_feature_shows():
     chance = np.random.default_rng(4)
     values = chance.random((4000, 3))
