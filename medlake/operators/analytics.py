@@ -7,8 +7,10 @@ that is the subject of a large share of all rows costs one pre-combined row in e
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -522,44 +524,54 @@ def patient_timeline(encounters: DataFrame, observations: DataFrame, conditions:
     )
 
 
-#: Days that a cell of each level covers; a stay lies in at most two cells of the first level that is longer than it.
-_CELL_DAYS = (1, 32, 1024, 32_768, 4_194_304)
-
-
 def observation_encounter_links(observations: DataFrame, encounters: DataFrame) -> DataFrame:
     """Each current observation with the encounter of its patient during which it was taken.
 
     Of several such encounters the one that began last counts, then the greatest id. One in progress has no end yet.
-    Stays and moments meet by patient and time cell, so one patient's rows spread over many tasks.
+    A patient's stays and observations are read once in order of time, so no pairs of them are formed.
     """
     far = F.when(F.col("status") == "in-progress", F.lit("9999-12-31 00:00:00").cast("timestamp"))
     stays = (
         current(encounters)
-        .select("subject_reference", "id", F.col("period_start").alias("_from"), F.coalesce("period_end", far).alias("_to"))
-        .where(F.col("subject_reference").isNotNull() & (F.col("_from") <= F.col("_to")))
-        .groupBy("subject_reference", "_from", "_to")
-        .agg(F.max("id").alias("encounter_id"))
-    )
-    day = lambda moment: F.unix_date(F.to_date(moment))
-    size = F.lit(_CELL_DAYS[-1])
-    for days in reversed(_CELL_DAYS[:-1]):
-        size = F.when(day("_to") - day("_from") < days, days).otherwise(size)
-    cells = F.array_distinct(F.array(F.floor(day("_from") / F.col("_size")), F.floor(day("_to") / F.col("_size"))))
-    stays = stays.withColumn("_size", size).withColumn("_cell", F.explode(cells))
-    taken = current(observations).select(F.col("id").alias("observation_id"), "subject_reference", "effective_datetime")
-    moments = taken.select("subject_reference", "effective_datetime").dropna().distinct()
-    probes = moments.withColumn("_size", F.explode(F.array(*map(F.lit, _CELL_DAYS)))).withColumn(
-        "_cell", F.floor(day("effective_datetime") / F.col("_size"))
-    )
-    found = (
-        probes.join(stays, ["subject_reference", "_size", "_cell"])
-        .where(F.col("effective_datetime").between(F.col("_from"), F.col("_to")))
-        .groupBy("subject_reference", "effective_datetime")
-        .agg(F.max(F.struct("_from", "encounter_id")).alias("_last"))
-    )
-    return taken.join(found, ["subject_reference", "effective_datetime"], "left").select(
-        "observation_id", "subject_reference", "effective_datetime", F.col("_last.encounter_id").alias("encounter_id")
+        .select("subject_reference", F.col("period_start").alias("at"), F.coalesce("period_end", far).alias("until"), "id")
+        .where(F.col("subject_reference").isNotNull() & (F.col("at") <= F.col("until")))
     )
+    taken = current(observations).select("subject_reference", F.col("effective_datetime").alias("at"), F.lit(None).cast("timestamp"), "id")
+    dated = F.col("subject_reference").isNotNull() & F.col("at").isNotNull()
+    events = stays.union(taken.where(dated)).repartition("subject_reference")
+    found = events.sortWithinPartitions("subject_reference", "at", F.col("until").isNull(), "id").mapInArrow(
+        _latest_stays, "id string, subject_reference string, at timestamp, encounter_id string"
+    )
+    rest = taken.where(~dated).select("id", "subject_reference", "at", F.lit(None).cast("string"))
+    return found.union(rest).toDF("observation_id", "subject_reference", "effective_datetime", "encounter_id")
+
+
+def _latest_stays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last stay to begin of those that contain each observation, from both in order of patient and time.
+
+    ``open_stays`` has the stays that can still be an answer, each with an earlier end than the one before it.
+    """
+    patient, open_stays = None, []
+    for batch in batches:
+        subjects, ids = batch.column(0).to_pylist(), batch.column(3).to_pylist()
+        times, ends = (batch.column(i).cast(pa.int64()).to_pylist() for i in (1, 2))
+        rows, answers = [], []
+        for row, (subject, at, until, own) in enumerate(zip(subjects, times, ends, ids, strict=True)):
+            if subject != patient:
+                patient, open_stays = subject, []
+            last = at if until is None else until + 1  # what ends before this can't be an answer any more
+            while open_stays and open_stays[-1][0] < last:
+                open_stays.pop()
+            if until is None:
+                rows.append(row)
+                answers.append(open_stays[-1][1] if open_stays else None)
+            else:
+                open_stays.append((until, own))
+        kept = batch.take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [kept.column(3), kept.column(0), kept.column(1), pa.array(answers, pa.string())],
+            names=["id", "subject_reference", "at", "encounter_id"],
+        )
 
 
 def deidentified(histories: dict[str, DataFrame], secret: str, as_of: dt.date) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from medlake.operators import timelines
+from medlake.operators import analytics, timelines
 from medlake.operators.flatten import bronze
 from medlake.operators.history import effective_hash, with_record_hash
 from medlake.plans import workflows
@@ -122,3 +123,44 @@ def test_a_withdrawn_load_leaves_what_the_other_days_give(spark, data_dir, scrat
     lake = workflows.open_lakehouse(spark, "test", root)
     for spec in BY_TYPE.values():
         assert lake.read_partitioned(spec.bronze_table, spec.bronze_schema).where(F.col("ingestion_date") == day).count() == 0
+
+
+def test_observations_find_the_last_stay_around_them(spark):
+    """Against plain Python, with stays that share a start or an end, repeated ones and open ones."""
+    chance, start = random.Random(5), dt.datetime(2024, 1, 1)
+    hour = lambda: start + dt.timedelta(hours=chance.randrange(60))
+    some = lambda value, share=0.1: None if chance.random() < share else value
+    patients = [None, "Patient/a", "Patient/b", "Patient/c"]
+    stays = [(f"e{chance.randrange(90)}", chance.choice(patients), some(hour()), some(hour(), 0.3)) for _ in range(150)]
+    stays = [(*stay, chance.choice(["in-progress", "finished"]), chance.random() < 0.9) for stay in stays + stays[:20]]
+    taken = [(f"o{i}", chance.choice(patients), some(hour()), chance.random() < 0.9) for i in range(300)]
+
+    def last_stay(patient, at):
+        fitting = [
+            (begun, own) for own, of, begun, end, status, is_current in stays
+            if is_current and at and begun and patient and of == patient and begun <= at
+            and (at <= end if end else status == "in-progress")
+        ]
+        return max(fitting)[1] if fitting else None
+
+    encounters = "id string, subject_reference string, period_start timestamp, period_end timestamp, status string, is_current boolean"
+    observations = "id string, subject_reference string, effective_datetime timestamp, is_current boolean"
+    got = analytics.observation_encounter_links(
+        spark.createDataFrame(taken, observations), spark.createDataFrame(stays, encounters)
+    )
+    expected = [(own, patient, at, last_stay(patient, at)) for own, patient, at, is_current in taken if is_current]
+    left, right = rows_of(got.collect()), rows_of(spark.createDataFrame(expected, got.schema).collect())
+    assert left == right, diff(left, right)
+
+
+def test_one_patient_with_many_open_stays_is_read_in_one_pass(spark):
+    """200,000 stays without an end each contain all later observations, which would make 20 billion pairs."""
+    rows = spark.range(200_000).select(
+        F.format_string("%07d", "id").alias("id"), F.lit("Patient/a").alias("subject_reference"),
+        F.timestamp_seconds(F.col("id") * 60).alias("at"), F.lit(True).alias("is_current"),
+    )
+    stays = rows.withColumnRenamed("at", "period_start").withColumns(
+        {"period_end": F.lit(None).cast("timestamp"), "status": F.lit("in-progress")}
+    )
+    got = analytics.observation_encounter_links(rows.withColumnRenamed("at", "effective_datetime"), stays)
+    assert got.where("observation_id = encounter_id").count() == got.count() == 200_000
