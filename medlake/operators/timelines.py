@@ -14,8 +14,11 @@ from medlake.specs import EntitySpec
 
 
 def daily_batches(bronze: DataFrame, spec: EntitySpec) -> DataFrame:
-    """For each id and ingestion date the row that ``history.latest_batch`` would choose among the date's rows."""
-    hashed = with_record_hash(bronze.where("id IS NOT NULL"), spec)
+    """For each id and ingestion date the row that ``history.latest_batch`` would choose among the date's rows.
+
+    Rows are dealt out by id alone, so that what follows for each id needs no further shuffle of whole rows.
+    """
+    hashed = with_record_hash(bronze.where("id IS NOT NULL").repartition("id"), spec)
     keys = ["id", "ingestion_date"]
     rest = [c for c in spec.bronze_columns if c not in (*keys, "extraction_timestamp")]
     best = F.max(F.struct("extraction_timestamp", "record_hash", *rest)).alias("best")
@@ -29,8 +32,9 @@ def merged_by_day(history: DataFrame, bronze: DataFrame, spec: EntitySpec) -> Da
     ends them all and begins a version, and so does from then on every batch that differs from the one before it.
     """
     stored = history.withColumn("record_hash", effective_hash(spec))
-    known = current(stored).select("id", "record_hash").distinct().withColumn("known", F.lit(True))
-    days = daily_batches(bronze, spec).join(known, ["id", "record_hash"], "left").withColumn("other", F.col("known").isNull())
+    known = current(stored).groupBy("id").agg(F.collect_set("record_hash").alias("known"))
+    other = ~F.coalesce(F.array_contains("known", F.col("record_hash")), F.lit(False))
+    days = daily_batches(bronze, spec).join(known, "id", "left").withColumn("other", other)
     by_day = Window.partitionBy("id").orderBy("ingestion_date")
     begun = F.max("other").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(begun, F.col("record_hash") != F.lag("record_hash").over(by_day)).otherwise(F.col("other"))

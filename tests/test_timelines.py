@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -34,6 +35,15 @@ def test_one_plan_equals_merging_day_by_day(spark, data_dir, folder):
     assert left == right, diff(left, right)
 
 
+def test_one_plan_deals_rows_out_by_id_alone(spark, data_dir):
+    """Each further key would shuffle the whole rows once more."""
+    tables = f"{data_dir}/sf0.001"
+    stored, landed = read_input(spark, tables, "patient_history"), bronze(read_input(spark, tables, "fhir_pages"), PATIENT)
+    plan = timelines.merged_by_day(stored, landed, PATIENT)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert dealt and all(re.fullmatch(r"id#\d+", keys) for keys in dealt)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_rebuilt_histories_have_a_version_for_each_change(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
