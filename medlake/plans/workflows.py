@@ -194,7 +194,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
     zone, day = lake.path("raw"), effective_date.isoformat()
     pages = read_input(spark, tables_dir, "fhir_pages")
     if f"{day} land" not in done:
-        raw_zone.land_pages(pages, zone, fetched_only=False)
+        raw_zone.land_pages(pages, zone, fetched_only=False, pages_per_file=raw_zone.PAGES_PER_FILE)
         _record(lake, log, f"{day} land", zone)
     dates = [row.ingestion_date for row in pages.select("ingestion_date").distinct().collect()]
     landed = raw_zone.read_pages(spark, zone).where(F.col("ingestion_date").isin(dates))
@@ -228,7 +228,7 @@ def refresh_all_days(spark: SparkSession, tables_dir: str, root: str | None = No
     lake = _lake(spark, "refresh_all_days", root)
     pages, zone = read_input(spark, tables_dir, "fhir_pages"), lake.path("raw")
     if "land" not in _done(lake, "landing_progress"):
-        raw_zone.land_pages(pages, zone, fetched_only=False)
+        raw_zone.land_pages(pages, zone, fetched_only=False, pages_per_file=raw_zone.PAGES_PER_FILE)
         _record(lake, "landing_progress", "land", zone)
     landed = raw_zone.read_pages(spark, zone)
     days = sorted(row.ingestion_date for row in pages.select("ingestion_date").distinct().collect())
@@ -335,7 +335,7 @@ def withdraw_load(spark: SparkSession, tables_dir: str, root: str | None = None,
 def _landed_zone(spark: SparkSession, tables_dir: str, job: str) -> tuple[Lakehouse, str]:
     lake = _lake(spark, job, None)
     zone = lake.path("raw")
-    raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone, fetched_only=False)
+    raw_zone.land_pages(read_input(spark, tables_dir, "fhir_pages"), zone, fetched_only=False, pages_per_file=raw_zone.PAGES_PER_FILE)
     return lake, zone
 
 

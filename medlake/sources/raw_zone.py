@@ -1,8 +1,9 @@
-"""The raw zone: every fetched search page stored verbatim, one file per page, by resource and date.
+"""The raw zone: every fetched search page stored verbatim, by resource and date.
 
-Layout: ``<root>/resource_type=<Resource>/ingestion_date=<YYYY-MM-DD>/part-*.json``; each file holds one JSON line
-with the page's original name, page number, URL, fetch time and the body as a string, so the body comes back
-character for character.
+Layout: ``<root>/resource_type=<Resource>/ingestion_date=<YYYY-MM-DD>/part-*.json``; each file holds one JSON line for a page,
+with its original name, page number, URL, fetch time and the body as a string, so the body comes back character for
+character. A page has a file of its own unless its load asks for several in each: to create, list and open a file costs more
+than to read a page, so large loads take ``PAGES_PER_FILE``.
 Writes use dynamic partition overwrite: a rerun replaces each resource-date folder it writes, with no stale pages
 left in it, and leaves the other folders alone.
 """
@@ -28,6 +29,9 @@ RAW_SCHEMA = T.StructType(
 #: Keeps the microseconds of fetch times, which the default format cuts to milliseconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: Most pages in a file of a large load; of 50 resources each, they take about 20 MB.
+PAGES_PER_FILE = 500
+
 
 def logical_path(resource_type="resource_type", ingestion_date="ingestion_date", page_number="page_number"):
     """``raw/<resource>/<date>/page_<n>.json``: the page's name in the raw zone, independent of file names."""
@@ -37,21 +41,23 @@ def logical_path(resource_type="resource_type", ingestion_date="ingestion_date",
     )
 
 
-def land_pages(pages: DataFrame, root: str, fetched_only: bool = True) -> None:
-    """Store pages under ``root``, one file per page, keeping each page's original name.
+def land_pages(pages: DataFrame, root: str, fetched_only: bool = True, pages_per_file: int = 1) -> None:
+    """Store pages under ``root``, up to ``pages_per_file`` in each file, keeping each page's original name.
 
     By default only fetched pages (``page_number`` not NULL) are landed; ``fetched_only=False`` lands every
     ``*.json`` file, which streams over the zone need to see everything a batch load would read.
 
-    Writing a file per page is per-page work, so pages are spread by their unique path first.
+    Writing a file per page is per-page work, so pages are spread by their unique path then. Otherwise those of a folder go
+    together, in parts of even size.
     """
     keep = F.col("page_number").isNotNull() if fetched_only else F.col("file_path").endswith(".json")
     fetched = pages.where(keep).select(*RAW_SCHEMA.fieldNames())
+    folder = [F.col("resource_type"), F.col("ingestion_date")]
+    spread = fetched.repartition("file_path") if pages_per_file == 1 else fetched.hint("rebalance", *folder)
     (
-        fetched.repartition("file_path")
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", 1)
+        .option("maxRecordsPerFile", pages_per_file)
         .option("ignoreNullFields", False)
         .option("timestampFormat", TIME_FORMAT)
         .partitionBy("resource_type", "ingestion_date")

@@ -29,8 +29,15 @@ from medlake.sources.tables import Lakehouse, read_or_empty
 from medlake.specs import OBSERVATION, PATIENT, EntitySpec
 
 
-def page_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 1000, resource_type: str | None = None) -> DataFrame:
+#: Size of the files in a micro-batch, unless a job sets their number: what a batch holds stays the same however many arrive.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def page_stream(
+    spark: SparkSession, zone: str, max_files_per_trigger: int | None = None, resource_type: str | None = None
+) -> DataFrame:
     """Raw-zone page files as a stream in the page-table layout; partition folders fill resource and date."""
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     path = zone if resource_type is None else f"{zone}/resource_type={resource_type}"
     schema = raw_zone.RAW_SCHEMA if resource_type is None else T.StructType(
         [f for f in raw_zone.RAW_SCHEMA.fields if f.name != "resource_type"]
@@ -39,7 +46,7 @@ def page_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 100
         spark.readStream.schema(schema)
         .option("pathGlobFilter", "*.json")
         .option("timestampFormat", raw_zone.TIME_FORMAT)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .json(path)
     )
     if resource_type is not None:
@@ -77,18 +84,20 @@ def _current_rows(
     path = T.StructField("file_path", T.StringType())
     pages = read_or_empty(spark, f"{out}/pages", T.StructType([path, batch]))
     rows = read_or_empty(spark, f"{out}/rows", T.StructType([path, *fields, batch]))
-    latest = pages.groupBy("file_path").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["file_path", "batch"], "left_semi").select(*(field.name for field in fields))
+    again = pages.groupBy("file_path").agg(F.max("batch").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    if not again.isEmpty():  # rows are shuffled only if some were replaced
+        rows = rows.join(again, "file_path", "left").where("latest IS NULL OR batch = latest")
+    return rows.select(*(field.name for field in fields))
 
 
-def stream_bronze(spark: SparkSession, zone: str, out: str, spec: EntitySpec = OBSERVATION, max_files_per_trigger: int = 1000) -> DataFrame:
+def stream_bronze(spark: SparkSession, zone: str, out: str, spec: EntitySpec = OBSERVATION, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten arriving page files of one resource folder into bronze rows (rejects set aside); returns the table."""
     rows_of = lambda pages: bronze(pages, spec, source_file=True).withColumnRenamed("source_file", "file_path")
     stream = page_stream(spark, zone, max_files_per_trigger, spec.resource_type)
     return _current_rows(spark, stream, out, rows_of, spec.bronze_schema, rejects=True)
 
 
-def streaming_observation_summary(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def streaming_observation_summary(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per code and unit summary of every Observation row (all versions and repeats) with a value.
 
     Partials are kept by subject, which makes distinct patients exact.
@@ -117,7 +126,7 @@ def streaming_observation_summary(spark: SparkSession, zone: str, out: str, max_
     )
 
 
-def stream_entry_counts_hourly(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def stream_entry_counts_hourly(spark: SparkSession, zone: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Entries per resource type and UTC hour of ``meta.lastUpdated``, counted as page files arrive, however late."""
     hour = F.date_trunc("hour", parse_clinical_time("last_updated_text")).alias("hour_start")
 
@@ -132,7 +141,7 @@ def stream_entry_counts_hourly(spark: SparkSession, zone: str, out: str, max_fil
 
 def stream_silver(
     spark: SparkSession, zone: str, lake: Lakehouse, spec: EntitySpec = PATIENT, effective_date: dt.date | None = None,
-    max_files_per_trigger: int = 1000,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge each micro-batch of arriving page files into the history, one new history version per batch.
 

@@ -34,6 +34,29 @@ def test_landing_round_trip_and_partition_replacement(spark, data_dir, scratch_d
     assert again.count() == landed_before - 1
 
 
+def test_large_loads_share_files_and_stream_the_same_rows(spark, data_dir, scratch_dir):
+    pages = read_input(spark, f"{data_dir}/sf0.01", "fhir_pages")
+    zone = f"{scratch_dir}/raw"
+    raw_zone.land_pages(pages, zone, pages_per_file=raw_zone.PAGES_PER_FILE)
+    fetched = pages.where(F.col("page_number").isNotNull())
+    assert rows_of(raw_zone.read_pages(spark, zone).collect()) == rows_of(fetched.collect())
+    folders = fetched.select("resource_type", "ingestion_date").distinct().count()
+    assert len(spark.read.text(zone).inputFiles()) == folders < fetched.count()
+    streamed = streams.stream_bronze(spark, zone, f"{scratch_dir}/stream", OBSERVATION)
+    assert rows_of(streamed.collect()) == rows_of(bronze(pages, OBSERVATION).collect())
+
+
+def test_streams_take_files_by_size_in_few_batches(spark, data_dir, scratch_dir):
+    body = F.lit('{"resourceType": "Bundle"}')
+    pages = read_input(spark, f"{data_dir}/sf0.001", "fhir_pages").where("page_number = 1").limit(1)
+    many = pages.drop("page_number", "file_path", "body").crossJoin(spark.range(1100).select(F.col("id").alias("page_number")))
+    many = many.withColumns({"resource_type": F.lit("Observation"), "body": body}).withColumn("file_path", raw_zone.logical_path())
+    raw_zone.land_pages(many, f"{scratch_dir}/raw")
+    streams.stream_bronze(spark, f"{scratch_dir}/raw", f"{scratch_dir}/stream", OBSERVATION)
+    batches = spark.read.parquet(f"{scratch_dir}/stream/pages")
+    assert (batches.count(), batches.select("batch").distinct().count()) == (1100, 1)
+
+
 def test_stream_bronze_resumes_without_repeats(spark, data_dir, scratch_dir):
     pages = read_input(spark, f"{data_dir}/sf0.01", "fhir_pages")
     zone, out = f"{scratch_dir}/raw", f"{scratch_dir}/stream"
