@@ -1,11 +1,11 @@
-"""FHIR search paging as a Spark data source: pages are fetched on executors, one input partition per page.
+"""FHIR search paging as a Spark data source: pages are fetched on executors, ``pages_per_task`` (1) in each input partition.
 
 ``spark.read.format("fhir_search")`` with options ``base_url``, ``resource_types`` (comma separated),
 ``page_size`` (50), ``max_pages`` (5), ``attempts`` (3) and ``timeout`` (30 s) requests
 ``<base_url>/<Resource>?_count=<size>&_offset=<k*size>&_format=json`` for k < max_pages. Each request is retried
 inside its task up to ``attempts`` times. Every page comes back with a ``status`` (``ok``, ``empty`` or
 ``failed``); ``keep_until_first_failure`` then keeps, per resource, the pages before the first failed or empty
-one, which is what sequential paging would have kept. Option ``fetch`` names a ``module:function`` taking
+one, which is what sequential paging would have kept; a task asks for no page after such a one. Option ``fetch`` names a ``module:function`` taking
 ``(url, timeout)`` and returning the body text, for other transports (``fetch_path`` is added to the import path
 on executors when given).
 
@@ -52,12 +52,13 @@ def _load(spec: str | None, search_path: str | None = None) -> Callable[[str, fl
     return getattr(importlib.import_module(module), name)
 
 
-class PageRequest(InputPartition):
-    def __init__(self, resource_type: str, page_number: int, url: str):
-        super().__init__((resource_type, page_number))
+class PageRequests(InputPartition):
+    """Consecutive pages of one type: the number and URL of each."""
+
+    def __init__(self, resource_type: str, pages: list[tuple[int, str]]):
+        super().__init__((resource_type, pages[0][0]))
         self.resource_type = resource_type
-        self.page_number = page_number
-        self.url = url
+        self.pages = pages
 
 
 class SearchReader(DataSourceReader):
@@ -72,37 +73,47 @@ class SearchReader(DataSourceReader):
         self.fetch_spec = options.get("fetch")
         self.fetch_path = options.get("fetch_path")
         self.first = int(options.get("first_page", "1"))
+        self.in_task = int(options.get("pages_per_task", "1"))
         since = options.get("last_updated_since", "").split(",")
         self.since = dict(zip(self.types, since if len(since) > 1 else since * len(self.types), strict=True))
         self.before = options.get("last_updated_before")
         self.sort = options.get("sort")
 
-    def partitions(self) -> list[PageRequest]:
+    def partitions(self) -> list[PageRequests]:
+        numbers = range(self.first, self.first + self.pages)
         return [
-            PageRequest(t, k + 1, f"{self.base}/{t}?_count={self.size}&_offset={k * self.size}&_format=json{self._bounds(t)}")
+            PageRequests(t, [(n, self._url(t, n)) for n in numbers[k : k + self.in_task]])
             for t in self.types
-            for k in range(self.first - 1, self.first - 1 + self.pages)
+            for k in range(0, len(numbers), self.in_task)
         ]
 
+    def _url(self, resource_type: str, number: int) -> str:
+        place = f"_count={self.size}&_offset={(number - 1) * self.size}"
+        return f"{self.base}/{resource_type}?{place}&_format=json{self._bounds(resource_type)}"
+
     def _bounds(self, resource_type: str) -> str:
         asked = [("_lastUpdated=ge", self.since[resource_type]), ("_lastUpdated=lt", self.before), ("_sort=", self.sort)]
         return "".join(f"&{name}{value}" for name, value in asked if value)
 
-    def read(self, partition: PageRequest) -> Iterator[tuple]:
+    def read(self, partition: PageRequests) -> Iterator[tuple]:
         fetch = _load(self.fetch_spec, self.fetch_path)
+        for number, url in partition.pages:
+            status, attempt, count, body = self._page(fetch, url)
+            yield partition.resource_type, number, url, dt.datetime.now(dt.timezone.utc), status, attempt, count, body
+            if status != "ok":
+                return
+
+    def _page(self, fetch: Callable[[str, float], str], url: str) -> tuple[str, int, int, str | None]:
+        """Status, attempts, number of entries and body of one page."""
         for attempt in range(1, self.attempts + 1):
             try:
-                body = fetch(partition.url, self.timeout)
+                body = fetch(url, self.timeout)
                 entries = json.loads(body).get("entry") or []
-                status = "ok" if entries else "empty"
-                yield (partition.resource_type, partition.page_number, partition.url,
-                       dt.datetime.now(dt.timezone.utc), status, attempt, len(entries), body)
-                return
+                return "ok" if entries else "empty", attempt, len(entries), body
             except Exception:  # any transport or decoding error counts as a failed attempt
                 if attempt < self.attempts:
                     time.sleep(self.backoff * attempt)
-        yield (partition.resource_type, partition.page_number, partition.url,
-               dt.datetime.now(dt.timezone.utc), "failed", self.attempts, 0, None)
+        return "failed", self.attempts, 0, None
 
 
 class FhirSearchSource(DataSource):
@@ -124,7 +135,7 @@ def keep_until_first_failure(pages: DataFrame) -> DataFrame:
     stop = pages.groupBy("resource_type").agg(
         F.min(F.when(F.col("status") != "ok", F.col("page_number"))).alias("_stop")
     )
-    kept = pages.join(stop, "resource_type").where(F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
+    kept = pages.join(F.broadcast(stop), "resource_type").where(F.col("_stop").isNull() | (F.col("page_number") < F.col("_stop")))
     return kept.drop("_stop")
 
 

@@ -31,8 +31,12 @@ FETCH_SCHEMA = T.StructType(
 )
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
-#: Pages of each type that are requested at first; every further request asks for twice as many.
-FIRST_PAGES = 2
+#: Pages of each type that are requested at first; every further request asks for ``GROWTH`` times as many. Past the end, a
+#: task costs a single empty page.
+FIRST_PAGES, GROWTH = 8, 8
+
+#: Tasks that share a type's pages, as long as none has more than ``MOST_IN_TASK``.
+TASKS, MOST_IN_TASK = 16, 200
 
 
 def fetch_updates(
@@ -72,6 +76,7 @@ def _requested(
         asked = {
             "base_url": base_url, "resource_types": ",".join(open_types), "first_page": first, "max_pages": count,
             "last_updated_since": ",".join(since[t] for t in open_types), "last_updated_before": before, "sort": "_id",
+            "pages_per_task": min(max(count // TASKS, 1), MOST_IN_TASK),
         }
         spark.read.format("fhir_search").options(**options, **asked).load().write.parquet(f"{folder}/from_page={first}")
         ended = (
@@ -83,7 +88,7 @@ def _requested(
         )
         failed |= {row.resource_type for row in ended if row.status == "failed"}
         open_types = [t for t in open_types if t not in {row.resource_type for row in ended}]
-        first, count = first + count, 2 * count
+        first, count = first + count, GROWTH * count
     return keep_until_first_failure(spark.read.schema(SEARCH_SCHEMA).option("recursiveFileLookup", True).parquet(folder)), failed
 
 
@@ -91,7 +96,7 @@ def _store(lake: Lakehouse, pages: DataFrame, day: str, complete: list[str], rea
     """Land the pages of the ``complete`` types; their positions follow only then."""
     kept = pages.where(F.col("resource_type").isin(complete)).withColumn("ingestion_date", F.lit(day))
     kept = kept.withColumn("file_path", raw_zone.logical_path())
-    raw_zone.land_pages(kept, lake.path("raw"))
+    raw_zone.land_pages(kept, lake.path("raw"), pages_per_file=raw_zone.PAGES_PER_FILE)
     found = entry_headers(kept).where(F.col("entry_type") == F.col("resource_type")).groupBy("resource_type").agg(
         F.count_distinct("resource_id").alias("fetched"), F.max(parse_clinical_time("last_updated_text")).alias("newest")
     )

@@ -42,6 +42,12 @@ def test_paging(spark, host, pages, entries, status):
     assert (got.pages, got.entries, got.status) == (pages, entries, status)
 
 
+def test_a_task_takes_several_pages_and_ends_with_the_first_empty_one(spark):
+    found = search(spark, "n120", pages_per_task="10", max_pages="20")
+    assert found.rdd.getNumPartitions() == 2
+    assert sorted((r.page_number, r.status) for r in found.collect()) == [(1, "ok"), (2, "ok"), (3, "ok"), (4, "empty"), (11, "empty")]
+
+
 def test_single_attempt_does_not_retry(spark):
     # A host name of its own, so no earlier test in the same worker has already seen the flaky page.
     got = fetch_status(search(spark, "n300-flaky3-once", attempts="1"), ["Patient"]).first()
