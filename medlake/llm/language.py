@@ -53,7 +53,7 @@ class TrigramModel:
 
         @F.arrow_udf("array<double>")
         def score(texts: pa.Array) -> pa.Array:
-            sums = [self.weights[trigrams(text or "")].sum(axis=0, dtype=float) / 3 for text in texts.to_pylist()]
+            sums = [self.weights[trigrams(text.as_py() or "")].sum(axis=0, dtype=float) / 3 for text in texts]
             ends = np.arange(len(sums) + 1, dtype=np.int32) * len(self.languages)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0), *sums])))
 

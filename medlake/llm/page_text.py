@@ -238,6 +238,16 @@ def _declares(tag: str, attributes: str, outside: int, in_main: bool) -> int:
     return outside
 
 
+#: Pages whose blocks a task holds at a time.
+PAGES_AT_ONCE = 100
+
+
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``PAGES_AT_ONCE`` at most."""
+    for batch in batches:
+        yield from (batch.slice(at, PAGES_AT_ONCE) for at in range(0, len(batch), PAGES_AT_ONCE))
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``id_col`` and ``text``: the main blocks of each page in order, one to a line.
 
@@ -248,7 +258,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html")
     tree = train_tree(table[:, :-1], table[:, -1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_at_once(batches):
             pages = [text_blocks(html or "") for html in batch.column(1).to_pylist()]
             rows = []
             for blocks in pages:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from medlake.llm import queries
 from medlake.llm.chat import Template, format_chats, read_turns
-from medlake.llm.page_text import main_text, text_blocks
+from medlake.llm.page_text import few_at_once, main_text, text_blocks
 from medlake.llm.topk import best_in_block, top_k
 
 # Made-up pages.
@@ -130,3 +131,10 @@ def test_search_stops_before_the_lists_end(spark, data_dir):
     asked = ids % 50 == 0
     *_, read = best_in_block(ids[asked], vectors[asked], ids, vectors, 5)
     assert read.max() < len(ids) and read.mean() < 0.9 * len(ids)
+
+
+def test_a_task_holds_few_pages_at_once():
+    whole = pa.RecordBatch.from_pydict({"page_id": list(range(250))})
+    parts = list(few_at_once(iter([whole])))
+    assert [len(part) for part in parts] == [100, 100, 50]
+    assert pa.Table.from_batches(parts).to_pylist() == whole.to_pylist()
