@@ -1,6 +1,7 @@
 """Histories from dated rows in one plan, however many days they cover.
 
-``merged_by_day`` gives what merging one day after another gives, without writing a history for each. ``placed_by_day`` puts
+``merged_by_day`` gives what merging one day after another gives, without writing a history for each. ``label_changes`` and
+``with_begun`` do the same for a day at a time, keeping only the versions that each has begun. ``placed_by_day`` puts
 rows that arrive late among the stored versions, by the day on which they were fetched.
 """
 
@@ -38,9 +39,17 @@ def merged_by_day(history: DataFrame, bronze: DataFrame, spec: EntitySpec) -> Da
     by_day = Window.partitionBy("id").orderBy("ingestion_date")
     begun = F.max("other").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(begun, F.col("record_hash") != F.lag("record_hash").over(by_day)).otherwise(F.col("other"))
-    starts = days.withColumn("begins", begins).where("begins").withColumn("valid_from", F.to_date("ingestion_date"))
-    opened = starts.withColumn("valid_to", F.lead("valid_from").over(by_day)).withColumn("is_current", F.col("valid_to").isNull())
-    ends = starts.groupBy("id").agg(F.min("valid_from").alias("end"))
+    return with_begun(history, days.withColumn("begins", begins).where("begins").withColumn("valid_from", F.to_date("ingestion_date")), spec)
+
+
+def with_begun(history: DataFrame, begun: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The history with the versions that merges have begun since: bronze rows with ``record_hash`` and ``valid_from``.
+
+    The first one of an id ends all its open versions in ``history``, and each one after it the one before.
+    """
+    by_day = Window.partitionBy("id").orderBy("valid_from")
+    opened = begun.withColumn("valid_to", F.lead("valid_from").over(by_day)).withColumn("is_current", F.col("valid_to").isNull())
+    ends = begun.groupBy("id").agg(F.min("valid_from").alias("end"))
     before = current(history).join(ends, "id", "left").withColumns(
         {"valid_to": F.coalesce("end", "valid_to"), "is_current": F.col("end").isNull()}
     )
@@ -48,6 +57,34 @@ def merged_by_day(history: DataFrame, bronze: DataFrame, spec: EntitySpec) -> Da
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def open_hashes(history: DataFrame, ids: DataFrame, spec: EntitySpec) -> DataFrame:
+    """``id``, ``record_hash`` and ``valid_from`` of the open versions whose id is among ``ids``, repeats included."""
+    return current(history).select("id", effective_hash(spec).alias("record_hash"), "valid_from").join(ids.select("id"), "id", "left_semi")
+
+
+def label_changes(batch: DataFrame, stored: DataFrame, begun: DataFrame) -> DataFrame:
+    """A latest batch with ``change_type``, ``open_versions`` and ``open_since``, as ``history.classify_keys`` has them.
+
+    ``stored`` are the open versions of a history (see ``open_hashes``). Where an id has a version in ``begun``, which merges
+    have begun since, the last of those is its only open one.
+    """
+    columns = ["id", "record_hash", "valid_from"]
+    versions = stored.select(*columns, F.lit(False).alias("fresh")).union(begun.select(*columns, F.lit(True)))
+    known = versions.groupBy("id").agg(
+        F.max(F.struct("fresh", "valid_from", F.col("record_hash").alias("hash"))).alias("last"),
+        F.collect_set("record_hash").alias("hashes"),
+        F.count("*").alias("n"),
+    )
+    value, fresh = F.col("record_hash"), F.col("last.fresh")
+    same = F.when(fresh, F.col("last.hash") == value).otherwise(F.array_contains("hashes", value))
+    return batch.join(known, "id", "left").select(
+        *batch.columns,
+        F.when(F.col("n").isNull(), "new").when(same, "unchanged").otherwise("changed").alias("change_type"),
+        F.when(fresh, 1).otherwise(F.coalesce("n", F.lit(0))).alias("open_versions"),
+        F.col("last.valid_from").alias("open_since"),
+    )
+
+
 def placed_by_day(history: DataFrame, bronze: DataFrame, spec: EntitySpec) -> DataFrame:
     """One version for each stretch of days on which an id has the same tracked values, stored and landed rows together.
 

@@ -18,6 +18,8 @@ from medlake.operators import timelines
 from medlake.operators.runlog import ingest_run_log as run_log_rows
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
+    begin_versions,
+    begun_schema,
     drop_day,
     history_of,
     load_bronze,
@@ -54,6 +56,9 @@ DAY_REPORT_SCHEMA = T.StructType(
     ]
 )
 
+#: A day's report as it is stored: with the folder of the versions that the day began, and that of the history they belong to.
+DAY_LOG_SCHEMA = T.StructType([*DAY_REPORT_SCHEMA.fields, T.StructField("versions", T.StringType()), T.StructField("history", T.StringType())])
+
 
 def _lake(spark: SparkSession, job: str, root: str | None) -> Lakehouse:
     return open_lakehouse(spark, job, root)
@@ -223,7 +228,8 @@ def refresh_all_days(spark: SparkSession, tables_dir: str, root: str | None = No
 
     Pages are landed and flattened once; a date's merges take its own partition of bronze and have the date as effective
     date. The four entities go through the dates side by side. A row per date and entity reports each committed merge, and
-    a restart with the same ``root`` goes on with the first one that has no row. Only dates and counts reach the driver.
+    a restart with the same ``root`` goes on with the first one that has no row. A date adds the versions that it begins to
+    those of the dates before; the silver tables take them in after the last date. Only dates and counts reach the driver.
     """
     lake = _lake(spark, "refresh_all_days", root)
     pages, zone = read_input(spark, tables_dir, "fhir_pages"), lake.path("raw")
@@ -246,7 +252,8 @@ def refresh_all_days(spark: SparkSession, tables_dir: str, root: str | None = No
     for run in runs:
         run.result()
     publish_views(lake)
-    return reduce(DataFrame.unionByName, (lake.read_log(_day_reports(spec), DAY_REPORT_SCHEMA) for spec in ENTITIES))
+    reports = (lake.read_log(_day_reports(spec), DAY_LOG_SCHEMA) for spec in ENTITIES)
+    return reduce(DataFrame.unionByName, reports).select(*DAY_REPORT_SCHEMA.fieldNames())
 
 
 def _day_reports(spec: EntitySpec) -> str:
@@ -254,24 +261,45 @@ def _day_reports(spec: EntitySpec) -> str:
 
 
 def _merge_days(lake: Lakehouse, tables_dir: str, landed: DataFrame, spec: EntitySpec, days: list[str]) -> None:
-    """Merge each day's bronze rows into the history of ``spec`` and report it, from the first day without a report on."""
-    reported = {row.ingestion_date for row in lake.read_log(_day_reports(spec), DAY_REPORT_SCHEMA).collect()}
-    if reported.issuperset(days):
-        return
-    progress = f"{silver_table(spec)}_progress"
-    seed_history(lake, tables_dir, spec, _merged_at(_done(lake, progress), spec))
-    bronze_rows = load_bronze(lake, landed.where(F.col("resource_type") == spec.resource_type), spec)
-    sizes = {row.ingestion_date: row["count"] for row in bronze_rows.groupBy("ingestion_date").count().collect()}
-    for day in days:
-        if day in reported:
-            continue
+    """Merge each day's bronze rows into the history of ``spec`` and report it, from the first day without a report on.
+
+    A day writes the versions that it begins, and its report names their folder: both count from then on. After the last day
+    they are put into the history, which is written once as a whole.
+    """
+    name, log = silver_table(spec), _day_reports(spec)
+    seed_history(lake, tables_dir, spec, _merged_at(_done(lake, f"{name}_progress"), spec))
+    stored, place = history_of(lake, spec), lake.location(name)
+    reports = lake.read_log(log, DAY_LOG_SCHEMA).collect()
+    waiting = [row for row in reports if row.history == place]  # not in the stored history yet
+    folders = [row.versions for row in waiting if row.versions]
+
+    def begun() -> DataFrame:
+        schema = begun_schema(spec)
+        return lake.spark.read.schema(schema).parquet(*folders) if folders else lake.spark.createDataFrame([], schema)
+
+    left = sorted(set(days) - {row.ingestion_date for row in reports})
+    if left:
+        bronze_rows = load_bronze(lake, landed.where(F.col("resource_type") == spec.resource_type), spec, days)
+        sizes = {row.ingestion_date: row["count"] for row in bronze_rows.groupBy("ingestion_date").count().collect()}
+        known = lake.path("work", name, f"open-{new_run_id()}")
+        timelines.open_hashes(stored, bronze_rows, spec).write.parquet(known)
+        known_versions = lake.spark.read.parquet(known)
+        if waiting:
+            open_versions, total = max((row.total_versions, row.open_versions) for row in waiting)[::-1]
+        else:
+            open_versions, total = stored.agg(F.count_if("is_current"), F.count("*")).first()
+    for day in left:
         batch = bronze_rows.where(F.col("ingestion_date") == day)
-        merged = merge_into_history(lake, spec, batch, dt.date.fromisoformat(day))
-        counts = merged.stats.select("new_records", "changed_records", "unchanged_records").first()
-        versions = merged.history.agg(F.count_if("is_current"), F.count("*")).first()
-        row = (day, spec.resource_type, sizes.get(day, 0), *counts, *versions)
-        _record(lake, progress, f"{day} {silver_table(spec)}", merged.location)
-        lake.append(_day_reports(spec), lake.spark.createDataFrame([row], DAY_REPORT_SCHEMA).coalesce(1), DAY_REPORT_SCHEMA)
+        folder, found = begin_versions(lake, spec, batch, known_versions, begun(), dt.date.fromisoformat(day))
+        counts = [found[key] for key in ("new_records", "changed_records", "unchanged_records")]
+        added = counts[0] + counts[1]
+        open_versions, total = open_versions + added - found["closed"], total + added
+        row = (day, spec.resource_type, sizes.get(day, 0), *counts, open_versions, total, folder if added else "", place)
+        lake.append(log, lake.spark.createDataFrame([row], DAY_LOG_SCHEMA).coalesce(1), DAY_LOG_SCHEMA)
+        folders += [folder] if added else []
+    if folders:
+        whole = lake.replace(name, timelines.with_begun(stored, begun(), spec), spec.history_schema)
+        _record(lake, f"{name}_progress", f"{new_run_id()} {name}", whole)
 
 
 VERSION_COLUMNS = ["id", "record_hash", "is_current", "valid_from", "valid_to"]

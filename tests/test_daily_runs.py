@@ -188,3 +188,34 @@ def test_all_days_build_on_each_other_and_a_restart_adds_nothing(spark, data_dir
     patients = history_of(open_lakehouse(spark, "test", f"{scratch_dir}/all"), PATIENT)
     assert rows_of(patients.collect()) == rows_of(replayed.collect())
     assert sorted(workflows.refresh_all_days(spark, tables, root=f"{scratch_dir}/all").collect()) == sorted(found)
+
+
+def two_days(spark, data_dir, tables):
+    """A few pages of two dates and the histories before them."""
+    for name in ("fhir_pages", *(spec.history_table for spec in ENTITIES)):
+        rows = read_input(spark, f"{data_dir}/sf0.001", name)
+        days = F.col("ingestion_date").isin("2026-04-10", "2026-04-11")
+        (rows.where(days) if name == "fhir_pages" else rows).write.parquet(f"{tables}/{name}.parquet")
+    return tables
+
+
+def test_all_days_write_each_history_once_and_lose_nothing_by_a_stop(spark, data_dir, scratch_dir, monkeypatch):
+    tables, root = two_days(spark, data_dir, f"{scratch_dir}/tables"), f"{scratch_dir}/stopped"
+    written = []
+
+    def stop(self, name, rows, schema):
+        written.append(name)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Lakehouse, "replace", stop)
+        workflows.refresh_all_days(spark, tables, root=root)
+    assert sorted(written) == sorted(silver_table(spec) for spec in ENTITIES)
+    reports = workflows.refresh_all_days(spark, tables, root=root).collect()
+    lake = open_lakehouse(spark, "test", root)
+    for spec in ENTITIES:
+        last = max((row for row in reports if row.entity == spec.resource_type), key=lambda row: row.ingestion_date)
+        history = history_of(lake, spec)
+        assert (history.where("is_current").count(), history.count()) == (last.open_versions, last.total_versions)
+    replayed = workflows.replay_daily_merges(spark, tables, root=f"{scratch_dir}/replay")
+    assert rows_of(history_of(lake, PATIENT).collect()) == rows_of(replayed.collect())
