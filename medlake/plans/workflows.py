@@ -7,7 +7,7 @@ lakehouse root; a rerun with the same root skips what is recorded and resumes wi
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from medlake.operators import timelines
 from medlake.operators.runlog import ingest_run_log as run_log_rows
 from medlake.plans.layers import (
     MERGE_STATS_SCHEMA,
+    SilverResult,
     begin_versions,
     begun_schema,
     drop_day,
@@ -207,16 +208,22 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str | None = None,
         _log_run(lake, landed)
         _record(lake, log, f"{day} run_log")
     for spec in ENTITIES:
-        step = silver_table(spec)
         seed_history(lake, tables_dir, spec, _merged_at(done, spec))
-        if f"{day} {step}" in done:
-            continue
+
+    def merge(spec: EntitySpec) -> SilverResult:
         # In the raw zone the folder is the resource_type partition, so this filter prunes whole folders.
         folder = landed.where(F.col("resource_type") == spec.resource_type)
-        bronze_rows = load_bronze(lake, folder, spec).where(F.col("ingestion_date").isin(dates))
-        result = merge_into_history(lake, spec, bronze_rows, effective_date)
-        lake.append("merge_stats", result.stats, MERGE_STATS_SCHEMA)
-        _record(lake, log, f"{day} {step}", result.location)
+        bronze_rows = load_bronze(lake, folder, spec, dates).where(F.col("ingestion_date").isin(dates))
+        return merge_into_history(lake, spec, bronze_rows, effective_date)
+
+    with ThreadPoolExecutor(len(ENTITIES)) as pool:
+        runs = {pool.submit(merge, spec): spec for spec in ENTITIES if f"{day} {silver_table(spec)}" not in done}
+        for run in as_completed(runs):
+            if not run.exception():  # a log takes one writer at a time
+                lake.append("merge_stats", run.result().stats, MERGE_STATS_SCHEMA)
+                _record(lake, log, f"{day} {silver_table(runs[run])}", run.result().location)
+    for run in runs:
+        run.result()
     publish_views(lake)
     _record(lake, log, f"{day} publish")
     latest = F.max_by(F.struct(*MERGE_STATS_SCHEMA.fieldNames()), "run_timestamp").alias("last")

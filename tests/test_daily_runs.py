@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from medlake.operators import reports
 from medlake.plans import jobs, workflows
-from medlake.plans.layers import REJECTS_SCHEMA, history_of, load_bronze, merge_into_history, open_lakehouse, seed_history, silver_table
+from medlake.plans.layers import MERGE_STATS_SCHEMA, REJECTS_SCHEMA, history_of, load_bronze, merge_into_history, open_lakehouse, seed_history, silver_table
 from medlake.sources import raw_zone
 from medlake.sources.tables import Lakehouse, read_input
 from medlake.specs import ENTITIES, PATIENT
@@ -219,3 +219,19 @@ def test_all_days_write_each_history_once_and_lose_nothing_by_a_stop(spark, data
         assert (history.where("is_current").count(), history.count()) == (last.open_versions, last.total_versions)
     replayed = workflows.replay_daily_merges(spark, tables, root=f"{scratch_dir}/replay")
     assert rows_of(history_of(lake, PATIENT).collect()) == rows_of(replayed.collect())
+
+
+def test_a_failed_merge_does_not_hold_up_the_other_histories(spark, data_dir, scratch_dir, monkeypatch):
+    tables, root = two_days(spark, data_dir, f"{scratch_dir}/tables"), f"{scratch_dir}/day"
+
+    def merge(lake, spec, *rest):
+        if spec is PATIENT:
+            raise OSError("stopped")
+        return merge_into_history(lake, spec, *rest)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(workflows, "merge_into_history", merge)
+        workflows.daily_refresh(spark, tables, root=root)
+    stats = open_lakehouse(spark, "test", root).read_log("merge_stats", MERGE_STATS_SCHEMA)
+    assert {row.entity for row in stats.collect()} == {spec.resource_type for spec in ENTITIES if spec is not PATIENT}
+    assert workflows.daily_refresh(spark, tables, root=root).count() == len(ENTITIES)
