@@ -69,11 +69,14 @@ def last_words(lengths: np.ndarray, n: int) -> np.ndarray:
 
 def ngrams(lengths: np.ndarray, words: np.ndarray, order: int) -> np.ndarray:
     """Hashes of the documents' n-grams: those of one word, then those of two, up to ``order``."""
-    grams, found = words, [words]
+    sizes = [np.maximum(lengths - n, 0).sum() for n in range(order)]
+    ends, grams = np.cumsum(sizes), words
+    found = np.empty(ends[-1], np.uint64)
+    found[: len(words)] = words
     for n in range(2, order + 1):
         grams = _mix(grams[:-1], words[n - 1 :])
-        found.append(grams[last_words(lengths, n) - n + 1])
-    return np.concatenate(found)
+        np.take(grams, last_words(lengths, n) - n + 1, out=found[ends[n - 2] : ends[n - 1]], mode="clip")
+    return found
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +91,13 @@ def _edges(keys: np.ndarray, groups: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
 
 
+def even_slices(texts: pa.Array, most: int = SHARD_BYTES) -> Iterator[slice]:
+    """As few slices of consecutive rows as ``most`` bytes in each allow, all of about the same size."""
+    sizes = pc.binary_length(texts)
+    total, longest = pc.sum(sizes).as_py() or 0, pc.max(sizes).as_py() or 0
+    return slices_by_size(texts, total // max(1, math.ceil(total / most)) + longest)
+
+
 def _shards(texts: DataFrame) -> DataFrame:
     """The words of all ``texts`` (``id``, ``text``), stored by shard so that counts can join them where they lie."""
 
@@ -95,7 +105,7 @@ def _shards(texts: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             own = pc.fill_null(batch.column(1), "")
-            for part in slices_by_size(own, SHARD_BYTES):
+            for part in even_slices(own):
                 lengths, places, hashes = read_words(own[part])
                 ids = batch.column(0)[part]
                 rows = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
@@ -160,9 +170,15 @@ def _corpus_counts(shards: DataFrame, order: int, groups: int) -> DataFrame:
 
 
 def _spread(grams: np.ndarray, blocks: list[dict]) -> np.ndarray:
-    """The corpus count of each of a shard's ``grams`` from the ``blocks`` that hold one for each distinct hash."""
-    known = np.concatenate([np.zeros(0, "<i8"), *(unpack(x["counts"], x["size"], "<i8") for x in blocks)])
-    counts, ranges = np.empty(len(grams), np.int64), (grams >> np.uint64(60)).astype(np.uint8)
+    """The corpus count of each of a shard's ``grams`` from the ``blocks`` that hold one for each distinct hash.
+
+    The counts take the place of the hashes, so that a large shard needs no second array of that size.
+    """
+    known, end = np.empty(sum(x["size"] for x in blocks), np.int64), 0
+    for x in blocks:
+        known[end : end + x["size"]] = unpack(x["counts"], x["size"], "<i8")
+        end += x["size"]
+    counts, ranges = grams.view(np.int64), grams.astype("<u8", copy=False).view(np.uint8)[7::8] >> 4
     for one in range(16):  # a range of hashes at a time, which needs little memory
         places = np.flatnonzero(ranges == one)
         places = places[np.argsort(grams[places])]

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -286,3 +287,14 @@ def test_rules_run_by_rejections_per_time(spark):
     for _ in range(3):
         assert rules.order_rules(texts, given) == ["quick", "quick_but_few", "slow", "never"]
     assert rules.order_rules(texts.limit(0), given) == list(given)
+
+
+def test_shards_are_of_even_size_and_counts_take_the_place_of_hashes():
+    texts = pa.array(["a b c d e"] * 110)
+    parts = [len(texts[part]) for part in ngram_scores.even_slices(texts, 900)]
+    assert sum(parts) == 110 and len(parts) == 2 and max(parts) - min(parts) <= 2  # not 100 and 10
+    grams = ngram_scores.ngrams(np.array([3, 0, 2]), np.array([7, 7, 9, 7, 9], np.uint64), 2)
+    counts = np.unique(grams, return_counts=True)[1]
+    expected = [3, 3, 2, 3, 2, 1, 2, 2]
+    found = ngram_scores._spread(grams, [{"counts": ngram_scores.pack(counts), "size": len(counts)}])
+    assert found.tolist() == expected and np.shares_memory(found, grams)
